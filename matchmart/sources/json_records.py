@@ -64,6 +64,7 @@ def parse_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
             "reject_reason",
             F.posexplode_outer(F.when(F.isnull("reject_reason"), F.col("objects"))),
         )
+        .where(F.isnotnull("pos") | F.isnotnull("reject_reason"))
     )
     values = [_typed(F.col("col"), field) for field in schema]
     return records.select(*origin, (F.col("pos") + 1).alias("position"), "reject_reason", *values)
