@@ -11,20 +11,30 @@ KEY_SEPARATOR = "-"
 KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
 
+def quoted(identifier: str) -> str:
+    """A name as it stands in SQL text."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def filled(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+
+
 def surrogate_key(columns: Sequence[str]) -> Column:
     """The hex MD5 of the columns' text: a key that any SQL engine can reproduce."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(KEY_NULL)) for name in columns]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+    parts = ", ".join(f"coalesce(string({quoted(name)}), '{KEY_NULL}')" for name in columns)
+    return F.expr(f"md5(concat_ws('{KEY_SEPARATOR}', {parts}))")
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
-    """Two longs (128 bits) that stand for the columns' values within one job.
+    """Two longs (128 bits, like a surrogate key) that stand for the columns' values.
 
-    Far cheaper to compute and to shuffle than a surrogate key, and never stored. Spark's hash
-    skips nulls, so the null flags are hashed too; otherwise (null, 'a') would equal ('a', null).
+    Far cheaper to compute and to shuffle than a surrogate key. Spark's hash skips nulls, so the
+    null flags are hashed too; otherwise (null, 'a') would equal ('a', null).
     """
-    parts = [*map(F.col, columns), *map(F.isnull, columns)]
-    return [F.xxhash64(F.lit(seed), *parts).alias(f"_fingerprint{seed}") for seed in (1, 2)]
+    parts = "".join(f", {name}, isnull({name})" for name in map(quoted, columns))
+    return [F.expr(f"xxhash64({seed}{parts})").alias(f"_fingerprint{seed}") for seed in (1, 2)]
 
 
 def wall_clock(time: datetime | None) -> Column:

@@ -10,6 +10,8 @@ POINTS_PER_WIN = 2
 REGULAR_INNINGS = (1, 2)
 # The dismissals that are credited to the bowler.
 BOWLER_DISMISSALS = ("bowled", "caught", "caught and bowled", "hit wicket", "lbw", "stumped")
+# The runs that are charged to the bowler. Byes, leg byes and penalties aren't.
+BOWLER_RUNS = ("batsman_runs", "wide_runs", "noball_runs")
 
 
 def total(runs: Column | str) -> Column:
@@ -32,6 +34,15 @@ def wickets() -> Column:
     return F.count("dismissal_kind")
 
 
+def bowling_analysis() -> dict[str, Column]:
+    """A bowler's figures by name, from the columns ``BOWLER_RUNS`` and the kind of dismissal."""
+    return {
+        "balls": legal_balls(),
+        "runs_conceded": sum(map(total, BOWLER_RUNS)),
+        "wickets": F.count_if(F.col("dismissal_kind").isin(*BOWLER_DISMISSALS)),
+    }
+
+
 def runs_per_over(runs: str, balls: str) -> Column:
     """Run rate or economy; null when no ball was bowled."""
     return F.try_divide(BALLS_PER_OVER * F.col(runs), F.col(balls))

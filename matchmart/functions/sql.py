@@ -19,6 +19,12 @@ def total(value: str, condition: str = "true") -> str:
     return f"coalesce(sum({value}) FILTER ({condition}), 0)::BIGINT"
 
 
+BOWLING_ANALYSIS = f"""{LEGAL_BALLS} AS balls,
+    {total("batsman_runs")} + {total("wide_runs")} + {total("noball_runs")} AS runs_conceded,
+    count(*) FILTER (dismissal_kind IN
+        ('bowled', 'caught', 'caught and bowled', 'hit wicket', 'lbw', 'stumped')) AS wickets"""
+
+
 def trimmed(text: str) -> str:
     return f"trim({text}, ' ')"
 

@@ -20,20 +20,20 @@ def digits_as(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(kind))
 
 
-def quotes_closed(line: Column) -> Column:
-    """Whether every quoted field of a CSV record ends on that line."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-
-
-def csv_fields(line: Column) -> Column:
-    """The fields of a CSV record (RFC 4180) whose quotes are closed, however many it has.
+def written_fields(line: Column) -> Column:
+    """The fields of a CSV record (RFC 4180) with their quoting, up to one that isn't closed.
 
     ``from_csv`` pads and cuts records to a fixed schema, which hides what makes a line broken.
     """
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def quotes_closed(line: Column, written: Column) -> Column:
+    """Whether a record's ``written_fields`` reach to the end of its line."""
+    return F.array_join(written, ",") == line
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(written, unquote)
+def unquoted(field: Column) -> Column:
+    """The text of one of the ``written_fields``."""
+    inner = F.replace(F.regexp_replace(field, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import surrogate_key
-from matchmart.operators.dedup import distinct_rows
+from matchmart.operators.changes import new_hashed_rows
+from matchmart.operators.dedup import count_copies
 from matchmart.operators.renames import apply_renames
 from matchmart.schemas import BALL
 
 ROW_HASH = "row_hash_id"
+SIDES = ("batting_team", "bowling_team")
 
 
 def with_row_hash(deliveries: DataFrame) -> DataFrame:
@@ -16,20 +18,24 @@ def with_row_hash(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(surrogate_key(BALL.names).alias(ROW_HASH), *BALL.names)
 
 
+def unseen_balls(deliveries: DataFrame, captured: DataFrame | None) -> DataFrame:
+    """Like ``with_row_hash``, but only one row for each hash that isn't captured yet."""
+    return new_hashed_rows(deliveries.select(*BALL.names), captured, ROW_HASH, gather="match_id")
+
+
 def distinct_balls(deliveries: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` of each distinct delivery.
+    """The columns ``keep`` of each distinct delivery, with a match's rows side by side.
 
     An extract repeats rows and whole matches. A capture table, known by its row hash, doesn't,
     so it is passed on without a shuffle. Models and reports therefore accept either.
     """
-    if ROW_HASH in deliveries.columns:
-        return deliveries.select(*keep)
-    return distinct_rows(deliveries.select(*BALL.names), keep)
+    if ROW_HASH not in deliveries.columns:
+        deliveries = count_copies(deliveries.select(*BALL.names), keep, gather="match_id")
+    return deliveries.select(*keep)
 
 
-def under_old_names(deliveries: DataFrame, renames: DataFrame) -> DataFrame:
+def under_old_names(deliveries: DataFrame, renames: DataFrame | None) -> DataFrame:
     """Each distinct delivery with renamed clubs under their old name, and whether ``renamed``."""
-    teams = ["batting_team", "bowling_team"]
-    balls = deliveries.select(*BALL.names).distinct().withColumn("as_written", F.struct(*teams))
-    renamed = F.struct(*teams) != F.col("as_written")
-    return apply_renames(balls, teams, renames).select(*BALL.names, renamed.alias("renamed"))
+    balls = distinct_balls(deliveries, *BALL.names).withColumn("as_written", F.struct(*SIDES))
+    renamed = F.struct(*SIDES) != F.col("as_written")
+    return apply_renames(balls, SIDES, renames).select(*BALL.names, renamed.alias("renamed"))

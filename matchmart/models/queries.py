@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.models import dimensions, points
+from matchmart.models.calendar import match_days
 from matchmart.models.deliveries import under_old_names
 from matchmart.models.scorecard import scorecard
 from matchmart.people.roster import game_players
@@ -31,18 +32,33 @@ def season_top_three(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def game_player_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """Every player and umpire that resolves to a profile, with team and main role."""
+def _stored_roster(spark: SparkSession, folder: str, rename_scoresheets: bool) -> DataFrame:
     deliveries, matches, profiles, renames = read_extracts(
         spark, folder, "deliveries", "match_info", "players_info", "team_renames"
     )
-    table = Warehouse.temporary(spark).game_player
-    table.replace(game_players(deliveries, matches, profiles, dimensions.teams(matches, renames)))
+    teams, table = dimensions.teams(matches, renames), Warehouse.temporary(spark).game_player
+    applied = renames if rename_scoresheets else None
+    table.replace(game_players(deliveries, matches, profiles, teams, applied))
     return table.read()
 
 
+def game_player_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player and umpire that resolves to a profile, with team and main role."""
+    return _stored_roster(spark, folder, rename_scoresheets=False)
+
+
+def renamed_club_player_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster with renamed clubs united, so that players from after a rename are kept."""
+    return _stored_roster(spark, folder, rename_scoresheets=True)
+
+
 def canonical_team_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries with renamed clubs under their old name, so that they join to the team table."""
     table = Warehouse.temporary(spark).canonical_deliveries
     table.replace(under_old_names(*read_extracts(spark, folder, "deliveries", "team_renames")))
     return table.read()
+
+
+def match_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The day of each match as a real date, flagging those that are unreadable or out of season."""
+    return match_days(read_extract(spark, folder, "match_info"))

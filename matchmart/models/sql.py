@@ -1,7 +1,7 @@
 """What the mart's models return, as DuckDB SQL for the tests."""
 
 from matchmart.functions.sql import BALLS, LEGAL_BALLS, renamed
-from matchmart.people.sql import PEOPLE_TABLES, roster
+from matchmart.people.sql import PEOPLE_TABLES, people_tables, roster
 
 
 def scorecard(balls: str, matches: str) -> str:
@@ -43,3 +43,16 @@ FROM (
     SELECT *, {renamed("batting_team")} AS bats, {renamed("bowling_team")} AS bowls FROM {BALLS}
 ) d
 """
+
+RENAMED_CLUB_PLAYER_ROLES = roster(people_tables(f"({CANONICAL_TEAM_DELIVERIES})"))
+
+MATCH_CALENDAR = """
+SELECT DISTINCT id AS match_id, season, "date" AS date_text,
+       try_cast(CASE WHEN bare SIMILAR TO '[0-9]{4}(-[0-9]{2}){2}' THEN bare
+                     WHEN bare SIMILAR TO '[0-9]{2}(/[0-9]{2}){2}'
+                     THEN concat('20', bare[7:8], '-', bare[4:5], '-', bare[1:2])
+                END AS DATE) AS match_date,
+       CASE WHEN "date" IS NULL THEN 'MISSING' WHEN match_date IS NULL THEN 'UNREADABLE'
+            WHEN year(match_date) <> season THEN 'OUTSIDE_SEASON' ELSE 'OK' END AS status
+FROM (SELECT *, trim("date", ' ') AS bare FROM match_info WHERE id IS NOT NULL)
+"""

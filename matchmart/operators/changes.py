@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.functions.keys import wall_clock
+from matchmart.functions.keys import quoted, surrogate_key, wall_clock
 from matchmart.operators.dedup import unambiguous_rows
-from matchmart.operators.joins import join_null_safe, left_join_skewed, stack, without_partner
+from matchmart.operators.joins import join_null_safe, left_join_many, stack, without_partner
 from matchmart.operators.ranking import first_per_key
+from matchmart.operators.skew import gather_by_key
 
 # The high-water mark of a target without rows.
 EARLIEST_MARK = datetime(1900, 1, 1)
@@ -22,16 +23,25 @@ def new_rows(source: DataFrame, target: DataFrame | None, key: Sequence[str]) ->
     return join_null_safe(source, target.select(*key).distinct(), key, "left_anti")
 
 
-def new_unique_rows(source: DataFrame, target: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """One source row for each key that the target lacks.
+def new_hashed_rows(
+    source: DataFrame, target: DataFrame | None, key: str, gather: str
+) -> DataFrame:
+    """One source row for each surrogate ``key``, made of all its columns, that the target lacks.
 
     The stored keys compete with the source rows and win, so that one shuffle both removes the
-    copies and does the anti-join.
+    copies and does the anti-join. It gathers rows by the leading integer column ``gather``.
+    Hashes don't compress, so the source's are only computed afterwards.
     """
-    rivals = source.withColumn("_is_new", F.lit(True))
+
+    def unseen(rivals: DataFrame) -> DataFrame:
+        hashed = {"_is_new": F.isnull(key), key: F.coalesce(key, surrogate_key(source.columns))}
+        winners = first_per_key(rivals.withColumns(hashed), [gather, key], ["_is_new"])
+        return winners.where("_is_new")
+
+    both = source.withColumn(key, F.lit(None).cast("string"))
     if target is not None:
-        rivals = stack(rivals, target.select(*key, F.lit(False).alias("_is_new")))
-    return first_per_key(rivals, key, ["_is_new"]).where("_is_new").drop("_is_new")
+        both = stack(both, target.select(gather, key))
+    return gather_by_key(both, gather, unseen).select(key, *source.columns)
 
 
 def high_water_mark(target: DataFrame | None, column: str) -> datetime:
@@ -91,7 +101,7 @@ def classify_rows(
     target_key, source_key = f"target_{key}", f"source_{key}"
     old = target.select(key, F.col(key).alias(target_key))
     new = source.select(key, F.col(key).alias(source_key), *carry)
-    joined = stack(left_join_skewed(new, old, [key]), without_partner(old, new, [key]))
+    joined = stack(left_join_many(new, old, [key]), without_partner(old, new, [key]))
     change = _change(F.isnotnull(target_key), F.isnotnull(source_key))
     return joined.select(target_key, source_key, *carry, change)
 
@@ -104,20 +114,10 @@ def changed_fields(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     columns = [name for name in new.columns if name not in key]
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return unambiguous_rows(rows, key).select(*key, F.struct(*columns).alias(name))
-
-    fields = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("_old")[name].cast("string").alias("old_value"),
-            F.col("_new")[name].cast("string").alias("new_value"),
-        )
-        for name in columns
-    ]
-    return (
-        side(old, "_old")
-        .join(side(new, "_new"), list(key))
-        .where(F.col("_old") != F.col("_new"))
-        .select(*key, F.inline(F.array(*fields)))
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-    )
+        texts = ", ".join(f"string({quoted(column)})" for column in columns)
+        return unambiguous_rows(rows, key).select(*key, F.expr(f"array({texts})").alias(name))
+
+    fields = F.arrays_zip(F.lit(columns).alias("column_name"), "old_value", "new_value")
+    differs = ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    edited = side(old, "old_value").join(side(new, "new_value"), list(key)).where(differs)
+    return edited.select(*key, F.inline(fields)).where(differs)

@@ -9,6 +9,7 @@ so a giant component stays spread over all tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.joins import join_skewed
 from matchmart.storage.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min(F.least("node", "other")).alias("least"))
-    return edges.join(least, "node")
+    return join_skewed(edges, least, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

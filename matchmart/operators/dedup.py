@@ -5,23 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.functions.keys import fingerprint
+from matchmart.functions.keys import filled, fingerprint
+from matchmart.operators.skew import gather_by_key
 
 
-def count_copies(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def count_copies(rows: DataFrame, keep: Sequence[str], gather: str | None = None) -> DataFrame:
     """One row per distinct row, reduced to the columns ``keep`` and its number of ``copies``.
 
     The other columns travel as a 16-byte fingerprint, which for a wide table is a fraction of
-    what ``distinct()`` would shuffle.
+    what ``distinct()`` would shuffle. Rows that agree in the column ``gather`` stay together,
+    so that later steps on that column need no further shuffle.
     """
-    others = [name for name in rows.columns if name not in keep]
-    counted = rows.groupBy(*keep, *fingerprint(others)).agg(F.count("*").alias("copies"))
-    return counted.select(*keep, "copies")
 
+    def count(part: DataFrame) -> DataFrame:
+        return part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
 
-def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``rows.distinct().select(keep)`` with a narrow shuffle."""
-    return count_copies(rows, keep).drop("copies")
+    whole = [name for name in rows.columns if name in keep or name == gather]
+    narrow = rows.select(*whole, *fingerprint([name for name in rows.columns if name not in whole]))
+    counted = gather_by_key(narrow, gather, count) if gather else count(narrow)
+    return counted.select(*keep, "copies")
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
@@ -33,7 +35,7 @@ def unambiguous_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The one row of each non-null key whose rows are all alike. Other keys are left out."""
     values = F.struct(*(name for name in rows.columns if name not in key))
     return (
-        rows.dropna(subset=list(key))
+        rows.where(filled(key))
         .groupBy(*key)
         .agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))
         .where(F.col("_least") == F.col("_greatest"))

@@ -1,16 +1,18 @@
-"""Joins that stay equi-joins, and that adaptive execution can split when a key is hot."""
+"""Joins that stay equi-joins, and that adaptive execution can split when a key is hot.
+
+Spark splits a skewed join only if both sides come straight from a shuffle and no later step
+counts on the join's partitioning. So it can't split a plain join with a side that was just
+aggregated on the key, nor one that feeds an aggregation on it. A null-safe comparison is
+partitioned by expressions of its own, which meets both conditions whatever surrounds the join.
+"""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from operator import and_
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.storage.scratch import materialize
-
-# A set of integer ids is broadcast up to this size (8 MB of values), and shuffled beyond it.
-MAX_BROADCAST_IDS = 1_000_000
+from matchmart.functions.keys import filled, quoted
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -27,34 +29,44 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on like-named columns with null equal to null, keeping the left side's key."""
     aside = {name: f"_right_{name}" for name in key}
-    conditions = [F.col(name).eqNullSafe(F.col(other)) for name, other in aside.items()]
-    if also is not None:
-        conditions.append(also)
-    joined = left.join(right.withColumnsRenamed(aside), reduce(and_, conditions), how)
+    equal = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(aside[name])}" for name in key))
+    joined = left.join(right.withColumnsRenamed(aside), equal if also is None else equal & also, how)
     return joined.drop(*aside.values())
 
 
+def join_skewed(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An ordinary inner or left-sided join, where a null key has no partner, that can be split."""
+    return join_null_safe(left, right.where(filled(key)), key, how)
+
+
 def under_each_key(rows: DataFrame, keys: Sequence[Column], out: str) -> DataFrame:
     """List every row under each of its distinct non-null ``keys``, in column ``out``.
 
     This turns ``ON a = x OR a = y OR a = z``, which Spark runs as a nested loop, into an
     equi-join on ``out``.
     """
-    return rows.withColumn(out, F.explode(F.array_distinct(F.array_compact(F.array(*keys)))))
+    return rows.withColumn(out, F.explode(F.array_except(F.array(*keys), F.array(F.lit(None)))))
+
+
+def with_partner(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The left rows that equal some right row in ``key``."""
+    return join_skewed(left, right.select(*key).distinct(), key, "left_semi")
 
 
 def without_partner(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """The left rows that equal no right row in ``key``. A null key has no partner."""
-    return left.join(right.select(*key).distinct(), list(key), "left_anti")
+    return join_skewed(left, right.select(*key).distinct(), key, "left_anti")
 
 
-def left_join_skewed(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A left join in which either side may have a hot key.
+def left_join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join in which the right side may have a hot key too.
 
     Spark splits only the left side of a skewed left join, but both sides of an inner join, so
     the matched and the unmatched rows are found apart. Both inputs are read twice.
     """
-    return stack(left.join(right, list(key)), without_partner(left, right, key))
+    return stack(join_skewed(left, right, key), without_partner(left, right, key))
 
 
 def match_in_tiers(left: DataFrame, tiers: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
@@ -65,42 +77,6 @@ def match_in_tiers(left: DataFrame, tiers: dict[str, tuple[DataFrame, Sequence[s
     """
     found = []
     for name, (right, key) in tiers.items():
-        found.append(left.join(right, list(key)).withColumn("tier", F.lit(name)))
+        found.append(join_skewed(left, right, key).withColumn("tier", F.lit(name)))
         left = without_partner(left, right, key)
     return stack(*found, left)
-
-
-class IdSet:
-    """The values of an integer column, null included, for picking the rows of far larger tables.
-
-    Nothing is computed until the set is first used.
-    """
-
-    def __init__(self, rows: DataFrame, column: str, max_broadcast: int = MAX_BROADCAST_IDS):
-        self.rows = rows
-        self.column = column
-        self.max_broadcast = max_broadcast
-
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The rows within the ids' range. The filter lets a Parquet scan skip the other files."""
-        value, extent = F.col(self.column), self._extent
-        in_range = value.between(extent.lowest, extent.highest)
-        return rows.where(in_range | value.isNull() if extent.has_null else in_range)
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows with one of the ids."""
-        ids = F.broadcast(self._ids) if self._extent.size <= self.max_broadcast else self._ids
-        return join_null_safe(self.near(rows), ids, [self.column], "left_semi")
-
-    @cached_property
-    def _ids(self) -> DataFrame:
-        return materialize(self.rows.select(self.column).distinct())
-
-    @cached_property
-    def _extent(self) -> Row:
-        return self._ids.agg(
-            F.count("*").alias("size"),
-            F.min(self.column).alias("lowest"),
-            F.max(self.column).alias("highest"),
-            F.bool_or(F.isnull(self.column)).alias("has_null"),
-        ).first()

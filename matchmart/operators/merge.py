@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.functions.keys import wall_clock
-from matchmart.operators.joins import stack, without_partner
+from matchmart.functions.keys import filled, wall_clock
+from matchmart.operators.joins import join_skewed, stack, without_partner
 
 
 def unmergeable_rows(source: DataFrame, mergeable: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct source rows that are not among the mergeable ones, with the ``reason``."""
-    null_key = reduce(or_, map(F.isnull, key))
-    reason = F.when(null_key, "null key").otherwise("conflicting key")
+    reason = F.when(filled(key), "conflicting key").otherwise("null key")
     return without_partner(source, mergeable, key).distinct().withColumn("reason", reason)
 
 
@@ -31,7 +28,7 @@ def merge_rows(target: DataFrame | None, source: DataFrame, key: Sequence[str])
         return inserted
     updates = source.select(*key, F.struct(*source.columns).alias("_update"))
     updated = F.isnotnull("_update")
-    stored = target.join(updates, list(key), "left").select(
+    stored = join_skewed(target, updates, key, "left").select(
         F.coalesce("_update", F.struct(*source.columns)).alias("_row"),
         F.when(updated, "UPDATE").otherwise("KEEP").alias("merge_action"),
     )

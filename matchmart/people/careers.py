@@ -1,13 +1,29 @@
 """What people did, gathered by profile id across the spellings of their names."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import without_marker
-from matchmart.functions.scoring import balls_faced, total
+from matchmart.functions.scoring import (
+    BOWLER_RUNS,
+    balls_faced,
+    bowling_analysis,
+    runs_per_over,
+    total,
+)
 from matchmart.models.deliveries import distinct_balls
-from matchmart.people.resolution import with_unique_person
-from matchmart.people.scoresheets import role_counts, summed_counts, with_player_name
+from matchmart.people.resolution import with_bearers, with_unique_person
+from matchmart.people.scoresheets import (
+    BATTING,
+    BOWLING,
+    WRITTEN_NAME,
+    Duty,
+    role_counts,
+    summed_counts,
+    with_player_name,
+)
 
 
 def lineups(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -17,24 +33,68 @@ def lineups(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
     return people.groupBy("match_id", "team_name", "person_id").agg(*summed_counts())
 
 
-def batting_totals(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each person's runs and balls, and how many matches, teams and spellings they span."""
-    knock = ["match_id", "batting_team", "batsman"]
-    knocks = (
-        distinct_balls(deliveries, *knock, "batsman_runs", "wide_runs")
-        .groupBy(*knock)
-        .agg(total("batsman_runs").alias("runs"), balls_faced().alias("balls_faced"))
-        .withColumnRenamed("batting_team", "team_name")
-        .withColumn("player_name", without_marker("batsman"))
+def _career(
+    deliveries: DataFrame,
+    profiles: DataFrame,
+    duty: Duty,
+    columns: Sequence[str],
+    figures: dict[str, Column],
+) -> DataFrame:
+    """The ``figures``, worked out from ``columns`` per match first and then added up per person."""
+    place = ["match_id", duty.team, duty.name]
+    per_match = (
+        distinct_balls(deliveries, *place, *columns)
+        .groupBy(*place)
+        .agg(*figures.values())
+        .toDF("match_id", *WRITTEN_NAME, *figures)
     )
     return (
-        with_unique_person(knocks, profiles)
+        with_unique_person(with_player_name(per_match), profiles)
         .groupBy("person_id")
         .agg(
-            F.sum("runs").alias("runs"),
-            F.sum("balls_faced").alias("balls_faced"),
+            *(F.sum(name).alias(name) for name in figures),
             F.count_distinct("match_id").alias("matches"),
             F.count_distinct("team_name").alias("teams"),
-            F.count_distinct("batsman").alias("spellings"),
+            F.count_distinct("original_player_name").alias("spellings"),
+        )
+    )
+
+
+def batting_totals(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each person's runs and balls, and how many matches, teams and spellings they span."""
+    figures = {"runs": total("batsman_runs"), "balls_faced": balls_faced()}
+    return _career(deliveries, profiles, BATTING, ["batsman_runs", "wide_runs"], figures)
+
+
+def bowling_totals(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Like ``batting_totals`` for balls bowled, runs conceded, wickets and economy."""
+    columns = [*BOWLER_RUNS, "dismissal_kind"]
+    totals = _career(deliveries, profiles, BOWLING, columns, bowling_analysis())
+    return totals.withColumn("economy", runs_per_over("runs_conceded", "balls"))
+
+
+def match_awards(matches: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How often each person was player of the match, and in which seasons first and last.
+
+    The record doesn't say for which side the player played. The award counts if the name is spelt
+    like exactly one person of the two teams together.
+    """
+    named = matches.where(F.isnotnull("id")).select(
+        "id",
+        "season",
+        F.explode(F.array("team1", "team2")).alias("team_name"),
+        without_marker("player_of_match").alias("player_name"),
+    )
+    is_unique = F.bool_and("is_unique") & (F.min("person_id") == F.max("person_id"))
+    return (
+        with_bearers(named, profiles)
+        .groupBy("id", "season", "player_name")
+        .agg(F.min("person_id").alias("person_id"), is_unique.alias("is_unique"))
+        .where("is_unique")
+        .groupBy("person_id")
+        .agg(
+            F.count_distinct("id").alias("awards"),
+            F.min("season").alias("first_season"),
+            F.max("season").alias("last_season"),
         )
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.names import match_key
 from matchmart.operators.components import connected_components
+from matchmart.operators.joins import join_skewed
 from matchmart.people.profiles import identified
 
 
@@ -31,14 +32,13 @@ def profile_clusters(profiles: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("least"), F.max("id").alias("greatest"))
         .where(F.col("least") < F.col("greatest"))
     )
-    components = connected_components(traits.join(shared, trait), "id", "least")
+    components = connected_components(join_skewed(traits, shared, trait), "id", "least")
     followers = components.toDF("person_id", "cluster_id")
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    return (
+    people = (
         known.select(F.col("id").alias("person_id"))
         .distinct()
         .join(followers, "person_id", "left")
         .withColumn("cluster_id", F.coalesce("cluster_id", "person_id"))
-        .join(sizes, "cluster_id", "left")
-        .select("person_id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
     )
+    return join_skewed(people, sizes, ["cluster_id"], "left").fillna({"cluster_size": 1})

@@ -11,7 +11,7 @@ from matchmart.functions.names import (
     name_forms,
     without_hyphens,
 )
-from matchmart.operators.joins import under_each_key
+from matchmart.operators.joins import under_each_key, with_partner
 
 
 def _person_id() -> Column:
@@ -31,7 +31,7 @@ def per_listed_team(rows: DataFrame, teams: DataFrame | None = None) -> DataFram
     if teams is None:
         return listed
     team_keys = teams.select(match_key("team_name").alias("team_key"))
-    return listed.join(team_keys, "team_key", "left_semi")
+    return with_partner(listed, team_keys, ["team_key"])
 
 
 def team_memberships(profiles: DataFrame, teams: DataFrame) -> DataFrame:

@@ -80,6 +80,16 @@ def person_career_totals(spark: SparkSession, folder: str) -> DataFrame:
     return careers.batting_totals(*_deliveries_and_profiles(spark, folder))
 
 
+def person_bowling_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bowling totals per person, across teams and spellings."""
+    return careers.bowling_totals(*_deliveries_and_profiles(spark, folder))
+
+
+def player_of_match_awards(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each person was player of the match, with the name resolved through both teams."""
+    return careers.match_awards(*read_extracts(spark, folder, "match_info", "players_info"))
+
+
 def duplicate_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The profile ids that belong to one person, by chains of shared names and birth dates."""
     return duplicates.profile_clusters(read_extract(spark, folder, "players_info"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchmart.functions.names import match_key, without_marker
 from matchmart.operators.dedup import distinct_values
 from matchmart.operators.edits import join_one_edit_apart
-from matchmart.operators.joins import left_join_skewed, match_in_tiers, without_partner
+from matchmart.operators.joins import join_skewed, left_join_many, match_in_tiers, without_partner
 from matchmart.people.profiles import identified, player_forms, squad_index, umpire_forms
 from matchmart.people.scoresheets import DUTIES, scoresheet_names, umpires, with_match_keys
 from matchmart.storage.scratch import materialize
@@ -32,13 +32,13 @@ def _people_by(index: DataFrame, key: list[str]) -> DataFrame:
 def exact_matches(deliveries: DataFrame, profiles: DataFrame, teams: DataFrame) -> DataFrame:
     """Each name with the people of its team who spell it alike; a null person if none does."""
     people = materialize(_people_by(squad_index(identified(profiles), teams), SPELLING))
-    return left_join_skewed(_keyed_names(deliveries), people, SPELLING).select(*NAME, "person_id")
+    return left_join_many(_keyed_names(deliveries), people, SPELLING).select(*NAME, "person_id")
 
 
 def phonetic_matches(deliveries: DataFrame, profiles: DataFrame, teams: DataFrame) -> DataFrame:
     """Each name with the people of its team who sound alike; a null person if none does."""
     people = materialize(_people_by(squad_index(identified(profiles), teams), SOUND))
-    matched = left_join_skewed(_keyed_names(deliveries), people, SOUND)
+    matched = left_join_many(_keyed_names(deliveries), people, SOUND)
     return matched.select(*NAME, "person_id", "code")
 
 
@@ -66,17 +66,24 @@ def _spellings(profiles: DataFrame) -> DataFrame:
     )
 
 
+def with_bearers(names: DataFrame, profiles: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the least ``person_id`` that spells a name alike in its team, and if it ``is_unique``.
+
+    However many namesakes there are, a name meets at most one row.
+    """
+    found = join_skewed(with_match_keys(names), _spellings(profiles), SPELLING, how)
+    return found.select(*names.columns, "person_id", "is_unique")
+
+
 def with_unique_person(names: DataFrame, profiles: DataFrame) -> DataFrame:
     """The rows whose name is spelt like exactly one person of its team, with that ``person_id``."""
-    unique = _spellings(profiles).where("is_unique")
-    return with_match_keys(names).join(unique, SPELLING).select(*names.columns, "person_id")
+    return with_bearers(names, profiles).where("is_unique").drop("is_unique")
 
 
 def coverage(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per team, how many of its names are spelt like one person, several people or nobody."""
-    names = with_match_keys(scoresheet_names(deliveries))
     return (
-        names.join(_spellings(profiles), SPELLING, "left")
+        with_bearers(scoresheet_names(deliveries), profiles, "left")
         .groupBy("team_name")
         .agg(
             F.count("*").alias("names"),
@@ -91,7 +98,7 @@ def identify_umpires(matches: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each umpire with all profiles that spell the name alike; a null person if none does."""
     names = umpires(matches).withColumn("form", match_key("umpire"))
     people = umpire_forms(identified(profiles)).distinct()
-    return left_join_skewed(names, people, ["form"]).select("umpire", "person_id", "full_name")
+    return left_join_many(names, people, ["form"]).select("umpire", "person_id", "full_name")
 
 
 def suggest_profiles(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import match_key
-from matchmart.operators.joins import left_join_skewed, stack
+from matchmart.operators.joins import join_skewed, left_join_many, stack
+from matchmart.operators.renames import apply_renames
 from matchmart.people.profiles import identified, squad_index, umpire_forms
 from matchmart.people.resolution import NAME, SOUND, SPELLING
 from matchmart.people.scoresheets import (
@@ -12,9 +13,11 @@ from matchmart.people.scoresheets import (
     BOWLING,
     FIELDING,
     UMPIRE_ROLE,
+    WRITTEN_NAME,
     dominant_roles,
     fielders_only,
     role_counts,
+    summed_counts,
     umpires,
     with_match_keys,
 )
@@ -23,22 +26,22 @@ from matchmart.storage.scratch import materialize
 ROSTER_COLUMNS = ("person_id", "team_name", "player_name", "full_name", "role")
 
 
-def _profile_roles(profiles: DataFrame) -> DataFrame:
-    """The roles that a person's profiles suggest: the first style that each one fills in."""
+def _with_profile_role(people: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each row once per role that the person's profiles suggest by the first style filled in."""
     role = (
         F.when(F.isnotnull("batting_style"), BATTING.role)
         .when(F.isnotnull("bowling_style"), BOWLING.role)
         .otherwise(FIELDING.role)
     )
-    return profiles.select(F.col("id").alias("person_id"), role.alias("profile_role")).distinct()
+    roles = profiles.select(F.col("id").alias("person_id"), role.alias("profile_role")).distinct()
+    return join_skewed(people, roles, ["person_id"])
 
 
 def fielder_roles(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
     """The people whom a team's scoresheets show only as fielders, with their profile's role."""
+    names = with_match_keys(fielders_only(deliveries))
     return (
-        with_match_keys(fielders_only(deliveries))
-        .join(squad_index(identified(profiles)), SPELLING)
-        .join(_profile_roles(profiles), "person_id")
+        _with_profile_role(names.join(squad_index(identified(profiles)), SPELLING), profiles)
         .select(*NAME, "person_id", F.col("profile_role").alias("role"))
         .distinct()
     )
@@ -52,7 +55,7 @@ def player_rows(roles: DataFrame, profiles: DataFrame, teams: DataFrame) -> Data
     """
     names = materialize(with_match_keys(roles.select(*NAME, "role").distinct()))
     index = materialize(squad_index(profiles, teams))
-    by_spelling = left_join_skewed(names, index.drop("code"), SPELLING)
+    by_spelling = left_join_many(names, index.drop("code"), SPELLING)
     settled = F.isnotnull("person_id") & F.isnotnull("full_name")
 
     sounds = index.select(*SOUND, F.struct("person_id", "full_name").alias("alike")).distinct()
@@ -61,8 +64,7 @@ def player_rows(roles: DataFrame, profiles: DataFrame, teams: DataFrame) -> Data
 
     role = F.when(F.col("role") == FIELDING.role, F.col("profile_role")).otherwise(F.col("role"))
     return (
-        stack(by_spelling.where(settled), by_sound)
-        .join(_profile_roles(profiles), "person_id")
+        _with_profile_role(stack(by_spelling.where(settled), by_sound), profiles)
         .withColumn("role", role)
         .select(*ROSTER_COLUMNS)
         .distinct()
@@ -81,8 +83,20 @@ def umpire_rows(names: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def game_players(
-    deliveries: DataFrame, matches: DataFrame, profiles: DataFrame, teams: DataFrame
+    deliveries: DataFrame,
+    matches: DataFrame,
+    profiles: DataFrame,
+    teams: DataFrame,
+    renames: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole roster: one row per person, team, written name, full name and role."""
-    players = player_rows(dominant_roles(role_counts(deliveries)), profiles, teams)
+    """The whole roster: one row per person, team, written name, full name and role.
+
+    ``teams`` has clubs under their old name, so whoever is only on scoresheets with the new one
+    is left out. To keep these players, pass the ``renames``.
+    """
+    counts = role_counts(deliveries)
+    if renames is not None:
+        renamed = apply_renames(counts, ["team_name"], renames)
+        counts = renamed.groupBy(*WRITTEN_NAME).agg(*summed_counts())
+    players = player_rows(dominant_roles(counts), profiles, teams)
     return stack(players, umpire_rows(umpires(matches), profiles))

@@ -2,6 +2,7 @@
 
 from matchmart.functions.sql import (
     BALLS,
+    BOWLING_ANALYSIS,
     initials_form,
     key,
     last_word,
@@ -28,7 +29,7 @@ def people_tables(
 WITH seen AS (
     SELECT *, {without_marker("written")} AS player_name
     FROM (
-        SELECT match_id, batsman_runs, wide_runs,
+        SELECT match_id, batsman_runs, wide_runs, noball_runs, dismissal_kind,
                unnest([batting_team, bowling_team, bowling_team]) AS team_name,
                unnest([batsman, bowler, fielder]) AS written,
                unnest(['BATSMAN', 'BOWLER', '']) AS role
@@ -175,6 +176,26 @@ FROM seen JOIN bearers USING (team_name, player_name)
 WHERE people = 1 AND role = 'BATSMAN' GROUP BY person_id
 """
 
+PERSON_BOWLING_TOTALS = f"""{PEOPLE_TABLES}
+SELECT person_id, {BOWLING_ANALYSIS}, count(DISTINCT match_id) AS matches,
+       count(DISTINCT team_name) AS teams, count(DISTINCT written) AS spellings,
+       6 * runs_conceded / nullif(balls, 0) AS economy
+FROM seen JOIN bearers USING (team_name, player_name)
+WHERE people = 1 AND role = 'BOWLER' GROUP BY person_id
+"""
+
+PLAYER_OF_MATCH_AWARDS = f"""{PEOPLE_TABLES}
+SELECT person_id, count(DISTINCT match_id) AS awards, min(season) AS first_season,
+       max(season) AS last_season
+FROM (
+    SELECT m.id AS match_id, season, min(squads.id) AS person_id
+    FROM (SELECT *, {without_marker("player_of_match")} AS best FROM match_info) m
+    JOIN squads ON form = {key("best")} AND club IN ({key("team1")}, {key("team2")})
+    WHERE m.id IS NOT NULL GROUP BY m.id, season, best HAVING count(DISTINCT squads.id) = 1
+)
+GROUP BY person_id
+"""
+
 DUPLICATE_PROFILE_CLUSTERS = f"""
 WITH RECURSIVE traits AS (
     SELECT id, nullif({key("birthdate")}, '') AS born, nullif({key("name")}, '') AS usual,

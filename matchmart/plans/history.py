@@ -1,5 +1,7 @@
 """Jobs that keep what insert-only capture misses: edits, withdrawals and earlier standings."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from matchmart.models.points import season_points
 from matchmart.operators.changes import new_rows
 from matchmart.operators.dedup import unambiguous_rows
 from matchmart.operators.merge import advance_versions, merge_rows, unmergeable_rows
-from matchmart.plans.run import Run
+from matchmart.plans.run import Run, check_names
 from matchmart.schemas import MATCH, PROFILE
 from matchmart.storage.scratch import materialize
 from matchmart.storage.warehouse import Warehouse
 
+HISTORIES = ("profiles", "match_versions", "points_history")
+
 
 def merge_profiles(warehouse: Warehouse, extract: DataFrame) -> None:
     """Update the stored profiles from an extract, and insert the unknown ids.
@@ -38,3 +42,15 @@ def append_points(run: Run, extract: DataFrame) -> None:
     table = run.warehouse.points_history
     standings = season_points(extract).select(wall_clock(run.time).alias("run_ts"), "*")
     table.append(new_rows(standings, table.read_if_exists(), ["run_ts"]))
+
+
+def keep_history(run: Run, only: Collection[str] = HISTORIES) -> None:
+    """Bring the three history tables up to the raw tables."""
+    check_names(only, HISTORIES)
+    warehouse = run.warehouse
+    run.side_by_side(
+        {"profiles": lambda: merge_profiles(warehouse, warehouse.players_info.read())},
+        {"match_versions": lambda: track_match_versions(run, warehouse.match_info.read())},
+        {"points_history": lambda: append_points(run, warehouse.match_info.read())},
+        only=only,
+    )

@@ -34,15 +34,12 @@ class Sources:
     json_lines: bool = False
 
 
-def _publish(raw: Table, staged: DataFrame) -> None:
-    raw.check_columns(staged)
-    raw.replace(staged)
-
-
 def _publish_accepted(stage: Table, raw: Table, rejects: Table, columns: list[str]) -> None:
-    staged, accepted = stage.read(), F.isnull("reject_reason")
-    rejects.replace(staged.where(~accepted).drop(*columns))
-    _publish(raw, staged.where(accepted).select(*columns))
+    staged, is_rejected = stage.read(), F.isnotnull("reject_reason")
+    accepted = staged.where(~is_rejected).select(*columns)
+    raw.check_columns(accepted)
+    rejects.replace(staged.where(is_rejected).drop(*columns))
+    raw.replace(accepted)
 
 
 def load_deliveries(run: Run, source: SourceTable) -> None:
@@ -50,7 +47,7 @@ def load_deliveries(run: Run, source: SourceTable) -> None:
     warehouse = run.warehouse
     extract = source.read(warehouse.spark, BALL).withColumn(STAMP, wall_clock(run.time))
     warehouse.deliveries_stage.replace(extract)
-    _publish(warehouse.deliveries, warehouse.deliveries_stage.read())
+    warehouse.deliveries.replace_from_stage()
 
 
 def load_matches(warehouse: Warehouse, location: str, json_lines: bool = False) -> None:

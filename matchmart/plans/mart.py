@@ -29,11 +29,13 @@ class Options:
     ``renames`` lists clubs by ``new_name`` and ``old_name``. ``full_refresh`` rebuilds the
     merged tables from all captured rows, so that new renames reach old ones; the capture tables
     are history and are never rebuilt. ``append_roster`` keeps earlier runs' ``game_player`` rows.
+    ``rename_scoresheets`` lists the players of a renamed club under its old name.
     """
 
     renames: DataFrame | None = None
     full_refresh: bool = False
     append_roster: bool = False
+    rename_scoresheets: bool = False
 
 
 def update_team(warehouse: Warehouse, options: Options = Options()) -> None:
@@ -90,6 +92,7 @@ def build_game_player(warehouse: Warehouse, options: Options = Options()) -> Non
         warehouse.match_info_cdc.read(),
         warehouse.players_info_cdc.read(),
         warehouse.team.read(),
+        options.renames if options.rename_scoresheets else None,
     )
     if options.append_roster:
         warehouse.game_player.append(rows)

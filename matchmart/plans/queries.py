@@ -18,6 +18,7 @@ from matchmart.people.roster import ROSTER_COLUMNS
 from matchmart.plans import capture, history, load, mart, refresh
 from matchmart.plans.drill import run_with_stops
 from matchmart.plans.run import Run
+from matchmart.quality.integrity import check_mart
 from matchmart.reports.seasons import season_summary
 from matchmart.schemas import PROFILE, STAMP
 from matchmart.sources.databases import ParquetTable
@@ -162,6 +163,14 @@ def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     return stack(*counts)
 
 
+def mart_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that break a key or a reference, in a mart built from the current extracts."""
+    warehouse = Warehouse.temporary(spark)
+    raw = {name: read_extract(spark, folder, name) for name in load.LOADS}
+    mart.build_models(Run(warehouse, FIRST_RUN), _options(spark, folder), extracts=raw)
+    return check_mart(warehouse)
+
+
 def sources_to_mart_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's games, leader and runs, from a mart built from the sources in one call."""
     warehouse = Warehouse.temporary(spark)
@@ -182,10 +191,9 @@ def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
             mart.build_models(run, only=[model], extracts=extracts[run.time])
 
     def rows_per_run(name: str) -> DataFrame:
+        stamp = F.col(run_columns[name])
         counts = [
-            F.struct(
-                time.alias("run_ts"), F.count_if(F.col(run_columns[name]) == time).alias("row_count")
-            )
+            F.struct(time.alias("run_ts"), F.count_if(stamp == time).alias("row_count"))
             for time in map(wall_clock, extracts)
         ]
         stored = warehouse.tables()[name].read().agg(F.array(*counts).alias("counts"))

@@ -1,8 +1,9 @@
 """What the batch jobs leave in their tables, as DuckDB SQL for the tests."""
 
 from matchmart.functions.sql import BALL_COLUMNS, BALLS, ROW_HASH, renamed, teams
-from matchmart.models.sql import points_table, scorecard
+from matchmart.models.sql import GAME_PLAYER_ROLES, points_table, scorecard
 from matchmart.people.sql import people_tables, roster
+from matchmart.quality.integrity import KEYS, REFERENCES
 from matchmart.schemas import PROFILE, PROFILE_RECORD
 from matchmart.sources.sql import CSV_RECORDS, JSON_FILES, JSON_MATCHES, csv_value
 
@@ -108,6 +109,36 @@ RESUME_STOPPED_RUN = "\nUNION ALL\n".join(
     for run in (_FIRST, _SECOND)
 )
 
+
+def _failing(table: str, column: str, rule: str, breach: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule,
+       count(*) AS failing_rows
+FROM {table} WHERE {column} {breach}
+"""
+
+
+_REPEATED = "IN (SELECT {} FROM {} GROUP BY 1 HAVING count(*) > 1)"
+_FINDINGS = [
+    *(_failing(table, key, "not null", "IS NULL") for table, key in KEYS.items()),
+    *(_failing(table, key, "unique", _REPEATED.format(key, table)) for table, key in KEYS.items()),
+    *(
+        _failing(*place, f"in {to}", f"NOT IN (SELECT {KEYS[to]} FROM {to} EXCEPT SELECT NULL)")
+        for place, to in REFERENCES.items()
+    ),
+]
+MART_INTEGRITY_CHECKS = f"""
+WITH team AS {teams("match_info")}, game AS (
+    SELECT id AS match_id, {renamed("m.toss_winner")} AS toss_winner,
+           {renamed("m.winner")} AS match_winner
+    FROM match_info m
+), person AS (SELECT id AS person_id FROM players_info),
+scorecard AS ({scorecard(BALLS, "match_info")}),
+points_table_season AS ({points_table("match_info")}),
+game_player AS ({GAME_PLAYER_ROLES})
+{"UNION ALL".join(_FINDINGS)}
+"""
+
 SOURCES_TO_MART_RUN = f"""
 WITH loaded AS {JSON_MATCHES}, cards AS ({scorecard(BALLS, "loaded")})
 SELECT season,

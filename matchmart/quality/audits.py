@@ -1,40 +1,43 @@
 """Whether the sources keep the promises that the mart silently relies on."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.keys import filled
 from matchmart.functions.scoring import REGULAR_INNINGS, total
 from matchmart.models.deliveries import distinct_balls
 from matchmart.operators.dedup import count_copies
-from matchmart.operators.joins import stack
-from matchmart.schemas import BALL, BALL_POSITION
+from matchmart.operators.joins import join_skewed, stack
+from matchmart.schemas import BALL, BALL_POSITION, MATCH, PROFILE
 
 
-def key_audit(rows: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
-    """One row that counts a table's copies, null keys, keys, and keys with different rows."""
-    per_key = count_copies(rows, key).groupBy(*key)
+def key_audit(
+    rows: DataFrame, key: Sequence[str], table_name: str, gather: str | None = None
+) -> DataFrame:
+    """One row that counts a table's copies, null keys, keys, and keys with different rows.
+
+    ``gather`` may name a part of the key that few rows share, which saves a shuffle.
+    """
+    per_key = count_copies(rows, key, gather).groupBy(*key)
     keys = per_key.agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
-    filled = reduce(and_, map(F.isnotnull, key))
     return keys.agg(
         F.lit(table_name).alias("table_name"),
         total("rows").alias("row_count"),
         total(F.col("rows") - F.col("versions")).alias("repeated_rows"),
-        total(F.when(~filled, F.col("rows"))).alias("null_key_rows"),
-        F.count_if(filled).alias("distinct_keys"),
-        F.count_if(filled & (F.col("versions") > 1)).alias("conflicting_keys"),
+        total(F.when(~filled(key), F.col("rows"))).alias("null_key_rows"),
+        F.count_if(filled(key)).alias("distinct_keys"),
+        F.count_if(filled(key) & (F.col("versions") > 1)).alias("conflicting_keys"),
     )
 
 
 def audit_sources(deliveries: DataFrame, matches: DataFrame, profiles: DataFrame) -> DataFrame:
     """``key_audit`` of the three raw tables."""
     return stack(
-        key_audit(deliveries.select(*BALL.names), BALL_POSITION, "deliveries"),
-        key_audit(matches, ["id"], "match_info"),
-        key_audit(profiles, ["id"], "players_info"),
+        key_audit(deliveries.select(*BALL.names), BALL_POSITION, "deliveries", gather="match_id"),
+        key_audit(matches.select(*MATCH.names), ["id"], "match_info"),
+        key_audit(profiles.select(*PROFILE.names), ["id"], "players_info"),
     )
 
 
@@ -88,7 +91,7 @@ def reconcile_margins(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     )
     margin = F.greatest(F.col("first_runs") - F.col("second_runs"), F.lit(0))
     return (
-        recorded.join(totals.where("both_batted").drop("both_batted"), "match_id")
+        join_skewed(recorded, totals.where("both_batted").drop("both_batted"), ["match_id"])
         .withColumn("expected_margin", margin)
         .withColumn("agrees", margin.eqNullSafe(F.col("win_by_runs")))
     )

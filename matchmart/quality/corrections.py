@@ -3,24 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.models.deliveries import distinct_balls
-from matchmart.operators.ranking import first_per_key
+from matchmart.functions.keys import filled, quoted
+from matchmart.operators.skew import gather_by_key
 from matchmart.schemas import BALL, BALL_POSITION, DELIVERY, STAMP
 
+VALUES = [name for name in BALL.names if name not in BALL_POSITION]
+
+
+def _latest(deliveries: DataFrame) -> DataFrame:
+    # Structs compare field by field: the youngest row is the least, and flags put nulls last.
+    age = f"timestamp_ntz'1970-01-01' - {STAMP}"
+    values = ", ".join(f"isnull({name}), {name}" for name in map(quoted, VALUES))
+    return (
+        deliveries.groupBy(*BALL.names)
+        .agg(F.max(STAMP).alias(STAMP))
+        .groupBy(*BALL_POSITION)
+        .agg(
+            F.expr(f"min(struct({age}, {values}, {STAMP}))").alias("latest"),
+            F.count("*").alias("versions"),
+        )
+        .select(*BALL_POSITION, "latest.*", "versions")
+        .select(*DELIVERY.names, "versions")
+    )
+
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
     """The latest row of each ball, with its number of distinct ``versions``.
 
     Rows with the same stamp are ordered by their values, so the choice never depends on chance.
     """
-    placed = deliveries.dropna(subset=list(BALL_POSITION))
-    values = [F.asc_nulls_last(name) for name in BALL.names if name not in BALL_POSITION]
-    latest = first_per_key(placed, BALL_POSITION, [F.desc(STAMP), *values])
-    corrected = (
-        distinct_balls(placed, *BALL_POSITION)
-        .groupBy(*BALL_POSITION)
-        .agg(F.count("*").alias("versions"))
-        .where(F.col("versions") > 1)
-    )
-    versions = F.coalesce("versions", F.lit(1)).alias("versions")
-    return latest.join(corrected, list(BALL_POSITION), "left").select(*DELIVERY.names, versions)
+    return gather_by_key(deliveries.where(filled(BALL_POSITION)), "match_id", _latest)

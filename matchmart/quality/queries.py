@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.models.deliveries import ROW_HASH, with_row_hash
 from matchmart.operators.changes import changed_fields, classify_keys, classify_rows
-from matchmart.quality import audits
+from matchmart.quality import audits, gaps
 from matchmart.quality.corrections import latest_versions
 from matchmart.quality.validation import quarantine_deliveries
 from matchmart.sources.extracts import read_extract, read_extracts
@@ -34,6 +34,16 @@ def result_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile_margins(*read_extracts(spark, folder, "deliveries", "match_info"))
 
 
+def delivery_numbering_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The overs whose numbering shows that balls or whole overs never arrived."""
+    return gaps.numbering_gaps(read_extract(spark, folder, "deliveries"))
+
+
+def watermark_missed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The new deliveries that an increment by time would miss, because their stamp is old."""
+    return gaps.missed_by_increment(*read_extracts(spark, folder, "deliveries", "deliveries_prev"))
+
+
 def latest_delivery_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries reduced to the latest version of each ball."""
     return latest_versions(read_extract(spark, folder, "deliveries"))

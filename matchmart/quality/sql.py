@@ -75,6 +75,31 @@ FROM match_info JOIN (
 WHERE result = 'normal' AND dl_applied = 0
 """
 
+DELIVERY_NUMBERING_GAPS = """
+WITH overs AS (
+    SELECT match_id, inning, "over", max(ball) - count(DISTINCT ball) AS missing_balls
+    FROM deliveries
+    WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" > 0 AND ball > 0 GROUP BY ALL
+)
+SELECT * FROM (
+    SELECT *, "over" - 1 - (
+        SELECT coalesce(max(e."over"), 0) FROM overs e
+        WHERE e.match_id = o.match_id AND e.inning = o.inning AND e."over" < o."over"
+    ) AS missing_overs_before
+    FROM overs o
+)
+WHERE missing_balls > 0 OR missing_overs_before > 0
+"""
+
+WATERMARK_MISSED_DELIVERIES = f"""
+WITH offered AS (
+    SELECT {BALL_COLUMNS}, max(elt_update_ts) AS elt_update_ts FROM deliveries GROUP BY ALL
+)
+SELECT * FROM offered
+WHERE elt_update_ts <= ifnull((SELECT max(elt_update_ts) FROM deliveries_prev), '1900-01-01')
+  AND json_array({BALL_COLUMNS}) NOT IN (SELECT json_array({BALL_COLUMNS}) FROM deliveries_prev)
+"""
+
 LATEST_DELIVERY_VERSIONS = f"""
 SELECT *, count(*) OVER position AS versions
 FROM (SELECT {BALL_COLUMNS}, max(elt_update_ts) AS elt_update_ts FROM deliveries GROUP BY ALL)

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import is_blank
+from matchmart.models.deliveries import distinct_balls
+from matchmart.operators.broadcasts import broadcast_if_small
+from matchmart.operators.joins import join_skewed, without_partner
 from matchmart.schemas import BALL
-from matchmart.storage.scratch import materialize
 from matchmart.storage.warehouse import Warehouse
 
 COUNTERS = ("inning", "over", "ball")
@@ -41,25 +43,32 @@ def _rules() -> dict[str, Column]:
             | _is_not_sum("total_runs", ["batsman_runs", "extra_runs"])
         ),
         "bad_dismissal": is_blank("player_dismissed") != is_blank("dismissal_kind"),
-        "unknown_match": F.isnotnull("match_id") & F.isnull("known_id"),
+        "unknown_match": F.col("is_unknown"),
     }
 
 
-def with_broken_rules(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each distinct delivery with its ``broken_rules``, joined by commas; '' if it is valid."""
-    known = matches.select(F.col("id").alias("known_id")).distinct()
+def unknown_matches(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each ``match_id`` that has deliveries but no record. These are far fewer than the known."""
+    recorded = matches.select(F.col("id").alias("match_id"))
+    played = deliveries.select("match_id").distinct()
+    return broadcast_if_small(without_partner(played, recorded, ["match_id"]))
+
+
+def with_broken_rules(deliveries: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Each delivery's ball columns and ``broken_rules``, joined by commas; '' if it is valid."""
+    flags = unknown.withColumn("is_unknown", F.lit(True))
     broken = F.concat_ws(",", *(F.when(breach, name) for name, breach in _rules().items()))
-    return (
-        deliveries.select(*BALL.names)
-        .distinct()
-        .join(known, F.col("match_id") == F.col("known_id"), "left")
-        .select(*BALL.names, broken.alias("broken_rules"))
-    )
+    flagged = join_skewed(deliveries, flags, ["match_id"], "left")
+    return flagged.select(*BALL.names, broken.alias("broken_rules"))
 
 
 def quarantine_deliveries(warehouse: Warehouse, deliveries: DataFrame, matches: DataFrame) -> None:
-    """Store every distinct delivery either as valid or in the quarantine."""
-    checked = materialize(with_broken_rules(deliveries, matches))
-    valid = F.col("broken_rules") == ""
-    warehouse.deliveries_quarantine.replace(checked.where(~valid))
-    warehouse.valid_deliveries.replace(checked.where(valid).drop("broken_rules"))
+    """Store every distinct delivery either as valid or in the quarantine.
+
+    Copies break the same rules, so the quarantine only needs to shuffle the broken rows.
+    """
+    unknown, is_valid = unknown_matches(deliveries, matches), F.col("broken_rules") == ""
+    broken = with_broken_rules(deliveries, unknown).where(~is_valid)
+    warehouse.deliveries_quarantine.replace(broken.distinct())
+    checked = with_broken_rules(distinct_balls(deliveries, *BALL.names), unknown)
+    warehouse.valid_deliveries.replace(checked.where(is_valid).drop("broken_rules"))

@@ -7,8 +7,10 @@ of an innings however many rows a match has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.functions.keys import filled
 from matchmart.functions.scoring import legal_balls, runs_per_over, total, wickets
 from matchmart.models.deliveries import distinct_balls
+from matchmart.schemas import BALL_POSITION
 
 INNINGS = ("match_id", "inning")
 FIGURES = ("runs", "balls", "wickets")
@@ -30,7 +32,7 @@ def figures_per(deliveries: DataFrame, *place: str) -> DataFrame:
 
 def progress(deliveries: DataFrame) -> DataFrame:
     """Each over's figures, and the score and run rate at its end."""
-    overs = figures_per(deliveries, "over").dropna(subset=[*INNINGS, "over"])
+    overs = figures_per(deliveries, "over").where(filled([*INNINGS, "over"]))
     so_far = Window.partitionBy(*INNINGS).orderBy("over")
     return overs.select(
         *INNINGS,
@@ -42,7 +44,7 @@ def progress(deliveries: DataFrame) -> DataFrame:
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """The stands between an innings' wickets. A wicket ball belongs to the stand that it ends."""
-    positions = figures_per(deliveries, "over", "ball").dropna(subset=[*INNINGS, "over", "ball"])
+    positions = figures_per(deliveries, "over", "ball").where(filled(BALL_POSITION))
     in_order = Window.partitionBy(*INNINGS).orderBy("over", "ball")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     fallen = F.count_if(F.col("wickets") > 0).over(earlier)

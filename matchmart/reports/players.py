@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.keys import filled
 from matchmart.functions.scoring import (
-    BOWLER_DISMISSALS,
+    BOWLER_RUNS,
     balls_faced,
-    legal_balls,
+    bowling_analysis,
     runs_per_over,
     total,
 )
@@ -27,7 +28,7 @@ def _per_season(
     balls: DataFrame, matches: DataFrame, player: Sequence[str], figures: dict[str, Column]
 ) -> DataFrame:
     per_match = (
-        balls.dropna(subset=list(player))
+        balls.where(filled(player))
         .groupBy("match_id", *player)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
@@ -52,13 +53,7 @@ def batting_leaders(deliveries: DataFrame, matches: DataFrame, places: int = 10)
 
 
 def bowling_figures(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every bowler's season. Byes, leg byes and penalties aren't charged to the bowler."""
-    charged = ["batsman_runs", "wide_runs", "noball_runs"]
-    figures = {
-        "balls": legal_balls(),
-        "runs_conceded": sum(map(total, charged)),
-        "wickets": F.count_if(F.col("dismissal_kind").isin(*BOWLER_DISMISSALS)),
-    }
-    balls = regular_balls(deliveries, *BOWLER, *charged, "dismissal_kind")
-    bowlers = _per_season(balls, matches, BOWLER, figures)
+    """Every bowler's matches, balls, runs conceded, wickets and economy in each season."""
+    balls = regular_balls(deliveries, *BOWLER, *BOWLER_RUNS, "dismissal_kind")
+    bowlers = _per_season(balls, matches, BOWLER, bowling_analysis())
     return bowlers.withColumn("economy", runs_per_over("runs_conceded", "balls"))

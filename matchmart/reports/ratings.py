@@ -9,12 +9,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.joins import stack
+from matchmart.operators.broadcasts import broadcast_if_small
+from matchmart.operators.joins import join_skewed, stack
 from matchmart.reports.teams import fixtures, from_both_sides
 from matchmart.storage.scratch import materialize
 
 OPPONENT_WEIGHT = 0.5
-PASSES_PER_CHECKPOINT = 4
+PASSES_PER_CHECKPOINT = 5
 
 
 def step_sizes(tolerance: float) -> list[float]:
@@ -44,7 +45,7 @@ def strength_ratings(matches: DataFrame, renames: DataFrame, tolerance: float =
     )
 
     # Each team's equation as terms: one per opponent, and one that carries its own values.
-    opponent_terms = meetings.join(records, "team_name").select(
+    opponent_terms = join_skewed(meetings, records, ["team_name"]).select(
         "team_name",
         F.col("opponent").alias("rated"),
         (OPPONENT_WEIGHT * F.col("met") / F.col("games")).alias("weight"),
@@ -54,14 +55,14 @@ def strength_ratings(matches: DataFrame, renames: DataFrame, tolerance: float =
         F.col("team_name").alias("rated"),
         ((1 - OPPONENT_WEIGHT) * F.col("wins") / F.col("games")).alias("earned"),
     )
-    terms = materialize(stack(opponent_terms, own_terms))
+    terms = broadcast_if_small(stack(opponent_terms, own_terms))
 
     current = F.sum(F.when(F.isnotnull("earned"), F.col("rating")))
     implied = F.sum("earned") + F.sum(F.col("weight") * F.col("rating"))
     ratings = records.select("team_name", F.lit(0.5).alias("rating"))
     for done, step in enumerate(step_sizes(tolerance), start=1):
         ratings = (
-            terms.join(ratings.toDF("rated", "rating"), "rated")
+            join_skewed(ratings.toDF("rated", "rating"), terms, ["rated"])
             .groupBy("team_name")
             .agg((current + step * (implied - current)).alias("rating"))
         )

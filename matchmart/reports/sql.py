@@ -1,6 +1,6 @@
 """What the exact reports return, as DuckDB SQL for the tests."""
 
-from matchmart.functions.sql import BALLS, LEGAL_BALLS, renamed, total
+from matchmart.functions.sql import BALLS, BOWLING_ANALYSIS, LEGAL_BALLS, renamed, total
 
 SEASONS = "(SELECT DISTINCT id AS match_id, season FROM match_info WHERE season IS NOT NULL)"
 SEASON_BALLS = f"(SELECT * FROM {BALLS} JOIN {SEASONS} USING (match_id) WHERE inning IN (1, 2))"
@@ -94,10 +94,7 @@ QUALIFY rnk <= 10
 """
 
 BOWLING_SEASON_FIGURES = f"""
-SELECT season, bowling_team, bowler, count(DISTINCT match_id) AS matches, {LEGAL_BALLS} AS balls,
-       {total("batsman_runs")} + {total("wide_runs")} + {total("noball_runs")} AS runs_conceded,
-       count(*) FILTER (dismissal_kind IN
-           ('bowled', 'caught', 'caught and bowled', 'hit wicket', 'lbw', 'stumped')) AS wickets,
+SELECT season, bowling_team, bowler, count(DISTINCT match_id) AS matches, {BOWLING_ANALYSIS},
        6 * runs_conceded / nullif(balls, 0) AS economy
 FROM {SEASON_BALLS} WHERE bowling_team IS NOT NULL AND bowler IS NOT NULL
 GROUP BY season, bowling_team, bowler

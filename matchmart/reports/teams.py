@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.functions.keys import filled
 from matchmart.functions.scoring import POINTS_PER_WIN, legal_balls, runs_per_over, total
+from matchmart.models.deliveries import SIDES
 from matchmart.models.points import ranked
+from matchmart.operators.joins import join_skewed
 from matchmart.operators.renames import apply_renames
 from matchmart.reports.seasons import regular_balls, with_season
 
@@ -58,11 +61,10 @@ def head_to_head(matches: DataFrame, renames: DataFrame) -> DataFrame:
 
 def run_rates(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Each team's runs per over scored less those conceded, per season."""
-    sides = ["batting_team", "bowling_team"]
     innings = (
-        regular_balls(deliveries, *sides, "total_runs", "wide_runs", "noball_runs")
-        .dropna(subset=sides)
-        .groupBy("match_id", *sides)
+        regular_balls(deliveries, *SIDES, "total_runs", "wide_runs", "noball_runs")
+        .where(filled(SIDES))
+        .groupBy("match_id", *SIDES)
         .agg(total("total_runs").alias("runs"), legal_balls().alias("balls"))
     )
 
@@ -73,7 +75,7 @@ def run_rates(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     conceded = runs_per_over("runs_against", "balls_bowled")
     return (
         with_season(innings, matches)
-        .unpivot(["season", "runs", "balls"], sides, "side", "team_name")
+        .unpivot(["season", "runs", "balls"], SIDES, "side", "team_name")
         .groupBy("season", "team_name")
         .agg(
             as_side("batting_team", "runs").alias("runs_for"),
@@ -88,7 +90,8 @@ def run_rates(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 def toss_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per ground and toss decision: how often the toss winner wins, and the first innings' mean."""
     decision = F.lower("toss_decision").alias("decision")
-    tosses = matches.select(F.col("id").alias("match_id"), "venue", decision, "toss_winner", "winner")
+    match_id = F.col("id").alias("match_id")
+    tosses = matches.select(match_id, "venue", decision, "toss_winner", "winner").dropna().distinct()
     first_innings = (
         regular_balls(deliveries.where(F.col("inning") == 1), "total_runs")
         .groupBy("match_id")
@@ -96,9 +99,7 @@ def toss_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     toss_wins = F.count_if(F.col("winner") == F.col("toss_winner"))
     return (
-        tosses.dropna()
-        .distinct()
-        .join(first_innings, "match_id", "left")
+        join_skewed(tosses, first_innings, ["match_id"], "left")
         .groupBy("venue", "decision")
         .agg(
             F.count("*").alias("matches"),

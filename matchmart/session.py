@@ -14,6 +14,15 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    # One JVM does all the work, so it is tuned for throughput rather than for short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    # Ball-by-ball data compresses about fifty-fold, so small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def job_session() -> SparkSession:
     """A session whose master and sizing come from ``spark-submit``."""
@@ -22,13 +31,6 @@ def job_session() -> SparkSession:
 
 def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A session on this machine, sized for inputs of a few gigabytes at most."""
-    sizing = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(partitions),
-        # Ball-by-ball data compresses about fifty-fold, so small files are worth splitting.
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    sizing = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(partitions)}
     builder = SparkSession.builder.appName("matchmart").master(f"local[{cores}]")
-    return builder.config(map=SETTINGS | sizing).getOrCreate()
+    return builder.config(map=SETTINGS | LOCAL_SETTINGS | sizing).getOrCreate()

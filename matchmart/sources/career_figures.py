@@ -32,7 +32,7 @@ def career_figures(lines: DataFrame) -> DataFrame:
     """
     records = split_records(
         lines,
-        id_index=index_of("ID"),
+        id_index=index_of("id"),
         career_columns=F.array_compact(F.transform("raw_names", _career_column)),
     )
     person_id = digits_as(F.get("fields", "id_index"), LONG).alias("person_id")

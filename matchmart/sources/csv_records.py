@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from matchmart.functions.text import csv_fields, digits_as, quotes_closed
+from matchmart.functions.keys import quoted
+from matchmart.functions.text import digits_as, quotes_closed, unquoted, written_fields
+from matchmart.operators.broadcasts import broadcast_if_small
 
 # The name given to an unnamed first column, which holds row numbers.
 ROW_NUMBER_COLUMN = "ROW_ID"
@@ -32,9 +34,10 @@ def clean_names(raw_names: Column) -> Column:
 def headers(lines: DataFrame) -> DataFrame:
     """Per file with a readable header: ``raw_names``, ``clean_names`` and ``lower_names``."""
     line = F.col("line")
+    written = written_fields(line)
     return (
-        lines.where((F.col("line_no") == 1) & (line != "") & quotes_closed(line))
-        .select("file_name", csv_fields(line).alias("raw_names"))
+        lines.where((F.col("line_no") == 1) & (line != "") & quotes_closed(line, written))
+        .select("file_name", F.transform(written, unquoted).alias("raw_names"))
         .withColumn("clean_names", clean_names(F.col("raw_names")))
         .withColumn("lower_names", F.transform("clean_names", lambda name: F.lower(name)))
     )
@@ -42,9 +45,7 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def column_names(lines: DataFrame) -> DataFrame:
     """One row per header field, with its clean name and whether another field has it too."""
-    fields = headers(lines).select(
-        "*", F.posexplode("clean_names").alias("index", "clean_name")
-    )
+    fields = headers(lines).select("*", F.posexplode("clean_names").alias("index", "clean_name"))
     namesakes = F.filter("lower_names", lambda name: name == F.lower("clean_name"))
     return fields.select(
         "file_name",
@@ -65,24 +66,24 @@ def split_records(lines: DataFrame, **from_header: Column) -> DataFrame:
         F.size("raw_names").alias("width"),
         *(column.alias(name) for name, column in from_header.items()),
     )
-    line = F.col("line")
+    line, written = F.col("line"), F.col("written")
     reason = (
         F.when(F.isnull("width"), "no header")
-        .when(~quotes_closed(line), "unclosed quote")
-        .when(F.size("fields") > F.col("width"), "surplus fields")
+        .when(~quotes_closed(line, written), "unclosed quote")
+        .when(F.size(written) > F.col("width"), "surplus fields")
     )
     return (
         lines.where((F.col("line_no") != 1) & (line != ""))
-        .join(layouts, "file_name", "left")
+        .join(broadcast_if_small(layouts), "file_name", "left")
         # Exploding one element keeps Spark from splitting the line anew for every use.
-        .withColumn("fields", F.explode(F.array(csv_fields(line))))
-        .withColumn("reject_reason", reason)
+        .withColumn("written", F.explode(F.array(written_fields(line))))
+        .withColumns({"fields": F.transform(written, unquoted), "reject_reason": reason})
     )
 
 
-def index_of(name: str) -> Column:
+def index_of(lower_name: Column | str) -> Column:
     """Where a header has a clean name, ignoring case: from 0, or -1 if it is absent."""
-    return (F.array_position("lower_names", name.lower()) - 1).cast("int")
+    return (F.array_position("lower_names", lower_name) - 1).cast("int")
 
 
 def parse_csv(
@@ -95,18 +96,19 @@ def parse_csv(
     """
     records = split_records(
         lines,
-        indexes=F.array(*map(index_of, schema.names)),
+        indexes=F.transform(F.lit([name.lower() for name in schema.names]), index_of),
         collision=F.size(F.array_distinct("lower_names")) < F.size("lower_names"),
     )
     reason = F.when(F.col("collision"), "colliding column names").otherwise(F.col("reject_reason"))
+    texts = F.transform("fields", lambda text: F.when(~text.isin(*null_tokens), text))
 
     def value(place: int, field: StructField) -> Column:
-        text = F.get("fields", F.col("indexes")[place])
-        if isinstance(field.dataType, IntegralType):
-            return digits_as(text, field.dataType).alias(field.name)
-        return F.when(~text.isin(*null_tokens), text.try_cast(field.dataType)).alias(field.name)
+        text, kind = f"get(texts, indexes[{place}])", field.dataType
+        if isinstance(kind, IntegralType):
+            return digits_as(F.expr(text), kind).alias(field.name)
+        return F.expr(f"try_cast({text} AS {kind.simpleString()}) AS {quoted(field.name)}")
 
-    return records.withColumn("reject_reason", reason).select(
+    return records.withColumns({"reject_reason": reason, "texts": texts}).select(
         "file_name",
         "line_no",
         "reject_reason",

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchmart.functions.keys import quoted
+
 
 class SourceTable(Protocol):
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
@@ -62,10 +64,6 @@ class JdbcTable:
         return _declared(spark.read.load(format="jdbc", dbtable=self.table, **options), schema)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 @dataclass(frozen=True)
 class SqliteTable:
     """A table in a SQLite file that every executor has mounted under the same path.
@@ -79,9 +77,9 @@ class SqliteTable:
     batch_rows: int = 10_000
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        uri, table = f"{Path(self.path).resolve().as_uri()}?mode=ro", _quoted(self.table)
+        uri, table = f"{Path(self.path).resolve().as_uri()}?mode=ro", quoted(self.table)
         # SQLite columns hold values of any type, so they come as text and Spark casts them.
-        columns = ", ".join(f"CAST({_quoted(name)} AS TEXT)" for name in schema.names)
+        columns = ", ".join(f"CAST({quoted(name)} AS TEXT)" for name in schema.names)
         query = f"SELECT {columns} FROM {table} WHERE rowid BETWEEN ? AND ?"
         extent = f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})"
         with closing(sqlite3.connect(uri, uri=True)) as connection:

@@ -7,8 +7,10 @@ folder would give, and spares the cluster millions of small files.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchmart.operators.broadcasts import broadcast_if_small
 from matchmart.operators.joins import stack, without_partner
 from matchmart.schemas import FILE_BODY, FILE_LINE
+from matchmart.storage.scratch import materialize
 
 
 def _is_archive(location: str) -> bool:
@@ -31,7 +33,8 @@ def read_bodies(spark: SparkSession, location: str) -> DataFrame:
     text = spark.read.text(location, wholetext=True)
     # Scans pass over empty files, so these are only found in Spark's listing of the folder.
     listed = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-    filled = spark.read.format("binaryFile").load(location).select(_file_name("_metadata.file_path"))
+    scanned = spark.read.format("binaryFile").load(location)
+    filled = scanned.select(_file_name("_metadata.file_path"))
     empty = without_partner(listed.select(_file_name("uri")), filled, ["file_name"])
     return stack(_bodies(text), empty)
 
@@ -45,15 +48,18 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` of every line.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
-    line counts of the file's earlier blocks, so no file is gathered in one task.
+    line counts of the file's earlier blocks, so no file is gathered in one task. The text is
+    scanned just once, because a second scan might be cut into other blocks.
     """
     if _is_archive(location):
         return spark.read.schema(FILE_LINE).parquet(location)
-    lines = spark.read.text(location).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
+    lines = materialize(
+        spark.read.text(location).select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
     )
     blocks = lines.groupBy("uri", "block").agg(
         F.count("*").alias("size"), F.max("place").alias("last")
@@ -63,4 +69,5 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         "uri", "block", _file_name("uri"), (so_far - F.col("last")).alias("shift")
     )
     line_no = (F.col("place") + F.col("shift")).cast("int").alias("line_no")
-    return lines.join(shifts, ["uri", "block"]).select("file_name", line_no, "line")
+    shifted = lines.join(broadcast_if_small(shifts), ["uri", "block"])
+    return shifted.select("file_name", line_no, "line")

@@ -8,11 +8,12 @@ only once a marker is added to it::
     game/write=00000002-more/    adds to it
 
 A job may therefore read the table that it is writing, and a reader never sees half a write.
-Nothing is ever deleted; ``obsolete_folders`` tells a retention policy what it may remove.
+Nothing is ever deleted; the warehouse tells a retention policy which folders are obsolete.
 A table has one writer at a time.
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -25,20 +26,19 @@ from matchmart.storage.files import Folder
 
 WRITE = "write"
 FULL, MORE = "full", "more"
-SCHEMA_FILE, COMMIT_FILE = "_schema.json", "_COMMITTED"
+SCHEMA_FILE, LINK_FILE, COMMIT_FILE = "_schema.json", "_link", "_COMMITTED"
 
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns of the table that they are meant for."""
 
 
-class Table:
-    """A table that is replaced or appended to."""
+class StoredTable(ABC):
+    """A folder of numbered writes, of which only the committed ones are read."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = tuple(partition_by)
 
     def exists(self) -> bool:
         return bool(self._live_writes())
@@ -54,14 +54,6 @@ class Table:
         """The stored rows, or None before the first write."""
         return self.read() if self.exists() else None
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, FULL)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if there is none."""
-        self.check_columns(rows)
-        self._write(rows, MORE if self.exists() else FULL)
-
     def check_columns(self, rows: DataFrame) -> None:
         """Raise unless names, order and types are those of the stored table, if there is one."""
         if writes := self._live_writes():
@@ -69,12 +61,7 @@ class Table:
             if stored.lower() != offered.lower():
                 raise SchemaMismatch(f"{self.path} holds {stored}, not {offered}")
 
-    def compact(self) -> None:
-        """Fold all writes into one, so that reading gets cheap again."""
-        if len(self._live_writes()) > 1:
-            self.replace(self.read())
-
-    def obsolete_folders(self) -> list[str]:
+    def replaced_folders(self) -> list[str]:
         """Replaced and abandoned writes. One that may still be under way isn't listed."""
         live = self._live_writes()
         older = [name for name in self._all_writes() if live and name < live[-1]]
@@ -100,17 +87,76 @@ class Table:
     def _schema(self, write: str) -> StructType:
         return StructType.fromJson(json.loads(self._folder.text(f"{write}/{SCHEMA_FILE}")))
 
+    @abstractmethod
+    def _rows(self, writes: list[str]) -> DataFrame:
+        """The table as these writes leave it, with the name of each row's write."""
+
+    def _next_write(self, kind: str) -> str:
+        numbers = [int(name.split("=")[1].split("-")[0]) for name in self._all_writes()]
+        return f"{WRITE}={max(numbers, default=0) + 1:08d}-{kind}"
+
+    def _commit(self, write: str, schema: StructType) -> None:
+        self._folder.create(f"{write}/{SCHEMA_FILE}", schema.toNullable().json())
+        self._folder.create(f"{write}/{COMMIT_FILE}")
+
+
+class Table(StoredTable):
+    """A table that is replaced or appended to."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        super().__init__(spark, path)
+        self.partition_by = list(partition_by)
+
+    def replace(self, rows: DataFrame) -> None:
+        self._write(rows, FULL)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, creating the table if there is none."""
+        self.check_columns(rows)
+        self._write(rows, MORE if self.exists() else FULL)
+
+    def compact(self) -> None:
+        """Fold all writes into one, so that reading gets cheap again."""
+        if len(self._live_writes()) > 1:
+            self.replace(self.read())
+
     def _rows(self, writes: list[str]) -> DataFrame:
         schema = self._schema(writes[0]).add(WRITE, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in writes)).to(schema)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        numbers = [int(name.split("=")[1].split("-")[0]) for name in self._all_writes()]
-        name = f"{WRITE}={max(numbers, default=0) + 1:08d}-{kind}"
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
-        self._folder.create(f"{name}/{SCHEMA_FILE}", rows.schema.toNullable().json())
-        self._folder.create(f"{name}/{COMMIT_FILE}")
+        write = self._next_write(kind)
+        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by or None)
+        self._commit(write, rows.schema)
+
+
+class PublishedTable(StoredTable):
+    """A table that is only ever replaced by the whole contents of its stage table.
+
+    Written files never change, so it takes the stage's over by a link and copies no data.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stage: Table):
+        super().__init__(spark, path)
+        self.stage = stage
+
+    def replace_from_stage(self) -> None:
+        staged, write = self.stage.read(), self._next_write(FULL)
+        self.check_columns(staged)
+        self._folder.create(f"{write}/{LINK_FILE}", "\n".join(self.stage._live_writes()))
+        self._commit(write, staged.schema)
+
+    def linked_folders(self) -> list[str]:
+        """The folders of the stage that hold this table's rows, even after it is refilled."""
+        links = [name for write in self._live_writes() for name in self._links(write)]
+        return [f"{self.stage.path}/{name}" for name in links]
+
+    def _links(self, write: str) -> list[str]:
+        return self._folder.text(f"{write}/{LINK_FILE}").splitlines()
+
+    def _rows(self, writes: list[str]) -> DataFrame:
+        return self.stage._rows(self._links(writes[0]))
 
 
 class KeyedTable(Table):

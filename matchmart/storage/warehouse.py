@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from matchmart.schemas import STAMP
 from matchmart.storage.scratch import scratch_folder
-from matchmart.storage.table import KeyedTable, Table
+from matchmart.storage.table import KeyedTable, PublishedTable, StoredTable, Table
 
 
 class Warehouse:
@@ -22,7 +22,7 @@ class Warehouse:
         self.players_info_rejects = self._table("rejects/players_info")
 
         # The last complete extract of each source.
-        self.deliveries = self._table("raw/deliveries")
+        self.deliveries = self._published("raw/deliveries", self.deliveries_stage)
         self.match_info = self._table("raw/match_info")
         self.players_info = self._table("raw/players_info")
 
@@ -59,8 +59,14 @@ class Warehouse:
         """An empty warehouse in shared scratch space that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
-    def tables(self) -> dict[str, Table]:
-        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+    def tables(self) -> dict[str, StoredTable]:
+        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable)}
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no table needs any more, once the jobs now reading have ended."""
+        replaced = [path for table in self.tables().values() for path in table.replaced_folders()]
+        linked = self.deliveries.linked_folders()
+        return [path for path in replaced if path not in linked]
 
     def create_views(self) -> None:
         """Make the stored tables, as they are now, available to ``spark.sql`` by name."""
@@ -71,5 +77,8 @@ class Warehouse:
     def _table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
+    def _published(self, name: str, stage: Table) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.root}/{name}", stage)
+
     def _keyed(self, name: str, *key: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", key)

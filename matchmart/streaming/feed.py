@@ -9,14 +9,14 @@ harmless to repeat, so no row is lost or stored twice.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from matchmart.operators.changes import new_unique_rows
-from matchmart.operators.joins import IdSet
+from matchmart.operators.broadcasts import IdSet
+from matchmart.operators.changes import new_rows
 from matchmart.storage.table import Table
 
 BATCH = "batch_id"
@@ -82,10 +82,19 @@ class Feed(ABC):
         return self.table.read()
 
 
-def remember(table: Table, rows: DataFrame, key: Sequence[str], ids: IdSet) -> None:
-    """Append one row per key that the table lacks.
+class Memory:
+    """What a feed remembers in a table, narrowed to the ids that occur in one batch."""
 
-    Rows with equal keys have equal ``ids``, so only the stored files in that range are read.
-    """
-    stored = ids.near(table.read()) if table.exists() else None
-    table.append(new_unique_rows(rows, stored, key))
+    def __init__(self, table: Table, ids: IdSet):
+        self.table = table
+        self.ids = ids
+        self.before = ids.pick(table.read_if_exists())
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows that weren't remembered before the batch."""
+        return new_rows(rows.distinct(), self.before, rows.columns)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store the batch's new rows, and return all that is now remembered for its ids."""
+        self.table.append(rows)
+        return self.table.read() if self.before is None else self.ids.pick(self.table.read())

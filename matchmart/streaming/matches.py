@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.models.points import points_table
-from matchmart.operators.joins import IdSet
+from matchmart.operators.broadcasts import IdSet
 from matchmart.operators.ranking import first_per_key
 from matchmart.schemas import MATCH
 from matchmart.sources.json_records import parse_json_arrays
 from matchmart.storage.scratch import materialize
 from matchmart.storage.table import KeyedTable, Table
-from matchmart.streaming.feed import Feed, remember
+from matchmart.streaming.feed import Feed, Memory
 
 
 class NewestMatches(Feed):
@@ -55,6 +55,5 @@ class LivePointsTable(Feed):
         return matches.where(F.isnotnull("id")).select(*self.RESULT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        seasons = IdSet(batch, "season")
-        remember(self.results, batch, self.RESULT, seasons)
-        self.table.merge(points_table(seasons.pick(self.results.read())))
+        memory = Memory(self.results, IdSet(batch, "season"))
+        self.table.merge(points_table(memory.add(memory.unseen(batch))))

@@ -32,7 +32,8 @@ BROKEN_BODIES = [None, "", " ", "null", '{"id": 1}', '[{"id": 1}', '[{"id": 1}]
 BROKEN_BODIES += ["[{}, null]", "[{'id': 1}]", "[{}][{}]", '["{}"]', "[[]]"]
 PROFILE_HEADER = ["", "ID", "NAME", "COUNTRY", "Full name", "Birthdate", "Birthplace", "Died"]
 PROFILE_HEADER += ["Date_of_death", "Age", "Major teams", "Batting style", "Bowling style", "Other"]
-PROFILE_HEADER += ["AWARDS", "BOWLING_First-class_Balls", "BOWLING_List A_Econ", "BATTING_Tests_Mat"]
+PROFILE_HEADER += ["AWARDS", "BOWLING_First-class_Balls", "BOWLING_List A_Econ"]
+PROFILE_HEADER += ["BATTING_Tests_Mat"]
 
 
 def _delivery(random: Random) -> dict:
@@ -67,7 +68,7 @@ def _match(random: Random) -> dict:
         id=pick([*range(2, 40), 5, 5, 2**40, None, None]),
         season=pick([2020, 2020, 2021, None]),
         city=pick(["Port", "", None]),
-        date=pick(["2020-04-30", "30/04/20", "TBC", None]),
+        date=pick(["2020-04-30", "30/04/20", " 01/05/21", "31/04/20", "2020", "TBC", None]),
         team1=sides[0],
         team2=sides[1],
         toss_winner=pick(sides),
@@ -155,8 +156,9 @@ def _player_lines(random: Random) -> list[dict]:
 def awkward_extracts(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     tables = {"match_files": _match_files(random), "player_lines": _player_lines(random)}
-    sources = ("deliveries", _delivery, 300), ("match_info", _match, 40), ("players_info", _profile, 40)
-    for name, make, size in sources:
+    makers = {"deliveries": _delivery, "match_info": _match, "players_info": _profile}
+    for name, make in makers.items():
+        size = 300 if name == "deliveries" else 40
         tables[f"{name}_prev"], tables[name] = _two_extracts(random, make, size)
     late = SUMMER_TIME_STARTS + timedelta(days=400)
     tables["deliveries"] += [row | {"elt_update_ts": late} for row in tables["deliveries"][:20]]

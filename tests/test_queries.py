@@ -1,27 +1,43 @@
 """Every query against the plain SQL that states its result."""
 
-import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from matchmart.catalog import all_queries
 from tests.support import assert_equals_sql
 
-PACKAGES = ("plans", "models", "people", "sources", "quality", "reports", "streaming")
-# Estimates have no single right answer; test_reports.py checks their error bounds.
-ESTIMATES = {"approx_distinct_players", "approx_innings_quantiles"}
-
-
-def exact_queries():
-    for package in PACKAGES:
-        queries, sql = (import_module(f"matchmart.{package}.{part}") for part in ("queries", "sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and name[0] != "_" and name not in ESTIMATES:
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
-
-
-@pytest.mark.parametrize("query, sql", list(exact_queries()))
-@pytest.mark.parametrize("extracts", ["awkward", "sample", "empty"])
-def test_query_equals_its_sql(spark, request, extracts, query, sql):
-    folder = request.getfixturevalue(f"{extracts}_folder")
-    assert_equals_sql(query(spark, folder), folder, sql)
+# These have no single right answer. test_estimates.py and test_learning.py judge them.
+ESTIMATES = ("approx_distinct_players", "approx_innings_quantiles")
+EXACT_QUERIES = {
+    name: query
+    for name, query in all_queries().items()
+    if name not in ESTIMATES and not query.__module__.startswith("matchmart.learning")
+}
+EXTRACTS = ("awkward", "sample", "empty")
+
+
+def compare_with_sql(spark, folder: str, name: str) -> None:
+    query = EXACT_QUERIES[name]
+    statements = import_module(query.__module__.replace(".queries", ".sql"))
+    assert_equals_sql(query(spark, folder), folder, getattr(statements, name.upper()))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, started side by side: on small inputs one query keeps one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool, started = ThreadPoolExecutor(6), {}
+    for extracts, name in ((case["extracts"], case["name"]) for case in cases):
+        folder = request.getfixturevalue(f"{extracts}_folder")
+        started[extracts, name] = pool.submit(compare_with_sql, spark, folder, name)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+@pytest.mark.parametrize("extracts", EXTRACTS)
+def test_query_equals_its_sql(comparisons, extracts, name):
+    comparisons[extracts, name].result()
