@@ -116,8 +116,7 @@ def stream_command(spark: SparkSession, args: Namespace) -> None:
         else spark.readStream.schema(schema).parquet(folder)
         for folder, schema in zip(args.folders, inputs, strict=True)
     ]
-    feed = kind(spark, f"{warehouse.root}/live/{args.feed}", *static)
-    feed.start(*streams, every=args.every).awaitTermination()
+    kind(warehouse, *static).start(*streams, every=args.every).awaitTermination()
 
 
 def sql_command(spark: SparkSession, args: Namespace) -> None:

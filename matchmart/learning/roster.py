@@ -14,7 +14,7 @@ from matchmart.learning.name_matcher import Directory, learn_log_odds
 from matchmart.learning.spellings import letters, plain, surname
 from matchmart.operators.dedup import unambiguous_rows
 from matchmart.operators.edits import join_one_edit_apart
-from matchmart.operators.joins import stack, under_each_key
+from matchmart.operators.joins import stack, under_each_key, with_partner
 from matchmart.people.resolution import NAME
 from matchmart.people.scoresheets import scoresheet_names
 from matchmart.storage.scratch import materialize
@@ -35,7 +35,7 @@ def _candidates(names: DataFrame, directory: Directory) -> DataFrame:
     written = directory.with_club(names, "team_name").withColumn("written", plain("player_name"))
     spelt = directory.people.select("person_id", F.explode("spellings").alias("spelling"))
     asked = materialize(_under_lookup_keys(written, F.col("written")).drop("written"))
-    members = directory.clubs.join(asked.select("club").distinct(), "club", "left_semi")
+    members = with_partner(directory.clubs, asked, ["club"])
     offered = _under_lookup_keys(spelt.join(members, "person_id"), F.col("spelling"))
     offered = materialize(offered.drop("spelling").distinct())
     sole_bearers = unambiguous_rows(
@@ -68,7 +68,7 @@ def resolve_roster(
     """
     directory, verdicts = Directory(profiles, renames), _verdicts(reviews)
     names = materialize(scoresheet_names(deliveries))
-    confirmed = verdicts.where(F.col("verdict") > 0).join(names, list(NAME), "left_semi")
+    confirmed = with_partner(verdicts.where(F.col("verdict") > 0), names, NAME)
     pairs = stack(_candidates(names, directory), confirmed.select(*PAIR)).distinct()
 
     evidence = VERDICT_LOG_ODDS * F.coalesce("verdict", F.lit(0))

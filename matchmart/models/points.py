@@ -15,7 +15,8 @@ def season_points(matches: DataFrame) -> DataFrame:
 
 def ranked(points: DataFrame) -> DataFrame:
     """Add ``rnk`` within the season: most points first, ties by name, never shared."""
-    return rank_in_group(points, ["season"], [F.desc("total_points"), F.asc_nulls_last("team_name")])
+    order = [F.desc("total_points"), F.asc_nulls_last("team_name")]
+    return rank_in_group(points, ["season"], order)
 
 
 def points_table(matches: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def join_null_safe(
     """Join on like-named columns with null equal to null, keeping the left side's key."""
     aside = {name: f"_right_{name}" for name in key}
     equal = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(aside[name])}" for name in key))
-    joined = left.join(right.withColumnsRenamed(aside), equal if also is None else equal & also, how)
-    return joined.drop(*aside.values())
+    condition = equal if also is None else equal & also
+    return left.join(right.withColumnsRenamed(aside), condition, how).drop(*aside.values())
 
 
 def join_skewed(

@@ -72,7 +72,7 @@ def player_rows(roles: DataFrame, profiles: DataFrame, teams: DataFrame) -> Data
 
 
 def umpire_rows(names: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The roster rows for distinct ``umpire`` names. They have no team, and only spelling counts."""
+    """The roster rows for distinct ``umpire`` names: no team, and only spelling counts."""
     matched = names.join(umpire_forms(identified(profiles)), match_key("umpire") == F.col("form"))
     columns = {
         "team_name": F.lit(None).cast("string"),

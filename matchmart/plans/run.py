@@ -31,7 +31,8 @@ class Run:
         if self.time.tzinfo:
             self.time = self.time.astimezone(UTC).replace(tzinfo=None)
         self.resume = resume
-        self._path = f"{warehouse.root}/runs/{self.time:%Y%m%dT%H%M%S.%f}"
+        self._all_runs, self._name = f"{warehouse.root}/runs", f"{self.time:%Y%m%dT%H%M%S.%f}"
+        self._path = f"{self._all_runs}/{self._name}"
 
     def states(self) -> dict[str, str]:
         """The last recorded state of every step that has been started."""
@@ -42,6 +43,16 @@ class Run:
         """All recorded states of a step, oldest first."""
         return [name.split(".")[1] for name in self._journal(step).names()]
 
+    def require_latest(self, steps: Collection[str]) -> None:
+        """Raise if a later run has started one of the steps.
+
+        Rows stamped with this run's time would lie behind the high-water marks and never be seen.
+        """
+        runs = Folder(self.warehouse.spark, self._all_runs)
+        for later in (name for name in runs.names() if name > self._name):
+            if started := [step for step in steps if runs.has(f"{later}/{step}")]:
+                raise ValueError(f"the later run {later} has already started {started}")
+
     def record(self, step: str, state: str) -> None:
         self._journal(step).create(f"{len(self.history(step)):06d}.{state}")
         log.info("run %s: %s %s", self.time, step, state)

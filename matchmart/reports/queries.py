@@ -35,7 +35,7 @@ def net_run_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_toss_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ground and toss decision: how often the toss winner wins, and the first innings' mean."""
+    """Per ground and toss decision: how often the toss winner wins, and the mean first total."""
     return teams.toss_summary(*read_extracts(spark, folder, "match_info", "deliveries"))
 
 

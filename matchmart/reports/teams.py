@@ -88,7 +88,7 @@ def run_rates(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def toss_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per ground and toss decision: how often the toss winner wins, and the first innings' mean."""
+    """Per ground and toss decision: how often the toss winner wins, and the mean first total."""
     decision = F.lower("toss_decision").alias("decision")
     match_id = F.col("id").alias("match_id")
     tosses = matches.select(match_id, "venue", decision, "toss_winner", "winner").dropna().distinct()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from matchmart.functions.keys import quoted
 
@@ -64,6 +64,15 @@ class JdbcTable:
         return _declared(spark.read.load(format="jdbc", dbtable=self.table, **options), schema)
 
 
+def _sqlite_text(column: StructField) -> str:
+    """A column as text, for Spark to cast. In SQLite it may hold any type, such as 4.0 for 4."""
+    value = quoted(column.name)
+    if isinstance(column.dataType, IntegralType):
+        whole = f"CAST({value} AS INTEGER)"
+        value = f"CASE {value} WHEN {whole} THEN {whole} ELSE {value} END"
+    return f"CAST({value} AS TEXT)"
+
+
 @dataclass(frozen=True)
 class SqliteTable:
     """A table in a SQLite file that every executor has mounted under the same path.
@@ -78,8 +87,7 @@ class SqliteTable:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         uri, table = f"{Path(self.path).resolve().as_uri()}?mode=ro", quoted(self.table)
-        # SQLite columns hold values of any type, so they come as text and Spark casts them.
-        columns = ", ".join(f"CAST({quoted(name)} AS TEXT)" for name in schema.names)
+        columns = ", ".join(map(_sqlite_text, schema))
         query = f"SELECT {columns} FROM {table} WHERE rowid BETWEEN ? AND ?"
         extent = f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})"
         with closing(sqlite3.connect(uri, uri=True)) as connection:

@@ -7,23 +7,24 @@ from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType,
 from matchmart.functions.text import digits_as
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "_seal"
+
+
+def _seal(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
 
 
 def _objects(body: Column, schema: StructType) -> Column:
-    """The body, parsed as the first element of ``[body, null]``.
+    """The body, parsed as the first element of an outer array whose second is the body's seal.
 
     On its own, ``from_json`` accepts a lone object for an array and ignores whatever follows
-    the first value. Inside an outer array both are errors. Integers are read as variants, so
-    that a value of the wrong type costs one field and not the file.
+    the first value. In either case the seal isn't found in its place. Integers are read as
+    variants, so that a value of the wrong type costs one field and not the file.
     """
-    lenient = StructType(
-        [
-            StructField(field.name, VariantType()) if _is_integer(field) else field
-            for field in schema
-        ]
-    )
-    wrapped = F.concat(F.lit("["), body, F.lit(",null]"))
-    return F.from_json(wrapped, ArrayType(ArrayType(lenient)), STRICT_JSON)
+    fields = [StructField(f.name, VariantType()) if _is_integer(f) else f for f in schema]
+    lenient = StructType(fields).add(SEAL, "string")
+    sealed = F.concat(F.lit("["), body, F.lit(f',[{{"{SEAL}":'), _seal(body), F.lit("}]]"))
+    return F.from_json(sealed, ArrayType(ArrayType(lenient)), STRICT_JSON)
 
 
 def _is_integer(field: StructField) -> bool:
@@ -50,7 +51,8 @@ def parse_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     origin = [name for name in files.columns if name != "body"]
     body, parsed = F.col("body"), F.col("parsed")
     objects = F.get(parsed, 0)
-    complete = (F.array_size(parsed) == 2) & F.forall(objects, lambda record: record.isNotNull())
+    is_sealed = (F.array_size(parsed) == 2) & (F.get(F.get(parsed, 1), 0)[SEAL] == _seal(body))
+    complete = is_sealed & F.forall(objects, lambda record: record.isNotNull())
     reason = (
         F.when(body.isNull() | ~body.rlike(r"\S"), "empty")
         .when(~body.rlike(r"\A\s*\["), "not an array")

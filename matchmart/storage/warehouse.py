@@ -54,6 +54,23 @@ class Warehouse:
         self.valid_deliveries = self._table("checked/valid_deliveries")
         self.deliveries_quarantine = self._table("checked/deliveries_quarantine")
 
+        # What the feeds keep up to date.
+        self.live_deliveries = self._table("live/deliveries")
+        self.live_scores = self._keyed("live/scores", "match_id")
+        self.live_enriched = self._table("live/enriched")
+        self.live_volume = self._keyed("live/volume", "window_start")
+        self.live_unknown_names = self._keyed("live/unknown_names", "team_name", "player_name")
+        self.live_matches = self._keyed("live/matches", "id")
+        self.live_match_rejects = self._keyed("live/match_rejects", "file_name")
+        self.live_points = self._keyed("live/points", "season")
+
+        # What they have to remember for that.
+        self.scored_balls = self._table("memory/scored_balls")
+        self.arrived_balls = self._table("memory/arrived_balls")
+        self.arrived_records = self._table("memory/arrived_records")
+        self.match_volume = self._keyed("memory/match_volume", "window_start", "match_id")
+        self.results = self._table("memory/results")
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared scratch space that lasts as long as the application."""

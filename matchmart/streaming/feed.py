@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchmart.operators.broadcasts import IdSet
 from matchmart.operators.changes import new_rows
 from matchmart.storage.table import Table
+from matchmart.storage.warehouse import Warehouse
 
 BATCH = "batch_id"
 
@@ -43,14 +44,15 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 class Feed(ABC):
-    """A stream that maintains ``table``. Tables and progress are stored under ``root``."""
+    """A stream that maintains the warehouse's table ``table_name``."""
 
-    table: Table
+    table_name: str
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, warehouse: Warehouse):
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
+        self.table = warehouse.tables()[self.table_name]
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ class Feed(ABC):
             self.prepare(*streams)
             .writeStream.foreachBatch(self.absorb)
             .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/progress")
+            .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.table_name}")
             .trigger(**trigger)
         )
         with _defaults(self.spark, STATE_STORE):

@@ -1,6 +1,6 @@
 """Feeds of match records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.models.points import points_table
@@ -9,7 +9,6 @@ from matchmart.operators.ranking import first_per_key
 from matchmart.schemas import MATCH
 from matchmart.sources.json_records import parse_json_arrays
 from matchmart.storage.scratch import materialize
-from matchmart.storage.table import KeyedTable, Table
 from matchmart.streaming.feed import Feed, Memory
 
 
@@ -20,10 +19,7 @@ class NewestMatches(Feed):
     the last one in the file with the greatest name, and a late old file overwrites nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.rejects = KeyedTable(spark, f"{self.root}/rejects", ["file_name"])
-        self.table = KeyedTable(spark, f"{self.root}/matches", ["id"])
+    table_name = "live_matches"
 
     def prepare(self, files: DataFrame) -> DataFrame:
         reason = F.coalesce("reject_reason", F.when(F.isnull("id"), "no id"))
@@ -31,7 +27,7 @@ class NewestMatches(Feed):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         parsed, accepted = materialize(batch), F.isnull("reject_reason")
-        self.rejects.merge(parsed.where(~accepted))
+        self.warehouse.live_match_rejects.merge(parsed.where(~accepted))
         newest_first = [F.desc("file_name"), F.desc("position")]
         newest = first_per_key(parsed.where(accepted), ["id"], newest_first)
         if self.table.exists():
@@ -44,16 +40,12 @@ class NewestMatches(Feed):
 class LivePointsTable(Feed):
     """Keeps the ranked points table. A batch ranks again the seasons that it touches."""
 
+    table_name = "live_points"
     RESULT = ("id", "season", "winner")
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self.results = Table(spark, f"{self.root}/results")
-        self.table = KeyedTable(spark, f"{self.root}/points", ["season"])
-
     def prepare(self, matches: DataFrame) -> DataFrame:
         return matches.where(F.isnotnull("id")).select(*self.RESULT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        memory = Memory(self.results, IdSet(batch, "season"))
+        memory = Memory(self.warehouse.results, IdSet(batch, "season"))
         self.table.merge(points_table(memory.add(memory.unseen(batch))))

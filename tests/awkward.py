@@ -11,6 +11,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from random import Random
 
+from matchmart.operators.skew import MAX_ROWS_PER_KEY
 from matchmart.schemas import PROFILE
 from tests.support import ball, match, profile
 
@@ -78,6 +79,7 @@ def _match(random: Random) -> dict:
         winner=pick([*sides, *sides, "Outsider", None]),
         win_by_runs=pick([0, 0, 3, None]),
         venue=pick(["Oval", "oval", "Park " * 500, None]),
+        player_of_match=pick(WRITTEN_NAMES),
         umpire1=pick(WRITTEN_NAMES),
         umpire2=pick(FULL_NAMES),
         umpire3=pick([None, None, ""]),
@@ -174,3 +176,14 @@ def awkward_extracts(seed: int) -> dict[str, list[dict]]:
         for number in range(60)
     ]
     return tables
+
+
+def skewed_extracts(seed: int) -> dict[str, list[dict]]:
+    """Awkward extracts with hot matches: a long one, one of copies, and one without an id."""
+    random, tables = Random(seed), awkward_extracts(seed)
+    many = range(MAX_ROWS_PER_KEY + 1)
+    long_match = [_delivery(random) | {"match_id": 5} for _ in many]
+    copies = [ball(match_id=match_id) for match_id in (6, None) for _ in many]
+    tables["deliveries_prev"] += long_match[::2] + copies
+    tables["deliveries"] += long_match + copies
+    return tables

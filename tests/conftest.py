@@ -4,7 +4,7 @@ import pytest
 
 from matchmart.session import local_session
 from matchmart.storage.warehouse import Warehouse
-from tests.awkward import awkward_extracts
+from tests.awkward import awkward_extracts, skewed_extracts
 from tests.support import write_extracts
 
 
@@ -32,6 +32,11 @@ def awkward_folder(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_extracts(seed=1))
 
 
+@pytest.fixture(scope="session")
+def skewed_folder(tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("skewed"), skewed_extracts(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"), {})

@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results. All rows built here are made up."""
 
+import sqlite3
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -10,13 +12,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matchmart.functions.keys import quoted
 from matchmart.schemas import BALL, MATCH, PROFILE
 from matchmart.sources.extracts import SCHEMAS
 
 DAY1, DAY2, DAY3 = (datetime(2025, 1, day) for day in (1, 2, 3))
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def ball(**values) -> dict:
@@ -46,13 +51,54 @@ def frame(spark: SparkSession, schema: StructType, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def tuples(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame from tuples and a declaration like 'id int, name string'."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, schema, *(dict(zip(schema.names, row)) for row in rows))
+
+
+def breaking_off(rows: DataFrame) -> DataFrame:
+    """The same rows, followed by a task that fails."""
+    failure = rows.sparkSession.range(1).where(F.raise_error("broken off").isNull())
+    return rows.union(failure.select(*(F.lit(None) for _ in rows.columns)))
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_extracts(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """A folder of extracts. Those not given are empty."""
+    folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def write_sqlite(path: Path, balls: list[dict]) -> str:
+    """A SQLite file with the table ``deliveries``."""
+    with closing(sqlite3.connect(path)) as database, database:
+        database.execute(f"CREATE TABLE deliveries ({', '.join(map(quoted, BALL.names))})")
+        places = ", ".join(f":{name}" for name in BALL.names)
+        database.executemany(f"INSERT INTO deliveries VALUES ({places})", balls)
+    return str(path)
+
+
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     """Rows without their order, but with their repeats."""
     if isinstance(rows, DataFrame):

@@ -16,7 +16,7 @@ EXACT_QUERIES = {
     for name, query in all_queries().items()
     if name not in ESTIMATES and not query.__module__.startswith("matchmart.learning")
 }
-EXTRACTS = ("awkward", "sample", "empty")
+EXTRACTS = ("awkward", "sample", "skewed", "empty")
 
 
 def compare_with_sql(spark, folder: str, name: str) -> None:
