@@ -136,6 +136,11 @@ def status_command(spark: SparkSession, args: Namespace) -> None:
         print(step, state)
 
 
+def compact_command(spark: SparkSession, args: Namespace) -> None:
+    """Make the merged tables cheap to read again. No other job may be writing them."""
+    Warehouse(spark, args.warehouse).compact()
+
+
 def obsolete_command(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that no table needs any more. Removing them is left to you."""
     for folder in Warehouse(spark, args.warehouse).obsolete_folders():
@@ -204,6 +209,7 @@ def parser() -> ArgumentParser:
     command(check_command, _warehouse_argument, _output_arguments)
     command(sql_command, _warehouse_argument, _output_arguments).add_argument("statement")
     command(status_command, _warehouse_argument).add_argument("time", type=datetime.fromisoformat)
+    command(compact_command, _warehouse_argument)
     command(obsolete_command, _warehouse_argument)
 
     stream = command(stream_command, _warehouse_argument)

@@ -49,9 +49,9 @@ def initials_form(full_name: Column | str) -> Column:
     return F.concat(all_but_last, F.lit(" "), last_word(full_name))
 
 
-def name_forms(name: Column | str, full_name: Column | str) -> list[Column]:
-    """The match keys of a person: usual name, full name and initials form."""
-    return [match_key(form) for form in (name, full_name, initials_form(full_name))]
+def name_forms(name: Column | str, full_name: Column | str) -> Column:
+    """The array of a person's match keys: usual name, full name and initials form."""
+    return F.array(*map(match_key, (name, full_name, initials_form(full_name))))
 
 
 def list_items(text: Column | str) -> Column:

@@ -40,8 +40,12 @@ def chase_chances(deliveries: DataFrame) -> DataFrame:
         in_chase = F.when((inning == 2) & over.isNotNull(), F.col(figure))
         return F.sum(in_chase).over(match.orderBy("over"))
 
+    # Overs outside the usual numbering are pooled at its ends, which keeps the windows small.
+    pooled = F.when(over < 0, 0).when(over > OVERS_PER_INNINGS, OVERS_PER_INNINGS).otherwise(over)
     states = materialize(
         figures_per(regular, "over")
+        .groupBy("match_id", "inning", pooled.alias("over"))
+        .agg(F.sum("runs").alias("runs"), F.sum("wickets").alias("wickets"))
         .select(
             "match_id",
             "inning",

@@ -1,7 +1,7 @@
 """Linear models, fitted by MLlib and handed back as column expressions.
 
 Scoring is then plain generated code that works on batches and streams alike, and only the
-coefficients ever leave the cluster.
+coefficients ever leave the cluster. Training rows are read more than once, so pass stored ones.
 """
 
 from collections.abc import Mapping
@@ -12,8 +12,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.storage.scratch import materialize
-
 # Expressions by name. None of them may be null.
 Features = Mapping[str, Column]
 
@@ -33,7 +31,7 @@ def probability(log_odds: Column) -> Column:
 
 def _examples(rows: DataFrame, features: Features, label: Column) -> DataFrame:
     vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
-    return materialize(rows.select(vector.alias("features"), label.cast("double").alias("label")))
+    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
 
 
 def _score(features: Features, weights: list[float], intercept: float) -> Column:

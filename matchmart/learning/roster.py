@@ -27,7 +27,7 @@ VERDICT_LOG_ODDS = math.log(49)
 def _under_lookup_keys(rows: DataFrame, spelling: Column) -> DataFrame:
     """Each row under its whole spelling, and under its first initial and surname."""
     short = F.concat(spelling.substr(1, 1), surname(spelling))
-    return under_each_key(rows, [letters(spelling), letters(short)], "lookup")
+    return under_each_key(rows, F.array(letters(spelling), letters(short)), "lookup")
 
 
 def _candidates(names: DataFrame, directory: Directory) -> DataFrame:

@@ -44,10 +44,14 @@ def new_hashed_rows(
     return gather_by_key(both, gather, unseen).select(key, *source.columns)
 
 
-def high_water_mark(target: DataFrame | None, column: str) -> datetime:
-    """The latest time in a column of the target."""
-    latest = None if target is None else target.agg(F.max(column)).first()[0]
-    return latest or EARLIEST_MARK
+def high_water_marks(target: DataFrame, *columns: str) -> dict[str, datetime]:
+    """The latest time in each of these columns of the target."""
+    latest = target.agg(*map(F.max, columns)).first()
+    return {name: time or EARLIEST_MARK for name, time in zip(columns, latest)}
+
+
+def high_water_mark(target: DataFrame, column: str) -> datetime:
+    return high_water_marks(target, column)[column]
 
 
 def increment(

@@ -1,10 +1,10 @@
 """An exact join on edit distance one, without comparing all pairs.
 
-A text is cut around a gap: 'ROE' gives ('', 'OE'), ('R', 'E') and ('RO', '') when the gap
-swallows a character, and ('', 'ROE'), ('R', 'OE') and so on when it doesn't. Two texts are one
-edit apart exactly if they have a cut in common and at least one of the gaps swallowed a
-character. So every pair that the equi-join on cuts produces is a result, and there are no
-blocks of false candidates to weed out.
+Each text is listed under itself and under every text that is one character shorter: 'ROE' under
+'ROE', 'OE', 'RE' and 'RO'. Texts that are one edit apart always share such a variant, so an
+equi-join finds them all. Texts that share one are at most two edits apart, so however common a
+name is, few distinct texts ever meet. See Bocek et al., "Fast Similarity Search in Large
+Dictionaries" (2007).
 """
 
 from collections.abc import Sequence
@@ -13,20 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cuts(rows: DataFrame, column: str, gaps: Sequence[tuple[int, int]]) -> DataFrame:
-    """Each row once per cut. A gap is a (width, tag); only cuts with equal tags can meet."""
-    text = F.col(column)
-    kinds = [
-        F.struct(F.lit(width).alias("_width"), F.lit(tag).alias("_tag")) for width, tag in gaps
-    ]
-    at, width = F.col("_at"), F.col("_width")
-    cut = F.xxhash64("_tag", F.left(text, at), F.substr(text, at + width + 1))
-    return (
-        rows.select("*", F.inline(F.array(*kinds)))
-        .withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(at + width <= F.length(text))
-        .select(*rows.columns, cut.alias("_cut"))
-    )
+def _under_each_variant(rows: DataFrame, text: str) -> DataFrame:
+    at = F.col("_at")
+    variant = F.xxhash64(F.concat(F.left(text, at), F.substr(text, at + 2)))
+    places = rows.withColumn("_at", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return places.select(*rows.columns, variant.alias("_variant"))
 
 
 def join_one_edit_apart(
@@ -37,9 +28,7 @@ def join_one_edit_apart(
     An edit inserts, deletes or replaces one character. Apart from ``on``, the two sides must
     not share column names.
     """
-    right_loses, right_keeps = 1, 0
-    left_cuts = _cuts(left, left_text, [(1, right_loses), (0, right_loses), (1, right_keeps)])
-    right_cuts = _cuts(right, right_text, [(1, right_loses), (0, right_keeps)])
-    # Cuts are many times larger than the planner's estimate, so neither side may be broadcast.
-    pairs = left_cuts.hint("merge").join(right_cuts, [*on, "_cut"])
-    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).drop("_cut").distinct()
+    asked, offered = _under_each_variant(left, left_text), _under_each_variant(right, right_text)
+    # Variants are many times larger than the planner's estimate, so neither side may be broadcast.
+    pairs = asked.hint("merge").join(offered, [*on, "_variant"])
+    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).drop("_variant").distinct()

@@ -41,13 +41,13 @@ def join_skewed(
     return join_null_safe(left, right.where(filled(key)), key, how)
 
 
-def under_each_key(rows: DataFrame, keys: Sequence[Column], out: str) -> DataFrame:
-    """List every row under each of its distinct non-null ``keys``, in column ``out``.
+def under_each_key(rows: DataFrame, keys: Column, out: str) -> DataFrame:
+    """List every row under each distinct non-null item of the array ``keys``, in column ``out``.
 
     This turns ``ON a = x OR a = y OR a = z``, which Spark runs as a nested loop, into an
     equi-join on ``out``.
     """
-    return rows.withColumn(out, F.explode(F.array_except(F.array(*keys), F.array(F.lit(None)))))
+    return rows.withColumn(out, F.explode(F.array_except(keys, F.array(F.lit(None)))))
 
 
 def with_partner(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Ranking within groups, without ever sorting a whole group in one task."""
+"""Ranks and running sums within groups, without ever sorting a huge group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from matchmart.operators.joins import join_null_safe
 from matchmart.storage.scratch import materialize
 
+# A group that is known to have no more rows than this may be given to one task.
+MAX_WINDOW_ROWS = 100_000
+
 
 def top_k_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, out: str = "rnk"
@@ -26,25 +29,41 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_k_per_group(rows, key, order, 1, "_position").drop("_position")
 
 
-def rank_in_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], out: str = "rnk"
+def running_sums(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    values: Mapping[str, Column],
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Number all rows of each group 1, 2, 3 and so on, in column ``out``.
+    """Add the sum of each of the non-null ``values`` over the group's rows up to this one.
 
-    A window would give each group to one task, which fails for a few huge groups such as
-    seasons. Instead the rows are sorted into balanced slices. A row's number is its place in
-    its slice plus its group's rows in earlier slices; only those counts pass through a window.
+    A window gives each group to one task, so it is used only if ``largest_group`` is known and
+    small. Otherwise the rows are sorted into balanced slices. A row's sum is that within its
+    slice plus the totals of its group's earlier slices, and only those totals meet in one task.
     """
-    placed = materialize(
-        rows.repartitionByRange(*group, *order)
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    slices = placed.groupBy(*group, "_slice").agg(
-        F.count("*").alias("_size"), F.max("_place").alias("_last")
-    )
-    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
-    shifts = slices.select(*group, "_slice", (so_far - F.col("_last")).alias("_shift"))
-    return join_null_safe(placed, shifts, [*group, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).cast("int").alias(out)
-    )
+
+    def up_to_here(*partition: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(value).over(frame) for name, value in values.items()}
+
+    if largest_group is not None and largest_group <= MAX_WINDOW_ROWS:
+        return rows.withColumns(up_to_here(*group))
+
+    in_ranges = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, part = materialize(in_ranges), [*group, "_slice"]
+    totals = sliced.groupBy(*part).agg(*map(F.sum, values.values())).toDF(*part, *values)
+    so_far = Window.partitionBy(*group).orderBy("_slice")
+    before = F.struct(*((F.sum(name).over(so_far) - F.col(name)).alias(name) for name in values))
+    sums = [(F.col("_before")[name] + own).alias(name) for name, own in up_to_here(*part).items()]
+    offsets = totals.select(*part, before.alias("_before"))
+    return join_null_safe(sliced, offsets, part).select(*rows.columns, *sums)
+
+
+def rank_in_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], out: str = "rnk"
+) -> DataFrame:
+    """Number all rows of each group 1, 2, 3 and so on in column ``out``, however large it is."""
+    counted = running_sums(rows, group, order, {out: F.lit(1)})
+    return counted.withColumn(out, F.col(out).cast("int"))

@@ -56,22 +56,31 @@ def short_names(profiles: DataFrame) -> DataFrame:
     )
 
 
-def umpire_forms(profiles: DataFrame, *carry: str) -> DataFrame:
+def umpire_forms(profiles: DataFrame) -> DataFrame:
     """``person_id`` and ``full_name`` of each profile under each ``form`` of its name."""
     listed = under_each_key(profiles, name_forms("name", "full_name"), "form")
-    return listed.select("form", _person_id(), "full_name", *carry)
+    return listed.select("form", _person_id(), "full_name")
 
 
-def player_forms(profiles: DataFrame, *carry: str) -> DataFrame:
+def _as_players(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("full_name", without_hyphens("full_name"))
+
+
+def player_forms(profiles: DataFrame) -> DataFrame:
     """Like ``umpire_forms``, with the hyphens of ``full_name`` turned into spaces first."""
-    return umpire_forms(profiles.withColumn("full_name", without_hyphens("full_name")), *carry)
+    return umpire_forms(_as_players(profiles))
 
 
 def squad_index(profiles: DataFrame, teams: DataFrame | None = None) -> DataFrame:
-    """The distinct ``player_forms`` per ``team_key``, with the Soundex ``code`` of each form."""
-    listed = per_listed_team(player_forms(profiles, "major_teams"), teams)
-    entries = listed.select("team_key", "form", "person_id", "full_name").distinct()
-    return entries.withColumn("code", F.soundex("form"))
+    """The ``player_forms`` per ``team_key``, with the Soundex ``code`` of each form.
+
+    Repeated profiles stay repeated, since every use reduces the index in a way of its own.
+    """
+    forms = name_forms("name", "full_name").alias("forms")
+    people = _as_players(profiles).select(_person_id(), "full_name", forms, "major_teams")
+    entries = under_each_key(per_listed_team(people, teams), F.col("forms"), "form")
+    code = F.soundex("form").alias("code")
+    return entries.select("team_key", "form", "person_id", "full_name", code)
 
 
 def identified(profiles: DataFrame) -> DataFrame:

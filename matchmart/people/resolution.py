@@ -25,19 +25,20 @@ def _keyed_names(deliveries: DataFrame) -> DataFrame:
     return materialize(with_match_keys(scoresheet_names(deliveries)))
 
 
-def _people_by(index: DataFrame, key: list[str]) -> DataFrame:
+def people_by(index: DataFrame, key: list[str]) -> DataFrame:
+    """The distinct people of a squad index per ``SPELLING`` or per ``SOUND``."""
     return index.select(*key, "person_id").distinct()
 
 
 def exact_matches(deliveries: DataFrame, profiles: DataFrame, teams: DataFrame) -> DataFrame:
     """Each name with the people of its team who spell it alike; a null person if none does."""
-    people = materialize(_people_by(squad_index(identified(profiles), teams), SPELLING))
+    people = materialize(people_by(squad_index(identified(profiles), teams), SPELLING))
     return left_join_many(_keyed_names(deliveries), people, SPELLING).select(*NAME, "person_id")
 
 
 def phonetic_matches(deliveries: DataFrame, profiles: DataFrame, teams: DataFrame) -> DataFrame:
     """Each name with the people of its team who sound alike; a null person if none does."""
-    people = materialize(_people_by(squad_index(identified(profiles), teams), SOUND))
+    people = materialize(people_by(squad_index(identified(profiles), teams), SOUND))
     matched = left_join_many(_keyed_names(deliveries), people, SOUND)
     return matched.select(*NAME, "person_id", "code")
 
@@ -46,8 +47,8 @@ def resolve_names(deliveries: DataFrame, profiles: DataFrame, teams: DataFrame)
     """Each name with its exact matches, or else its matches by sound, as ``matched_by`` tells."""
     index = materialize(squad_index(identified(profiles), teams))
     tiers = {
-        "EXACT": (_people_by(index, SPELLING), SPELLING),
-        "PHONETIC": (_people_by(index, SOUND), SOUND),
+        "EXACT": (people_by(index, SPELLING), SPELLING),
+        "PHONETIC": (people_by(index, SOUND), SOUND),
     }
     return match_in_tiers(_keyed_names(deliveries), tiers).select(
         *NAME, "person_id", F.coalesce("tier", F.lit("NONE")).alias("matched_by")

@@ -7,7 +7,7 @@ from matchmart.functions.names import match_key
 from matchmart.operators.joins import join_skewed, left_join_many, stack
 from matchmart.operators.renames import apply_renames
 from matchmart.people.profiles import identified, squad_index, umpire_forms
-from matchmart.people.resolution import NAME, SOUND, SPELLING
+from matchmart.people.resolution import NAME, SOUND, SPELLING, people_by
 from matchmart.people.scoresheets import (
     BATTING,
     BOWLING,
@@ -40,8 +40,9 @@ def _with_profile_role(people: DataFrame, profiles: DataFrame) -> DataFrame:
 def fielder_roles(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
     """The people whom a team's scoresheets show only as fielders, with their profile's role."""
     names = with_match_keys(fielders_only(deliveries))
+    people = people_by(squad_index(identified(profiles)), SPELLING)
     return (
-        _with_profile_role(names.join(squad_index(identified(profiles)), SPELLING), profiles)
+        _with_profile_role(names.join(people, SPELLING), profiles)
         .select(*NAME, "person_id", F.col("profile_role").alias("role"))
         .distinct()
     )
@@ -54,7 +55,7 @@ def player_rows(roles: DataFrame, profiles: DataFrame, teams: DataFrame) -> Data
     names are looked up by sound, and each such match supplies whichever of the two is missing.
     """
     names = materialize(with_match_keys(roles.select(*NAME, "role").distinct()))
-    index = materialize(squad_index(profiles, teams))
+    index = materialize(squad_index(profiles, teams).distinct())
     by_spelling = left_join_many(names, index.drop("code"), SPELLING)
     settled = F.isnotnull("person_id") & F.isnotnull("full_name")
 

@@ -1,6 +1,6 @@
 """Deliveries that should be there and aren't."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import filled, wall_clock
@@ -11,19 +11,25 @@ from matchmart.schemas import BALL, BALL_POSITION, STAMP
 
 
 def numbering_gaps(deliveries: DataFrame) -> DataFrame:
-    """The overs that skip ball numbers, or that follow skipped overs, with how many are missing.
+    """The overs that skip ball numbers or follow a skipped over.
 
     Overs and balls are numbered from 1, so what lacks at the very end can't be seen.
     """
-    numbered = filled(BALL_POSITION) & (F.col("over") >= 1) & (F.col("ball") >= 1)
-    positions = deliveries.where(numbered).select(*BALL_POSITION)
-    previous = F.lag("over", 1, 0).over(Window.partitionBy("match_id", "inning").orderBy("over"))
+    over, innings = F.col("over"), ["match_id", "inning"]
+    numbered = deliveries.where(filled(BALL_POSITION) & (over >= 1) & (F.col("ball") >= 1))
+    # Each over is listed under the next number too, where it shows that nothing was skipped.
+    this_and_next = F.posexplode(F.array(over, F.try_add(over, F.lit(1)))).alias("ahead", "over")
     return (
-        gather_by_key(positions, "match_id", lambda rows: rows.distinct())
-        .groupBy("match_id", "inning", "over")
-        .agg((F.max("ball") - F.count("*")).alias("missing_balls"))
-        .withColumn("missing_overs_before", F.col("over") - previous - 1)
-        .where((F.col("missing_balls") > 0) | (F.col("missing_overs_before") > 0))
+        gather_by_key(numbered.select(*BALL_POSITION), "match_id", lambda rows: rows.distinct())
+        .groupBy(*innings, over)
+        .agg((F.max("ball") - F.count("*")).alias("skipped"))
+        .select(*innings, "skipped", this_and_next)
+        .groupBy(*innings, over)
+        .agg(
+            F.max(F.when(F.col("ahead") == 0, F.col("skipped"))).alias("missing_balls"),
+            ((over > 1) & (F.max("ahead") == 0)).alias("follows_missing_over"),
+        )
+        .where((F.col("missing_balls") > 0) | F.col("follows_missing_over"))
     )
 
 

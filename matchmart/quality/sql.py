@@ -82,13 +82,10 @@ WITH overs AS (
     WHERE match_id IS NOT NULL AND inning IS NOT NULL AND "over" > 0 AND ball > 0 GROUP BY ALL
 )
 SELECT * FROM (
-    SELECT *, "over" - 1 - (
-        SELECT coalesce(max(e."over"), 0) FROM overs e
-        WHERE e.match_id = o.match_id AND e.inning = o.inning AND e."over" < o."over"
-    ) AS missing_overs_before
-    FROM overs o
+    SELECT *, "over" - lag("over", 1, 0) OVER in_order > 1 AS follows_missing_over FROM overs
+    WINDOW in_order AS (PARTITION BY match_id, inning ORDER BY "over")
 )
-WHERE missing_balls > 0 OR missing_overs_before > 0
+WHERE missing_balls > 0 OR follows_missing_over
 """
 
 WATERMARK_MISSED_DELIVERIES = f"""

@@ -1,16 +1,15 @@
-"""How an innings unfolded.
+"""How an innings unfolded."""
 
-The windows here run over overs or ball positions, never over deliveries, so their size is that
-of an innings however many rows a match has.
-"""
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import filled
 from matchmart.functions.scoring import legal_balls, runs_per_over, total, wickets
 from matchmart.models.deliveries import distinct_balls
-from matchmart.schemas import BALL_POSITION
+from matchmart.operators.ranking import running_sums
 
 INNINGS = ("match_id", "inning")
 FIGURES = ("runs", "balls", "wickets")
@@ -30,26 +29,30 @@ def figures_per(deliveries: DataFrame, *place: str) -> DataFrame:
     )
 
 
+def _unfolding(deliveries: DataFrame, place: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """``figures_per`` place, with running ``sums`` through the innings.
+
+    However many rows an innings has, it has no more places than the numbering allows.
+    """
+    extents = deliveries.agg(*(F.struct(F.min(name), F.max(name)) for name in place)).first()
+    places = math.prod(high - low + 1 for low, high in extents if low is not None)
+    figures = figures_per(deliveries.where(filled([*INNINGS, *place])), *place)
+    return running_sums(figures, INNINGS, place, sums, largest_group=places)
+
+
 def progress(deliveries: DataFrame) -> DataFrame:
     """Each over's figures, and the score and run rate at its end."""
-    overs = figures_per(deliveries, "over").where(filled([*INNINGS, "over"]))
-    so_far = Window.partitionBy(*INNINGS).orderBy("over")
-    return overs.select(
-        *INNINGS,
-        "over",
-        *(F.col(name).alias(f"over_{name}") for name in FIGURES),
-        *(F.sum(name).over(so_far).alias(name) for name in FIGURES),
-    ).withColumn("run_rate", runs_per_over("runs", "balls"))
+    overs = _unfolding(deliveries, ["over"], {f"{name}_so_far": F.col(name) for name in FIGURES})
+    named = overs.toDF(*INNINGS, "over", *(f"over_{name}" for name in FIGURES), *FIGURES)
+    return named.withColumn("run_rate", runs_per_over("runs", "balls"))
 
 
 def partnerships(deliveries: DataFrame) -> DataFrame:
     """The stands between an innings' wickets. A wicket ball belongs to the stand that it ends."""
-    positions = figures_per(deliveries, "over", "ball").where(filled(BALL_POSITION))
-    in_order = Window.partitionBy(*INNINGS).orderBy("over", "ball")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    fallen = F.count_if(F.col("wickets") > 0).over(earlier)
+    falls_here = (F.col("wickets") > 0).cast("int")
     return (
-        positions.withColumn("wicket_no", (fallen + 1).cast("int"))
+        _unfolding(deliveries, ["over", "ball"], {"fallen": falls_here})
+        .withColumn("wicket_no", (F.col("fallen") - falls_here + 1).cast("int"))
         .groupBy(*INNINGS, "wicket_no")
         .agg(
             F.sum("runs").alias("runs"),

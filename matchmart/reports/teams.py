@@ -91,7 +91,7 @@ def toss_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per ground and toss decision: how often the toss winner wins, and the mean first total."""
     decision = F.lower("toss_decision").alias("decision")
     match_id = F.col("id").alias("match_id")
-    tosses = matches.select(match_id, "venue", decision, "toss_winner", "winner").dropna().distinct()
+    tosses = matches.select(match_id, "venue", decision, "toss_winner", "winner").dropna()
     first_innings = (
         regular_balls(deliveries.where(F.col("inning") == 1), "total_runs")
         .groupBy("match_id")
@@ -99,7 +99,7 @@ def toss_summary(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     toss_wins = F.count_if(F.col("winner") == F.col("toss_winner"))
     return (
-        join_skewed(tosses, first_innings, ["match_id"], "left")
+        join_skewed(tosses.distinct(), first_innings, ["match_id"], "left")
         .groupBy("venue", "decision")
         .agg(
             F.count("*").alias("matches"),

@@ -16,7 +16,7 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     # One JVM does all the work, so it is tuned for throughput rather than for short pauses.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
     # Ball-by-ball data compresses about fifty-fold, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",

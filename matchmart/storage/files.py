@@ -7,8 +7,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._new_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
     def create(self, name: str, text: str = "") -> None:
         """Write a new file. Fails rather than overwrite one."""
         stream = self._fs.create(self._path(name), False)

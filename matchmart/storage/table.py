@@ -2,10 +2,11 @@
 
 Spark's own ``overwrite`` deletes a table before it writes the new one, and a stopped ``append``
 can leave some of its files behind. Here every write goes to a new numbered subfolder and counts
-only once a marker is added to it::
+only once a marker is added to it. Its name also tells from which write on it stands in::
 
-    game/write=00000001-full/    replaces everything before it
-    game/write=00000002-more/    adds to it
+    game/write=00000001-from-0/    a whole table
+    game/write=00000002-from-2/    adds to it
+    game/write=00000018-from-2/    writes 2 to 17, folded into one
 
 A job may therefore read the table that it is writing, and a reader never sees half a write.
 Nothing is ever deleted; the warehouse tells a retention policy which folders are obsolete.
@@ -25,14 +26,23 @@ from matchmart.operators.joins import join_null_safe
 from matchmart.storage.files import Folder
 
 WRITE = "write"
-FULL, MORE = "full", "more"
 SCHEMA_FILE, LINK_FILE, COMMIT_FILE = "_schema.json", "_link", "_COMMITTED"
+# Once a table consists of more writes than this, the newest are folded together.
+MAX_WRITES = 16
 
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns of the table that they are meant for."""
 
 
+def _number(write: str) -> int:
+    return int(write.removeprefix(f"{WRITE}=").split("-")[0])
+
+
+def _start(write: str) -> int:
+    return int(write.split("-")[-1])
+
+
 class StoredTable(ABC):
     """A folder of numbered writes, of which only the committed ones are read."""
 
@@ -45,14 +55,15 @@ class StoredTable(ABC):
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't show in the returned frame."""
-        writes = self._live_writes()
-        if not writes:
+        rows = self.read_if_exists()
+        if rows is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._rows(writes).drop(WRITE)
+        return rows
 
     def read_if_exists(self) -> DataFrame | None:
         """The stored rows, or None before the first write."""
-        return self.read() if self.exists() else None
+        writes = self._live_writes()
+        return self._rows(writes).drop(WRITE) if writes else None
 
     def check_columns(self, rows: DataFrame) -> None:
         """Raise unless names, order and types are those of the stored table, if there is one."""
@@ -67,6 +78,10 @@ class StoredTable(ABC):
         older = [name for name in self._all_writes() if live and name < live[-1]]
         return [f"{self.path}/{name}" for name in older if name not in live]
 
+    @abstractmethod
+    def _rows(self, writes: list[str]) -> DataFrame:
+        """The table as these writes leave it, with the name of each row's write."""
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -75,25 +90,20 @@ class StoredTable(ABC):
         return [name for name in self._folder.names() if name.startswith(f"{WRITE}=")]
 
     def _live_writes(self) -> list[str]:
-        """The last committed full write and the committed writes after it, oldest first."""
+        """The committed writes for which no later one stands in, oldest first."""
         live = []
         for name in reversed(self._all_writes()):
-            if self._folder.has(f"{name}/{COMMIT_FILE}"):
-                live.append(name)
-                if name.endswith(FULL):
-                    break
-        return live[::-1]
+            is_replaced = live and _number(name) >= _start(live[0])
+            if not is_replaced and self._folder.has(f"{name}/{COMMIT_FILE}"):
+                live.insert(0, name)
+        return live
 
     def _schema(self, write: str) -> StructType:
         return StructType.fromJson(json.loads(self._folder.text(f"{write}/{SCHEMA_FILE}")))
 
-    @abstractmethod
-    def _rows(self, writes: list[str]) -> DataFrame:
-        """The table as these writes leave it, with the name of each row's write."""
-
-    def _next_write(self, kind: str) -> str:
-        numbers = [int(name.split("=")[1].split("-")[0]) for name in self._all_writes()]
-        return f"{WRITE}={max(numbers, default=0) + 1:08d}-{kind}"
+    def _next_write(self, start: int | None) -> str:
+        number = max(map(_number, self._all_writes()), default=0) + 1
+        return f"{WRITE}={number:08d}-from-{number if start is None else start}"
 
     def _commit(self, write: str, schema: StructType) -> None:
         self._folder.create(f"{write}/{SCHEMA_FILE}", schema.toNullable().json())
@@ -108,29 +118,66 @@ class Table(StoredTable):
         self.partition_by = list(partition_by)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, FULL)
+        self._write(rows, start=0)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if there is none."""
         self.check_columns(rows)
-        self._write(rows, MORE if self.exists() else FULL)
+        self._write(rows)
+        if len(live := self._live_writes()) > MAX_WRITES:
+            self._fold(self._small_tail(live))
 
     def compact(self) -> None:
-        """Fold all writes into one, so that reading gets cheap again."""
-        if len(self._live_writes()) > 1:
-            self.replace(self.read())
+        """Fold all writes into one, which is the cheapest to read."""
+        if len(live := self._live_writes()) > 1:
+            self._fold(live)
+
+    def _small_tail(self, writes: list[str]) -> list[str]:
+        """The newest writes, back to one that outweighs them. So large ones are seldom copied."""
+        sizes, first = [self._folder.size(name) for name in writes], len(writes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return writes[first:]
+
+    def _fold(self, writes: list[str]) -> None:
+        self._write(self._rows(writes).drop(WRITE), _start(writes[0]))
 
     def _rows(self, writes: list[str]) -> DataFrame:
         schema = self._schema(writes[0]).add(WRITE, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in writes)).to(schema)
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        write = self._next_write(kind)
+    def _write(self, rows: DataFrame, start: int | None = None) -> None:
+        write = self._next_write(start)
         rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by or None)
         self._commit(write, rows.schema)
 
 
+class KeyedTable(Table):
+    """A table that is merged into: new rows supersede all stored rows with the same key.
+
+    A merge writes only the new rows, and readers hide the ones they supersede, so its cost
+    follows the size of the change and not that of the table. Null is a key like any other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
+        self.key = tuple(key)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Insert unknown keys and replace known ones. Merging the same rows again is harmless."""
+        self.append(rows)
+
+    def _rows(self, writes: list[str]) -> DataFrame:
+        rows = super()._rows(writes)
+        if len(writes) == 1:
+            return rows
+        merged = super()._rows(writes[1:])
+        newest = merged.groupBy(*self.key).agg(F.max(WRITE).alias("_newest"))
+        superseded = F.col(WRITE) < F.col("_newest")
+        return join_null_safe(rows, newest, self.key, "left_anti", also=superseded)
+
+
 class PublishedTable(StoredTable):
     """A table that is only ever replaced by the whole contents of its stage table.
 
@@ -142,7 +189,7 @@ class PublishedTable(StoredTable):
         self.stage = stage
 
     def replace_from_stage(self) -> None:
-        staged, write = self.stage.read(), self._next_write(FULL)
+        staged, write = self.stage.read(), self._next_write(start=0)
         self.check_columns(staged)
         self._folder.create(f"{write}/{LINK_FILE}", "\n".join(self.stage._live_writes()))
         self._commit(write, staged.schema)
@@ -157,32 +204,3 @@ class PublishedTable(StoredTable):
 
     def _rows(self, writes: list[str]) -> DataFrame:
         return self.stage._rows(self._links(writes[0]))
-
-
-class KeyedTable(Table):
-    """A table that is merged into: new rows supersede all stored rows with the same key.
-
-    A merge writes only the new rows, and readers hide the ones they supersede, so its cost
-    follows the size of the change and not that of the table. Once ``max_merges`` have piled
-    up they are folded together. Null is a key like any other.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_merges: int = 16):
-        super().__init__(spark, path)
-        self.key = tuple(key)
-        self.max_merges = max_merges
-
-    def merge(self, rows: DataFrame) -> None:
-        """Insert unknown keys and replace known ones. Merging the same rows again is harmless."""
-        self.append(rows)
-        if len(self._live_writes()) > self.max_merges:
-            self.compact()
-
-    def _rows(self, writes: list[str]) -> DataFrame:
-        rows = super()._rows(writes)
-        if len(writes) == 1:
-            return rows
-        merged = super()._rows(writes[1:])
-        newest = merged.groupBy(*self.key).agg(F.max(WRITE).alias("_newest"))
-        superseded = F.col(WRITE) < F.col("_newest")
-        return join_null_safe(rows, newest, self.key, "left_anti", also=superseded)

@@ -68,7 +68,7 @@ class Warehouse:
         self.scored_balls = self._table("memory/scored_balls")
         self.arrived_balls = self._table("memory/arrived_balls")
         self.arrived_records = self._table("memory/arrived_records")
-        self.match_volume = self._keyed("memory/match_volume", "window_start", "match_id")
+        self.match_volume = self._keyed("memory/match_volume", "hour_no", "match_id")
         self.results = self._table("memory/results")
 
     @classmethod
@@ -79,6 +79,12 @@ class Warehouse:
     def tables(self) -> dict[str, StoredTable]:
         return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable)}
 
+    def compact(self) -> None:
+        """Rewrite the merged tables without their superseded rows, so that reads need no join."""
+        for table in self.tables().values():
+            if isinstance(table, KeyedTable):
+                table.compact()
+
     def obsolete_folders(self) -> list[str]:
         """The folders that no table needs any more, once the jobs now reading have ended."""
         replaced = [path for table in self.tables().values() for path in table.replaced_folders()]

@@ -183,6 +183,7 @@ def skewed_extracts(seed: int) -> dict[str, list[dict]]:
     random, tables = Random(seed), awkward_extracts(seed)
     many = range(MAX_ROWS_PER_KEY + 1)
     long_match = [_delivery(random) | {"match_id": 5} for _ in many]
+    long_match += [ball(match_id=5, inning=2, over=number) for number in (-(2**31), 2**31 - 1)]
     copies = [ball(match_id=match_id) for match_id in (6, None) for _ in many]
     tables["deliveries_prev"] += long_match[::2] + copies
     tables["deliveries"] += long_match + copies

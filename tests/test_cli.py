@@ -35,13 +35,14 @@ def test_a_day_in_production(spark, warehouse, tmp_path, capsys):
     main(["status", warehouse.root, "2025-01-01"])
     assert capsys.readouterr().out.count(" done\n") == 13
     main(["obsolete", warehouse.root])
-    assert f"{warehouse.game.path}/write=00000001-full\n" in capsys.readouterr().out
+    assert f"{warehouse.game.path}/write=00000001-from-1\n" in capsys.readouterr().out
 
 
 def test_json_files_are_streamed_from_a_folder(spark, warehouse, tmp_path, capsys):
     for name, city in [("b.json", "Newport"), ("a.json", "Oldport")]:
         inbox = write_files(tmp_path / "inbox", {name: json.dumps([match(city=city)], indent=2)})
         main(["stream", warehouse.root, "matches", inbox])
+    main(["compact", warehouse.root])
     main(["sql", warehouse.root, "SELECT city FROM live_matches"])
     printed = capsys.readouterr().out
     assert "Newport" in printed and "Oldport" not in printed

@@ -112,7 +112,7 @@ def test_innings_totals_are_rewritten_only_for_changed_matches(spark, warehouse)
     refresh.refresh_innings_totals(warehouse)
 
     table = warehouse.innings_totals
-    written = spark.read.parquet(f"{table.path}/write=00000002-more")
+    written = spark.read.parquet(f"{table.path}/write=00000002-from-2")
     assert bag(written, "match_id", "refreshed_at") == bag([(1, DAY2), (1, DAY2), (3, DAY3)])
     rebuilt = innings_totals(warehouse.deliveries_cdc.read())
     assert bag(table.read().drop("refreshed_at")) == bag(rebuilt)
@@ -140,7 +140,7 @@ def test_roster_refresh_resolves_only_the_affected_names_and_equals_a_rebuild(sp
         mart.build_models(Run(warehouse, time), only=mart.CAPTURE_LAYER, extracts=raw)
         refresh.refresh_roster(warehouse, None)
 
-    written = spark.read.parquet(f"{warehouse.roster.path}/write=*-more/*.parquet")
+    written = spark.read.parquet(f"{warehouse.roster.path}/write=*-from-[23]/*.parquet")
     affected = ["A Swap", "B Ball", "G Late", "U Fair", "V Call"]
     assert bag(written, "player_name") == bag(zip(affected))
     balls, matches, profiles = (warehouse.tables()[name].read() for name in mart.CAPTURE_LAYER)

@@ -14,7 +14,7 @@ from matchmart.operators.components import connected_components
 from matchmart.operators.dedup import count_copies, unambiguous_rows
 from matchmart.operators.edits import join_one_edit_apart
 from matchmart.operators.merge import advance_versions, merge_rows
-from matchmart.operators.ranking import rank_in_group, top_k_per_group
+from matchmart.operators.ranking import rank_in_group, running_sums, top_k_per_group
 from matchmart.operators.renames import apply_renames
 from matchmart.operators.skew import gather_by_key
 from tests.support import DAY1, DAY2, DAY3, NO_BROADCASTS, bag, settings, tuples
@@ -49,7 +49,7 @@ def test_left_join_in_two_parts_equals_the_plain_join(left, right):
 
 def test_listing_under_each_key_equals_a_join_on_any_of_them(left, right):
     wanted = left.select(F.col("key").alias("wanted"))
-    listed = joins.under_each_key(right, [F.col("key"), F.col("b")], "wanted")
+    listed = joins.under_each_key(right, F.array("key", "b"), "wanted")
     plain = wanted.join(right, F.col("wanted").isin(F.col("key"), F.col("b")))
     assert bag(wanted.join(listed, "wanted")) == bag(plain)
 
@@ -114,6 +114,19 @@ def test_ranks_over_slices_equal_those_of_a_window(spark):
     assert bag(top_k_per_group(rows, ["season"], order, 3)) == bag(plain.where("rnk <= 3"))
 
 
+@pytest.mark.parametrize("largest_group", [500, None], ids=["window", "slices"])
+def test_running_sums_equal_adding_up_by_hand(spark, largest_group):
+    values = list(enumerate(random_rows(6, 500, [1, 1, 1, 2, None], range(-3, 9))))
+    rows = tuples(spark, "id int, key int, runs int", [(i, *value) for i, value in values[::-1]])
+    so_far, expected = Counter(), []
+    for number, (key, runs) in values:
+        so_far[key] += runs
+        expected.append((number, key, runs, so_far[key]))
+    with settings(spark, UNMERGED_PARTITIONS):
+        summed = running_sums(rows, ["key"], ["id"], {"sum": F.col("runs")}, largest_group)
+        assert bag(summed) == bag(expected)
+
+
 def test_components_equal_those_of_repeated_merging(spark):
     chain = Random(4).sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *random_rows(5, 40, range(-30, 30), range(-30, 30)), (7, 7)]

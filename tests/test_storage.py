@@ -48,7 +48,7 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, rows, write):
 
 def test_files_without_a_commit_are_never_read(table, rows):
     table.append(rows((1, "a")))
-    abandoned = f"{table.path}/write=00000002-full"
+    abandoned = f"{table.path}/write=00000002-from-0"
     rows((9, "half written")).write.parquet(abandoned)
     assert table.replaced_folders() == []
     table.append(rows((2, "b")))
@@ -63,15 +63,28 @@ def test_rows_with_other_columns_are_refused(table, rows):
 
 
 def test_a_merge_supersedes_all_rows_of_a_key_before_and_after_folding(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_merges=2)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
     table.merge(rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
     table.merge(rows((1, "e"), (None, "f"), (None, "f")))
     assert bag(table.read()) == bag([(1, "e"), (2, "c"), (None, "f"), (None, "f")])
     table.merge(rows((None, "g")))
+    table.compact()
     assert bag(table.read()) == bag([(1, "e"), (2, "c"), (None, "g")])
     assert len(table.replaced_folders()) == 3
 
 
+def test_small_writes_are_folded_without_copying_the_large_one(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("matchmart.storage.table.MAX_WRITES", 3)
+    table, expected = KeyedTable(spark, str(tmp_path), ["id"]), dict.fromkeys(range(5000), "first")
+    table.replace(rows(*expected.items()))
+    for turn in range(6):
+        expected[turn % 4] = f"turn {turn}"
+        table.merge(rows((turn % 4, f"turn {turn}")))
+    assert bag(table.read()) == bag(expected.items())
+    live = {str(folder) for folder in tmp_path.iterdir()} - set(table.replaced_folders())
+    assert len(live) <= 3 and f"{table.path}/write=00000001-from-0" in live
+
+
 def test_a_partition_column_keeps_its_place_and_type(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by=["at"])
     for time in (DAY1, DAY2.replace(microsecond=5)):
@@ -89,7 +102,7 @@ def test_published_rows_outlive_the_refilling_of_their_stage(warehouse, rows):
 
     raw.replace_from_stage()
     assert bag(raw.read()) == bag([(2, "b")])
-    assert f"{stage.path}/write=00000001-full" in warehouse.obsolete_folders()
+    assert f"{stage.path}/write=00000001-from-0" in warehouse.obsolete_folders()
     assert not list(Path(raw.path).rglob("*.parquet"))
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from matchmart.sources.extracts import SCHEMAS, read_extract, stream_extract
 from matchmart.storage.table import Table
+from matchmart.storage.warehouse import Warehouse
 from matchmart.streaming import deliveries, matches, sql
 from matchmart.streaming.feed import BATCH
 from tests.awkward import awkward_extracts
@@ -61,14 +62,14 @@ def stop_while_writing(table: Table, committed: bool) -> None:
 
 
 @pytest.mark.parametrize("kind", FEEDS, ids=lambda kind: kind.__name__)
-def test_feed_is_right_after_every_batch_and_every_stop(spark, warehouse, tmp_path, kind):
+def test_feed_is_right_after_every_batch_and_every_stop(spark, tmp_path, kind):
     names, expected = FEEDS[kind]
     arrivals = Arrivals(tmp_path, names)
 
     def restart(folder: str):
         static = kind is deliveries.UnknownNames
         profiles = [read_extract(spark, folder, "players_info")] if static else []
-        return kind(warehouse, *profiles)
+        return kind(Warehouse(spark, str(tmp_path / "warehouse")), *profiles)
 
     for committed in (None, False, True):
         so_far = arrivals.next_part()
