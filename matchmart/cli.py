@@ -16,7 +16,13 @@ from matchmart.plans.run import Run
 from matchmart.quality.integrity import check_mart
 from matchmart.quality.validation import quarantine_deliveries
 from matchmart.session import job_session
-from matchmart.sources.databases import JdbcTable, ParquetTable, SourceTable, SqliteTable
+from matchmart.sources.databases import (
+    CatalogTable,
+    JdbcTable,
+    ParquetTable,
+    SourceTable,
+    SqliteTable,
+)
 from matchmart.sources.text_files import stream_bodies
 from matchmart.storage.warehouse import Warehouse
 from matchmart.streaming import deliveries as delivery_feeds
@@ -45,6 +51,8 @@ def _delivery_source(args: Namespace) -> SourceTable:
     if args.deliveries.startswith("jdbc:"):
         options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
         return JdbcTable(args.deliveries, args.table, args.split_column, args.connections, options)
+    if args.deliveries.startswith("table:"):
+        return CatalogTable(args.deliveries.removeprefix("table:"))
     if args.deliveries.endswith(SQLITE_SUFFIXES):
         return SqliteTable(args.deliveries, args.table)
     return ParquetTable(args.deliveries)
@@ -99,7 +107,7 @@ def history_command(spark: SparkSession, args: Namespace) -> None:
 
 
 def check_command(spark: SparkSession, args: Namespace) -> None:
-    """Quarantine broken deliveries, and check the mart's keys and references."""
+    """Quarantine broken deliveries, and check the mart's keys and foreign keys."""
     warehouse = Warehouse(spark, args.warehouse)
     captured = warehouse.deliveries_cdc.read(), warehouse.match_info_cdc.read()
     quarantine_deliveries(warehouse, *captured)
@@ -159,7 +167,7 @@ def _run_arguments(command: ArgumentParser) -> None:
 
 def _source_arguments(command: ArgumentParser) -> None:
     add = command.add_argument_group("sources").add_argument
-    add("--deliveries", required=True, help="a JDBC URL, a SQLite file or a Parquet path")
+    add("--deliveries", required=True, help="a JDBC URL, SQLite file, table:NAME or Parquet path")
     add("--matches", required=True, help="a folder of JSON files")
     add("--players", required=True, help="a folder of CSV files")
     add("--json-lines", action="store_true", help="the JSON files hold one object per line")

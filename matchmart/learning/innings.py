@@ -58,7 +58,8 @@ def chase_chances(deliveries: DataFrame) -> DataFrame:
         )
         .where((inning == 2) & over.between(1, OVERS_PER_INNINGS - 1) & F.isnotnull("succeeded"))
     )
-    log_odds = fit_log_odds(states.where(~F.col("held_out")), _chase_features(), F.col("succeeded"))
+    training = states.where(~F.col("held_out"))
+    log_odds = fit_log_odds(training, _chase_features(), F.col("succeeded"), OVERS_PER_INNINGS - 1)
     chance = probability(log_odds).alias("win_probability")
     return states.select("match_id", "over", "held_out", "runs_needed", "wickets", chance)
 

@@ -17,8 +17,10 @@ Features = Mapping[str, Column]
 
 # One id in this many is kept out of training, so that a model can be judged on it.
 HOLD_OUT_EVERY = 5
-# A light ridge penalty keeps the fit stable on few rows and on related features.
+# A light ridge penalty keeps the fit stable on related features.
 RIDGE = 1e-3
+# On few cases the penalty is raised to weigh like this many, which guards against overconfidence.
+PRIOR_CASES = 3
 
 
 def is_held_out(id_column: str) -> Column:
@@ -39,13 +41,19 @@ def _score(features: Features, weights: list[float], intercept: float) -> Column
     return sum(terms, F.lit(intercept))
 
 
-def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> Column:
-    """The log-odds that ``label`` is true. Without both outcomes, just the smoothed base rate."""
+def fit_log_odds(
+    rows: DataFrame, features: Features, label: Column, rows_per_case: int = 1
+) -> Column:
+    """The log-odds that ``label`` is true. Without both outcomes, just the smoothed base rate.
+
+    ``rows_per_case`` tells how many rows share one outcome, like the overs of a match.
+    """
     examples = _examples(rows, features, label)
     true, false = examples.agg(*(F.count_if(F.col("label") == value) for value in (1, 0))).first()
     if not (true and false):
         return F.log(F.lit((true + 1) / (false + 1)))
-    model = LogisticRegression(regParam=RIDGE).fit(examples)
+    penalty = max(RIDGE, PRIOR_CASES * rows_per_case / (true + false))
+    model = LogisticRegression(regParam=penalty).fit(examples)
     return _score(features, model.coefficients.toArray().tolist(), model.intercept)
 
 

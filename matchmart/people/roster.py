@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import match_key
-from matchmart.operators.joins import join_skewed, left_join_many, stack
+from matchmart.operators.joins import join_skewed, left_join_many, stack, with_partner
 from matchmart.operators.renames import apply_renames
 from matchmart.people.profiles import identified, squad_index, umpire_forms
 from matchmart.people.resolution import NAME, SOUND, SPELLING, people_by
@@ -55,7 +55,8 @@ def player_rows(roles: DataFrame, profiles: DataFrame, teams: DataFrame) -> Data
     names are looked up by sound, and each such match supplies whichever of the two is missing.
     """
     names = materialize(with_match_keys(roles.select(*NAME, "role").distinct()))
-    index = materialize(squad_index(profiles, teams).distinct())
+    asked = with_partner(teams.withColumn("team_key", match_key("team_name")), names, ["team_key"])
+    index = materialize(squad_index(profiles, asked).distinct())
     by_spelling = left_join_many(names, index.drop("code"), SPELLING)
     settled = F.isnotnull("person_id") & F.isnotnull("full_name")
 

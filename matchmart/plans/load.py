@@ -14,7 +14,7 @@ from matchmart.functions.keys import wall_clock
 from matchmart.operators.joins import stack
 from matchmart.plans.run import Run, check_names
 from matchmart.schemas import BALL, MATCH, PROFILE_RECORD, STAMP
-from matchmart.sources.csv_records import parse_csv
+from matchmart.sources.csv_records import OTHER_FIELDS, parse_csv
 from matchmart.sources.databases import SourceTable
 from matchmart.sources.json_records import parse_json_arrays, parse_json_lines
 from matchmart.sources.text_files import read_bodies, read_lines
@@ -65,7 +65,7 @@ def load_players(warehouse: Warehouse, location: str) -> None:
     """Replace the raw profiles by the records of the CSV files, setting broken lines aside."""
     stage, rejects = warehouse.players_info_stage, warehouse.players_info_rejects
     stage.replace(parse_csv(read_lines(warehouse.spark, location), PROFILE_RECORD))
-    _publish_accepted(stage, warehouse.players_info, rejects, PROFILE_RECORD.names)
+    _publish_accepted(stage, warehouse.players_info, rejects, [*PROFILE_RECORD.names, OTHER_FIELDS])
 
 
 def load_sources(run: Run, sources: Sources, only: Collection[str] = LOADS) -> None:

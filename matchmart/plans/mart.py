@@ -112,7 +112,6 @@ def build_models(
     same names. Whatever depends on a failed model isn't run.
     """
     check_names(only, MODELS)
-    run.require_latest([name for name in CAPTURE_LAYER if name in only])
     warehouse = run.warehouse
 
     def raw(name: str) -> DataFrame:

@@ -164,7 +164,7 @@ def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that break a key or a reference, in a mart built from the current extracts."""
+    """The rows that break a key or a foreign key, in a mart built from the current extracts."""
     warehouse = Warehouse.temporary(spark)
     raw = {name: read_extract(spark, folder, name) for name in load.LOADS}
     mart.build_models(Run(warehouse, FIRST_RUN), _options(spark, folder), extracts=raw)

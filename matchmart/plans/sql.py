@@ -3,7 +3,7 @@
 from matchmart.functions.sql import BALL_COLUMNS, BALLS, ROW_HASH, renamed, teams
 from matchmart.models.sql import GAME_PLAYER_ROLES, points_table, scorecard
 from matchmart.people.sql import people_tables, roster
-from matchmart.quality.integrity import KEYS, REFERENCES
+from matchmart.quality.integrity import FOREIGN_KEYS, KEYS
 from matchmart.schemas import PROFILE, PROFILE_RECORD
 from matchmart.sources.sql import CSV_RECORDS, JSON_FILES, JSON_MATCHES, csv_value
 
@@ -124,7 +124,7 @@ _FINDINGS = [
     *(_failing(table, key, "unique", _REPEATED.format(key, table)) for table, key in KEYS.items()),
     *(
         _failing(*place, f"in {to}", f"NOT IN (SELECT {KEYS[to]} FROM {to} EXCEPT SELECT NULL)")
-        for place, to in REFERENCES.items()
+        for place, to in FOREIGN_KEYS.items()
     ),
 ]
 MART_INTEGRITY_CHECKS = f"""

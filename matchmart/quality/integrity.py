@@ -9,7 +9,7 @@ from matchmart.storage.warehouse import Warehouse
 
 # Each dimension's key, and the columns of other tables that refer to it.
 KEYS = {"team": "team_name", "game": "match_id", "person": "person_id"}
-REFERENCES = {
+FOREIGN_KEYS = {
     ("game", "toss_winner"): "team",
     ("game", "match_winner"): "team",
     ("scorecard", "match_id"): "game",
@@ -41,7 +41,7 @@ def check_mart(warehouse: Warehouse) -> DataFrame:
     for table, column in KEYS.items():
         for rule, breach in key_rules.items():
             found.append(keys[table].where(breach).agg(*finding(table, column, rule)))
-    for (table, column), dimension in REFERENCES.items():
+    for (table, column), dimension in FOREIGN_KEYS.items():
         orphans = without_partner(values(table, column).where(~is_null), keys[dimension], ["value"])
         found.append(orphans.agg(*finding(table, column, f"in {dimension}")))
     return stack(*found)

@@ -1,4 +1,4 @@
-"""What the exact reports return, as DuckDB SQL for the tests."""
+"""What the reports return or estimate, as DuckDB SQL for the tests."""
 
 from matchmart.functions.sql import BALLS, BOWLING_ANALYSIS, LEGAL_BALLS, renamed, total
 
@@ -130,3 +130,21 @@ FROM (
 )
 GROUP BY ALL
 """
+
+EXACT_DISTINCT_PLAYERS = f"""
+SELECT season, count(DISTINCT team || chr(0) || name), count(DISTINCT batsman || chr(0) || bowler)
+FROM (
+    SELECT *, unnest([batting_team, batting_team, bowling_team, bowling_team]) AS team,
+           unnest([batsman, non_striker, bowler, fielder]) AS name
+    FROM deliveries JOIN {SEASONS} USING (match_id)
+)
+GROUP BY season
+"""
+
+SEASON_INNINGS_TOTALS = f"""
+SELECT season, inning, list(runs)
+FROM (
+    SELECT season, inning, match_id, {total("total_runs")} AS runs FROM {SEASON_BALLS} GROUP BY ALL
+)
+GROUP BY ALL
+"""

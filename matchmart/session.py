@@ -14,12 +14,22 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine and small inputs, most of the time goes into compiling code and claiming memory.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:CICompilerCount=8",
+    "-XX:MetaspaceSize=512m",
+)
 LOCAL_SETTINGS = {
-    # One JVM does all the work, so it is tuned for throughput rather than for short pauses.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": " ".join(LOCAL_JVM_OPTIONS),
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Ball-by-ball data compresses about fifty-fold, so small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

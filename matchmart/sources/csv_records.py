@@ -19,6 +19,8 @@ from matchmart.operators.broadcasts import broadcast_if_small
 ROW_NUMBER_COLUMN = "ROW_ID"
 # Field values that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "None")
+# The column that keeps, by clean name, the fields for which the schema has no column.
+OTHER_FIELDS = "other_fields"
 
 
 def clean_names(raw_names: Column) -> Column:
@@ -91,12 +93,15 @@ def parse_csv(
 ) -> DataFrame:
     """One row per record: its place, ``reject_reason``, ``rejected_line`` and ``schema``.
 
-    Fields go to the column with their clean name. Absent columns and missing trailing fields
-    are null. All records of a file whose clean names collide are rejected.
+    Fields go to the column with their clean name, or else to ``other_fields``. Absent columns and
+    missing trailing fields are null. All records of a file whose clean names collide are rejected.
     """
+    declared = F.lit([name.lower() for name in schema.names])
+    undeclared = F.array_except("lower_names", declared)
     records = split_records(
         lines,
-        indexes=F.transform(F.lit([name.lower() for name in schema.names]), index_of),
+        indexes=F.transform(declared, index_of),
+        other_indexes=F.map_from_arrays(undeclared, F.transform(undeclared, index_of)),
         collision=F.size(F.array_distinct("lower_names")) < F.size("lower_names"),
     )
     reason = F.when(F.col("collision"), "colliding column names").otherwise(F.col("reject_reason"))
@@ -114,4 +119,5 @@ def parse_csv(
         "reject_reason",
         F.when(F.isnotnull("reject_reason"), F.col("line")).alias("rejected_line"),
         *(value(place, field) for place, field in enumerate(schema)),
+        F.transform_values("other_indexes", lambda _, at: F.get("texts", at)).alias(OTHER_FIELDS),
     )

@@ -1,4 +1,4 @@
-"""Tables to extract from: any JDBC database, a SQLite file, or a Parquet dump of either.
+"""Tables to extract from: in any JDBC database, a SQLite file, Spark's catalog or Parquet files.
 
 Each is scanned by many tasks at once and comes back with exactly the declared columns.
 """
@@ -36,11 +36,20 @@ class ParquetTable:
         return _declared(spark.read.parquet(self.path), schema)
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    name: str
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        return _declared(spark.table(self.name), schema)
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A table read over ``connections`` connections, each taking a range of ``split_column``.
 
-    ``options`` go to Spark's JDBC source: user, password, fetch size and so on.
+    That column should be evenly spread, like a row number. ``options`` go to Spark's JDBC source:
+    user, password, fetch size and so on.
     """
 
     url: str

@@ -47,5 +47,6 @@ class LivePointsTable(Feed):
         return matches.where(F.isnotnull("id")).select(*self.RESULT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        memory = Memory(self.warehouse.results, IdSet(batch, "season"))
-        self.table.merge(points_table(memory.add(memory.unseen(batch))))
+        results = self.warehouse.results
+        results.append(Memory(results, IdSet(batch, "id")).unseen(batch))
+        self.table.merge(points_table(IdSet(batch, "season").pick(results.read())))

@@ -2,29 +2,11 @@
 
 import pytest
 
-from matchmart.functions.sql import total
 from matchmart.reports.queries import approx_distinct_players, approx_innings_quantiles
 from matchmart.reports.seasons import QUANTILES
-from matchmart.reports.sql import SEASON_BALLS, SEASONS
+from matchmart.reports.sql import EXACT_DISTINCT_PLAYERS, SEASON_INNINGS_TOTALS
 from tests.support import sql_database
 
-EXACT_PLAYERS = f"""
-SELECT season, count(DISTINCT team || chr(0) || name), count(DISTINCT batsman || chr(0) || bowler)
-FROM (
-    SELECT *, unnest([batting_team, batting_team, bowling_team, bowling_team]) AS team,
-           unnest([batsman, non_striker, bowler, fielder]) AS name
-    FROM deliveries JOIN {SEASONS} USING (match_id)
-)
-GROUP BY season
-"""
-ALL_TOTALS = f"""
-SELECT season, inning, list(runs)
-FROM (
-    SELECT season, inning, match_id, {total("total_runs")} AS runs FROM {SEASON_BALLS} GROUP BY ALL
-)
-GROUP BY ALL
-"""
-
 
 @pytest.fixture(params=["awkward", "large", "empty"])
 def folder(request) -> str:
@@ -33,7 +15,7 @@ def folder(request) -> str:
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
     estimates = sorted(approx_distinct_players(spark, folder).collect())
-    exact = sorted(sql_database(folder).sql(EXACT_PLAYERS).fetchall())
+    exact = sorted(sql_database(folder).sql(EXACT_DISTINCT_PLAYERS).fetchall())
     for estimate, (season, *counts) in zip(estimates, exact, strict=True):
         assert estimate.season == season
         assert [estimate.players, estimate.pairings] == pytest.approx(counts, rel=0.05, abs=2)
@@ -41,7 +23,7 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 def test_quantiles_are_real_totals_within_one_percent_of_their_rank(spark, folder):
     estimates = sorted(approx_innings_quantiles(spark, folder).collect())
-    exact = sorted(sql_database(folder).sql(ALL_TOTALS).fetchall())
+    exact = sorted(sql_database(folder).sql(SEASON_INNINGS_TOTALS).fetchall())
     for estimate, (season, inning, totals) in zip(estimates, exact, strict=True):
         assert estimate[:3] == (season, inning, len(totals))
         for name, share in QUANTILES.items():

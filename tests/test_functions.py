@@ -74,7 +74,7 @@ def test_dates_are_read_in_both_forms(spark):
     assert_maps(spark, parsed_date, readable | dict.fromkeys(["31/04/19", "2019", "TBC", None]))
 
 
-def test_csv_fields_survive_a_round_trip(spark):
+def test_csv_fields_are_read_back_as_they_were_written(spark):
     random, expected = Random(0), {}
     records = [["".join(random.choices('a,," é\\$', k=random.randint(0, 5))) for _ in range(4)]]
     records += [random.sample(records[0] + ["", '"', ","], random.randint(2, 7)) for _ in range(99)]

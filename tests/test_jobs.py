@@ -72,9 +72,16 @@ def test_a_resumed_run_repeats_only_the_step_that_was_under_way(warehouse, raw):
 
 
 def test_a_capture_that_would_fall_behind_the_high_water_marks_is_refused(warehouse, raw):
-    mart.build_models(Run(warehouse, DAY2), only=["match_info_cdc"], extracts=raw)
+    capture.capture_matches(Run(warehouse, DAY2), raw["match_info"])
     with pytest.raises(ValueError, match="later"):
-        mart.build_models(Run(warehouse, DAY1), extracts=raw)
+        capture.capture_matches(Run(warehouse, DAY1), raw["match_info"])
+
+
+def test_rows_that_come_after_a_run_has_captured_wait_for_the_next_run(spark, warehouse):
+    for time, ids in [(DAY1, [1]), (DAY1, [1, 2]), (DAY2, [1, 2])]:
+        raw = extracts(spark, matches=[match(id=number) for number in ids])
+        mart.build_models(Run(warehouse, time), only=["match_info_cdc", "game"], extracts=raw)
+    assert bag(warehouse.game.read(), "match_id", "src_ts") == bag([(1, DAY1), (2, DAY2)])
 
 
 def test_only_a_full_refresh_touches_stored_people(spark, warehouse):

@@ -24,7 +24,8 @@ class BreakingTable(ParquetTable):
 def sources(tmp_path) -> load.Sources:
     # One file and one line are broken on purpose.
     matches = {"good.json": '[{"id": 1}]', "bad.json": "[{"}
-    players = {"a.csv": ',ID,Full name,BOWLING_List A_SR\n0,7,"Roe, Jon",-\n1,8,NA\n2,9,"Cut'}
+    lines = [",ID,Full name,BOWLING_List A_SR,Cap no", '0,7,"Roe, Jon",-,12', "1,8,NA", '2,9,"Cut']
+    players = {"a.csv": "\n".join(lines)}
     extracts = write_extracts(tmp_path, {"deliveries": [ball()] * 2})
     return load.Sources(
         ParquetTable(f"{extracts}/deliveries.parquet"),
@@ -42,6 +43,7 @@ def test_a_second_load_replaces_the_first(warehouse, sources):
     assert profiles == bag([(0, 7, "Roe, Jon", "-"), (1, 8, None, None)])
     rejected = bag(warehouse.players_info_rejects.read())
     assert rejected == bag([("a.csv", 4, "unclosed quote", '2,9,"Cut')])
+    assert bag(warehouse.players_info.read(), "other_fields.cap_no") == bag(zip(["12", None]))
 
 
 def test_a_failed_load_stops_the_models_but_not_the_other_loads(warehouse, sources, tmp_path):

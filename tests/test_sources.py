@@ -6,7 +6,7 @@ from contextlib import closing
 import pytest
 
 from matchmart.schemas import BALL, MATCH
-from matchmart.sources.databases import JdbcTable, SqliteTable
+from matchmart.sources.databases import CatalogTable, JdbcTable, SqliteTable
 from matchmart.sources.json_records import parse_json_arrays, parse_json_lines
 from matchmart.sources.text_files import read_bodies, read_lines
 from tests.support import bag, ball, frame, settings, write_files, write_sqlite
@@ -50,7 +50,7 @@ def test_a_broken_json_line_is_rejected_alone(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     long = [f"line {number}" * (number % 4) for number in range(2000)] + ["end"]
-    files = {"long.csv": "\n".join(long), "short é.csv": "﻿head\r\nrow\r\n", "empty.csv": ""}
+    files = {"long.csv": "\n".join(long), "short é.csv": "\ufeffhead\r\nrow\r\n", "empty.csv": ""}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = read_lines(spark, write_files(tmp_path, files))
     expected = [("long.csv", number, line) for number, line in enumerate(long, start=1)]
@@ -76,6 +76,11 @@ def test_a_sqlite_table_without_a_declared_column_fails(spark, tmp_path):
         SqliteTable(path, "deliveries", 1).read(spark, BALL).collect()
 
 
+def test_a_catalog_table_is_read_in_the_declared_order(spark):
+    frame(spark, BALL, *BALLS).select(*reversed(BALL.names)).createOrReplaceTempView("reversed")
+    assert bag(CatalogTable("reversed").read(spark, BALL)) == bag(values(BALLS))
+
+
 def test_a_jdbc_table_is_read_whole_over_several_connections(spark, tmp_path):
     # Derby comes with Spark, and in this form is only memory within the session's process.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
