@@ -27,6 +27,7 @@ from matchmart.sources.text_files import stream_bodies
 from matchmart.storage.warehouse import Warehouse
 from matchmart.streaming import deliveries as delivery_feeds
 from matchmart.streaming import matches as match_feeds
+from matchmart.streaming.feed import batch_limit
 
 LAYERS = {"capture": mart.CAPTURE_LAYER, "mart": mart.MART_LAYER}
 SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
@@ -67,8 +68,13 @@ def _renames(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def _options(spark: SparkSession, args: Namespace) -> mart.Options:
-    renames = _renames(spark, args)
-    return mart.Options(renames, args.full_refresh, args.append_roster, args.rename_scoresheets)
+    return mart.Options(
+        renames=_renames(spark, args),
+        full_refresh=args.full_refresh,
+        append_roster=args.append_roster,
+        rename_scoresheets=args.rename_scoresheets,
+        catalog_schema=args.register,
+    )
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
@@ -118,10 +124,11 @@ def stream_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date from folders in which files arrive."""
     warehouse, (kind, inputs) = Warehouse(spark, args.warehouse), FEEDS[args.feed]
     static = [warehouse.players_info_cdc.read()] if kind is delivery_feeds.UnknownNames else []
+    limit = batch_limit(spark)
     streams = [
-        stream_bodies(spark, folder)
+        stream_bodies(spark, folder, **limit)
         if schema == schemas.FILE_BODY
-        else spark.readStream.schema(schema).parquet(folder)
+        else spark.readStream.schema(schema).options(**limit).parquet(folder)
         for folder, schema in zip(args.folders, inputs, strict=True)
     ]
     kind(warehouse, *static).start(*streams, every=args.every).awaitTermination()
@@ -182,10 +189,11 @@ def _rename_arguments(command: ArgumentParser) -> None:
     command.add_argument("--full-refresh", action="store_true", help="ignore the high-water marks")
 
 
-def _roster_arguments(command: ArgumentParser) -> None:
+def _mart_arguments(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--append-roster", action="store_true", help="keep the roster rows of earlier runs")
     add("--rename-scoresheets", action="store_true", help="apply the renames to the roster too")
+    add("--register", metavar="SCHEMA", help="show the mart tables in this schema of the catalog")
 
 
 def _output_arguments(command: ArgumentParser) -> None:
@@ -208,7 +216,7 @@ def parser() -> ArgumentParser:
             added.epilog = f"steps: {', '.join(steps)}"
         return added
 
-    building = _run_arguments, _rename_arguments, _roster_arguments
+    building = _run_arguments, _rename_arguments, _mart_arguments
     command(run_command, *building, _source_arguments)
     command(load_command, _run_arguments, _source_arguments, steps=load.LOADS)
     command(build_command, *building, steps=(*LAYERS, *mart.MODELS))

@@ -30,24 +30,36 @@ def _under_lookup_keys(rows: DataFrame, spelling: Column) -> DataFrame:
     return under_each_key(rows, F.array(letters(spelling), letters(short)), "lookup")
 
 
+def _club_members(written: DataFrame, spelt: DataFrame) -> DataFrame:
+    """Each name with the people of its club who are spelt alike, or one slip apart.
+
+    Initial and surname alone only count if they single out one member. Otherwise a common surname
+    would pair all its names with all its bearers.
+    """
+    asked = materialize(_under_lookup_keys(written, F.col("written")))
+    listed = _under_lookup_keys(with_partner(spelt, asked, ["club"]), F.col("spelling"))
+    offered = materialize(listed.selectExpr("club", "lookup AS known", "person_id").distinct())
+
+    lookups = asked.select("club", "lookup").distinct()
+    entries = offered.groupBy("club", "known").agg(F.count("*").alias("bearers"))
+    alike = stack(
+        entries.withColumn("lookup", F.col("known")),
+        join_one_edit_apart(lookups, entries, "lookup", "known", on=["club"]),
+    )
+    is_telling = (F.col("lookup") == letters("written")) | (F.col("bearers") == 1)
+    return asked.join(alike, ["club", "lookup"]).where(is_telling).join(offered, ["club", "known"])
+
+
 def _candidates(names: DataFrame, directory: Directory) -> DataFrame:
-    """Club members within one slip of a name, and the only person anywhere to be spelt so."""
+    """Club members with a similar name, and the only person anywhere to be spelt so."""
     written = directory.with_club(names, "team_name").withColumn("written", plain("player_name"))
     spelt = directory.people.select("person_id", F.explode("spellings").alias("spelling"))
-    asked = materialize(_under_lookup_keys(written, F.col("written")).drop("written"))
-    members = with_partner(directory.clubs, asked, ["club"])
-    offered = _under_lookup_keys(spelt.join(members, "person_id"), F.col("spelling"))
-    offered = materialize(offered.drop("spelling").distinct())
     sole_bearers = unambiguous_rows(
         spelt.select(letters("spelling").alias("lookup"), "person_id"), ["lookup"]
     )
-    slipped = offered.withColumnRenamed("lookup", "known")
-    found = (
-        asked.join(offered, ["club", "lookup"]),
-        join_one_edit_apart(asked, slipped, "lookup", "known", on=["club"]),
-        written.join(sole_bearers, letters("written") == F.col("lookup")),
-    )
-    return stack(*(pairs.select(*PAIR) for pairs in found))
+    members = _club_members(written, spelt.join(directory.clubs, "person_id"))
+    outsiders = written.join(sole_bearers, letters("written") == F.col("lookup"))
+    return stack(members.select(*PAIR), outsiders.select(*PAIR))
 
 
 def _verdicts(reviews: DataFrame) -> DataFrame:

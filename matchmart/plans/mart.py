@@ -30,12 +30,14 @@ class Options:
     merged tables from all captured rows, so that new renames reach old ones; the capture tables
     are history and are never rebuilt. ``append_roster`` keeps earlier runs' ``game_player`` rows.
     ``rename_scoresheets`` lists the players of a renamed club under its old name.
+    ``catalog_schema`` names an existing schema in which to register the mart tables once built.
     """
 
     renames: DataFrame | None = None
     full_refresh: bool = False
     append_roster: bool = False
     rename_scoresheets: bool = False
+    catalog_schema: str | None = None
 
 
 def update_team(warehouse: Warehouse, options: Options = Options()) -> None:
@@ -137,6 +139,9 @@ def build_models(
         {"scorecard": lambda: build_scorecard(warehouse)},
         only=only,
     )
+    if options.catalog_schema:
+        for name in (name for name in MART_LAYER if name in only):
+            warehouse.tables()[name].register(f"{options.catalog_schema}.{name}")
 
 
 def sources_to_mart(run: Run, sources: Sources, options: Options = Options()) -> None:

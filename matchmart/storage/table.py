@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchmart.functions.keys import quoted
 from matchmart.operators.joins import join_null_safe
 from matchmart.storage.files import Folder
 
@@ -132,6 +133,13 @@ class Table(StoredTable):
         if len(live := self._live_writes()) > 1:
             self._fold(live)
 
+    def register(self, view: str) -> None:
+        """Compact the table and point a lasting view in Spark's catalog at the rows stored now."""
+        self.compact()
+        [write] = self._live_writes()
+        name, files = ".".join(map(quoted, view.split("."))), quoted(f"{self.path}/{write}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{files}")
+
     def _small_tail(self, writes: list[str]) -> list[str]:
         """The newest writes, back to one that outweighs them. So large ones are seldom copied."""
         sizes, first = [self._folder.size(name) for name in writes], len(writes) - 2

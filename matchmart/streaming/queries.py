@@ -11,16 +11,12 @@ from matchmart.streaming.deliveries import (
     MatchEnrichment,
     UnknownNames,
 )
-from matchmart.streaming.feed import BATCH
+from matchmart.streaming.feed import BATCH, batch_limit
 from matchmart.streaming.matches import LivePointsTable, NewestMatches
 
-# A backlog is worked off in batches of about one input split per core.
-BATCH_BYTES_PER_CORE = 128 * 2**20
-
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return stream_extract(spark, folder, name, maxBytesPerTrigger=batch_bytes)
+    return stream_extract(spark, folder, name, **batch_limit(spark))
 
 
 def stream_capture_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,15 @@ def test_only_a_full_refresh_touches_stored_people(spark, warehouse):
     assert rebuilt == bag([(1, None, DAY1, DAY3), (2, None, DAY2, DAY3)])
 
 
+def test_a_registered_table_follows_each_build(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE SCHEMA cricket LOCATION '{tmp_path}/schema'")
+    options, models = mart.Options(catalog_schema="cricket"), ["match_info_cdc", "game"]
+    for time in (DAY1, DAY2):
+        raw = extracts(spark, matches=[match(id=time.day)])
+        mart.build_models(Run(warehouse, time), options, models, raw)
+        assert bag(spark.newSession().table("cricket.game")) == bag(warehouse.game.read())
+
+
 def test_history_quarantines_ambiguous_profiles_and_is_safe_to_repeat(spark, warehouse, raw):
     profiles = [profile(), profile(), profile(id=2), profile(id=2, name="Other"), profile(id=None)]
     warehouse.players_info.replace(frame(spark, PROFILE, *profiles))

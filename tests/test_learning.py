@@ -120,3 +120,12 @@ def test_a_verdict_settles_namesakes(spark):
         None,
     )
     assert bag(resolved, "player_name", "person_id") == bag([("J Roe", 2), ("B Ball", None)])
+
+
+def test_a_common_surname_does_not_pair_everybody_with_everybody(spark):
+    middles = dict(enumerate(letter * 2 for letter in "ABCDEFGH"))
+    profiles = [profile(id=n, full_name=f"Jon {a} {b} Roe") for n, (a, b) in middles.items()]
+    balls = [ball(batsman=f"J{middle} Roe", bowler=None) for middle in middles.values()]
+    tables = frame(spark, DELIVERY, *balls), frame(spark, PROFILE, *profiles)
+    resolved = resolve_roster(*tables, frame(spark, NAME_REVIEW), None)
+    assert bag(resolved, "candidates") == bag([(1,)] * len(middles))
