@@ -23,11 +23,11 @@ from matchmart.sources.databases import (
     SourceTable,
     SqliteTable,
 )
+from matchmart.sources.file_streams import stream_parquet
 from matchmart.sources.text_files import stream_bodies
 from matchmart.storage.warehouse import Warehouse
 from matchmart.streaming import deliveries as delivery_feeds
 from matchmart.streaming import matches as match_feeds
-from matchmart.streaming.feed import batch_limit
 
 LAYERS = {"capture": mart.CAPTURE_LAYER, "mart": mart.MART_LAYER}
 SQLITE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
@@ -124,11 +124,10 @@ def stream_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date from folders in which files arrive."""
     warehouse, (kind, inputs) = Warehouse(spark, args.warehouse), FEEDS[args.feed]
     static = [warehouse.players_info_cdc.read()] if kind is delivery_feeds.UnknownNames else []
-    limit = batch_limit(spark)
     streams = [
-        stream_bodies(spark, folder, **limit)
+        stream_bodies(spark, folder)
         if schema == schemas.FILE_BODY
-        else spark.readStream.schema(schema).options(**limit).parquet(folder)
+        else stream_parquet(spark, folder, schema)
         for folder, schema in zip(args.folders, inputs, strict=True)
     ]
     kind(warehouse, *static).start(*streams, every=args.every).awaitTermination()

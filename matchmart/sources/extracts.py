@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart import schemas
+from matchmart.sources.file_streams import stream_parquet
 
 SCHEMAS = {
     "deliveries": schemas.DELIVERY,
@@ -33,8 +34,7 @@ def read_extracts(spark: SparkSession, folder: str, *names: str) -> list[DataFra
     return [read_extract(spark, folder, name) for name in names]
 
 
-def stream_extract(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
-    """An extract as a stream of its files. ``maxBytesPerTrigger`` or the like size the batches."""
+def stream_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An extract as a stream of its files."""
     # A stream's path must be a folder or a pattern; this pattern matches a single file too.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", SCHEMAS[name])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchmart.operators.broadcasts import broadcast_if_small
 from matchmart.operators.joins import stack, without_partner
 from matchmart.schemas import FILE_BODY, FILE_LINE
+from matchmart.sources.file_streams import file_stream
 from matchmart.storage.scratch import materialize
 
 
@@ -39,9 +40,9 @@ def read_bodies(spark: SparkSession, location: str) -> DataFrame:
     return stack(_bodies(text), empty)
 
 
-def stream_bodies(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+def stream_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``body`` of the non-empty files of a folder, as they arrive."""
-    return _bodies(spark.readStream.options(**options).text(folder, wholetext=True))
+    return _bodies(file_stream(spark).text(folder, wholetext=True))
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -21,7 +21,6 @@ from matchmart.storage.table import Table
 from matchmart.storage.warehouse import Warehouse
 
 BATCH = "batch_id"
-BATCH_BYTES_PER_CORE = 128 * 2**20
 
 # Keeps aggregation state on disk and not on the heap, unless the session has chosen otherwise.
 STATE_STORE = {
@@ -32,11 +31,6 @@ STATE_STORE = {
 }
 
 
-def batch_limit(spark: SparkSession) -> dict[str, int]:
-    """Reader options that work off a backlog in batches of about one input split per core."""
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -11,52 +11,48 @@ from matchmart.streaming.deliveries import (
     MatchEnrichment,
     UnknownNames,
 )
-from matchmart.streaming.feed import BATCH, batch_limit
+from matchmart.streaming.feed import BATCH
 from matchmart.streaming.matches import LivePointsTable, NewestMatches
 
 
-def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return stream_extract(spark, folder, name, **batch_limit(spark))
-
-
 def stream_capture_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct delivery, stored once under its hash as it arrives."""
     feed = DeliveryCapture(Warehouse.temporary(spark))
-    return feed.catch_up(_stream(spark, folder, "deliveries"))
+    return feed.catch_up(stream_extract(spark, folder, "deliveries"))
 
 
 def stream_live_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each innings' runs, wickets and overs, kept up to date while deliveries arrive."""
     feed = LiveScorecard(Warehouse.temporary(spark))
-    return feed.catch_up(_stream(spark, folder, "deliveries"))
+    return feed.catch_up(stream_extract(spark, folder, "deliveries"))
 
 
 def stream_match_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries with their match's season and venue, held back until its record arrives."""
     feed = MatchEnrichment(Warehouse.temporary(spark))
-    streams = _stream(spark, folder, "deliveries"), _stream(spark, folder, "match_info")
+    streams = [stream_extract(spark, folder, name) for name in ("deliveries", "match_info")]
     return feed.catch_up(*streams).drop(BATCH)
 
 
 def stream_hourly_load_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The rows, matches and runs extracted in each hour."""
     feed = HourlyVolume(Warehouse.temporary(spark))
-    return feed.catch_up(_stream(spark, folder, "deliveries"))
+    return feed.catch_up(stream_extract(spark, folder, "deliveries"))
 
 
 def stream_unknown_names(spark: SparkSession, folder: str) -> DataFrame:
     """The batsmen and bowlers in the feed who match no profile of their team."""
     feed = UnknownNames(Warehouse.temporary(spark), read_extract(spark, folder, "players_info"))
-    return feed.catch_up(_stream(spark, folder, "deliveries"))
+    return feed.catch_up(stream_extract(spark, folder, "deliveries"))
 
 
 def stream_match_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The newest record of each match, merged from the JSON files as they arrive."""
     feed = NewestMatches(Warehouse.temporary(spark))
-    return feed.catch_up(_stream(spark, folder, "match_files"))
+    return feed.catch_up(stream_extract(spark, folder, "match_files"))
 
 
 def stream_points_table(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked points table, unaffected by match records that are sent twice."""
     feed = LivePointsTable(Warehouse.temporary(spark))
-    return feed.catch_up(_stream(spark, folder, "match_info"))
+    return feed.catch_up(stream_extract(spark, folder, "match_info"))

@@ -1,5 +1,6 @@
 """A feed ends with the same table whatever the order, the batches and the stops."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -82,6 +83,17 @@ def test_feed_is_right_after_every_batch_and_every_stop(spark, tmp_path, kind):
         assert_equals_sql(restart(so_far).catch_up(*streams).drop(BATCH), so_far, expected)
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, warehouse, tmp_path):
+    arrivals, feed = Arrivals(tmp_path, ["match_info"]), matches.LivePointsTable(warehouse)
+    arrivals.next_part()
+    stream = stream_extract(spark, str(tmp_path), "match_info")
+    feed.catch_up(stream)
+    so_far = arrivals.next_part()
+    for path in (tmp_path / "match_info.parquet").iterdir():
+        os.utime(path, (0, 0))
+    assert_equals_sql(feed.catch_up(stream), so_far, sql.STREAM_POINTS_TABLE)
+
+
 def test_rejected_files_and_records_are_kept_with_the_reason(spark, warehouse, tmp_path):
     # The second file is cut off on purpose.
     bodies = {"a.json": '[{"id": 1}, {"season": 2020}]', "b.json": '[{"id": 2}'}
