@@ -15,6 +15,7 @@ from matchmart.learning.spellings import (
     plain,
     surname,
 )
+from matchmart.operators.joins import with_partner
 from matchmart.operators.ranking import first_per_key
 from matchmart.operators.renames import apply_renames
 from matchmart.people.profiles import identified, per_listed_team
@@ -104,7 +105,8 @@ def learn_log_odds(compared_reviews: DataFrame) -> Column:
 
 def score_reviews(reviews: DataFrame, profiles: DataFrame) -> DataFrame:
     """The ``match_probability`` of every checked pair, learned from those not ``held_out``."""
-    compared = Directory(profiles).compare(reviews.withColumn("held_out", is_held_out("review_id")))
+    checked = with_partner(profiles, reviews.select(F.col("person_id").alias("id")), ["id"])
+    compared = Directory(checked).compare(reviews.withColumn("held_out", is_held_out("review_id")))
     log_odds = learn_log_odds(compared.where(~F.col("held_out")))
     chance = probability(log_odds).alias("match_probability")
     return compared.select("review_id", "player_name", "person_id", "held_out", chance)

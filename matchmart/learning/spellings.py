@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import initials_form, without_hyphens, without_marker
+from matchmart.operators.broadcasts import broadcast_if_small
 from matchmart.operators.components import connected_components
 
 # The accented capitals of Latin-1 and Latin Extended-A, each with its base letter.
@@ -50,4 +51,5 @@ def club_key(team: Column | str) -> Column:
 def franchises(renames: DataFrame) -> DataFrame:
     """Renames that take every ``club_key`` of a club to one, however often it was renamed."""
     links = renames.select(club_key("new_name").alias("new"), club_key("old_name").alias("old"))
-    return connected_components(links, "new", "old").toDF("new_name", "old_name")
+    united = connected_components(links, "new", "old")
+    return broadcast_if_small(united.toDF("new_name", "old_name"))
