@@ -14,7 +14,7 @@ from matchmart.learning.name_matcher import Directory, learn_log_odds
 from matchmart.learning.spellings import letters, plain, surname
 from matchmart.operators.dedup import unambiguous_rows
 from matchmart.operators.edits import join_one_edit_apart
-from matchmart.operators.joins import stack, under_each_key, with_partner
+from matchmart.operators.joins import join_skewed, stack, under_each_key, with_partner
 from matchmart.people.resolution import NAME
 from matchmart.people.scoresheets import scoresheet_names
 from matchmart.storage.scratch import materialize
@@ -57,7 +57,7 @@ def _candidates(names: DataFrame, directory: Directory) -> DataFrame:
     sole_bearers = unambiguous_rows(
         spelt.select(letters("spelling").alias("lookup"), "person_id"), ["lookup"]
     )
-    members = _club_members(written, spelt.join(directory.clubs, "person_id"))
+    members = _club_members(written, join_skewed(spelt, directory.clubs, ["person_id"]))
     outsiders = written.join(sole_bearers, letters("written") == F.col("lookup"))
     return stack(members.select(*PAIR), outsiders.select(*PAIR))
 

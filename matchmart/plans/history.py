@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.keys import wall_clock
 from matchmart.models.points import season_points
-from matchmart.operators.changes import new_rows
 from matchmart.operators.dedup import unambiguous_rows
 from matchmart.operators.merge import advance_versions, merge_rows, unmergeable_rows
 from matchmart.plans.run import Run, check_names
@@ -39,9 +38,9 @@ def track_match_versions(run: Run, extract: DataFrame) -> None:
 
 def append_points(run: Run, extract: DataFrame) -> None:
     """Add the extract's season points under the run's time, unless that run already has."""
-    table = run.warehouse.points_history
-    standings = season_points(extract).select(wall_clock(run.time).alias("run_ts"), "*")
-    table.append(new_rows(standings, table.read_if_exists(), ["run_ts"]))
+    table, now = run.warehouse.points_history, wall_clock(run.time)
+    if not table.exists() or table.read().where(F.col("run_ts") == now).isEmpty():
+        table.append(season_points(extract).select(now.alias("run_ts"), "*"))
 
 
 def keep_history(run: Run, only: Collection[str] = HISTORIES) -> None:
