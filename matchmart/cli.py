@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -135,7 +136,9 @@ def stream_command(spark: SparkSession, args: Namespace) -> None:
 
 def sql_command(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the stored tables."""
-    Warehouse(spark, args.warehouse).create_views()
+    # Opening a table lists all its files, so only those that the statement may name are opened.
+    words = re.findall(r"\w+", args.statement.lower())
+    Warehouse(spark, args.warehouse).create_views(only=words)
     _emit(spark.sql(args.statement), args)
 
 

@@ -1,5 +1,7 @@
 """The tables of one mart, layer by layer."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from matchmart.schemas import STAMP
@@ -91,10 +93,10 @@ class Warehouse:
         linked = self.deliveries.linked_folders()
         return [path for path in replaced if path not in linked]
 
-    def create_views(self) -> None:
+    def create_views(self, only: Collection[str] | None = None) -> None:
         """Make the stored tables, as they are now, available to ``spark.sql`` by name."""
         for name, table in self.tables().items():
-            if table.exists():
+            if (only is None or name in only) and table.exists():
                 table.read().createOrReplaceTempView(name)
 
     def _table(self, name: str, *partition_by: str) -> Table:
