@@ -23,6 +23,11 @@ NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "None")
 OTHER_FIELDS = "other_fields"
 
 
+def _only_once(value: Column) -> Column:
+    """The same value. Exploding one element keeps Spark from working it out anew for every use."""
+    return F.explode(F.array(value))
+
+
 def clean_names(raw_names: Column) -> Column:
     """Header fields as column names: spaces and hyphens become underscores, case is kept."""
 
@@ -47,14 +52,23 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def column_names(lines: DataFrame) -> DataFrame:
     """One row per header field, with its clean name and whether another field has it too."""
-    fields = headers(lines).select("*", F.posexplode("clean_names").alias("index", "clean_name"))
-    namesakes = F.filter("lower_names", lambda name: name == F.lower("clean_name"))
-    return fields.select(
-        "file_name",
-        (F.col("index") + 1).alias("position"),
-        F.get("raw_names", "index").alias("raw_name"),
-        "clean_name",
-        (F.size(namesakes) > 1).alias("collides"),
+
+    def is_repeat(name: Column, index: Column) -> Column:
+        return name == F.get("in_order", index - 1)
+
+    def describe(name: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).alias("position"),
+            F.get("raw_names", index).alias("raw_name"),
+            name.alias("clean_name"),
+            F.array_contains("repeats", F.lower(name)).alias("collides"),
+        )
+
+    return (
+        headers(lines)
+        .withColumn("in_order", F.sort_array("lower_names"))
+        .withColumn("repeats", _only_once(F.filter("in_order", is_repeat)))
+        .select("file_name", F.inline(F.transform("clean_names", describe)))
     )
 
 
@@ -77,8 +91,7 @@ def split_records(lines: DataFrame, **from_header: Column) -> DataFrame:
     return (
         lines.where((F.col("line_no") != 1) & (line != ""))
         .join(broadcast_if_small(layouts), "file_name", "left")
-        # Exploding one element keeps Spark from splitting the line anew for every use.
-        .withColumn("written", F.explode(F.array(written_fields(line))))
+        .withColumn("written", _only_once(written_fields(line)))
         .withColumns({"fields": F.transform(written, unquoted), "reject_reason": reason})
     )
 

@@ -5,7 +5,8 @@ from contextlib import closing
 
 import pytest
 
-from matchmart.schemas import BALL, MATCH
+from matchmart.schemas import BALL, FILE_LINE, MATCH
+from matchmart.sources.csv_records import column_names
 from matchmart.sources.databases import CatalogTable, JdbcTable, SqliteTable
 from matchmart.sources.json_records import parse_json_arrays, parse_json_lines
 from matchmart.sources.text_files import read_bodies, read_lines
@@ -57,6 +58,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert bag(lines) == bag([*expected, ("short é.csv", 1, "head"), ("short é.csv", 2, "row")])
 
 
+def test_collisions_are_found_in_a_very_wide_header(spark):
+    header = ",".join([*(f"figure {number}" for number in range(20_000)), "FIGURE-7"])
+    fields = column_names(frame(spark, FILE_LINE, {"file_name": "a", "line_no": 1, "line": header}))
+    assert bag(fields.where("collides"), "position") == bag(zip([8, 20_001]))
+
+
 @pytest.mark.parametrize("balls", [BALLS, []], ids=["filled", "empty"])
 def test_a_sqlite_table_is_read_whole_by_several_tasks(spark, tmp_path, balls):
     source = SqliteTable(write_sqlite(tmp_path / "a.db", balls), "deliveries", 3, batch_rows=5)
