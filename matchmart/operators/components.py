@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.joins import join_skewed
-from matchmart.storage.scratch import materialize
+from matchmart.storage.scratch import write_and_read
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -50,11 +50,11 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
 
     Nodes that are themselves the least of their component have no row.
     """
-    edges = materialize(
+    edges = write_and_read(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("other"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = write_and_read(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "component")

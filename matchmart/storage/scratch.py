@@ -35,3 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_read(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` through a Parquet table, for loops that join their rows to themselves.
+
+    A checkpoint keeps the planner's size estimate, which every such join squares. After some ten
+    passes the number has millions of digits and planning stalls. A table has its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

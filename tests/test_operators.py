@@ -138,6 +138,12 @@ def test_components_equal_those_of_repeated_merging(spark):
     assert bag(found) == bag((n, min(group)) for n, group in groups.items() if n != min(group))
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    chain = spark.range(20_000).select("id", (F.col("id") + 1).alias("next"))
+    found = connected_components(chain, "id", "next")
+    assert bag(found.groupBy("component").count()) == bag([(0, 20_000)])
+
+
 def test_one_edit_join_equals_comparing_all_pairs(spark):
     texts = ["".join(letters) for size in range(4) for letters in product("aé𝒟", repeat=size)]
 
