@@ -14,6 +14,10 @@ class Folder:
     def _path(self, name: str):
         return self._new_path(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's address with its scheme and host, for clients other than Hadoop's."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString().rstrip("/")
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
