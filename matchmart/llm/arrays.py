@@ -108,3 +108,31 @@ def list_array(items, bounds: np.ndarray) -> pa.Array:
 def list_bounds(lists: pa.Array) -> np.ndarray:
     """The bounds of ``lists.flatten()``. Null is empty."""
     return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def partial_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
+    """Rows with the given columns, and null in the schema's other ones."""
+    count = len(next(iter(columns.values())))
+    arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
+    return pa.record_batch(arrays, schema=schema)
+
+
+def pack(entries: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct groups, and each one's entries as one value, which is cheap to shuffle."""
+    order = np.argsort(groups, kind="stable")
+    bounds = run_bounds(groups[order])
+    values = binary_array(entries[order].view(np.uint8), bounds * entries.itemsize)
+    return groups[order[bounds[:-1]]].astype(np.int64), values
+
+
+def unpack(values: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of packed values, and for each the number of its value."""
+    data, bounds = flat_bytes(values.combine_chunks())
+    return data.view(kind), owners(bounds // kind.itemsize)
+
+
+def terminated(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """End each list with a symbol of its own, so that no match runs from one into the next."""
+    count = len(bounds) - 1
+    joined = np.insert(symbols.astype(np.int32) + count, bounds[1:], np.arange(count))
+    return joined, bounds + np.arange(count + 1)

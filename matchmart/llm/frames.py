@@ -1,10 +1,16 @@
 """What the operators share on the Spark side."""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.storage.scratch import scratch_folder
 
+# Up to so many ids are broadcast, which spares the texts a shuffle.
+MAX_BROADCAST_IDS = 500_000
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as empty and malformed UTF-8 as U+FFFD."""
@@ -43,3 +49,36 @@ def group_count(rows: DataFrame, size: int, capacity: int) -> int:
     """Into how many groups to deal ``size`` so that each fits ``capacity`` and no task is idle."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, -(-size // capacity))
+
+
+def map_shards(
+    rows: DataFrame, key: list[str], shards: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Deal the rows by ``key`` to so many tasks, each of which works on its share at once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := list(batches):
+            yield from work(pa.Table.from_batches(share)).to_batches()
+
+    shard = F.pmod(F.hash(*key), F.lit(shards))
+    return rows.repartitionById(shards, shard).mapInArrow(run, schema)
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark stored rows of a few numbers for broadcast if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
+def _join_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    name = unused_name(docs, "listed")
+    ids = stored(listed.select(F.col("doc_id").alias(name)).distinct())
+    return docs.join(broadcast_if_few(ids), F.col("doc_id").eqNullSafe(F.col(name)), how)
+
+
+def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` some listed row has. Null equals null."""
+    return _join_ids(docs, listed, "left_semi")
+
+
+def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    return _join_ids(docs, listed, "left_anti")

@@ -32,6 +32,8 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
 class Bytes:
     """Texts as their UTF-8 bytes."""
 
+    TYPICAL_BYTES = 1
+
     def __init__(self, texts: pa.Array):
         self.data, self.bounds = flat_bytes(texts)
 
@@ -47,6 +49,8 @@ class Bytes:
 class Words:
     """Texts as the runs of bytes between ASCII white space, with the interface of ``Bytes``."""
 
+    TYPICAL_BYTES = 6
+
     def __init__(self, texts: pa.Array):
         self.data, text_bounds = flat_bytes(texts)
         self._inside = (self.data != ord(" ")) & ~_between(self.data, "\t", "\r")
