@@ -8,6 +8,12 @@ from tests.awkward import awkward_extracts, skewed_extracts
 from tests.support import write_extracts
 
 
+def sample_data(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{folder}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(partitions=8, memory="4g")
@@ -18,13 +24,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Extracts of about 70,000 deliveries."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
     """Extracts with enough matches and checked names to judge a learned model."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

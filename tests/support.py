@@ -86,6 +86,7 @@ def write_extracts(folder: Path, tables: Mapping[str, list[dict]]) -> str:
 def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     folder.mkdir(exist_ok=True)
     for name, text in texts.items():
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(text.encode())
     return str(folder)
 
@@ -102,7 +103,7 @@ def write_sqlite(path: Path, balls: list[dict]) -> str:
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     """Rows without their order, but with their repeats."""
     if isinstance(rows, DataFrame):
-        rows = rows.select(*columns or rows.columns).collect()
+        rows = rows.select(*columns or "*").collect()
     return Counter(map(tuple, rows))
 
 
@@ -112,10 +113,21 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards the list has, from Spark's metrics, the rows that each stage read from files."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def sql_database(folder: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for name in SCHEMAS:
-        database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    for path in Path(folder).glob("*.parquet"):
+        database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return database
 
 
