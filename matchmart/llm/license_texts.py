@@ -104,7 +104,7 @@ NAMES = {
 }
 SUBJECTS = ("", "This work is", "This project is", "This software is", "Text is")
 VERBS = ("licensed", "released", "distributed", "available")
-ARTICLES = ("", "the", "a")
+ARTICLES = ("", "the")
 
 RESERVED_ID, RESERVED_NOTICE = "LicenseRef-All-Rights-Reserved", "All rights reserved."
 

@@ -45,8 +45,8 @@ EQUIVALENT_SPELLINGS = {
 LINE_START = r"(?m)^[ \t#*/;%!<>-]*+"
 COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|[©\d<\[{])|©|\(c\)[ \t]*+\d{4}).*"
 LIST_NUMBER = r"\(?(?:\d{1,2}[.)]|[a-z]\)|[ivx]{2,4}\))(?=[ \t])"
-# A copyright owner is a copyright holder, and "version 2" is "v. 2" is "2".
-OPTIONAL_WORD = r"owner|holder|v(?<=\bv)(?:ersion|\.)?(?=\W*+\d)"
+# A copyright owner is a holder, "version 2" is "v. 2" is "2", and "a GPL" must not become "AGPL".
+OPTIONAL_WORD = r"owner|holder|a\b(?<=\ba)|v(?<=\bv)(?:ersion|\.)?(?=\W*+\d)"
 NOT_LETTER_OR_LINE_END = r"[^\p{L}\p{N}\n]+"
 RESERVATION = "allrightsreserved"
 
@@ -80,7 +80,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """A catalogue from a folder of files named ``<license id>.txt``, like SPDX's licence list."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    license_id = F.regexp_replace(F.url_decode("_metadata.file_name"), r"\.txt$", "")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    license_id = F.regexp_replace(name, r"\.txt$", "")
     return files.select(license_id.alias("license_id"), F.col("value").alias("text"))
 
 
@@ -105,20 +106,21 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """Per ``doc_id``: the sorted ids of the ``licenses`` found, and ``is_license_text``, whether
     the entire document is one.
 
-    ``catalogue`` replaces the built-in one. Null and empty texts have no licences. Rows that share
-    an id, null included, count as one document.
+    The notices that a licence text itself contains aren't listed. ``catalogue`` replaces the
+    built-in one. Null and empty texts have no licences. Rows that share an id, null included,
+    count as one document.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     known = stored(license_digests(catalogue))
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
     looked_up = _unit_digests(docs).join(known, "digest", "left")
-    found, entire = F.isnotnull("license_id"), F.col("entire")
+    entire, license_id = F.col("entire"), F.col("license_id")
+    as_a_whole = F.collect_set(F.when(entire, license_id))
+    is_license_text = F.size(as_a_whole) > 0
+    licenses = F.when(is_license_text, as_a_whole).otherwise(F.collect_set(license_id))
     return (
-        looked_up.where(found | entire)
+        looked_up.where(entire | license_id.isNotNull())
         .groupBy("doc_id")
-        .agg(
-            F.array_sort(F.collect_set("license_id")).alias("licenses"),
-            F.bool_or(found & entire).alias("is_license_text"),
-        )
+        .agg(F.array_sort(licenses).alias("licenses"), is_license_text.alias("is_license_text"))
     )
