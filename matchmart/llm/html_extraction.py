@@ -36,7 +36,7 @@ TEXT_TAGS = set(
 TAG_COST = 5.0
 # The share of occurrences in the content that is assumed before any are counted.
 ZONE_PRIORS = {INSIDE: 1 - 1e-6, OUTSIDE: 1e-6}
-UNMARKED_PRIORS = {WORD: 0.9, LINK_WORD: 0.1, FURNITURE: 0.1} | dict.fromkeys(TEXT_TAGS, 0.9)
+UNMARKED_PRIORS = {WORD: 0.9, LINK_WORD: 0.1, FURNITURE: 0.1} | dict.fromkeys(TEXT_TAGS, 0.95)
 OTHER_PRIOR = 0.3
 PRIOR_COUNT = 5
 LABELLED_PAGES = 5_000
