@@ -131,7 +131,7 @@ def _within_tasks(families: DataFrame, window: int) -> DataFrame:
     return families.mapInArrow(build, from_arrow_schema(schema))
 
 
-class _Suffixes:
+class Suffixes:
     """The suffixes that rows of UNDECIDED list."""
 
     def __init__(self, batch: pa.RecordBatch):
@@ -158,7 +158,7 @@ class PrefixTable:
         lengths, share = [1 << power for power in range((window - 1).bit_length())], 8 * groups
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for suffixes in map(_Suffixes, batch_slices(batches)):
+            for suffixes in map(Suffixes, batch_slices(batches)):
                 for length in lengths:
                     prefix, times = np.unique(suffixes.prefixes(length), return_counts=True)
                     often = np.flatnonzero(times * share > len(suffixes.starts))
@@ -174,7 +174,7 @@ class PrefixTable:
         too_short = length[-1] if len(listed) == MAX_LISTED_PREFIXES else 0
         return cls({n: np.sort(prefix[length == n]) for n in lengths if n > too_short}, window)
 
-    def shortest_rare(self, suffixes: _Suffixes) -> np.ndarray:
+    def shortest_rare(self, suffixes: Suffixes) -> np.ndarray:
         """The hash of each suffix's shortest prefix that isn't frequent, or of its window."""
         chosen = suffixes.prefixes(self.window)
         for length in sorted(self.frequent, reverse=True):
@@ -192,7 +192,7 @@ def _across_tasks(undecided: DataFrame, window: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches, limit=BATCH_BYTES // 2):
-            found = _Suffixes(batch)
+            found = Suffixes(batch)
             group = (table.shortest_rare(found) >> 16) % groups
             order = np.argsort(group, kind="stable")
             starts, bounds = found.starts[order], run_bounds(group[order])

@@ -31,7 +31,7 @@ class Record:
         return struct.unpack_from(self.layout, data, at)
 
     def read(self, file: pa.NativeFile, at: int) -> tuple[int, ...]:
-        return self.fields(file.read_at(self.size, at))
+        return self.fields(file.read_at(self.size, min(at, file.size())))
 
 
 # Each record's signature, and the fields that are used: sizes, counts and offsets.

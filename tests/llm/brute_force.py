@@ -12,14 +12,14 @@ def words_of(text: str | None) -> list[str]:
 
 
 def _runs(removed: list[bool]) -> list[tuple[int, int]]:
-    groups = (list(group) for gone, group in groupby(range(len(removed)), removed.__getitem__) if gone)
-    return [(group[0], group[-1] + 1) for group in groups]
+    runs = (list(run) for gone, run in groupby(range(len(removed)), removed.__getitem__) if gone)
+    return [(run[0], run[-1] + 1) for run in runs]
 
 
 def without_repeated_bytes(docs: Documents, length: int) -> list[tuple]:
     """(doc_id, removed spans, kept bytes) per document."""
     texts = [(text or "").encode() for _, text in docs]
-    seen = Counter(hash(data[at : at + length]) for data in texts for at in range(len(data) - length + 1))
+    seen = Counter(hash(data[at : at + length]) for data in texts for at in range(len(data)))
     result = []
     for (doc_id, _), data in zip(docs, texts):
         removed, until = [], 0
@@ -27,7 +27,8 @@ def without_repeated_bytes(docs: Documents, length: int) -> list[tuple]:
             if at + length <= len(data) and seen[hash(data[at : at + length])] > 1:
                 until = at + length
             removed.append(at < until)
-        result.append((doc_id, _runs(removed), bytes(b for b, gone in zip(data, removed) if not gone)))
+        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
+        result.append((doc_id, _runs(removed), kept))
     return result
 
 
@@ -76,7 +77,7 @@ def near_groups(docs: Documents, width: int, percent: int) -> list[tuple]:
     sets = {doc_id: set(map(hash, shingles(text, width))) for doc_id, text in docs}
     group = {doc_id: doc_id for doc_id in sets}
     for (one, a), (other, b) in combinations(sets.items(), 2):
-        if group[one] != group[other] and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
+        if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
             shared = len(a & b)
             if shared and 100 * shared >= percent * (len(a) + len(b) - shared):
                 low, high = sorted((group[one], group[other]))
