@@ -44,7 +44,7 @@ def misra_gries(
     again; see Agarwal et al., "Mergeable Summaries" (PODS 2012).
     """
     block = F.expr(f"monotonically_increasing_id() div {block_rows}")
-    numbered = rows.select(block.alias("block"), key.alias("key"))
+    numbered = rows.select(block.alias("block"), key.alias("key")).repartition("block")
     counts = numbered.groupBy("block", "key").agg(F.count("*").alias("weight"))
     added = _decrement(counts, counters).groupBy("key").agg(F.sum("weight").alias("weight"))
     largest = added.orderBy(F.desc("weight")).limit(counters + 1)
