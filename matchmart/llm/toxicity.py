@@ -48,9 +48,9 @@ class Training:
     max_weights: int = 100_000
     passes: int = 15
     batch_size: int = 16
-    alpha: float = 0.4
+    alpha: float = 0.8
     beta: float = 1.0
-    l1: float = 1.2
+    l1: float = 0.9
     l2: float = 0.001
     toxic_weight: float = 3.0
 
