@@ -7,15 +7,19 @@ the small side is computed and measured first. It is broadcast if it is within t
 
 import re
 from functools import cached_property
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.functions.keys import quoted
 from matchmart.operators.joins import join_null_safe
 from matchmart.storage.scratch import materialize
 
 BYTES_PER_ID = 8
 SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+# A set of ids is summarised in so many blocks at most, and its filter has so many ranges at most.
+MAX_BLOCKS, MAX_RANGES = 4096, 64
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,15 +29,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** SIZE_UNITS.index(unit)
 
 
-def _within_limit(rows: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(rows) if size <= broadcast_limit(rows.sparkSession) else rows
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the rows are within the limit even as JSON text."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= broadcast_limit(stored.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and mark them for broadcast if they are small even as JSON text."""
+    """Compute ``rows`` once, and mark them for broadcast if they fit."""
     stored = materialize(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return _within_limit(stored, size or 0)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 class IdSet:
@@ -46,25 +51,31 @@ class IdSet:
         self.rows = rows
         self.column = column
 
-    def pick(self, rows: DataFrame | None) -> DataFrame | None:
-        """The rows with one of the ids. A filter on their range lets a scan skip other files."""
-        if rows is None:
-            return None
-        value, extent = F.col(self.column), self._extent
-        in_range = value.between(extent.lowest, extent.highest)
-        near = rows.where(in_range | value.isNull() if extent.has_null else in_range)
-        ids = _within_limit(self._ids, extent.size * BYTES_PER_ID)
-        return join_null_safe(near, ids, [self.column], "left_semi")
+    def near(self) -> Column:
+        """A filter that all ids pass and that reaches the scan: ranges between the widest gaps."""
+        blocks = sorted((low, high) for low, high, _ in self._blocks if low is not None)
+        widest = sorted(range(1, len(blocks)), key=lambda at: blocks[at - 1][1] - blocks[at][0])
+        cuts = sorted({0, *widest[: MAX_RANGES - 1], len(blocks)})
+        tests = [f"BETWEEN {blocks[a][0]} AND {blocks[b - 1][1]}" for a, b in pairwise(cuts)]
+        tests += ["IS NULL"] * (len(blocks) < len(self._blocks))
+        return F.expr(" OR ".join(f"{quoted(self.column)} {test}" for test in tests) or "false")
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the ids."""
+        size = BYTES_PER_ID * sum(ids for _, _, ids in self._blocks)
+        ids = F.broadcast(self._ids) if size <= broadcast_limit(rows.sparkSession) else self._ids
+        return join_null_safe(rows.where(self.near()), ids, [self.column], "left_semi")
 
     @cached_property
     def _ids(self) -> DataFrame:
         return materialize(self.rows.select(self.column).distinct())
 
     @cached_property
-    def _extent(self) -> Row:
-        return self._ids.agg(
-            F.count("*").alias("size"),
-            F.min(self.column).alias("lowest"),
-            F.max(self.column).alias("highest"),
-            F.bool_or(F.isnull(self.column)).alias("has_null"),
-        ).first()
+    def _blocks(self) -> list[Row]:
+        """Lowest id, highest id and number of ids in each block, as narrow as the limit allows."""
+        for bits in count(step=4):
+            per_block = self._ids.groupBy(F.shiftright(self.column, bits).alias("block"))
+            extents = per_block.agg(F.min(self.column), F.max(self.column), F.count("*"))
+            blocks = extents.orderBy("block").limit(MAX_BLOCKS + 1).drop("block").collect()
+            if len(blocks) <= MAX_BLOCKS:
+                return blocks

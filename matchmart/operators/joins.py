@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from matchmart.functions.keys import filled, quoted
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """UNION ALL by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+def stack(*frames: DataFrame | None) -> DataFrame:
+    """UNION ALL by column name. A column that a frame lacks is null, and None has no rows."""
+    given = (frame for frame in frames if frame is not None)
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), given)
 
 
 def join_null_safe(

@@ -19,6 +19,8 @@ def _schema(*inherited: StructField, **columns: DataType) -> StructType:
 
 # The column that says when a row was extracted, loaded, captured or merged.
 STAMP = "elt_update_ts"
+# The column that says which batch of a feed wrote a row.
+BATCH = "batch_id"
 
 BALL = _schema(
     match_id=LONG,

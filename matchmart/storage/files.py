@@ -1,5 +1,7 @@
 """Small marker files on whatever file system Spark writes to (HDFS, object store, local)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +23,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = ".") -> list[str]:
         """The folder's entries in ascending order; none if it doesn't exist yet."""
-        if not self._fs.exists(self._root):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+        entries = self._fs.listStatus(self._path(subfolder)) if self.has(subfolder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def has_data(self, subfolder: str) -> bool:
+        """Whether a subfolder holds anything that Spark would read."""
+        return bool(self._fs.globStatus(self._path(f"{subfolder}/[^_.]*")))
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""
@@ -39,6 +44,13 @@ class Folder:
         finally:
             stream.close()
 
+    def create_whole(self, name: str, text: str) -> None:
+        """Like ``create``, but nobody ever sees the file with only a part of its text."""
+        draft = f"{name}.{uuid.uuid4().hex}"
+        self.create(draft, text)
+        if self.has(name) or not self._fs.rename(self._path(draft), self._path(name)):
+            raise FileExistsError(name)
+
     def text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

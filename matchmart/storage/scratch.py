@@ -11,6 +11,12 @@ from matchmart.storage.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    name = f"matchmart-{uuid.uuid4().hex}"
+    Folder(spark, parent).create_temporary(name)
+    return f"{parent.rstrip('/')}/{name}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -18,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="matchmart-")
+        folder = _new_folder(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -26,9 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    parent, name = shared_folder(spark).rstrip("/"), f"matchmart-{uuid.uuid4().hex}"
-    Folder(spark, parent).create_temporary(name)
-    return f"{parent}/{name}"
+    return _new_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Parquet tables whose writes either happen completely or not at all.
 
 Spark's own ``overwrite`` deletes a table before it writes the new one, and a stopped ``append``
-can leave some of its files behind. Here every write goes to a new numbered subfolder and counts
-only once a marker is added to it. Its name also tells from which write on it stands in::
+can leave some of its files behind. Here every write goes to a new subfolder and counts only once a
+small manifest names it::
 
-    game/write=00000001-from-0/    a whole table
-    game/write=00000002-from-2/    adds to it
-    game/write=00000018-from-2/    writes 2 to 17, folded into one
+    game/write=00000001/    a whole table
+    game/write=00000002/    adds to it
+    game/_versions/2        the manifest: the columns, and that both writes are live
 
 A job may therefore read the table that it is writing, and a reader never sees half a write.
 Nothing is ever deleted; the warehouse tells a retention policy which folders are obsolete.
@@ -15,150 +15,227 @@ A table has one writer at a time.
 
 import json
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmart.functions.keys import quoted
+from matchmart.operators.broadcasts import IdSet
 from matchmart.operators.joins import join_null_safe
 from matchmart.storage.files import Folder
 
-WRITE = "write"
-SCHEMA_FILE, LINK_FILE, COMMIT_FILE = "_schema.json", "_link", "_COMMITTED"
+WRITE, VERSIONS, VIEWS = "write", "_versions", "_views"
 # Once a table consists of more writes than this, the newest are folded together.
 MAX_WRITES = 16
+# A lookup reads whole Parquet pages, so a sorted table has small ones.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 class SchemaMismatch(ValueError):
     """Rows don't have the columns of the table that they are meant for."""
 
 
-def _number(write: str) -> int:
-    return int(write.removeprefix(f"{WRITE}=").split("-")[0])
+class Version(NamedTuple):
+    """A state of a table: its live ``writes``, oldest first. Number 0 is before the first write."""
 
-
-def _start(write: str) -> int:
-    return int(write.split("-")[-1])
+    number: int
+    writes: list[str]
+    schema: StructType | None
 
 
 class StoredTable(ABC):
-    """A folder of numbered writes, of which only the committed ones are read."""
+    """A folder with numbered manifests, of which the last tells what the table holds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_seen = Version(0, [], None)
 
     def exists(self) -> bool:
-        return bool(self._live_writes())
+        return bool(self._current().writes)
 
     def read(self) -> DataFrame:
         """The rows stored now. Later writes don't show in the returned frame."""
-        rows = self.read_if_exists()
-        if rows is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return rows
+        return self._rows(self._existing())
 
     def read_if_exists(self) -> DataFrame | None:
         """The stored rows, or None before the first write."""
-        writes = self._live_writes()
-        return self._rows(writes).drop(WRITE) if writes else None
+        return self.read() if self.exists() else None
 
     def check_columns(self, rows: DataFrame) -> None:
         """Raise unless names, order and types are those of the stored table, if there is one."""
-        if writes := self._live_writes():
-            stored, offered = self._schema(writes[0]).simpleString(), rows.schema.simpleString()
+        if schema := self._current().schema:
+            stored, offered = schema.simpleString(), rows.schema.simpleString()
             if stored.lower() != offered.lower():
                 raise SchemaMismatch(f"{self.path} holds {stored}, not {offered}")
 
-    def replaced_folders(self) -> list[str]:
-        """Replaced and abandoned writes. One that may still be under way isn't listed."""
-        live = self._live_writes()
-        older = [name for name in self._all_writes() if live and name < live[-1]]
-        return [f"{self.path}/{name}" for name in older if name not in live]
+    def register(self, view: str) -> None:
+        """Point a lasting view in Spark's catalog at the rows stored now. Nothing is copied.
+
+        The view is plain SQL over the live writes. They stay needed until it is registered again.
+        """
+        version, name = self._existing(), ".".join(map(quoted, view.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._query(version)}")
+        if not self._folder.has(marker := f"{VIEWS}/{view}/{version.number}"):
+            self._folder.create(marker)
 
     @abstractmethod
-    def _rows(self, writes: list[str]) -> DataFrame:
-        """The table as these writes leave it, with the name of each row's write."""
+    def needed_folders(self) -> list[str]:
+        """The folders that hold the table's rows, or those that a registered view shows."""
+
+    @abstractmethod
+    def _rows(self, version: Version) -> DataFrame:
+        """The table as that version has it."""
+
+    @abstractmethod
+    def _query(self, version: Version) -> str:
+        """The same as SQL."""
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _all_writes(self) -> list[str]:
-        return [name for name in self._folder.names() if name.startswith(f"{WRITE}=")]
+    def _version(self, number: int) -> Version:
+        manifest = json.loads(self._folder.text(f"{VERSIONS}/{number}"))
+        return Version(number, manifest["writes"], StructType.fromJson(manifest["schema"]))
 
-    def _live_writes(self) -> list[str]:
-        """The committed writes for which no later one stands in, oldest first."""
-        live = []
-        for name in reversed(self._all_writes()):
-            is_replaced = live and _number(name) >= _start(live[0])
-            if not is_replaced and self._folder.has(f"{name}/{COMMIT_FILE}"):
-                live.insert(0, name)
-        return live
+    def _current(self) -> Version:
+        """Manifests are numbered without gaps, so a few probes find the last without a listing."""
 
-    def _schema(self, write: str) -> StructType:
-        return StructType.fromJson(json.loads(self._folder.text(f"{write}/{SCHEMA_FILE}")))
+        def is_missing(step: int) -> bool:
+            return not self._folder.has(f"{VERSIONS}/{seen.number + step}")
+
+        seen = self._last_seen
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        if beyond > 1:
+            steps = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+            self._last_seen = seen = self._version(seen.number + steps)
+        return seen
+
+    def _existing(self) -> Version:
+        if not (version := self._current()).writes:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return version
 
-    def _next_write(self, start: int | None) -> str:
-        number = max(map(_number, self._all_writes()), default=0) + 1
-        return f"{WRITE}={number:08d}-from-{number if start is None else start}"
+    def _needed_writes(self) -> list[str]:
+        markers = (self._folder.names(f"{VIEWS}/{view}") for view in self._folder.names(VIEWS))
+        shown = [self._version(max(map(int, numbers))) for numbers in markers if numbers]
+        return [write for version in (self._current(), *shown) for write in version.writes]
 
-    def _commit(self, write: str, schema: StructType) -> None:
-        self._folder.create(f"{write}/{SCHEMA_FILE}", schema.toNullable().json())
-        self._folder.create(f"{write}/{COMMIT_FILE}")
+    def _commit(self, writes: list[str], schema: StructType) -> None:
+        manifest = json.dumps({"writes": writes, "schema": schema.toNullable().jsonValue()})
+        self._folder.create_whole(f"{VERSIONS}/{self._current().number + 1}", manifest)
 
 
 class Table(StoredTable):
-    """A table that is replaced or appended to."""
+    """A table that is replaced or appended to.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    With ``sort_by``, an integer column, its files are laid out for ``look_up``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        sort_by: str | None = None,
+    ):
         super().__init__(spark, path)
         self.partition_by = list(partition_by)
+        self.sort_by = sort_by
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, start=0)
+        self._write(rows, beside=[])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if there is none."""
         self.check_columns(rows)
-        self._write(rows)
-        if len(live := self._live_writes()) > MAX_WRITES:
+        self._write(rows, beside=self._current().writes)
+        if len(live := self._current().writes) > MAX_WRITES:
             self._fold(self._small_tail(live))
 
+    def look_up(self, ids: IdSet) -> DataFrame | None:
+        """The rows with one of the ids, read from just the pages that may hold them."""
+        version = self._current()
+        return ids.pick(self._rows(version, ids.near())) if version.writes else None
+
+    def has_written(self, condition: Column) -> bool:
+        """Whether a live write holds such a row, even one that was superseded since."""
+        version = self._current()
+        return bool(version.writes) and not self._scan(version, condition).isEmpty()
+
     def compact(self) -> None:
         """Fold all writes into one, which is the cheapest to read."""
-        if len(live := self._live_writes()) > 1:
-            self._fold(live)
+        if len(self._current().writes) > 1:
+            self._fold(0)
 
-    def register(self, view: str) -> None:
-        """Compact the table and point a lasting view in Spark's catalog at the rows stored now."""
-        self.compact()
-        [write] = self._live_writes()
-        name, files = ".".join(map(quoted, view.split("."))), quoted(f"{self.path}/{write}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{files}")
-
-    def _small_tail(self, writes: list[str]) -> list[str]:
-        """The newest writes, back to one that outweighs them. So large ones are seldom copied."""
+    def needed_folders(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in self._needed_writes()]
+
+    def replaced_folders(self) -> list[str]:
+        """Replaced and abandoned writes. One that may still be under way isn't listed."""
+        needed = self._needed_writes()
+        writes = (name for name in self._folder.names() if name.startswith(f"{WRITE}="))
+        older = (name for name in writes if needed and name < max(needed))
+        return [f"{self.path}/{name}" for name in older if name not in needed]
+
+    def _small_tail(self, writes: list[str]) -> int:
+        """The first of the newest writes, after one that outweighs them and so isn't copied."""
         sizes, first = [self._folder.size(name) for name in writes], len(writes) - 2
         while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
             first -= 1
-        return writes[first:]
-
-    def _fold(self, writes: list[str]) -> None:
-        self._write(self._rows(writes).drop(WRITE), _start(writes[0]))
-
-    def _rows(self, writes: list[str]) -> DataFrame:
-        schema = self._schema(writes[0]).add(WRITE, "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in writes)).to(schema)
-
-    def _write(self, rows: DataFrame, start: int | None = None) -> None:
-        write = self._next_write(start)
-        rows.write.parquet(f"{self.path}/{write}", partitionBy=self.partition_by or None)
-        self._commit(write, rows.schema)
+        return first
+
+    def _fold(self, first: int) -> None:
+        version = self._current()
+        rows = self._rows(version._replace(writes=version.writes[first:]))
+        if self.sort_by:
+            # Each file gets its own range of ids, and the hash lets a hot id span several.
+            rows = rows.repartitionByRange(self.sort_by, F.hash(*rows.columns))
+        self._write(rows, beside=version.writes[:first])
+
+    def _write(self, rows: DataFrame, beside: list[str]) -> None:
+        last = max((int(name.split("=")[1]) for name in self._current().writes), default=0)
+        names = (f"{WRITE}={number:08d}" for number in count(last + 1))
+        write = next(name for name in names if not self._folder.has(name))
+        writer = rows.write
+        if self.sort_by:
+            writer = rows.sortWithinPartitions(self.sort_by).write.options(**SMALL_PAGES)
+        writer.parquet(f"{self.path}/{write}", partitionBy=self.partition_by or None)
+        self._commit([*beside, write], rows.schema)
+
+    def _scan(self, version: Version, where: Column | None, with_write: bool = False) -> DataFrame:
+        schema, options = version.schema, {}
+        if with_write or self.partition_by:
+            schema, options = StructType([*schema]).add(WRITE, "string"), {"basePath": self.path}
+        paths = [f"{self.path}/{name}" for name in version.writes]
+        rows = self.spark.read.schema(schema).options(**options).parquet(*paths).to(schema)
+        return rows if where is None else rows.where(where)
+
+    def _rows(self, version: Version, where: Column | None = None) -> DataFrame:
+        rows = self._scan(version, where)
+        return rows.drop(WRITE) if self.partition_by else rows
+
+    def _union(self, version: Version, with_write: bool = False) -> str:
+        def select(write: str | None) -> str:
+            kinds = {quoted(field.name): field.dataType.simpleString() for field in version.schema}
+            columns = [f"CAST({c if write else 'NULL'} AS {kind}) {c}" for c, kind in kinds.items()]
+            columns += [f"'{write}' {WRITE}"] * with_write
+            source = f"FROM parquet.{quoted(f'{self.path}/{write}')}" if write else "WHERE false"
+            return f"SELECT {', '.join(columns)} {source}"
+
+        # A partitioned write without rows has no file from which SQL could learn its columns.
+        filled = [write for write in version.writes if self._folder.has_data(write)]
+        return " UNION ALL ".join(map(select, filled or [None]))
+
+    def _query(self, version: Version) -> str:
+        return self._union(version)
 
 
 class KeyedTable(Table):
@@ -166,30 +243,47 @@ class KeyedTable(Table):
 
     A merge writes only the new rows, and readers hide the ones they supersede, so its cost
     follows the size of the change and not that of the table. Null is a key like any other.
+    Rows can be looked up only by a column of the key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], sort_by: str | None = None
+    ):
+        super().__init__(spark, path, sort_by=sort_by)
         self.key = tuple(key)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert unknown keys and replace known ones. Merging the same rows again is harmless."""
         self.append(rows)
 
-    def _rows(self, writes: list[str]) -> DataFrame:
-        rows = super()._rows(writes)
-        if len(writes) == 1:
-            return rows
-        merged = super()._rows(writes[1:])
+    def _rows(self, version: Version, where: Column | None = None) -> DataFrame:
+        if len(version.writes) == 1:
+            return super()._rows(version, where)
+        rows = self._scan(version, where, with_write=True)
+        merged = self._scan(version._replace(writes=version.writes[1:]), where, with_write=True)
         newest = merged.groupBy(*self.key).agg(F.max(WRITE).alias("_newest"))
         superseded = F.col(WRITE) < F.col("_newest")
-        return join_null_safe(rows, newest, self.key, "left_anti", also=superseded)
+        return join_null_safe(rows, newest, self.key, "left_anti", also=superseded).drop(WRITE)
+
+    def _query(self, version: Version) -> str:
+        if len(version.writes) == 1:
+            return self._union(version)
+        key = [quoted(name) for name in self.key]
+        merged = self._union(version._replace(writes=version.writes[1:]), with_write=True)
+        return f"""
+            SELECT * EXCEPT ({WRITE}) FROM ({self._union(version, with_write=True)}) stored
+            LEFT ANTI JOIN (
+                SELECT {", ".join(key)}, max({WRITE}) AS newest FROM ({merged}) GROUP BY ALL
+            ) merged
+            ON {" AND ".join(f"stored.{name} <=> merged.{name}" for name in key)}
+            AND stored.{WRITE} < merged.newest
+        """
 
 
 class PublishedTable(StoredTable):
     """A table that is only ever replaced by the whole contents of its stage table.
 
-    Written files never change, so it takes the stage's over by a link and copies no data.
+    Written files never change, so its manifest names the stage's writes and no data is copied.
     """
 
     def __init__(self, spark: SparkSession, path: str, stage: Table):
@@ -197,18 +291,15 @@ class PublishedTable(StoredTable):
         self.stage = stage
 
     def replace_from_stage(self) -> None:
-        staged, write = self.stage.read(), self._next_write(start=0)
-        self.check_columns(staged)
-        self._folder.create(f"{write}/{LINK_FILE}", "\n".join(self.stage._live_writes()))
-        self._commit(write, staged.schema)
+        staged = self.stage._existing()
+        self.check_columns(self._rows(staged))
+        self._commit(staged.writes, staged.schema)
 
-    def linked_folders(self) -> list[str]:
-        """The folders of the stage that hold this table's rows, even after it is refilled."""
-        links = [name for write in self._live_writes() for name in self._links(write)]
-        return [f"{self.stage.path}/{name}" for name in links]
+    def needed_folders(self) -> list[str]:
+        return [f"{self.stage.path}/{name}" for name in self._needed_writes()]
 
-    def _links(self, write: str) -> list[str]:
-        return self._folder.text(f"{write}/{LINK_FILE}").splitlines()
+    def _rows(self, version: Version) -> DataFrame:
+        return self.stage._rows(version)
 
-    def _rows(self, writes: list[str]) -> DataFrame:
-        return self.stage._rows(self._links(writes[0]))
+    def _query(self, version: Version) -> str:
+        return self.stage._query(version)

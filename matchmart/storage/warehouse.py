@@ -4,13 +4,19 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from matchmart.schemas import STAMP
+from matchmart.schemas import BATCH, STAMP
 from matchmart.storage.scratch import scratch_folder
 from matchmart.storage.table import KeyedTable, PublishedTable, StoredTable, Table
 
+RAW_LAYER = ("deliveries", "match_info", "players_info")
+CAPTURE_LAYER = ("deliveries_cdc", "match_info_cdc", "players_info_cdc")
+MART_LAYER = ("team", "game", "person", "scorecard", "points_table_season", "season", "game_player")
+# The environments. Each has a folder of its own, and schemas of its own in the catalog.
+TARGETS = ("dev", "qa", "prod")
+
 
 class Warehouse:
-    """All tables under one root folder. Give each environment (dev, qa, prod) its own root."""
+    """All tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -20,6 +26,7 @@ class Warehouse:
         self.deliveries_stage = self._table("stage/deliveries")
         self.match_info_stage = self._table("stage/match_info")
         self.players_info_stage = self._table("stage/players_info")
+        self.players_info_columns = self._table("stage/players_info_columns")
         self.match_info_rejects = self._table("rejects/match_info")
         self.players_info_rejects = self._table("rejects/players_info")
 
@@ -41,11 +48,18 @@ class Warehouse:
         self.season = self._table("mart/season")
         self.game_player = self._table("mart/game_player")
         self.canonical_deliveries = self._table("mart/canonical_deliveries")
+        self.delivery_facts = self._table("mart/delivery_facts")
 
         # Kept up to date from what changed, where the mart tables above are rebuilt.
-        self.innings_totals = self._keyed("refreshed/innings_totals", "match_id")
+        self.innings_totals = self._by_id("refreshed/innings_totals", "match_id")
         self.role_counts = self._keyed("refreshed/role_counts", "team_name", "original_player_name")
         self.roster = self._keyed("refreshed/roster", "team_name", "player_name")
+        # What the roster is resolved against, and the captures that it reflects.
+        self.squad_entries = self._table("refreshed/squad_entries", STAMP)
+        self.umpire_entries = self._table("refreshed/umpire_entries", STAMP)
+        self.named_teams = self._table("refreshed/named_teams", STAMP)
+        self.named_umpires = self._table("refreshed/named_umpires", STAMP)
+        self.roster_marks = self._table("refreshed/roster_marks")
 
         # What insert-only capture doesn't keep: edits, withdrawals and earlier standings.
         self.profiles = self._table("history/profiles")
@@ -57,21 +71,28 @@ class Warehouse:
         self.deliveries_quarantine = self._table("checked/deliveries_quarantine")
 
         # What the feeds keep up to date.
-        self.live_deliveries = self._table("live/deliveries")
-        self.live_scores = self._keyed("live/scores", "match_id")
-        self.live_enriched = self._table("live/enriched")
-        self.live_volume = self._keyed("live/volume", "window_start")
+        self.live_deliveries = self._sorted("live/deliveries", "match_id")
+        self.live_scores = self._by_id("live/scores", "match_id")
+        self.live_enriched = self._sorted("live/enriched", BATCH)
+        self.live_volume = self._by_id("live/volume", "hour_no")
         self.live_unknown_names = self._keyed("live/unknown_names", "team_name", "player_name")
-        self.live_matches = self._keyed("live/matches", "id")
+        self.live_matches = self._by_id("live/matches", "id")
         self.live_match_rejects = self._keyed("live/match_rejects", "file_name")
-        self.live_points = self._keyed("live/points", "season")
+        self.live_points = self._by_id("live/points", "season")
 
         # What they have to remember for that.
-        self.scored_balls = self._table("memory/scored_balls")
-        self.arrived_balls = self._table("memory/arrived_balls")
-        self.arrived_records = self._table("memory/arrived_records")
-        self.match_volume = self._keyed("memory/match_volume", "hour_no", "match_id")
-        self.results = self._table("memory/results")
+        self.scored_balls = self._sorted("memory/scored_balls", "match_id")
+        self.arrived_balls = self._sorted("memory/arrived_balls", "match_id")
+        self.arrived_records = self._sorted("memory/arrived_records", "match_id")
+        self.match_hours = self._sorted("memory/match_hours", "hour_no")
+        self.results = self._sorted("memory/results", "id")
+
+    @classmethod
+    def of_target(cls, spark: SparkSession, root: str, target: str) -> "Warehouse":
+        """The warehouse of one of the ``TARGETS`` below a folder that they share."""
+        if target not in TARGETS:
+            raise ValueError(f"unknown target {target}; choose from {list(TARGETS)}")
+        return cls(spark, f"{root.rstrip('/')}/{target}")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -88,10 +109,11 @@ class Warehouse:
                 table.compact()
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that no table needs any more, once the jobs now reading have ended."""
-        replaced = [path for table in self.tables().values() for path in table.replaced_folders()]
-        linked = self.deliveries.linked_folders()
-        return [path for path in replaced if path not in linked]
+        """The folders that no table or view needs, once the jobs now reading have ended."""
+        tables = self.tables().values()
+        needed = {path for table in tables for path in table.needed_folders()}
+        written = (table for table in tables if isinstance(table, Table))
+        return [path for each in written for path in each.replaced_folders() if path not in needed]
 
     def create_views(self, only: Collection[str] | None = None) -> None:
         """Make the stored tables, as they are now, available to ``spark.sql`` by name."""
@@ -102,6 +124,12 @@ class Warehouse:
     def _table(self, name: str, *partition_by: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", partition_by)
 
+    def _sorted(self, name: str, id_column: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", sort_by=id_column)
+
+    def _by_id(self, name: str, id_column: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{name}", [id_column], sort_by=id_column)
+
     def _published(self, name: str, stage: Table) -> PublishedTable:
         return PublishedTable(self.spark, f"{self.root}/{name}", stage)
 

@@ -1,13 +1,16 @@
 """Tables change completely or not at all, and scratch space is shared."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from matchmart.operators.broadcasts import IdSet
+from matchmart.storage.files import Folder
 from matchmart.storage.scratch import SHARED_FOLDER_SETTING, shared_folder
 from matchmart.storage.table import KeyedTable, SchemaMismatch, Table
-from tests.support import DAY1, DAY2, bag, breaking_off, tuples
+from tests.support import DAY1, DAY2, bag, breaking_off, rows_scanned, tuples
 
 
 @pytest.fixture
@@ -48,7 +51,7 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, rows, write):
 
 def test_files_without_a_commit_are_never_read(table, rows):
     table.append(rows((1, "a")))
-    abandoned = f"{table.path}/write=00000002-from-0"
+    abandoned = f"{table.path}/write=00000002"
     rows((9, "half written")).write.parquet(abandoned)
     assert table.replaced_folders() == []
     table.append(rows((2, "b")))
@@ -81,8 +84,8 @@ def test_small_writes_are_folded_without_copying_the_large_one(spark, tmp_path,
         expected[turn % 4] = f"turn {turn}"
         table.merge(rows((turn % 4, f"turn {turn}")))
     assert bag(table.read()) == bag(expected.items())
-    live = {str(folder) for folder in tmp_path.iterdir()} - set(table.replaced_folders())
-    assert len(live) <= 3 and f"{table.path}/write=00000001-from-0" in live
+    live = {str(folder) for folder in tmp_path.glob("write=*")} - set(table.replaced_folders())
+    assert len(live) <= 3 and f"{table.path}/write=00000001" in live
 
 
 def test_a_partition_column_keeps_its_place_and_type(spark, tmp_path):
@@ -102,10 +105,50 @@ def test_published_rows_outlive_the_refilling_of_their_stage(warehouse, rows):
 
     raw.replace_from_stage()
     assert bag(raw.read()) == bag([(2, "b")])
-    assert f"{stage.path}/write=00000001-from-0" in warehouse.obsolete_folders()
+    assert f"{stage.path}/write=00000001" in warehouse.obsolete_folders()
     assert not list(Path(raw.path).rglob("*.parquet"))
 
 
+def test_an_append_lists_nothing_however_many_writes_came_before(spark, table, rows, monkeypatch):
+    table.append(rows((1, "a")))
+    for number in range(2, 10_001):
+        shutil.copy(f"{table.path}/_versions/1", f"{table.path}/_versions/{number}")
+    has, probes = Folder.has, []
+    monkeypatch.setattr(Folder, "has", lambda *place: probes.append(place) or has(*place))
+    monkeypatch.delattr(Folder, "names")
+    Table(spark, table.path).append(rows((2, "b")))
+    assert len(probes) < 40 and Path(f"{table.path}/_versions/10001").exists()
+    assert bag(table.read()) == bag([(1, "a"), (2, "b")])
+
+
+def test_a_lookup_reads_a_small_share_before_and_after_folding(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], sort_by="id")
+    for turn in (1, 2):
+        table.merge(spark.range(0, 400_000, turn).repartition(2).selectExpr("id", f"{turn} turn"))
+    wanted = IdSet(tuples(spark, "id long", zip([1, 399_998, None])), "id")
+    for _ in range(2):
+        with rows_scanned(spark) as scanned:
+            assert bag(table.look_up(wanted)) == bag([(1, 1), (399_998, 2)])
+        assert 0 < sum(scanned) < 30_000
+        table.compact()
+
+
+def test_a_view_keeps_its_rows_and_folders_until_it_is_registered_again(spark, warehouse):
+    def games(*values):
+        return tuples(spark, "match_id int, city string", values)
+
+    warehouse.game.merge(games((1, "a"), (None, "b"), (2, "c")))
+    warehouse.game.merge(games((1, "d"), (None, "e")))
+    spark.sql(f"CREATE SCHEMA pinned LOCATION '{warehouse.root}/schema'")
+    warehouse.game.register("pinned.game")
+    warehouse.game.replace(games((3, "f")))
+    assert bag(spark.table("pinned.game")) == bag([(1, "d"), (None, "e"), (2, "c")])
+    assert warehouse.obsolete_folders() == []
+    warehouse.game.register("pinned.game")
+    assert bag(spark.table("pinned.game")) == bag([(3, "f")])
+    assert len(warehouse.obsolete_folders()) == 2
+
+
 def cluster_session(**configured: str) -> SimpleNamespace:
     """A made-up session of a cluster, with just what it takes to choose a folder."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
