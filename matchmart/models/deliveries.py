@@ -11,6 +11,7 @@ from matchmart.schemas import BALL
 
 ROW_HASH = "row_hash_id"
 SIDES = ("batting_team", "bowling_team")
+DISTINCT = {"distinct_deliveries": True}
 
 
 def with_row_hash(deliveries: DataFrame) -> DataFrame:
@@ -23,15 +24,23 @@ def unseen_balls(deliveries: DataFrame, captured: DataFrame | None) -> DataFrame
     return new_hashed_rows(deliveries.select(*BALL.names), captured, ROW_HASH, gather="match_id")
 
 
+def already_distinct(deliveries: DataFrame) -> DataFrame:
+    """Vouch that no delivery is repeated, as in a capture table, which spares models a shuffle.
+
+    The promise passes through filters and projections. Don't add rows after making it.
+    """
+    return deliveries.withMetadata("match_id", DISTINCT)
+
+
 def distinct_balls(deliveries: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` of each distinct delivery, with a match's rows side by side.
 
-    An extract repeats rows and whole matches. A capture table, known by its row hash, doesn't,
-    so it is passed on without a shuffle. Models and reports therefore accept either.
+    An extract repeats rows and whole matches, so copies are removed unless the caller has passed
+    the rows through ``already_distinct``.
     """
-    if ROW_HASH not in deliveries.columns:
-        deliveries = count_copies(deliveries.select(*BALL.names), keep, gather="match_id")
-    return deliveries.select(*keep)
+    if deliveries.schema["match_id"].metadata != DISTINCT:
+        return count_copies(deliveries.select(*BALL.names), keep, gather="match_id").select(*keep)
+    return deliveries.withMetadata("match_id", {}).select(*keep)
 
 
 def under_old_names(deliveries: DataFrame, renames: DataFrame | None) -> DataFrame:

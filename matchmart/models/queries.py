@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.models import dimensions, points
 from matchmart.models.calendar import match_days
 from matchmart.models.deliveries import under_old_names
+from matchmart.models.facts import delivery_facts
 from matchmart.models.scorecard import scorecard
 from matchmart.people.roster import game_players
 from matchmart.sources.extracts import read_extract, read_extracts
@@ -59,6 +60,13 @@ def canonical_team_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def delivery_fact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery with its season and a profile id for every player that it names."""
+    table, names = Warehouse.temporary(spark).delivery_facts, ("match_info", "players_info")
+    table.replace(delivery_facts(*read_extracts(spark, folder, "deliveries", *names)))
+    return table.read()
+
+
 def match_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The day of each match as a real date, flagging those that are unreadable or out of season."""
     return match_days(read_extract(spark, folder, "match_info"))

@@ -1,6 +1,6 @@
 """What the mart's models return, as DuckDB SQL for the tests."""
 
-from matchmart.functions.sql import BALLS, LEGAL_BALLS, renamed
+from matchmart.functions.sql import BALLS, LEGAL_BALLS, key, renamed, without_marker
 from matchmart.people.sql import PEOPLE_TABLES, people_tables, roster
 
 
@@ -44,7 +44,45 @@ FROM (
 ) d
 """
 
-RENAMED_CLUB_PLAYER_ROLES = roster(people_tables(f"({CANONICAL_TEAM_DELIVERIES})"))
+_FIRST_NAMES = f"""(
+    WITH RECURSIVE names AS (
+        SELECT unnest([new_name, old_name]) AS spelling, unnest([true, false]) AS is_new,
+               unnest([{key("new_name")}, {key("old_name")}]) AS known_as,
+               unnest([{key("old_name")}, {key("new_name")}]) AS also
+        FROM team_renames
+    ), same AS (
+        SELECT known_as, also FROM names
+        UNION SELECT same.known_as, names.also FROM same JOIN names ON same.also = names.known_as
+    )
+    SELECT same.known_as, first(
+        spelling ORDER BY names.known_as IN (SELECT known_as FROM names WHERE is_new), spelling
+    ) AS first_name
+    FROM same JOIN names ON same.also = names.known_as GROUP BY ALL
+)"""
+
+
+def _first_name(team: str) -> str:
+    return f"coalesce((SELECT first_name FROM {_FIRST_NAMES} WHERE known_as = {key(team)}), {team})"
+
+
+RENAMED_CLUB_PLAYER_ROLES = roster(people_tables(club=_first_name))
+
+
+def _person_id(team: str, name: str) -> str:
+    return f"""(
+    SELECT if(min(id) = max(id), min(id), NULL) FROM squads
+    WHERE club = {key(f"d.{team}")} AND form = {key(without_marker(f"d.{name}"))}
+) AS {name}_id"""
+
+
+DELIVERY_FACT_TABLE = f"""{PEOPLE_TABLES}
+SELECT *, (SELECT if(min(season) = max(season), min(season), NULL)
+           FROM match_info WHERE id = d.match_id) AS season,
+       {_person_id("batting_team", "batsman")}, {_person_id("batting_team", "non_striker")},
+       {_person_id("bowling_team", "bowler")}, {_person_id("batting_team", "player_dismissed")},
+       {_person_id("bowling_team", "fielder")}
+FROM {BALLS} d
+"""
 
 MATCH_CALENDAR = """
 SELECT DISTINCT id AS match_id, season, "date" AS date_text,

@@ -1,10 +1,13 @@
 """Keeping renamed things under their old name."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.broadcasts import broadcast_if_small
+from matchmart.operators.components import connected_components
+
 
 def apply_renames(rows: DataFrame, columns: Sequence[str], renames: DataFrame | None) -> DataFrame:
     """Replace values that equal a ``new_name`` by its ``old_name``: once, not in a chain.
@@ -22,3 +25,28 @@ def apply_renames(rows: DataFrame, columns: Sequence[str], renames: DataFrame |
             .drop("_new", "_old")
         )
     return rows
+
+
+class FirstNames:
+    """What each renamed thing was first called, however often it was renamed since.
+
+    Names are compared by ``key``. Where renames go in a circle, the least name counts as first.
+    """
+
+    def __init__(self, renames: DataFrame, key: Callable[[str], Column]):
+        self._key = key
+        links = renames.select(key("new_name").alias("new"), key("old_name").alias("old"))
+        names = renames.unpivot([], ["old_name", "new_name"], "side", "name")
+        nodes = names.groupBy(key("name").alias("node")).agg(
+            F.bool_or(F.col("side") == "new_name").alias("is_new"), F.min("name").alias("name")
+        )
+        linked = nodes.join(connected_components(links, "new", "old"), "node", "left")
+        members = linked.withColumn("component", F.coalesce("component", "node"))
+        firsts = members.groupBy("component").agg(F.min(F.struct("is_new", "name")).alias("first"))
+        by_key = members.join(firsts, "component").select("node", "first.name")
+        self._by_key = broadcast_if_small(by_key.toDF("_key", "_first"))
+
+    def of_names(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace each name in ``column`` by the first one."""
+        joined = rows.join(self._by_key, self._key(column) == F.col("_key"), "left")
+        return joined.withColumn(column, F.coalesce("_first", column)).drop("_key", "_first")

@@ -12,22 +12,25 @@ from matchmart.functions.names import (
     without_hyphens,
 )
 from matchmart.operators.joins import under_each_key, with_partner
+from matchmart.operators.renames import FirstNames
 
 
 def _person_id() -> Column:
     return F.col("id").alias("person_id")
 
 
-def per_listed_team(rows: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+def per_listed_team(
+    rows: DataFrame, teams: DataFrame | None = None, clubs: FirstNames | None = None
+) -> DataFrame:
     """Each row once per item of its ``major_teams``, as ``listed_name`` and ``team_key``.
 
-    With ``teams``, only the items that are a ``team_name`` there.
+    With ``clubs``, a renamed club is listed under its first name. With ``teams``, only the items
+    stay that are a ``team_name`` there.
     """
-    listed = (
-        rows.withColumn("listed_name", F.explode(F.array_distinct(list_items("major_teams"))))
-        .withColumn("team_key", match_key("listed_name"))
-        .drop("major_teams")
-    )
+    listed = rows.withColumn("listed_name", F.explode(F.array_distinct(list_items("major_teams"))))
+    if clubs:
+        listed = clubs.of_names(listed, "listed_name")
+    listed = listed.withColumn("team_key", match_key("listed_name")).drop("major_teams")
     if teams is None:
         return listed
     team_keys = teams.select(match_key("team_name").alias("team_key"))
@@ -71,14 +74,16 @@ def player_forms(profiles: DataFrame) -> DataFrame:
     return umpire_forms(_as_players(profiles))
 
 
-def squad_index(profiles: DataFrame, teams: DataFrame | None = None) -> DataFrame:
+def squad_index(
+    profiles: DataFrame, teams: DataFrame | None = None, clubs: FirstNames | None = None
+) -> DataFrame:
     """The ``player_forms`` per ``team_key``, with the Soundex ``code`` of each form.
 
     Repeated profiles stay repeated, since every use reduces the index in a way of its own.
     """
     forms = name_forms("name", "full_name").alias("forms")
     people = _as_players(profiles).select(_person_id(), "full_name", forms, "major_teams")
-    entries = under_each_key(per_listed_team(people, teams), F.col("forms"), "form")
+    entries = under_each_key(per_listed_team(people, teams, clubs), F.col("forms"), "form")
     code = F.soundex("form").alias("code")
     return entries.select("team_key", "form", "person_id", "full_name", code)
 

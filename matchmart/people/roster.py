@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.names import match_key
 from matchmart.operators.joins import join_skewed, left_join_many, stack, with_partner
-from matchmart.operators.renames import apply_renames
+from matchmart.operators.renames import FirstNames
 from matchmart.people.profiles import identified, squad_index, umpire_forms
 from matchmart.people.resolution import NAME, SOUND, SPELLING, people_by
 from matchmart.people.scoresheets import (
@@ -48,15 +48,18 @@ def fielder_roles(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def player_rows(roles: DataFrame, profiles: DataFrame, teams: DataFrame) -> DataFrame:
-    """The roster rows for names with a ``role``.
+def keyed_roles(counts: DataFrame) -> DataFrame:
+    """The stored, distinct names of ``role_counts`` with their main role and their match keys."""
+    return materialize(with_match_keys(dominant_roles(counts).select(*NAME, "role").distinct()))
+
+
+def player_rows(names: DataFrame, squads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The roster rows for ``keyed_roles``, from the entries of a squad index.
 
     A profile that is spelt alike and has both id and full name settles a name. Only the other
     names are looked up by sound, and each such match supplies whichever of the two is missing.
     """
-    names = materialize(with_match_keys(roles.select(*NAME, "role").distinct()))
-    asked = with_partner(teams.withColumn("team_key", match_key("team_name")), names, ["team_key"])
-    index = materialize(squad_index(profiles, asked).distinct())
+    index = materialize(squads.distinct())
     by_spelling = left_join_many(names, index.drop("code"), SPELLING)
     settled = F.isnotnull("person_id") & F.isnotnull("full_name")
 
@@ -73,9 +76,9 @@ def player_rows(roles: DataFrame, profiles: DataFrame, teams: DataFrame) -> Data
     )
 
 
-def umpire_rows(names: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The roster rows for distinct ``umpire`` names: no team, and only spelling counts."""
-    matched = names.join(umpire_forms(identified(profiles)), match_key("umpire") == F.col("form"))
+def umpire_rows(names: DataFrame, forms: DataFrame) -> DataFrame:
+    """The roster rows for distinct ``umpire`` names, from ``umpire_forms``. They have no team."""
+    matched = names.join(forms, match_key("umpire") == F.col("form"))
     columns = {
         "team_name": F.lit(None).cast("string"),
         "player_name": F.col("umpire"),
@@ -94,11 +97,15 @@ def game_players(
     """The whole roster: one row per person, team, written name, full name and role.
 
     ``teams`` has clubs under their old name, so whoever is only on scoresheets with the new one
-    is left out. To keep these players, pass the ``renames``.
+    is left out. To keep these players, pass the ``renames``: scoresheets, profiles and teams then
+    all go by a club's first name.
     """
-    counts = role_counts(deliveries)
+    counts, clubs = role_counts(deliveries), None
     if renames is not None:
-        renamed = apply_renames(counts, ["team_name"], renames)
-        counts = renamed.groupBy(*WRITTEN_NAME).agg(*summed_counts())
-    players = player_rows(dominant_roles(counts), profiles, teams)
-    return stack(players, umpire_rows(umpires(matches), profiles))
+        clubs = FirstNames(renames, match_key)
+        counts = clubs.of_names(counts, "team_name").groupBy(*WRITTEN_NAME).agg(*summed_counts())
+        teams = clubs.of_names(teams, "team_name")
+    names = keyed_roles(counts)
+    asked = with_partner(teams.withColumn("team_key", match_key("team_name")), names, ["team_key"])
+    players = player_rows(names, squad_index(profiles, asked, clubs), profiles)
+    return stack(players, umpire_rows(umpires(matches), umpire_forms(identified(profiles))))

@@ -1,5 +1,7 @@
 """What the name resolution queries return, as DuckDB SQL for the tests."""
 
+from collections.abc import Callable
+
 from matchmart.functions.sql import (
     BALLS,
     BOWLING_ANALYSIS,
@@ -22,15 +24,18 @@ def _forms(full_name: str) -> str:
 
 
 def people_tables(
-    balls: str = BALLS, matches: str = "match_info", profiles: str = "players_info"
+    balls: str = BALLS,
+    matches: str = "match_info",
+    profiles: str = "players_info",
+    club: Callable[[str], str] = str,
 ) -> str:
-    """The WITH clause that all name resolution starts from."""
+    """The WITH clause that all name resolution starts from. ``club`` rewrites each team's name."""
     return f"""
 WITH seen AS (
-    SELECT *, {without_marker("written")} AS player_name
+    SELECT * EXCLUDE (team), {club("team")} AS team_name, {without_marker("written")} AS player_name
     FROM (
         SELECT match_id, batsman_runs, wide_runs, noball_runs, dismissal_kind,
-               unnest([batting_team, bowling_team, bowling_team]) AS team_name,
+               unnest([batting_team, bowling_team, bowling_team]) AS team,
                unnest([batsman, bowler, fielder]) AS written,
                unnest(['BATSMAN', 'BOWLER', '']) AS role
         FROM {balls}
@@ -47,11 +52,12 @@ WITH seen AS (
         FROM seen WHERE team_name IS NOT NULL
     )
 ), listed AS (
-    SELECT *, {key("listed_name")} AS club FROM (SELECT *, {_LISTED} AS listed_name FROM {profiles})
+    SELECT *, {key(club("listed_name"))} AS club
+    FROM (SELECT *, {_LISTED} AS listed_name FROM {profiles})
 ), squads AS (
     SELECT id, club, {_SPACED} AS spaced_name, unnest({_forms(_SPACED)}) AS form FROM listed
 ), clubs AS (
-    SELECT {key("team_name")} AS club FROM {teams(matches)}
+    SELECT {key(club("team_name"))} AS club FROM {teams(matches)}
 ), league AS (
     SELECT *, {soundex("form")} AS code FROM squads WHERE club IN (FROM clubs)
 ), bearers AS (

@@ -1,17 +1,19 @@
 """The models on a handful of rows, with answers worked out by hand."""
 
 from matchmart.models import dimensions, points
-from matchmart.models.scorecard import scorecard
+from matchmart.models.deliveries import with_row_hash
+from matchmart.models.facts import PLAYERS, delivery_facts
+from matchmart.models.scorecard import innings_totals, scorecard
 from matchmart.people.roster import game_players
 from matchmart.quality.validation import quarantine_deliveries
 from matchmart.schemas import BALL, DELIVERY, MATCH, PROFILE, TEAM_RENAME
 from matchmart.sources.extracts import read_extracts
-from tests.support import bag, ball, frame, match, profile
+from tests.support import bag, ball, frame, match, profile, tuples
 
 
 def roster(spark, balls, profiles, rename_scoresheets=False, **match_values):
     matches = frame(spark, MATCH, match(**match_values))
-    renames = frame(spark, TEAM_RENAME, {"new_name": "New Alpha", "old_name": "Alpha"})
+    renames = tuples(spark, TEAM_RENAME.toDDL(), [("New Alpha", "Alpha"), ("Aces", "New Alpha")])
     rows = game_players(
         frame(spark, DELIVERY, *balls),
         matches,
@@ -85,6 +87,42 @@ def test_players_under_a_new_club_name_are_kept_only_on_request(spark):
     )
 
 
+def test_a_club_renamed_twice_is_one_on_scoresheets_and_in_profiles(spark):
+    sheets = [("New Alpha", "J Roe"), ("Aces", "K Lee"), ("Alpha", "M Day")]
+    profiles = [
+        profile(id=1, full_name="John Roe", major_teams="['New Alpha']"),
+        profile(id=2, full_name="Jim Rowe"),
+        profile(id=3, full_name="Kim Lee"),
+        profile(id=4, full_name="Max Day", major_teams="['ACES']"),
+    ]
+    balls = [ball(batting_team=team, batsman=name) for team, name in sheets]
+    found = roster(spark, balls, profiles, rename_scoresheets=True, team1="Aces")
+    assert bag(row[:3] for row in found) == bag(
+        [(1, "Alpha", "J Roe"), (3, "Alpha", "K Lee"), (4, "Alpha", "M Day")]
+    )
+
+
+def test_a_row_hash_alone_does_not_make_deliveries_distinct(spark):
+    twice = with_row_hash(frame(spark, DELIVERY, *[ball(total_runs=4)] * 2))
+    assert bag(innings_totals(twice), "runs") == bag([(4,)])
+
+
+def test_facts_name_a_season_or_a_person_only_if_there_is_just_one(spark):
+    caught = ball(player_dismissed="a bat ", fielder="K Lee (sub)")
+    names = ["Al Bat", "Al Mate", "Ann Mate"]
+    profiles = [profile(id=number, full_name=name) for number, name in enumerate(names)]
+    profiles += [profile(id=3, name="K Lee", major_teams="['Beta']"), profile(id=4, name="B Ball")]
+    records = [match(), match(season=None), match(id=2), match(id=2, season=2021)]
+    facts = delivery_facts(
+        frame(spark, DELIVERY, caught, caught, ball(match_id=2, batting_team=None)),
+        frame(spark, MATCH, *records),
+        frame(spark, PROFILE, *profiles),
+    )
+    assert bag(facts, "season", *(f"{name}_id" for name in PLAYERS)) == bag(
+        [(2020, 0, None, None, 0, 3), (None,) * 6]
+    )
+
+
 def test_every_distinct_delivery_is_either_valid_or_quarantined(spark, warehouse, sample_folder):
     deliveries, matches = read_extracts(spark, sample_folder, "deliveries", "match_info")
     quarantine_deliveries(warehouse, deliveries, matches)
