@@ -2,7 +2,8 @@
 
 Copies and corrections arrive years late and still count, so no watermark could bound what a
 feed remembers. Memory of single rows is therefore kept in Parquet tables, where it is cheap and
-where a flood of copies collapses before the shuffle. Only aggregates live in the state store.
+where a flood of copies collapses before the shuffle. They are sorted by id, and a batch reads only
+the pages near its own ids.
 
 After a stop, Spark hands over the unfinished batch again. Every write of a feed is atomic and
 harmless to repeat, so no row is lost or stored twice.
@@ -12,16 +13,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmart.operators.broadcasts import IdSet
 from matchmart.operators.changes import new_rows
+from matchmart.schemas import BATCH
 from matchmart.storage.table import Table
 from matchmart.storage.warehouse import Warehouse
 
-BATCH = "batch_id"
-
 # Keeps aggregation state on disk and not on the heap, unless the session has chosen otherwise.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,11 +44,17 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
+def batch_number(batch_id: int) -> Column:
+    return F.lit(batch_id).cast("long")
+
+
 class Feed(ABC):
     """A stream that maintains the warehouse's table ``table_name``."""
 
     table_name: str
     output_mode = "append"
+    # The columns of the table that only the feed itself needs.
+    bookkeeping: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
@@ -62,6 +69,10 @@ class Feed(ABC):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date. Must be harmless to repeat with the same batch."""
 
+    def has_written(self, batch_id: int) -> bool:
+        """Whether the table holds rows of this batch, which then must not be added again."""
+        return self.table.has_written(F.col(BATCH) == batch_id)
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the last stop: at an interval like '1 minute', or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -81,7 +92,7 @@ class Feed(ABC):
         if not self.table.exists():
             # Without any input there was no batch; an empty one creates the tables.
             self.absorb(self.spark.createDataFrame([], self.prepare(*streams).schema), -1)
-        return self.table.read()
+        return self.table.read().drop(*self.bookkeeping)
 
 
 class Memory:
@@ -90,7 +101,7 @@ class Memory:
     def __init__(self, table: Table, ids: IdSet):
         self.table = table
         self.ids = ids
-        self.before = ids.pick(table.read_if_exists())
+        self.before = table.look_up(ids)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that weren't remembered before the batch."""
@@ -99,4 +110,9 @@ class Memory:
     def add(self, rows: DataFrame) -> DataFrame:
         """Store the batch's new rows, and return all that is now remembered for its ids."""
         self.table.append(rows)
-        return self.table.read() if self.before is None else self.ids.pick(self.table.read())
+        return self.table.read() if self.before is None else self.table.look_up(self.ids)
+
+    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Remember the rows, and return those that no earlier batch had, also on a repeat."""
+        numbered = self.unseen(rows).withColumn(BATCH, batch_number(batch_id))
+        return self.add(numbered).where(F.col(BATCH) == batch_id).drop(BATCH)

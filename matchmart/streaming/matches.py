@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.models.points import points_table
+from matchmart.models.points import ranked, season_points
 from matchmart.operators.broadcasts import IdSet
+from matchmart.operators.joins import stack
 from matchmart.operators.ranking import first_per_key
-from matchmart.schemas import MATCH
+from matchmart.schemas import BATCH, MATCH
 from matchmart.sources.json_records import parse_json_arrays
 from matchmart.storage.scratch import materialize
-from matchmart.streaming.feed import Feed, Memory
+from matchmart.streaming.feed import Feed, Memory, batch_number
 
 
 class NewestMatches(Feed):
@@ -30,23 +31,29 @@ class NewestMatches(Feed):
         self.warehouse.live_match_rejects.merge(parsed.where(~accepted))
         newest_first = [F.desc("file_name"), F.desc("position")]
         newest = first_per_key(parsed.where(accepted), ["id"], newest_first)
-        if self.table.exists():
-            stored = IdSet(parsed.where(accepted), "id").pick(self.table.read())
+        if (stored := self.table.look_up(IdSet(parsed.where(accepted), "id"))) is not None:
             outdated = (newest.id == stored.id) & (newest.file_name < stored.file_name)
             newest = newest.join(stored, outdated, "left_anti")
         self.table.merge(newest.select(*MATCH.names, "file_name"))
 
 
 class LivePointsTable(Feed):
-    """Keeps the ranked points table. A batch ranks again the seasons that it touches."""
+    """Keeps the ranked points table. A batch adds its new results and ranks their seasons again."""
 
     table_name = "live_points"
+    bookkeeping = (BATCH,)
     RESULT = ("id", "season", "winner")
 
     def prepare(self, matches: DataFrame) -> DataFrame:
         return matches.where(F.isnotnull("id")).select(*self.RESULT)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        results = self.warehouse.results
-        results.append(Memory(results, IdSet(batch, "id")).unseen(batch))
-        self.table.merge(points_table(IdSet(batch, "season").pick(results.read())))
+        if self.has_written(batch_id):
+            return
+        results = Memory(self.warehouse.results, IdSet(batch, "id")).first_seen(batch, batch_id)
+        points = (
+            stack(season_points(results), self.table.look_up(IdSet(results, "season")))
+            .groupBy("season", "team_name")
+            .agg(F.sum("total_points").alias("total_points"))
+        )
+        self.table.merge(ranked(points).withColumn(BATCH, batch_number(batch_id)))

@@ -12,7 +12,6 @@ from matchmart.sources.extracts import SCHEMAS, read_extract, stream_extract
 from matchmart.storage.table import Table
 from matchmart.storage.warehouse import Warehouse
 from matchmart.streaming import deliveries, matches, sql
-from matchmart.streaming.feed import BATCH
 from tests.awkward import awkward_extracts
 from tests.support import arrow_table, assert_equals_sql, bag, write_extracts
 
@@ -80,7 +79,7 @@ def test_feed_is_right_after_every_batch_and_every_stop(spark, tmp_path, kind):
             stop_while_writing(doomed.table, committed)
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 doomed.catch_up(*streams)
-        assert_equals_sql(restart(so_far).catch_up(*streams).drop(BATCH), so_far, expected)
+        assert_equals_sql(restart(so_far).catch_up(*streams), so_far, expected)
 
 
 def test_a_file_that_arrives_with_an_old_date_still_counts(spark, warehouse, tmp_path):
