@@ -19,7 +19,7 @@ Features = Mapping[str, Column]
 HOLD_OUT_EVERY = 5
 # A light ridge penalty keeps the fit stable on related features.
 RIDGE = 1e-3
-# On few cases the penalty is raised to weigh like this many, which guards against overconfidence.
+# A prior adds to it with the weight of this many cases, which guards against overconfidence.
 PRIOR_CASES = 3
 
 
@@ -42,17 +42,23 @@ def _score(features: Features, weights: list[float], intercept: float) -> Column
 
 
 def fit_log_odds(
-    rows: DataFrame, features: Features, label: Column, rows_per_case: int = 1
+    rows: DataFrame,
+    features: Features,
+    label: Column,
+    rows_per_case: int = 1,
+    ridge: float = RIDGE,
+    prior_cases: float = PRIOR_CASES,
 ) -> Column:
     """The log-odds that ``label`` is true. Without both outcomes, just the smoothed base rate.
 
-    ``rows_per_case`` tells how many rows share one outcome, like the overs of a match.
+    ``rows_per_case`` tells how many rows share one outcome, like the overs of a match. At every
+    size, the L2 penalty is ``ridge + prior_cases / cases``.
     """
     examples = _examples(rows, features, label)
     true, false = examples.agg(*(F.count_if(F.col("label") == value) for value in (1, 0))).first()
     if not (true and false):
         return F.log(F.lit((true + 1) / (false + 1)))
-    penalty = max(RIDGE, PRIOR_CASES * rows_per_case / (true + false))
+    penalty = ridge + prior_cases * rows_per_case / (true + false)
     model = LogisticRegression(regParam=penalty).fit(examples)
     return _score(features, model.coefficients.toArray().tolist(), model.intercept)
 

@@ -9,7 +9,6 @@ from matchmart.learning.linear import Features, fit_log_odds, is_held_out, proba
 from matchmart.learning.spellings import (
     club_key,
     first_word,
-    franchises,
     letters,
     likely_spellings,
     plain,
@@ -17,7 +16,7 @@ from matchmart.learning.spellings import (
 )
 from matchmart.operators.joins import with_partner
 from matchmart.operators.ranking import first_per_key
-from matchmart.operators.renames import apply_renames
+from matchmart.operators.renames import FirstNames
 from matchmart.people.profiles import identified, per_listed_team
 from matchmart.schemas import PROFILE
 from matchmart.storage.scratch import materialize
@@ -27,7 +26,7 @@ class Directory:
     """The people whom a name can mean, with their likely spellings and their clubs."""
 
     def __init__(self, profiles: DataFrame, renames: DataFrame | None = None):
-        self._franchises = None if renames is None else franchises(renames)
+        self._first_names = None if renames is None else FirstNames(renames, club_key)
         known = identified(profiles).withColumn("person_id", F.col("id"))
         filled = sum(F.isnotnull(name).cast("int") for name in PROFILE.names)
         names = known.select(
@@ -38,15 +37,23 @@ class Directory:
         )
         # Where an id has several rows, its fullest one names the person.
         fullest = first_per_key(names, ["person_id"], [F.desc("filled"), "full_name", "name"])
-        spellings = likely_spellings("name", "full_name").alias("spellings")
-        self.people = materialize(fullest.select("person_id", "filled", spellings))
+        spellings = likely_spellings("name", "full_name")
+        self.people = materialize(
+            fullest.select("person_id", "filled", spellings.alias("spellings"))
+        )
+        self.every_spelling = materialize(
+            names.select("person_id", F.explode(spellings).alias("spelling")).distinct()
+        )
         listed = per_listed_team(known.select("person_id", "major_teams"))
         self.clubs = materialize(
             self.with_club(listed, "listed_name").select("person_id", "club").dropna().distinct()
         )
 
     def with_club(self, rows: DataFrame, team: str) -> DataFrame:
-        return apply_renames(rows.withColumn("club", club_key(team)), ["club"], self._franchises)
+        clubs = rows.withColumn("club", F.col(team))
+        if self._first_names:
+            clubs = self._first_names.of_names(clubs, "club")
+        return clubs.withColumn("club", club_key("club"))
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Measure how ``team_name`` and ``player_name`` agree with the profile of ``person_id``.

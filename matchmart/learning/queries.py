@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.learning.innings import chase_chances, forecast_totals
+from matchmart.learning.linear import is_held_out
 from matchmart.learning.name_matcher import score_reviews
 from matchmart.learning.roster import resolve_roster
 from matchmart.sources.extracts import read_extract, read_extracts
@@ -16,7 +17,8 @@ def learned_name_matcher(spark: SparkSession, folder: str) -> DataFrame:
 def learned_roster_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Every scoresheet name with at most one person, and the confidence in that answer."""
     names = "deliveries", "players_info", "name_reviews", "team_renames"
-    return resolve_roster(*read_extracts(spark, folder, *names))
+    deliveries, profiles, reviews, renames = read_extracts(spark, folder, *names)
+    return resolve_roster(deliveries, profiles, reviews.where(~is_held_out("review_id")), renames)
 
 
 def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:

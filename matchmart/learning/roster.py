@@ -6,13 +6,12 @@ propose candidates, the matcher and any hand-checked verdicts weigh them, and th
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.names import without_marker
 from matchmart.learning.name_matcher import Directory, learn_log_odds
 from matchmart.learning.spellings import letters, plain, surname
-from matchmart.operators.dedup import unambiguous_rows
 from matchmart.operators.edits import join_one_edit_apart
 from matchmart.operators.joins import join_skewed, stack, under_each_key, with_partner
 from matchmart.people.resolution import NAME
@@ -22,44 +21,66 @@ from matchmart.storage.scratch import materialize
 PAIR = [*NAME, "person_id"]
 # About one hand-checked verdict in fifty is wrong, which sets the weight of a verdict.
 VERDICT_LOG_ODDS = math.log(49)
+# Capitals before a word with a small letter, as in 'J.P. Roe'; and a plain name like 'J ROE'.
+INITIALS = r"\A((?:\p{Lu}++[. ]++)++)\p{Lu}?\p{Ll}"
+LONE_INITIAL = r"\A\S \S+\z"
 
 
-def _under_lookup_keys(rows: DataFrame, spelling: Column) -> DataFrame:
-    """Each row under its whole spelling, and under its first initial and surname."""
-    short = F.concat(spelling.substr(1, 1), surname(spelling))
-    return under_each_key(rows, F.array(letters(spelling), letters(short)), "lookup")
+def _keys_of_names(written: DataFrame) -> DataFrame:
+    """Each name under its whole spelling, and under its initials and surname.
 
+    'JP Roe' gives both initials. 'Jonny Roe', and 'JP ROE', which could be a given name, give one.
+    """
+    stated = F.regexp_extract("player_name", INITIALS, 1)
+    initials = F.coalesce(letters(plain(stated)), F.col("written").substr(1, 1))
+    keys = F.array(letters("written"), letters(F.concat(initials, surname("written"))))
+    return under_each_key(written, keys, "lookup")
 
-def _club_members(written: DataFrame, spelt: DataFrame) -> DataFrame:
-    """Each name with the people of its club who are spelt alike, or one slip apart.
 
-    Initial and surname alone only count if they single out one member. Otherwise a common surname
-    would pair all its names with all its bearers.
-    """
-    asked = materialize(_under_lookup_keys(written, F.col("written")))
-    listed = _under_lookup_keys(with_partner(spelt, asked, ["club"]), F.col("spelling"))
-    offered = materialize(listed.selectExpr("club", "lookup AS known", "person_id").distinct())
+def _keys_of_members(spelt: DataFrame) -> DataFrame:
+    """Each spelling under itself, and under its first initial and surname."""
+    short = F.concat(F.col("spelling").substr(1, 1), surname("spelling"))
+    return under_each_key(spelt, F.array(letters("spelling"), letters(short)), "known")
+
 
-    lookups = asked.select("club", "lookup").distinct()
-    entries = offered.groupBy("club", "known").agg(F.count("*").alias("bearers"))
+def _club_members(written: DataFrame, spelt: DataFrame) -> DataFrame:
+    """Each name with the people of its club who share one of its keys, but for one slip."""
+    asked = materialize(_keys_of_names(written))
+    listed = _keys_of_members(with_partner(spelt, asked, ["club"]))
+    offered = materialize(listed.select("club", "known", "person_id").distinct())
+
+    lookups, entries = asked.select("club", "lookup"), offered.select("club", "known").distinct()
     alike = stack(
         entries.withColumn("lookup", F.col("known")),
-        join_one_edit_apart(lookups, entries, "lookup", "known", on=["club"]),
+        join_one_edit_apart(lookups.distinct(), entries, "lookup", "known", on=["club"]),
     )
-    is_telling = (F.col("lookup") == letters("written")) | (F.col("bearers") == 1)
-    return asked.join(alike, ["club", "lookup"]).where(is_telling).join(offered, ["club", "known"])
+    return asked.join(alike, ["club", "lookup"]).join(offered, ["club", "known"])
 
 
 def _candidates(names: DataFrame, directory: Directory) -> DataFrame:
-    """Club members with a similar name, and the only person anywhere to be spelt so."""
+    """Club members with a similar name, and people anywhere who are spelt exactly so.
+
+    A lone initial and a surname say too little to look beyond the club. Whether a person is a
+    candidate depends on that person and the name alone, never on who else there is.
+    """
     written = directory.with_club(names, "team_name").withColumn("written", plain("player_name"))
-    spelt = directory.people.select("person_id", F.explode("spellings").alias("spelling"))
-    sole_bearers = unambiguous_rows(
-        spelt.select(letters("spelling").alias("lookup"), "person_id"), ["lookup"]
-    )
+    spelt = directory.every_spelling
     members = _club_members(written, join_skewed(spelt, directory.clubs, ["person_id"]))
-    outsiders = written.join(sole_bearers, letters("written") == F.col("lookup"))
-    return stack(members.select(*PAIR), outsiders.select(*PAIR))
+    telling = written.where(~F.col("written").rlike(LONE_INITIAL))
+    outsiders = join_skewed(
+        telling.withColumn("lookup", letters("written")),
+        spelt.withColumn("lookup", letters("spelling")),
+        ["lookup"],
+    )
+    return materialize(stack(members.select(*PAIR), outsiders.select(*PAIR)).distinct())
+
+
+def _share_missed(confirmed: DataFrame, proposed: DataFrame, directory: Directory) -> float:
+    """How often a name's confirmed person has a profile and yet isn't proposed, smoothed."""
+    findable = with_partner(confirmed, directory.people, ["person_id"])
+    checked = findable.join(proposed.withColumn("proposed", F.lit(True)), PAIR, "left")
+    total, found = checked.agg(F.count("*"), F.count("proposed")).first()
+    return (total - found + 1) / (total + 2)
 
 
 def _verdicts(reviews: DataFrame) -> DataFrame:
@@ -76,12 +97,14 @@ def resolve_roster(
 
     A name means one of its ``candidates`` or nobody, so their odds are scaled to add up to one
     with those of nobody. The likeliest outcome is given, and its share is the ``confidence``.
-    Among equals, the fuller profile and then the lower id wins.
+    Among equals, the fuller profile and then the lower id wins. The answer "nobody" is less sure
+    the more often the reviews name a person who wasn't proposed.
     """
     directory, verdicts = Directory(profiles, renames), _verdicts(reviews)
     names = materialize(scoresheet_names(deliveries))
     confirmed = with_partner(verdicts.where(F.col("verdict") > 0), names, NAME)
-    pairs = stack(_candidates(names, directory), confirmed.select(*PAIR)).distinct()
+    proposed = _candidates(names, directory)
+    pairs = stack(proposed, confirmed.select(*PAIR)).distinct()
 
     evidence = VERDICT_LOG_ODDS * F.coalesce("verdict", F.lit(0))
     odds = F.exp(learn_log_odds(directory.compare(reviews)) + evidence)
@@ -98,13 +121,11 @@ def resolve_roster(
             F.count("*").alias("candidates"),
         )
     )
-    return (
-        names.join(contests, list(NAME), "left")
-        .fillna(0, ["all_odds", "candidates"])
-        .select(
-            *NAME,
-            F.when(F.col("best_odds") >= 1, F.col("favourite")).alias("person_id"),
-            (F.greatest("best_odds", F.lit(1.0)) / (1 + F.col("all_odds"))).alias("confidence"),
-            "candidates",
-        )
-    )
+    every_name = names.join(contests, list(NAME), "left")
+    weighed = materialize(every_name.fillna(0, ["all_odds", "candidates"]))
+    none_of_them, is_found = 1 / (1 + F.col("all_odds")), F.col("best_odds") >= 1
+    unexplained = weighed.agg(F.avg(none_of_them)).first()[0] or 0.0
+    nobody = unexplained / (unexplained + _share_missed(confirmed, proposed, directory))
+    confidence = none_of_them * F.when(is_found, F.col("best_odds")).otherwise(nobody)
+    person = F.when(is_found, F.col("favourite")).alias("person_id")
+    return weighed.select(*NAME, person, confidence.alias("confidence"), "candidates")

@@ -129,3 +129,28 @@ def test_a_common_surname_does_not_pair_everybody_with_everybody(spark):
     tables = frame(spark, DELIVERY, *balls), frame(spark, PROFILE, *profiles)
     resolved = resolve_roster(*tables, frame(spark, NAME_REVIEW), None)
     assert bag(resolved, "candidates") == bag([(1,)] * len(middles))
+
+
+def test_a_further_profile_never_takes_a_candidate_away(spark):
+    jonathan, james = profile(full_name="Jonathan Roe"), profile(id=2, full_name="James Roe")
+    renamed = profile(full_name="Some One", country="Fiji")
+    outsiders = [profile(id=number, name="Jonny Roe", major_teams=None) for number in (3, 4)]
+    balls = frame(spark, DELIVERY, ball(batsman="Jonny Roe"))
+    for profiles, candidates in [([jonathan], 1), ([jonathan, james, renamed, *outsiders], 4)]:
+        known, reviews = frame(spark, PROFILE, *profiles), frame(spark, NAME_REVIEW)
+        jonny, unknown = sorted(resolve_roster(balls, known, reviews, None).collect())
+        assert jonny.candidates == candidates
+        assert unknown.candidates == 0 and unknown.confidence < 1
+
+
+def test_roster_confidence_tracks_the_share_right_on_held_out_verdicts(spark, large_folder):
+    reviews, profiles = read_extracts(spark, large_folder, "name_reviews", "players_info")
+    confirmed = reviews.where(is_held_out("review_id") & (F.col("is_same") == 1))
+    truth = confirmed.join(profiles.select("id").distinct(), F.expr("id = person_id"), "left")
+    truth = truth.select("team_name", without_marker("player_name").alias("player_name"), "id")
+    judged = queries.learned_roster_resolution(spark, large_folder).join(truth, list(NAME))
+    answers = judged.selectExpr("person_id <=> id AS right", "confidence").toPandas()
+    assert len(answers) >= 200 and answers.right.mean() >= 0.9
+    assert answers.confidence.mean() == pytest.approx(answers.right.mean(), abs=0.05)
+    sure = answers.confidence >= 0.9
+    assert answers[sure].right.mean() >= 0.95 > answers[~sure].right.mean()
