@@ -5,12 +5,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.broadcasts import broadcast_if_small
+from matchmart.operators.joins import join_null_safe
+
 # A key with more rows than this is hot.
 MAX_ROWS_PER_KEY = 10_000
-# Up to this many hot keys are told apart from the others. Beyond it, all keys count as hot.
+# Up to this many hot keys are told from the others by a filter, and more by a join.
 MAX_LISTED_KEYS = 1_000
 
 
+def split_hot_keys(
+    rows: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY, max_listed: int = MAX_LISTED_KEYS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit one task, and those of the others if there are any."""
+    sizes = rows.groupBy(key).count().where(F.col("count") > max_rows)
+    hot = [row[key] for row in sizes.orderBy(F.desc("count")).limit(max_listed + 1).collect()]
+    if not hot:
+        return rows, None
+    if len(hot) > max_listed:
+        keys = broadcast_if_small(sizes.select(key))
+        return join_null_safe(rows, keys, [key], "anti"), join_null_safe(rows, keys, [key], "semi")
+    values = [value for value in hot if value is not None]
+    is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(values))
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def gather_by_key(
     rows: DataFrame,
     key: str,
@@ -27,12 +46,6 @@ def gather_by_key(
     A count over the key column finds the hot keys first. Their rows are not gathered but reduced
     the usual way, partly before the shuffle and then spread over all tasks.
     """
-    sizes = rows.groupBy(key).count().where(F.col("count") > max_rows)
-    hot = [row[key] for row in sizes.orderBy(F.desc("count")).limit(max_listed + 1).collect()]
-    if not hot:
-        return reduce(rows.repartition(key))
-    if len(hot) > max_listed:
-        return reduce(rows)
-    values = [value for value in hot if value is not None]
-    is_hot = F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin(values))
-    return reduce(rows.where(~is_hot).repartition(key)).unionByName(reduce(rows.where(is_hot)))
+    usual, hot = split_hot_keys(rows, key, max_rows, max_listed)
+    gathered = reduce(usual.repartition(key))
+    return gathered if hot is None else gathered.unionByName(reduce(hot))

@@ -1,6 +1,5 @@
 """How an innings unfolded."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from matchmart.functions.keys import filled
 from matchmart.functions.scoring import legal_balls, runs_per_over, total, wickets
 from matchmart.models.deliveries import distinct_balls
 from matchmart.operators.ranking import running_sums
+from matchmart.operators.skew import MAX_ROWS_PER_KEY, split_hot_keys
 
 INNINGS = ("match_id", "inning")
 FIGURES = ("runs", "balls", "wickets")
@@ -32,12 +32,15 @@ def figures_per(deliveries: DataFrame, *place: str) -> DataFrame:
 def _unfolding(deliveries: DataFrame, place: Sequence[str], sums: dict[str, Column]) -> DataFrame:
     """``figures_per`` place, with running ``sums`` through the innings.
 
-    However many rows an innings has, it has no more places than the numbering allows.
+    A match is summed in the task that gathered it. Only oversized ones are cut into slices.
     """
-    extents = deliveries.agg(*(F.struct(F.min(name), F.max(name)) for name in place)).first()
-    places = math.prod(high - low + 1 for low, high in extents if low is not None)
-    figures = figures_per(deliveries.where(filled([*INNINGS, *place])), *place)
-    return running_sums(figures, INNINGS, place, sums, largest_group=places)
+
+    def summed(rows: DataFrame, largest: int | None) -> DataFrame:
+        return running_sums(figures_per(rows, *place), INNINGS, place, sums, largest)
+
+    usual, oversized = split_hot_keys(deliveries.where(filled([*INNINGS, *place])), "match_id")
+    gathered = summed(usual, MAX_ROWS_PER_KEY)
+    return gathered if oversized is None else gathered.unionByName(summed(oversized, None))
 
 
 def progress(deliveries: DataFrame) -> DataFrame:

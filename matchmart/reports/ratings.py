@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.broadcasts import broadcast_if_small
+from matchmart.operators.broadcasts import fits_broadcast
 from matchmart.operators.joins import join_skewed, stack
 from matchmart.reports.teams import fixtures, from_both_sides
 from matchmart.storage.scratch import materialize
@@ -55,14 +55,17 @@ def strength_ratings(matches: DataFrame, renames: DataFrame, tolerance: float =
         F.col("team_name").alias("rated"),
         ((1 - OPPONENT_WEIGHT) * F.col("wins") / F.col("games")).alias("earned"),
     )
-    terms = broadcast_if_small(stack(opponent_terms, own_terms))
+    terms = materialize(stack(opponent_terms, own_terms))
 
     current = F.sum(F.when(F.isnotnull("earned"), F.col("rating")))
     implied = F.sum("earned") + F.sum(F.col("weight") * F.col("rating"))
     ratings = records.select("team_name", F.lit(0.5).alias("rating"))
+    # The ratings are no larger than the records. If they fit, the terms are never shuffled.
+    are_few = fits_broadcast(records)
     for done, step in enumerate(step_sizes(tolerance), start=1):
+        rated = ratings.toDF("rated", "rating")
         ratings = (
-            join_skewed(ratings.toDF("rated", "rating"), terms, ["rated"])
+            join_skewed(terms, F.broadcast(rated) if are_few else rated, ["rated"])
             .groupBy("team_name")
             .agg((current + step * (implied - current)).alias("rating"))
         )

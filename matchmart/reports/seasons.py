@@ -43,6 +43,7 @@ def distinct_players(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
         pair("bowling_team", "fielder", True),
         pair("batsman", "bowler", False),
     )
+    # The sketches ignore repeats, but the join with the seasons would have to carry them all.
     per_match = deliveries.select("match_id", F.inline(pairs)).distinct()
     is_player = F.col("is_player")
     return (

@@ -7,6 +7,7 @@ import sqlite3
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 from typing import Protocol
 
@@ -18,6 +19,9 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from matchmart.functions.keys import quoted
 
+# The bins of one histogram of a JDBC table's split column.
+BINS = 1024
+
 
 class SourceTable(Protocol):
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
@@ -48,8 +52,8 @@ class CatalogTable:
 class JdbcTable:
     """A table read over ``connections`` connections, each taking a range of ``split_column``.
 
-    That column should be evenly spread, like a row number. ``options`` go to Spark's JDBC source:
-    user, password, fetch size and so on.
+    The ranges are cut from histograms of that integer column, so they hold about equally many rows
+    however its values are spread. ``options`` go to Spark's JDBC source: user, password and so on.
     """
 
     url: str
@@ -59,18 +63,35 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        options = {"url": self.url, "fetchsize": "10000", **self.options}
-        column = self.split_column
-        extent = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.table}"
-        lowest, highest = spark.read.load(format="jdbc", query=extent, **options).first()
-        if lowest is not None:
-            options |= {
-                "partitionColumn": column,
-                "lowerBound": int(lowest),
-                "upperBound": int(highest) + 1,
-                "numPartitions": self.connections,
-            }
-        return _declared(spark.read.load(format="jdbc", dbtable=self.table, **options), schema)
+        column, cuts = self.split_column, self._cuts(spark)
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        if cuts:
+            ranges += [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"]
+        reader = spark.read.options(**{"fetchsize": "10000", **self.options})
+        return _declared(reader.jdbc(self.url, self.table, predicates=ranges or None), schema)
+
+    def _extents(self, spark: SparkSession, source: str) -> list[tuple[int, int, int]]:
+        """Lowest value, highest value and rows of each group that a FROM clause gives."""
+        query = f"SELECT MIN(v) AS lowest, MAX(v) AS highest, COUNT(v) AS filled FROM {source}"
+        rows = spark.read.load(format="jdbc", url=self.url, query=query, **self.options).collect()
+        return sorted(tuple(map(int, row)) for row in rows if row[-1])
+
+    def _cuts(self, spark: SparkSession) -> list[int]:
+        """The values at which ranges begin. A bin with too many rows is binned again."""
+        values = f"(SELECT {self.split_column} AS v FROM {self.table}) split_values"
+        pending = self._extents(spark, values)
+        share = sum(rows for _, _, rows in pending) / self.connections
+        cuts, before = {}, 0
+        while pending:
+            low, high, rows = pending.pop(0)
+            if rows > share / 4 and low < high:
+                number = f"FLOOR((v - ({(low + high) // 2})) / {(high - low) // BINS + 1})"
+                binned = f"SELECT v, {number} AS b FROM {values} WHERE v BETWEEN {low} AND {high}"
+                pending[:0] = self._extents(spark, f"({binned}) binned GROUP BY b")
+            else:
+                cuts.setdefault((before + rows / 2) // share, low)
+                before += rows
+        return list(cuts.values())[1:]
 
 
 def _sqlite_text(column: StructField) -> str:

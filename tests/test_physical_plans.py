@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmart.catalog import all_queries
-from matchmart.models.deliveries import distinct_balls
+from matchmart.models.deliveries import already_distinct, distinct_balls
 from matchmart.models.scorecard import scorecard
 from matchmart.operators.broadcasts import broadcast_if_small, broadcast_limit
 from matchmart.operators.changes import increment
 from matchmart.operators.joins import join_skewed
 from matchmart.plans.capture import capture_deliveries
 from matchmart.plans.run import Run
+from matchmart.reports.innings import partnerships, progress
 from matchmart.schemas import DELIVERY, STAMP
 from matchmart.sources.extracts import read_extracts
 from tests.support import DAY1, DAY2, NO_BROADCASTS, ball, final_plan, frame, settings
@@ -48,6 +49,13 @@ def test_work_within_matches_needs_one_shuffle(plan_of, name):
     assert plan_of(name).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("report", [partnerships, progress])
+def test_an_outlying_over_leaves_all_innings_on_one_shuffle(spark, sample_folder, report):
+    [deliveries] = read_extracts(spark, sample_folder, "deliveries")
+    dirty = deliveries.union(frame(spark, DELIVERY, ball(over=2_000_000)))
+    assert final_plan(report(dirty)).count("Exchange") == 1
+
+
 def test_both_grains_of_the_scorecard_share_one_scan(spark, sample_folder):
     plan = final_plan(scorecard(*read_extracts(spark, sample_folder, "deliveries", "match_info")))
     assert len(re.findall(r"FileScan parquet \[match_id", plan)) == 1
@@ -69,7 +77,7 @@ def test_captured_deliveries_are_pruned_by_time_and_not_deduplicated_again(spark
     for time in (DAY1, DAY2):
         capture_deliveries(Run(warehouse, time), frame(spark, DELIVERY, ball(over=time.day)))
     newer = increment(warehouse.deliveries_cdc.read(), frame(spark, DELIVERY, ball()), STAMP, STAMP)
-    plan = final_plan(distinct_balls(newer, "over"))
+    plan = final_plan(distinct_balls(already_distinct(newer), "over"))
     assert f"PartitionFilters: [isnotnull({STAMP}" in plan and "Exchange" not in plan
 
 
