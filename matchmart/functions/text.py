@@ -15,9 +15,10 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(F.trim(text) == "", F.lit(True))
 
 
-def digits_as(text: Column, kind: DataType) -> Column:
+def digits_as(text: Column, kind: DataType, signed: bool = False) -> Column:
     """The number that a string of digits spells; null for other text and on overflow."""
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(kind))
+    sign = "-?" if signed else ""
+    return F.when(text.rlike(rf"\A{sign}[0-9]+\z"), text.try_cast(kind))
 
 
 def written_fields(line: Column) -> Column:

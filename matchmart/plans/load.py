@@ -4,24 +4,27 @@ Each load first replaces its stage table by the whole source, and only then the
 the stage. So a source is read just once, and if that fails the raw table stays as it was.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.functions.keys import wall_clock
+from matchmart.functions.keys import quoted, wall_clock
 from matchmart.operators.joins import stack
 from matchmart.plans.run import Run, check_names
 from matchmart.schemas import BALL, MATCH, PROFILE_RECORD, STAMP
-from matchmart.sources.csv_records import OTHER_FIELDS, parse_csv
+from matchmart.sources import csv_records
+from matchmart.sources.csv_records import CsvFormat
 from matchmart.sources.databases import SourceTable
 from matchmart.sources.json_records import parse_json_arrays, parse_json_lines
 from matchmart.sources.text_files import read_bodies, read_lines
+from matchmart.storage.scratch import materialize
 from matchmart.storage.table import Table
-from matchmart.storage.warehouse import Warehouse
+from matchmart.storage.warehouse import RAW_LAYER, Warehouse
 
-LOADS = ("deliveries", "match_info", "players_info")
+LOADS = RAW_LAYER
+PROFILE_FILES = CsvFormat(PROFILE_RECORD)
 
 
 @dataclass(frozen=True)
@@ -32,22 +35,32 @@ class Sources:
     matches: str
     players: str
     json_lines: bool = False
+    csv: CsvFormat = PROFILE_FILES
 
 
-def _publish_accepted(stage: Table, raw: Table, rejects: Table, columns: list[str]) -> None:
+def _staged(stage: Table, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Refill the stage, and read back the accepted and the rejected records."""
+    stage.replace(records)
     staged, is_rejected = stage.read(), F.isnotnull("reject_reason")
-    accepted = staged.where(~is_rejected).select(*columns)
-    raw.check_columns(accepted)
-    rejects.replace(staged.where(is_rejected).drop(*columns))
-    raw.replace(accepted)
+    return staged.where(~is_rejected), staged.where(is_rejected)
+
+
+def _replace_deliveries(run: Run, extract: DataFrame) -> None:
+    stamped = extract.select(*BALL.names).withColumn(STAMP, wall_clock(run.time))
+    run.warehouse.deliveries_stage.replace(stamped)
+    run.warehouse.deliveries.replace_from_stage()
 
 
 def load_deliveries(run: Run, source: SourceTable) -> None:
     """Replace the raw deliveries by the source's rows, stamped with the run's time."""
-    warehouse = run.warehouse
-    extract = source.read(warehouse.spark, BALL).withColumn(STAMP, wall_clock(run.time))
-    warehouse.deliveries_stage.replace(extract)
-    warehouse.deliveries.replace_from_stage()
+    _replace_deliveries(run, source.read(run.warehouse.spark, BALL))
+
+
+def load_extracts(run: Run, extracts: Mapping[str, DataFrame]) -> None:
+    """Replace the raw tables by extracts that are tables already, given under the same names."""
+    _replace_deliveries(run, extracts["deliveries"])
+    run.warehouse.match_info.replace(extracts["match_info"])
+    run.warehouse.players_info.replace(extracts["players_info"])
 
 
 def load_matches(warehouse: Warehouse, location: str, json_lines: bool = False) -> None:
@@ -56,16 +69,31 @@ def load_matches(warehouse: Warehouse, location: str, json_lines: bool = False)
         records = parse_json_lines(read_lines(warehouse.spark, location), MATCH)
     else:
         records = parse_json_arrays(read_bodies(warehouse.spark, location), MATCH)
-    stage = warehouse.match_info_stage
-    stage.replace(records)
-    _publish_accepted(stage, warehouse.match_info, warehouse.match_info_rejects, MATCH.names)
-
-
-def load_players(warehouse: Warehouse, location: str) -> None:
-    """Replace the raw profiles by the records of the CSV files, setting broken lines aside."""
-    stage, rejects = warehouse.players_info_stage, warehouse.players_info_rejects
-    stage.replace(parse_csv(read_lines(warehouse.spark, location), PROFILE_RECORD))
-    _publish_accepted(stage, warehouse.players_info, rejects, [*PROFILE_RECORD.names, OTHER_FIELDS])
+    accepted, rejected = _staged(warehouse.match_info_stage, records)
+    matches = accepted.select(*MATCH.names)
+    warehouse.match_info.check_columns(matches)
+    warehouse.match_info_rejects.replace(rejected.drop(*MATCH.names))
+    warehouse.match_info.replace(matches)
+
+
+def load_players(warehouse: Warehouse, location: str, layout: CsvFormat = PROFILE_FILES) -> None:
+    """Replace the raw profiles by the records of the CSV files.
+
+    Broken lines are set aside, and so is each file without a usable header, as a row without
+    ``line_no``. Only with ``columns_from_headers`` may the raw table's columns change.
+    """
+    lines = read_lines(warehouse.spark, location, "\n" if layout.multiline else None)
+    if layout.multiline:
+        lines = materialize(csv_records.whole_records(lines))
+    accepted, rejected = _staged(warehouse.players_info_stage, csv_records.parse_csv(lines, layout))
+    profiles = accepted.select("record.*")
+    if layout.columns_from_headers:
+        warehouse.players_info_columns.replace(csv_records.header_columns(lines))
+    else:
+        warehouse.players_info.check_columns(profiles)
+    files = csv_records.rejected_files(lines)
+    warehouse.players_info_rejects.replace(stack(rejected.drop("record"), files))
+    warehouse.players_info.replace(profiles)
 
 
 def load_sources(run: Run, sources: Sources, only: Collection[str] = LOADS) -> None:
@@ -74,11 +102,17 @@ def load_sources(run: Run, sources: Sources, only: Collection[str] = LOADS) -> N
     run.side_by_side(
         {"deliveries": lambda: load_deliveries(run, sources.deliveries)},
         {"match_info": lambda: load_matches(run.warehouse, sources.matches, sources.json_lines)},
-        {"players_info": lambda: load_players(run.warehouse, sources.players)},
+        {"players_info": lambda: load_players(run.warehouse, sources.players, sources.csv)},
         only=only,
     )
 
 
+def _counted(rejects: Table) -> DataFrame:
+    """A CSV file that is rejected whole counts by its records, not by its own row."""
+    rows = rejects.read()
+    return rows.where(F.isnotnull("line_no")) if "line_no" in rows.columns else rows
+
+
 def load_report(warehouse: Warehouse, only: Collection[str] = LOADS) -> DataFrame:
     """Per raw table, how many rows are ``loaded`` and how many files or lines were ``rejected``."""
     tables = warehouse.tables()
@@ -86,7 +120,7 @@ def load_report(warehouse: Warehouse, only: Collection[str] = LOADS) -> DataFram
     def counts(name: str) -> DataFrame:
         rows = tables[name].read().select(F.lit(True).alias("accepted"))
         if rejects := tables.get(f"{name}_rejects"):
-            rows = stack(rows, rejects.read().select(F.lit(False).alias("accepted")))
+            rows = stack(rows, _counted(rejects).select(F.lit(False).alias("accepted")))
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count_if("accepted").alias("loaded"),
@@ -97,11 +131,31 @@ def load_report(warehouse: Warehouse, only: Collection[str] = LOADS) -> DataFram
 
 
 def reject_report(warehouse: Warehouse) -> DataFrame:
-    """What to ask the suppliers for: per file and reason, how much was ``rejected``."""
+    """What to ask the suppliers for: per file and reason, how much was ``rejected``.
+
+    That is a number of lines, or 1 for a file that has none to count.
+    """
     rejects = {
         "match_info": warehouse.match_info_rejects,
         "players_info": warehouse.players_info_rejects,
     }
     named = [table.read().withColumn("table_name", F.lit(name)) for name, table in rejects.items()]
     reasons = stack(*named).groupBy("table_name", "file_name", "reject_reason")
-    return reasons.agg(F.count("*").alias("rejected"))
+    lines = F.nullif(F.count("line_no"), F.lit(0))
+    return reasons.agg(F.coalesce(lines, F.count("*")).alias("rejected"))
+
+
+def column_report(warehouse: Warehouse) -> DataFrame:
+    """After a load with ``columns_from_headers``: each column's files, rows and distinct values."""
+    raw = warehouse.players_info.read()
+    texts = F.array(*(F.col(quoted(name)).cast("string") for name in raw.columns))
+    values = raw.select(F.posexplode(texts).alias("place", "value")).groupBy("place", "value")
+    is_null = F.isnull("value")
+    figures = {
+        "filled_rows": F.sum(F.when(~is_null, F.col("count"))),
+        "null_rows": F.sum(F.when(is_null, F.col("count"))),
+        "distinct_values": F.count("value"),
+    }
+    per_column = values.count().groupBy(F.get(F.lit(raw.columns), "place")).agg(*figures.values())
+    named = per_column.toDF("column_name", *figures)
+    return warehouse.players_info_columns.read().join(named, "column_name", "left").fillna(0)

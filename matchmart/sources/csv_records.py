@@ -6,14 +6,16 @@ broken line is kept with the reason. The input is ``file_name``, ``line_no`` and
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from matchmart.functions.keys import quoted
 from matchmart.functions.text import digits_as, quotes_closed, unquoted, written_fields
 from matchmart.operators.broadcasts import broadcast_if_small
+from matchmart.operators.joins import stack
+from matchmart.operators.ranking import running_sums
 
 # The name given to an unnamed first column, which holds row numbers.
 ROW_NUMBER_COLUMN = "ROW_ID"
@@ -21,6 +23,27 @@ ROW_NUMBER_COLUMN = "ROW_ID"
 NULL_TOKENS = ("", "NA", "N/A", "null", "NaN", "None")
 # The column that keeps, by clean name, the fields for which the schema has no column.
 OTHER_FIELDS = "other_fields"
+# The reasons for which a whole file is rejected.
+NO_HEADER, COLLISION = "no header", "colliding column names"
+# Headers with more distinct names than this are taken for a mistake, not for a table's columns.
+MAX_COLUMNS = 10_000
+
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """How records become rows.
+
+    The columns are those of ``schema``, and ``other_fields``. With ``columns_from_headers`` they
+    are all that any header has, and ``schema`` only gives the types of those that aren't text.
+    With ``multiline``, quoted fields may hold line breaks. Integers are digits, and with
+    ``signed`` may follow a minus.
+    """
+
+    schema: StructType
+    null_tokens: Sequence[str] = NULL_TOKENS
+    columns_from_headers: bool = False
+    multiline: bool = False
+    signed: bool = False
 
 
 def _only_once(value: Column) -> Column:
@@ -28,6 +51,26 @@ def _only_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field spans, under the number of the first.
+
+    Lines must have been split at line feeds alone. One ends a record if the quotes up to its end
+    are even in number, which a running sum tells without reading a file in one task.
+    """
+    line, file, order = F.col("line"), ["file_name"], ["line_no"]
+    own_quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    counted = running_sums(lines, file, order, {"quotes": own_quotes})
+    opens, closes = (F.col("quotes") - own_quotes) % 2 == 0, F.col("quotes") % 2 == 0
+
+    pieces = running_sums(counted.where(~(opens & closes)), file, order, {"no": opens.cast("int")})
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    joined = pieces.groupBy("file_name", "no").agg(
+        F.min("line_no").alias("line_no"), F.array_join(in_order["line"], "\n").alias("line")
+    )
+    records = stack(counted.where(opens & closes), joined)
+    return records.select("file_name", "line_no", F.regexp_replace(line, r"\r\z", "").alias("line"))
+
+
 def clean_names(raw_names: Column) -> Column:
     """Header fields as column names: spaces and hyphens become underscores, case is kept."""
 
@@ -50,6 +93,24 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _collides() -> Column:
+    return F.size(F.array_distinct("lower_names")) < F.size("lower_names")
+
+
+def header_columns(lines: DataFrame) -> DataFrame:
+    """Each ``column_name`` in the accepted headers, in lower case, and in how many ``files``."""
+    names = headers(lines).where(~_collides()).select(F.explode("lower_names").alias("column_name"))
+    return names.where("column_name != ''").groupBy("column_name").agg(F.count("*").alias("files"))
+
+
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``reject_reason`` of the files without a usable header."""
+    collisions = headers(lines).select("file_name", _collides().alias("collides"))
+    judged = lines.select("file_name").distinct().join(collisions, "file_name", "left")
+    reason = F.when(F.isnull("collides"), NO_HEADER).when(F.col("collides"), COLLISION)
+    return judged.select("file_name", reason.alias("reject_reason")).dropna()
+
+
 def column_names(lines: DataFrame) -> DataFrame:
     """One row per header field, with its clean name and whether another field has it too."""
 
@@ -84,7 +145,7 @@ def split_records(lines: DataFrame, **from_header: Column) -> DataFrame:
     )
     line, written = F.col("line"), F.col("written")
     reason = (
-        F.when(F.isnull("width"), "no header")
+        F.when(F.isnull("width"), NO_HEADER)
         .when(~quotes_closed(line, written), "unclosed quote")
         .when(F.size(written) > F.col("width"), "surplus fields")
     )
@@ -101,36 +162,55 @@ def index_of(lower_name: Column | str) -> Column:
     return (F.array_position("lower_names", lower_name) - 1).cast("int")
 
 
-def parse_csv(
-    lines: DataFrame, schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """One row per record: its place, ``reject_reason``, ``rejected_line`` and ``schema``.
+def _columns(lines: DataFrame, layout: CsvFormat) -> list[StructField]:
+    if not layout.columns_from_headers:
+        return layout.schema.fields
+    listed = header_columns(lines).orderBy("column_name").limit(MAX_COLUMNS + 1).collect()
+    if len(listed) > MAX_COLUMNS:
+        raise ValueError(f"the headers name more than {MAX_COLUMNS} columns")
+    kinds = {field.name.lower(): field.dataType for field in layout.schema}
+    # A table needs a column even if no file was accepted.
+    names = [row.column_name for row in listed] or [ROW_NUMBER_COLUMN.lower()]
+    return [StructField(name, kinds.get(name, StringType())) for name in names]
+
+
+def parse_csv(lines: DataFrame, layout: CsvFormat) -> DataFrame:
+    """One row per record: its place, ``reject_reason``, ``rejected_line`` and a struct ``record``.
 
-    Fields go to the column with their clean name, or else to ``other_fields``. Absent columns and
-    missing trailing fields are null. All records of a file whose clean names collide are rejected.
+    Fields go to the column with their clean name. Absent columns and missing trailing fields are
+    null. All records of a file whose clean names collide are rejected.
     """
-    declared = F.lit([name.lower() for name in schema.names])
+    columns = _columns(lines, layout)
+    declared = F.lit([field.name.lower() for field in columns])
     undeclared = F.array_except("lower_names", declared)
     records = split_records(
         lines,
         indexes=F.transform(declared, index_of),
         other_indexes=F.map_from_arrays(undeclared, F.transform(undeclared, index_of)),
-        collision=F.size(F.array_distinct("lower_names")) < F.size("lower_names"),
+        collision=_collides(),
     )
-    reason = F.when(F.col("collision"), "colliding column names").otherwise(F.col("reject_reason"))
-    texts = F.transform("fields", lambda text: F.when(~text.isin(*null_tokens), text))
+    reason = F.when(F.col("collision"), COLLISION).otherwise(F.col("reject_reason"))
+    in_quotes = ('"' + token.replace('"', '""') + '"' for token in layout.null_tokens)
+    written_nulls = [F.lit(token) for token in (*layout.null_tokens, *in_quotes)]
+
+    def text_at(index: Column) -> Column:
+        written = F.get("written", index)
+        return F.when(~written.isin(*written_nulls), unquoted(written))
 
     def value(place: int, field: StructField) -> Column:
-        text, kind = f"get(texts, indexes[{place}])", field.dataType
+        text, kind = text_at(F.expr(f"indexes[{place}]")), field.dataType
         if isinstance(kind, IntegralType):
-            return digits_as(F.expr(text), kind).alias(field.name)
-        return F.expr(f"try_cast({text} AS {kind.simpleString()}) AS {quoted(field.name)}")
-
-    return records.withColumns({"reject_reason": reason, "texts": texts}).select(
+            return digits_as(text, kind, layout.signed).alias(field.name)
+        return text.try_cast(kind.simpleString()).alias(field.name)
+
+    values = [value(place, field) for place, field in enumerate(columns)]
+    if not layout.columns_from_headers:
+        others = F.transform_values("other_indexes", lambda _, at: text_at(at))
+        values.append(others.alias(OTHER_FIELDS))
+    return records.withColumn("reject_reason", reason).select(
         "file_name",
         "line_no",
         "reject_reason",
         F.when(F.isnotnull("reject_reason"), F.col("line")).alias("rejected_line"),
-        *(value(place, field) for place, field in enumerate(schema)),
-        F.transform_values("other_indexes", lambda _, at: F.get("texts", at)).alias(OTHER_FIELDS),
+        F.struct(*values).alias("record"),
     )

@@ -1,9 +1,14 @@
 """Exported text files as rows, from a folder or from a Parquet archive of such a folder.
 
+A file's name is its path below the folder, so files in different subfolders are never confused.
 A location that ends in ``.parquet`` is an archive: it already holds the rows that reading the
 folder would give, and spares the cluster millions of small files.
 """
 
+import re
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,42 +16,55 @@ from matchmart.operators.broadcasts import broadcast_if_small
 from matchmart.operators.joins import stack, without_partner
 from matchmart.schemas import FILE_BODY, FILE_LINE
 from matchmart.sources.file_streams import file_stream
+from matchmart.storage.files import Folder
 from matchmart.storage.scratch import materialize
 
+WITH_SUBFOLDERS = {"recursiveFileLookup": True}
+
 
 def _is_archive(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _file_name(uri: str) -> Column:
-    escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+def _file_name(spark: SparkSession, location: str, uri: str = "_metadata.file_path") -> Column:
+    """A file's path without the folders that ``location`` spells out before any wildcard."""
+    fixed = re.split(r"[*?\[{]", unquote(urlsplit(Folder(spark, location).uri()).path) + "/")[0]
+    leading = rf"^[^/]*(//[^/]*)?+(/[^/]+){{0,{fixed.count('/') - 1}}}/"
+    escaped = F.replace(F.regexp_replace(uri, leading, ""), F.lit("+"), F.lit("%2B"))
     return F.url_decode(escaped).alias("file_name")
 
 
-def _bodies(text: DataFrame) -> DataFrame:
-    return text.select(_file_name("_metadata.file_path"), F.col("value").alias("body"))
+def _bodies(text: DataFrame, location: str) -> DataFrame:
+    return text.select(_file_name(text.sparkSession, location), F.col("value").alias("body"))
+
+
+def _empty_files(text: DataFrame, filled: DataFrame, location: str) -> DataFrame:
+    """Scans pass over empty files, so these are only found in the listing that Spark has made."""
+    spark = text.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
+    names = listed.select(_file_name(spark, location, "uri"))
+    return without_partner(names, filled, ["file_name"])
 
 
 def read_bodies(spark: SparkSession, location: str) -> DataFrame:
     """``file_name`` and ``body`` of every file. The body of an empty file is null."""
     if _is_archive(location):
         return spark.read.schema(FILE_BODY).parquet(location)
-    text = spark.read.text(location, wholetext=True)
-    # Scans pass over empty files, so these are only found in Spark's listing of the folder.
-    listed = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-    scanned = spark.read.format("binaryFile").load(location)
-    filled = scanned.select(_file_name("_metadata.file_path"))
-    empty = without_partner(listed.select(_file_name("uri")), filled, ["file_name"])
-    return stack(_bodies(text), empty)
+    text = spark.read.text(location, wholetext=True, **WITH_SUBFOLDERS)
+    scanned = spark.read.load(location, "binaryFile", **WITH_SUBFOLDERS)
+    filled = scanned.select(_file_name(spark, location))
+    return stack(_bodies(text, location), _empty_files(text, filled, location))
 
 
 def stream_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``body`` of the non-empty files of a folder, as they arrive."""
-    return _bodies(file_stream(spark).text(folder, wholetext=True))
+    return _bodies(file_stream(spark).text(folder, wholetext=True, **WITH_SUBFOLDERS), folder)
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of every line.
+def read_lines(spark: SparkSession, location: str, line_end: str | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line``. An empty file has one empty line.
+
+    Lines end in CR, LF or both, unless ``line_end`` says what they end in.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     line counts of the file's earlier blocks, so no file is gathered in one task. The text is
@@ -54,8 +72,9 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """
     if _is_archive(location):
         return spark.read.schema(FILE_LINE).parquet(location)
+    text = spark.read.text(location, lineSep=line_end, **WITH_SUBFOLDERS)
     lines = materialize(
-        spark.read.text(location).select(
+        text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
@@ -66,9 +85,11 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
         F.count("*").alias("size"), F.max("place").alias("last")
     )
     so_far = F.sum("size").over(Window.partitionBy("uri").orderBy("block"))
-    shifts = blocks.select(
-        "uri", "block", _file_name("uri"), (so_far - F.col("last")).alias("shift")
-    )
+    name, shift = _file_name(spark, location, "uri"), (so_far - F.col("last")).alias("shift")
+    shifts = broadcast_if_small(blocks.select("uri", "block", name, shift))
     line_no = (F.col("place") + F.col("shift")).cast("int").alias("line_no")
-    shifted = lines.join(broadcast_if_small(shifts), ["uri", "block"])
-    return shifted.select("file_name", line_no, "line")
+    empty = _empty_files(text, shifts, location)
+    return stack(
+        lines.join(shifts, ["uri", "block"]).select("file_name", line_no, "line"),
+        empty.withColumns({"line_no": F.lit(1), "line": F.lit("")}),
+    )

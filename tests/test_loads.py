@@ -1,14 +1,19 @@
 """Loads replace their raw table or leave it alone, each independently of the others."""
 
+import csv
+import io
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from matchmart.plans import load, mart
 from matchmart.plans.run import DONE, FAILED, Run
+from matchmart.sources.csv_records import CsvFormat
 from matchmart.sources.databases import ParquetTable
 from matchmart.storage.table import SchemaMismatch
-from tests.support import DAY1, DAY2, bag, ball, breaking_off, write_extracts, write_files
+from tests.support import DAY1, DAY2, bag, ball, breaking_off, settings, write_extracts, write_files
 
 REPORT = bag([("deliveries", 2, 0), ("match_info", 1, 1), ("players_info", 2, 1)])
 
@@ -46,6 +51,49 @@ def test_a_second_load_replaces_the_first(warehouse, sources):
     assert bag(warehouse.players_info.read(), "other_fields.cap_no") == bag(zip(["12", None]))
 
 
+def test_like_named_files_keep_their_own_headers_and_useless_ones_are_listed(warehouse, sources):
+    files = {"day=1/p.csv": "NAME,COUNTRY\nAl,Peru", "day=2/p.csv": "COUNTRY,NAME\nFiji,Bo"}
+    files |= {"empty.csv": "", "clash.csv": "Full name,Full-name", "both.csv": "ID,id\n1,1\n2,2"}
+    load.load_matches(warehouse, sources.matches)
+    load.load_players(warehouse, write_files(Path(sources.players).with_name("days"), files))
+    profiles = bag(warehouse.players_info.read(), "name", "country")
+    assert profiles == bag([("Al", "Peru"), ("Bo", "Fiji")])
+    assert bag(load.load_report(warehouse, ["players_info"])) == bag([("players_info", 2, 2)])
+    assert bag(load.reject_report(warehouse)) == bag(
+        [
+            ("match_info", "bad.json", "not a complete array of objects", 1),
+            ("players_info", "empty.csv", "no header", 1),
+            ("players_info", "clash.csv", "colliding column names", 1),
+            ("players_info", "both.csv", "colliding column names", 2),
+        ]
+    )
+
+
+def test_every_header_column_can_be_a_column_of_its_own(warehouse, tmp_path):
+    files = {"a.csv": "ID,write,a.b (c),\n1,x,?\n2,x,NA", "b.csv": "id,file name", "c.csv": "z,Z"}
+    layout = CsvFormat(StructType.fromDDL("id int"), ["?"], columns_from_headers=True)
+    load.load_players(warehouse, write_files(tmp_path / "players", files), layout)
+    raw = warehouse.players_info.read()
+    assert raw.columns == ["a.b_(c)", "file_name", "id", "write"]
+    assert bag(raw) == bag([(None, None, 1, "x"), ("NA", None, 2, "x")])
+    assert bag(load.column_report(warehouse)) == bag(
+        zip(raw.columns, [1, 1, 2, 1], [1, 0, 2, 2], [1, 2, 0, 0], [1, 0, 2, 1])
+    )
+
+
+def test_quoted_line_breaks_survive_any_split_of_the_file(spark, warehouse, tmp_path):
+    values = ["a\nb", "c\r\n\r\n", '"\n",\n""', "\r", " plain\\ ", "\n"]
+    records, text = list(enumerate(values * 50)), io.StringIO()
+    csv.writer(text).writerows([("id", "name"), *records])
+    folder = write_files(tmp_path / "players", {"a.csv": text.getvalue() + '1,"cut\noff'})
+    layout = CsvFormat(StructType.fromDDL("id int, name string"), multiline=True)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "333"}):
+        load.load_players(warehouse, folder, layout)
+    assert bag(warehouse.players_info.read(), "id", "name") == bag(records)
+    rejected = bag(warehouse.players_info_rejects.read(), "reject_reason", "rejected_line")
+    assert rejected == bag([("unclosed quote", '1,"cut\noff')])
+
+
 def test_a_failed_load_stops_the_models_but_not_the_other_loads(warehouse, sources, tmp_path):
     run = Run(warehouse, DAY1)
     with pytest.raises(ExceptionGroup):

@@ -4,6 +4,7 @@ import sqlite3
 from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchmart.schemas import BALL, FILE_LINE, MATCH
 from matchmart.sources.csv_records import column_names
@@ -55,7 +56,17 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         lines = read_lines(spark, write_files(tmp_path, files))
     expected = [("long.csv", number, line) for number, line in enumerate(long, start=1)]
-    assert bag(lines) == bag([*expected, ("short é.csv", 1, "head"), ("short é.csv", 2, "row")])
+    expected += [("short é.csv", 1, "head"), ("short é.csv", 2, "row"), ("empty.csv", 1, "")]
+    assert bag(lines) == bag(expected)
+
+
+@pytest.mark.parametrize(
+    "location, names",
+    [("", ["a/x", "b/x", "y"]), ("/*/x", ["a/x", "b/x"]), ("/a/x", ["x"]), ("/b/", ["x"])],
+)
+def test_a_file_is_named_by_its_path_below_the_location(spark, tmp_path, location, names):
+    folder = write_files(tmp_path / "in box", {"a/x": "[]", "b/x": "", "y": "[]"})
+    assert bag(read_bodies(spark, folder + location), "file_name") == bag(zip(names))
 
 
 def test_collisions_are_found_in_a_very_wide_header(spark):
@@ -88,12 +99,14 @@ def test_a_catalog_table_is_read_in_the_declared_order(spark):
     assert bag(CatalogTable("reversed").read(spark, BALL)) == bag(values(BALLS))
 
 
-def test_a_jdbc_table_is_read_whole_over_several_connections(spark, tmp_path):
+def test_a_jdbc_table_is_read_whole_in_even_ranges_despite_an_outlier(spark, tmp_path):
     # Derby comes with Spark, and in this form is only memory within the session's process.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:scores;create=true"
-    upper_case = frame(spark, BALL, *BALLS).toDF(*map(str.upper, BALL.names))
+    balls = [*BALLS, ball(match_id=10**17)]
+    upper_case = frame(spark, BALL, *balls).toDF(*map(str.upper, BALL.names))
     upper_case.coalesce(1).write.jdbc(url, "deliveries")
     rows = JdbcTable(url, "deliveries", "match_id", connections=4).read(spark, BALL)
     assert rows.dtypes == frame(spark, BALL).dtypes and rows.rdd.getNumPartitions() == 4
-    assert bag(rows) == bag(values(BALLS))
+    assert bag(rows) == bag(values(balls))
+    assert max(bag(rows.select(F.spark_partition_id())).values()) <= 13
