@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchmart import schemas
 from matchmart.catalog import all_queries
+from matchmart.models.deliveries import already_distinct
+from matchmart.models.facts import delivery_facts
 from matchmart.plans import history, load, mart, refresh
+from matchmart.plans.drift import measure_drift
+from matchmart.plans.publish import Publication
 from matchmart.plans.run import Run
 from matchmart.quality.integrity import check_mart
 from matchmart.quality.validation import quarantine_deliveries
 from matchmart.session import job_session
+from matchmart.sources.csv_records import NULL_TOKENS, CsvFormat
 from matchmart.sources.databases import (
     CatalogTable,
     JdbcTable,
@@ -26,7 +31,7 @@ from matchmart.sources.databases import (
 )
 from matchmart.sources.file_streams import stream_parquet
 from matchmart.sources.text_files import stream_bodies
-from matchmart.storage.warehouse import Warehouse
+from matchmart.storage.warehouse import TARGETS, Warehouse
 from matchmart.streaming import deliveries as delivery_feeds
 from matchmart.streaming import matches as match_feeds
 
@@ -45,8 +50,14 @@ FEEDS = {
 }
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    if args.target:
+        return Warehouse.of_target(spark, args.warehouse, args.target)
+    return Warehouse(spark, args.warehouse)
+
+
 def _run(spark: SparkSession, args: Namespace) -> Run:
-    return Run(Warehouse(spark, args.warehouse), args.time, args.resume)
+    return Run(_warehouse(spark, args), args.time, args.resume)
 
 
 def _delivery_source(args: Namespace) -> SourceTable:
@@ -61,7 +72,9 @@ def _delivery_source(args: Namespace) -> SourceTable:
 
 
 def _sources(args: Namespace) -> load.Sources:
-    return load.Sources(_delivery_source(args), args.matches, args.players, args.json_lines)
+    files = {"columns_from_headers": args.all_columns, "multiline": args.multiline}
+    csv = CsvFormat(schemas.PROFILE_RECORD, args.null_tokens, **files)
+    return load.Sources(_delivery_source(args), args.matches, args.players, args.json_lines, csv)
 
 
 def _renames(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -74,7 +87,7 @@ def _options(spark: SparkSession, args: Namespace) -> mart.Options:
         full_refresh=args.full_refresh,
         append_roster=args.append_roster,
         rename_scoresheets=args.rename_scoresheets,
-        catalog_schema=args.register,
+        publication=args.register and Publication(args.register, args.target),
     )
 
 
@@ -115,15 +128,28 @@ def history_command(spark: SparkSession, args: Namespace) -> None:
 
 def check_command(spark: SparkSession, args: Namespace) -> None:
     """Quarantine broken deliveries, and check the mart's keys and foreign keys."""
-    warehouse = Warehouse(spark, args.warehouse)
-    captured = warehouse.deliveries_cdc.read(), warehouse.match_info_cdc.read()
+    warehouse = _warehouse(spark, args)
+    captured = already_distinct(warehouse.deliveries_cdc.read()), warehouse.match_info_cdc.read()
     quarantine_deliveries(warehouse, *captured)
     _emit(check_mart(warehouse), args)
 
 
+def facts_command(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the ball-by-ball fact table from the capture tables."""
+    warehouse = _warehouse(spark, args)
+    balls, matches, profiles = (warehouse.tables()[name].read() for name in mart.CAPTURE_LAYER)
+    warehouse.delivery_facts.replace(delivery_facts(already_distinct(balls), matches, profiles))
+
+
+def drift_command(spark: SparkSession, args: Namespace) -> None:
+    """Compare the mart with a rebuild from the raw tables alone. Nothing stored is changed."""
+    options = mart.Options(_renames(spark, args), rename_scoresheets=args.rename_scoresheets)
+    _emit(measure_drift(_warehouse(spark, args), options), args)
+
+
 def stream_command(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table up to date from folders in which files arrive."""
-    warehouse, (kind, inputs) = Warehouse(spark, args.warehouse), FEEDS[args.feed]
+    warehouse, (kind, inputs) = _warehouse(spark, args), FEEDS[args.feed]
     static = [warehouse.players_info_cdc.read()] if kind is delivery_feeds.UnknownNames else []
     streams = [
         stream_bodies(spark, folder)
@@ -138,7 +164,7 @@ def sql_command(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the stored tables."""
     # Opening a table lists all its files, so only those that the statement may name are opened.
     words = re.findall(r"\w+", args.statement.lower())
-    Warehouse(spark, args.warehouse).create_views(only=words)
+    _warehouse(spark, args).create_views(only=words)
     _emit(spark.sql(args.statement), args)
 
 
@@ -149,23 +175,24 @@ def query_command(spark: SparkSession, args: Namespace) -> None:
 
 def status_command(spark: SparkSession, args: Namespace) -> None:
     """Print the state of each step of a run."""
-    for step, state in Run(Warehouse(spark, args.warehouse), args.time).states().items():
+    for step, state in Run(_warehouse(spark, args), args.time).states().items():
         print(step, state)
 
 
 def compact_command(spark: SparkSession, args: Namespace) -> None:
     """Make the merged tables cheap to read again. No other job may be writing them."""
-    Warehouse(spark, args.warehouse).compact()
+    _warehouse(spark, args).compact()
 
 
 def obsolete_command(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that no table needs any more. Removing them is left to you."""
-    for folder in Warehouse(spark, args.warehouse).obsolete_folders():
+    for folder in _warehouse(spark, args).obsolete_folders():
         print(folder)
 
 
 def _warehouse_argument(command: ArgumentParser) -> None:
     command.add_argument("warehouse", help="the folder that holds all tables")
+    command.add_argument("--target", choices=TARGETS, help="work in this environment's subfolder")
 
 
 def _run_arguments(command: ArgumentParser) -> None:
@@ -180,6 +207,9 @@ def _source_arguments(command: ArgumentParser) -> None:
     add("--matches", required=True, help="a folder of JSON files")
     add("--players", required=True, help="a folder of CSV files")
     add("--json-lines", action="store_true", help="the JSON files hold one object per line")
+    add("--all-columns", action="store_true", help="store every CSV column as a column")
+    add("--multiline", action="store_true", help="quoted CSV fields may hold line breaks")
+    add("--null-tokens", nargs="*", default=NULL_TOKENS, help="the CSV fields that mean null")
     add("--table", default="deliveries", help="the table in the database")
     add("--split-column", default="match_id", help="the integer column that JDBC reads in ranges")
     add("--connections", type=int, default=JdbcTable.connections, help="parallel JDBC reads")
@@ -195,7 +225,7 @@ def _mart_arguments(command: ArgumentParser) -> None:
     add = command.add_argument
     add("--append-roster", action="store_true", help="keep the roster rows of earlier runs")
     add("--rename-scoresheets", action="store_true", help="apply the renames to the roster too")
-    add("--register", metavar="SCHEMA", help="show the mart tables in this schema of the catalog")
+    add("--register", metavar="PROJECT", help="show the tables in the catalog under this prefix")
 
 
 def _output_arguments(command: ArgumentParser) -> None:
@@ -227,9 +257,14 @@ def parser() -> ArgumentParser:
     command(check_command, _warehouse_argument, _output_arguments)
     command(sql_command, _warehouse_argument, _output_arguments).add_argument("statement")
     command(status_command, _warehouse_argument).add_argument("time", type=datetime.fromisoformat)
+    command(facts_command, _warehouse_argument)
     command(compact_command, _warehouse_argument)
     command(obsolete_command, _warehouse_argument)
 
+    drift = command(drift_command, _warehouse_argument, _output_arguments)
+    drift.add_argument("--renames", help="as given to build")
+    drift.add_argument("--rename-scoresheets", action="store_true", help="as given to build")
+
     stream = command(stream_command, _warehouse_argument)
     stream.add_argument("feed", choices=FEEDS)
     stream.add_argument("folders", nargs="+", help="for enrichment: deliveries, then matches")

@@ -6,19 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from matchmart.models import dimensions, points
+from matchmart.models.deliveries import already_distinct
 from matchmart.models.dimensions import SOURCE_STAMP
 from matchmart.models.scorecard import scorecard
 from matchmart.operators.changes import increment, new_rows
 from matchmart.people.roster import game_players
 from matchmart.plans import capture
 from matchmart.plans.load import Sources, load_sources
+from matchmart.plans.publish import Publication
 from matchmart.plans.run import Run, check_names
 from matchmart.schemas import STAMP
 from matchmart.storage.table import KeyedTable, Table
-from matchmart.storage.warehouse import Warehouse
+from matchmart.storage.warehouse import CAPTURE_LAYER, MART_LAYER, Warehouse
 
-CAPTURE_LAYER = ("deliveries_cdc", "match_info_cdc", "players_info_cdc")
-MART_LAYER = ("team", "game", "person", "scorecard", "points_table_season", "season", "game_player")
 MODELS = CAPTURE_LAYER + MART_LAYER
 
 
@@ -29,15 +29,15 @@ class Options:
     ``renames`` lists clubs by ``new_name`` and ``old_name``. ``full_refresh`` rebuilds the
     merged tables from all captured rows, so that new renames reach old ones; the capture tables
     are history and are never rebuilt. ``append_roster`` keeps earlier runs' ``game_player`` rows.
-    ``rename_scoresheets`` lists the players of a renamed club under its old name.
-    ``catalog_schema`` names an existing schema in which to register the mart tables once built.
+    ``rename_scoresheets`` lists the players of a renamed club under its first name.
+    ``publication`` gives the raw, capture and mart tables names in the catalog once built.
     """
 
     renames: DataFrame | None = None
     full_refresh: bool = False
     append_roster: bool = False
     rename_scoresheets: bool = False
-    catalog_schema: str | None = None
+    publication: Publication | None = None
 
 
 def update_team(warehouse: Warehouse, options: Options = Options()) -> None:
@@ -76,8 +76,8 @@ def _store(table: KeyedTable, rows: DataFrame, options: Options) -> None:
 
 
 def build_scorecard(warehouse: Warehouse) -> None:
-    rows = scorecard(warehouse.deliveries_cdc.read(), warehouse.match_info_cdc.read())
-    warehouse.scorecard.replace(rows)
+    balls = already_distinct(warehouse.deliveries_cdc.read())
+    warehouse.scorecard.replace(scorecard(balls, warehouse.match_info_cdc.read()))
 
 
 def build_points_table(warehouse: Warehouse) -> None:
@@ -90,7 +90,7 @@ def build_season(warehouse: Warehouse) -> None:
 
 def build_game_player(warehouse: Warehouse, options: Options = Options()) -> None:
     rows = game_players(
-        warehouse.deliveries_cdc.read(),
+        already_distinct(warehouse.deliveries_cdc.read()),
         warehouse.match_info_cdc.read(),
         warehouse.players_info_cdc.read(),
         warehouse.team.read(),
@@ -139,9 +139,8 @@ def build_models(
         {"scorecard": lambda: build_scorecard(warehouse)},
         only=only,
     )
-    if options.catalog_schema:
-        for name in (name for name in MART_LAYER if name in only):
-            warehouse.tables()[name].register(f"{options.catalog_schema}.{name}")
+    if options.publication:
+        options.publication.publish(warehouse)
 
 
 def sources_to_mart(run: Run, sources: Sources, options: Options = Options()) -> None:

@@ -4,11 +4,14 @@ An incremental job runs twice, a day apart: on the earlier extracts, then on the
 What comes back is read from the stored tables.
 """
 
+import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchmart.functions.keys import wall_clock
 from matchmart.models.dimensions import SOURCE_STAMP
@@ -16,13 +19,17 @@ from matchmart.operators.changes import increment
 from matchmart.operators.joins import stack
 from matchmart.people.roster import ROSTER_COLUMNS
 from matchmart.plans import capture, history, load, mart, refresh
+from matchmart.plans.drift import measure_drift
 from matchmart.plans.drill import run_with_stops
+from matchmart.plans.publish import SCHEMA_OF, Publication
 from matchmart.plans.run import Run
 from matchmart.quality.integrity import check_mart
 from matchmart.reports.seasons import season_summary
 from matchmart.schemas import PROFILE, STAMP
+from matchmart.sources.csv_records import CsvFormat
 from matchmart.sources.databases import ParquetTable
 from matchmart.sources.extracts import extract_path, read_extract, read_extracts
+from matchmart.storage.scratch import scratch_folder
 from matchmart.storage.warehouse import Warehouse
 
 FIRST_RUN, SECOND_RUN, THIRD_RUN = (datetime(2025, 1, day) for day in (1, 2, 3))
@@ -74,6 +81,14 @@ def load_players_csv(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.players_info.read().select("row_id", *PROFILE.names, *career)
 
 
+def load_players_all_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """What each column holds once every column of the CSV files is loaded as text."""
+    warehouse = Warehouse.temporary(spark)
+    as_text = CsvFormat(StructType(), columns_from_headers=True)
+    load.load_players(warehouse, _sources(folder).players, as_text)
+    return load.column_report(warehouse)
+
+
 def load_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """What was loaded and rejected by loading all three sources."""
     warehouse = Warehouse.temporary(spark)
@@ -163,6 +178,31 @@ def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
     return stack(*counts)
 
 
+def publish_named_tables(spark: SparkSession, folder: str, target: str = "dev") -> DataFrame:
+    """The rows that SQL finds under each table's name in the catalog after each of two runs."""
+    warehouse = Warehouse.of_target(spark, scratch_folder(spark), target)
+    publication = Publication(f"replay_{uuid.uuid4().hex}", target)
+    options, counts = replace(_options(spark, folder), publication=publication), []
+    for run_no, (run, raw) in enumerate(_runs(warehouse, folder), start=1):
+        load.load_extracts(run, raw)
+        mart.build_models(run, options)
+        selects = (
+            f"SELECT {run_no}, '{schema}', '{name}', count(*) FROM {publication.name(name)}"
+            for name, schema in SCHEMA_OF.items()
+        )
+        counts += spark.sql(" UNION ALL ".join(selects)).collect()
+    columns = "run_no int, schema_name string, table_name string, row_count long"
+    return spark.createDataFrame(counts, columns)
+
+
+def mart_source_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How the mart that two runs have kept differs from a rebuild of the current extracts."""
+    warehouse, options = Warehouse.temporary(spark), _options(spark, folder)
+    for run, raw in _runs(warehouse, folder):
+        mart.build_models(run, options, extracts=raw)
+    return measure_drift(warehouse, options, raw)
+
+
 def mart_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that break a key or a foreign key, in a mart built from the current extracts."""
     warehouse = Warehouse.temporary(spark)

@@ -5,7 +5,14 @@ from matchmart.models.sql import GAME_PLAYER_ROLES, points_table, scorecard
 from matchmart.people.sql import people_tables, roster
 from matchmart.quality.integrity import FOREIGN_KEYS, KEYS
 from matchmart.schemas import PROFILE, PROFILE_RECORD
-from matchmart.sources.sql import CSV_RECORDS, JSON_FILES, JSON_MATCHES, csv_value
+from matchmart.sources.sql import (
+    CSV_HEADERS,
+    CSV_RECORDS,
+    JSON_FILES,
+    JSON_MATCHES,
+    NULL_TOKENS,
+    csv_value,
+)
 
 _FIRST, _SECOND, _THIRD = (f"TIMESTAMP '2025-01-0{day} 00:00:00'" for day in (1, 2, 3))
 
@@ -37,6 +44,21 @@ SELECT {", ".join(csv_value(PROFILE_RECORD[name]) for name in _SHOWN)}
 FROM {CSV_RECORDS} WHERE reject_reason IS NULL
 """
 
+LOAD_PLAYERS_ALL_COLUMNS = f"""
+WITH records AS (FROM {CSV_RECORDS} WHERE reject_reason IS NULL), named AS (
+    SELECT unnest(lowered) AS column_name FROM {CSV_HEADERS}
+    WHERE list_unique(lowered) = len(lowered)
+), filled AS (
+    FROM (SELECT unnest(lowered) AS column_name, unnest(fields) AS field FROM records)
+    WHERE field NOT IN ({NULL_TOKENS})
+)
+SELECT column_name, files, count(field) AS filled_rows,
+       (SELECT count(*) FROM records) - count(field) AS null_rows,
+       count(DISTINCT field) AS distinct_values
+FROM (SELECT column_name, count(*) AS files FROM named WHERE column_name <> '' GROUP BY ALL)
+LEFT JOIN filled USING (column_name) GROUP BY column_name, files
+"""
+
 LOAD_ALL_SOURCES = f"""
 SELECT 'deliveries' AS table_name, count(*) AS loaded, 0::BIGINT AS rejected FROM deliveries
 UNION ALL
@@ -55,6 +77,11 @@ FROM {JSON_FILES} WHERE NOT accepted
 UNION ALL
 SELECT 'players_info', file_name, reject_reason, count(*)
 FROM {CSV_RECORDS} WHERE reject_reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'players_info', file_name, if(header IS NULL, 'no header', 'colliding column names'), 1
+FROM (SELECT file_name FROM player_lines EXCEPT SELECT file_name FROM {CSV_RECORDS})
+LEFT JOIN {CSV_HEADERS} USING (file_name)
+WHERE header IS NULL OR list_unique(lowered) < len(lowered)
 """
 
 CAPTURE_DELIVERIES = f"SELECT {ROW_HASH} AS row_hash_id, * FROM {_BALLS}"
@@ -102,6 +129,53 @@ BUILD_ALL_MODELS = "\nUNION ALL\n".join(
     for name, rows in _MODELS.items()
 )
 
+
+def _mart(balls: str, matches: str, profiles: str) -> dict[str, str]:
+    """The rows of each mart table, without time stamps, for these captured rows."""
+    clubs = ("team1", "team2", "toss_winner", "winner")
+    old_names = ", ".join(f"{renamed(f'm.{club}')} AS {club}" for club in clubs)
+    return {
+        "team": teams(matches),
+        "game": f"(SELECT * REPLACE ({old_names}) FROM {matches} m)",
+        "person": profiles,
+        "scorecard": f"({scorecard(balls, matches)})",
+        "points_table_season": f"({points_table(matches)})",
+        "season": f"({points_table(matches)} QUALIFY rnk <= 3)",
+        "game_player": f"({roster(people_tables(balls, matches, profiles))})",
+    }
+
+
+def _captured_until(run: str) -> dict[str, str]:
+    return {
+        name: f"(SELECT * EXCLUDE (elt_update_ts) FROM {rows} WHERE elt_update_ts <= {run})"
+        for name, rows in _MODELS.items()
+        if name.endswith("_cdc")
+    }
+
+
+def _published(run_no: int, run: str, suffix: str) -> str:
+    captured = _captured_until(run)
+    raw = {name: name + suffix for name in ("deliveries", "match_info", "players_info")}
+    return "\nUNION ALL\n".join(
+        f"""SELECT {run_no} AS run_no, '{schema}' AS schema_name, '{name}' AS table_name,
+        count(*) AS row_count FROM {rows}"""
+        for schema, tables in {"raw": raw | captured, "modelled": _mart(*captured.values())}.items()
+        for name, rows in tables.items()
+    )
+
+
+PUBLISH_NAMED_TABLES = f"{_published(1, _FIRST, '_prev')} UNION ALL {_published(2, _SECOND, '')}"
+
+_REBUILT = _mart(BALLS, "match_info", "players_info")
+MART_SOURCE_DRIFT = "\nUNION ALL\n".join(
+    f"""(WITH kept AS (FROM {rows}), rebuilt AS (FROM {_REBUILT[name]})
+    SELECT '{name}' AS table_name,
+           (SELECT count(*) FROM kept) AS kept_rows, (SELECT count(*) FROM rebuilt) AS rebuilt_rows,
+           (SELECT count(*) FROM (FROM kept EXCEPT ALL FROM rebuilt)) AS only_kept,
+           (SELECT count(*) FROM (FROM rebuilt EXCEPT ALL FROM kept)) AS only_rebuilt)"""
+    for name, rows in _mart(*_captured_until(_SECOND).values()).items()
+)
+
 RESUME_STOPPED_RUN = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS table_name, {run} AS run_ts, count(*) AS row_count
     FROM {_MODELS[name]} WHERE elt_update_ts = {run}"""

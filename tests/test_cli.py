@@ -21,6 +21,8 @@ def test_a_day_in_production(spark, warehouse, tmp_path, capsys):
     main(["build", warehouse.root, "--full-refresh", "--only", "game"])
     main(["refresh", warehouse.root, "--only", "innings_totals"])
     main(["history", warehouse.root, "--only", "points_history"])
+    main(["facts", warehouse.root])
+    assert bag(warehouse.delivery_facts.read(), "season", "batsman_id") == bag([(2020, 7)])
     main(["check", warehouse.root])
     assert bag(warehouse.deliveries_quarantine.read(), "broken_rules") == bag([("bad_runs",)])
 
@@ -35,7 +37,7 @@ def test_a_day_in_production(spark, warehouse, tmp_path, capsys):
     main(["status", warehouse.root, "2025-01-01"])
     assert capsys.readouterr().out.count(" done\n") == 13
     main(["obsolete", warehouse.root])
-    assert f"{warehouse.game.path}/write=00000001-from-1\n" in capsys.readouterr().out
+    assert f"{warehouse.game.path}/write=00000001\n" in capsys.readouterr().out
 
 
 def test_json_files_are_streamed_from_a_folder(spark, warehouse, tmp_path, capsys):

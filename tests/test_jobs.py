@@ -8,9 +8,12 @@ from matchmart.models import dimensions
 from matchmart.models.scorecard import innings_totals
 from matchmart.people.roster import ROSTER_COLUMNS, game_players
 from matchmart.plans import capture, history, mart, refresh
+from matchmart.plans.drift import measure_drift
 from matchmart.plans.drill import run_with_stops
+from matchmart.plans.publish import Publication
 from matchmart.plans.run import DONE, FAILED, STARTED, Run
 from matchmart.schemas import DELIVERY, MATCH, PROFILE, STAMP
+from matchmart.storage.warehouse import Warehouse
 from tests.support import DAY1, DAY2, DAY3, bag, ball, breaking_off, frame, match, profile
 
 
@@ -77,11 +80,14 @@ def test_a_capture_that_would_fall_behind_the_high_water_marks_is_refused(wareho
         capture.capture_matches(Run(warehouse, DAY1), raw["match_info"])
 
 
-def test_rows_that_come_after_a_run_has_captured_wait_for_the_next_run(spark, warehouse):
-    for time, ids in [(DAY1, [1]), (DAY1, [1, 2]), (DAY2, [1, 2])]:
-        raw = extracts(spark, matches=[match(id=number) for number in ids])
-        mart.build_models(Run(warehouse, time), only=["match_info_cdc", "game"], extracts=raw)
-    assert bag(warehouse.game.read(), "match_id", "src_ts") == bag([(1, DAY1), (2, DAY2)])
+def test_new_rows_under_a_used_run_time_are_refused_and_a_later_run_takes_them(spark, warehouse):
+    first, second = (frame(spark, MATCH, *(match(id=n) for n in ids)) for ids in ([1], [1, 2]))
+    for _ in range(2):
+        capture.capture_matches(Run(warehouse, DAY1), first)
+    with pytest.raises(ValueError, match="another extract"):
+        capture.capture_matches(Run(warehouse, DAY1), second)
+    capture.capture_matches(Run(warehouse, DAY2), second)
+    assert bag(warehouse.match_info_cdc.read(), "id", STAMP) == bag([(1, DAY1), (2, DAY2)])
 
 
 def test_only_a_full_refresh_touches_stored_people(spark, warehouse):
@@ -96,13 +102,28 @@ def test_only_a_full_refresh_touches_stored_people(spark, warehouse):
     assert rebuilt == bag([(1, None, DAY1, DAY3), (2, None, DAY2, DAY3)])
 
 
-def test_a_registered_table_follows_each_build(spark, warehouse, tmp_path):
-    spark.sql(f"CREATE SCHEMA cricket LOCATION '{tmp_path}/schema'")
-    options, models = mart.Options(catalog_schema="cricket"), ["match_info_cdc", "game"]
-    for time in (DAY1, DAY2):
+def test_published_names_follow_each_build_of_their_own_target(spark, tmp_path):
+    for target, time in [("dev", DAY1), ("prod", DAY2), ("dev", DAY3)]:
+        run = Run(Warehouse.of_target(spark, str(tmp_path), target), time.replace(microsecond=5))
+        options = mart.Options(publication=Publication("cricket", target))
         raw = extracts(spark, matches=[match(id=time.day)])
-        mart.build_models(Run(warehouse, time), options, models, raw)
-        assert bag(spark.newSession().table("cricket.game")) == bag(warehouse.game.read())
+        mart.build_models(run, options, ["match_info_cdc", "game"], raw)
+
+    client = spark.newSession()
+    assert bag(client.table("cricket_prod_modelled.game"), "match_id") == bag([(2,)])
+    for name in ("raw.match_info_cdc", "modelled.game"):
+        shown = client.table(f"cricket_dev_{name}")
+        stored = run.warehouse.tables()[name.split(".")[1]].read()
+        assert shown.dtypes == stored.dtypes and bag(shown) == bag(stored)
+
+
+def test_drift_shows_edits_and_withdrawals_and_changes_nothing(spark, warehouse, raw):
+    mart.build_models(Run(warehouse, DAY1), extracts=raw)
+    before = contents(warehouse)
+    edited = raw | {"players_info": frame(spark, PROFILE, profile(full_name="Alan Bat"))}
+    drift = {row[0]: row[1:] for row in measure_drift(warehouse, extracts=edited).collect()}
+    assert (drift["person"], drift["game_player"]) == ((2, 1, 2, 1), (1, 1, 1, 1))
+    assert drift["game"] == (3, 3, 0, 0) and contents(warehouse) == before
 
 
 def test_history_quarantines_ambiguous_profiles_and_is_safe_to_repeat(spark, warehouse, raw):
@@ -128,7 +149,7 @@ def test_innings_totals_are_rewritten_only_for_changed_matches(spark, warehouse)
     refresh.refresh_innings_totals(warehouse)
 
     table = warehouse.innings_totals
-    written = spark.read.parquet(f"{table.path}/write=00000002-from-2")
+    written = spark.read.parquet(f"{table.path}/write=00000002")
     assert bag(written, "match_id", "refreshed_at") == bag([(1, DAY2), (1, DAY2), (3, DAY3)])
     rebuilt = innings_totals(warehouse.deliveries_cdc.read())
     assert bag(table.read().drop("refreshed_at")) == bag(rebuilt)
@@ -156,7 +177,7 @@ def test_roster_refresh_resolves_only_the_affected_names_and_equals_a_rebuild(sp
         mart.build_models(Run(warehouse, time), only=mart.CAPTURE_LAYER, extracts=raw)
         refresh.refresh_roster(warehouse, None)
 
-    written = spark.read.parquet(f"{warehouse.roster.path}/write=*-from-[23]/*.parquet")
+    written = spark.read.parquet(f"{warehouse.roster.path}/write=*[23]/*.parquet")
     affected = ["A Swap", "B Ball", "G Late", "U Fair", "V Call"]
     assert bag(written, "player_name") == bag(zip(affected))
     balls, matches, profiles = (warehouse.tables()[name].read() for name in mart.CAPTURE_LAYER)
