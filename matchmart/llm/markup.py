@@ -54,6 +54,8 @@ HEADER_WORDS = {"header", "head"}
 DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Furniture with more than this share of a page's text may really be a wrapper around the content.
+MOST_OF_A_PAGE = 0.6
 
 
 @dataclass(eq=False)
@@ -173,10 +175,10 @@ class Page:
 
     def _wraps_page(self, element: Element) -> bool:
         """Whether it holds the content itself, like a page-wide form or an unclosed menu."""
-        share = element.size / max(1, self._elements[0].size)
+        name, holds_most = element.name, element.size > MOST_OF_A_PAGE * self._elements[0].size
         if element.has_headline:
-            return element.has_article and element.name != "aside" or share > 0.6
-        return element.has_article and share > 0.6 and element.name in ("form", "header", "nav")
+            return holds_most or name == "article" or (element.has_article and name != "aside")
+        return holds_most and element.has_article and name in ("form", "header", "nav")
 
     def _classify(self) -> None:
         for element in self._elements[1:]:

@@ -66,6 +66,10 @@ LAYOUTS = {
         "<article><p> 1 &lt;b&gt;\n\t2 &amp;amp; &#233;&#x1F600;</p>un<b>bro</b>ken<li>3 < 4",
         "1 <b> 2 &amp; é😀 unbroken 3 < 4",
     ),
+    "an article with a misleading class": (
+        f'<article class="comments-open"><h1>Title</h1>Short.</article><aside>{CHATTER}</aside>',
+        "Title Short.",
+    ),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
 }
 
