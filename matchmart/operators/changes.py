@@ -30,17 +30,19 @@ def new_hashed_rows(
 
     The stored keys compete with the source rows and win, so that one shuffle both removes the
     copies and does the anti-join. It gathers rows by the leading integer column ``gather``.
-    Hashes don't compress, so the source's are only computed afterwards.
+    Hashes don't compress, so the stored ones travel as 16 bytes and the source's are only computed
+    afterwards.
     """
 
     def unseen(rivals: DataFrame) -> DataFrame:
-        hashed = {"_is_new": F.isnull(key), key: F.coalesce(key, surrogate_key(source.columns))}
+        any_key = F.coalesce(F.lower(F.hex(key)), surrogate_key(source.columns))
+        hashed = {"_is_new": F.isnull(key), key: any_key}
         winners = first_per_key(rivals.withColumns(hashed), [gather, key], ["_is_new"])
         return winners.where("_is_new")
 
-    both = source.withColumn(key, F.lit(None).cast("string"))
+    both = source.withColumn(key, F.lit(None).cast("binary"))
     if target is not None:
-        both = stack(both, target.select(gather, key))
+        both = stack(both, target.select(gather, F.unhex(key).alias(key)))
     return gather_by_key(both, gather, unseen).select(key, *source.columns)
 
 
