@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -55,7 +55,10 @@ WINDOWS_PER_PASSAGE = 1 << 17
 WITNESSES_PER_BUCKET = 1 << 20
 # Two ranks and a position are sorted as one integer, which limits the size of one array.
 RANK_BITS = 21
-WITNESS = np.dtype([("high", "<u8"), ("low", "<u8"), ("digest", "<u8", 2), ("offset", "<i4")])
+# A string's fingerprint, where it stands, and whether its own array has removed it already.
+WITNESS = np.dtype(
+    [("high", "<u8"), ("low", "<u8"), ("digest", "<u8", 2), ("offset", "<i4"), ("covered", "?")]
+)
 
 
 def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -128,7 +131,7 @@ class EnhancedSuffixArray:
                 if shared > stack[-1][0]:
                     stack.append((shared, first))
 
-    def repeated_spans(self) -> tuple[np.ndarray, np.ndarray]:
+    def covered_spans(self) -> tuple[np.ndarray, np.ndarray]:
         """The positions that all occurrences of the maximal repeats cover."""
         longest = np.zeros(len(self.suffixes), np.int32)
         for length, first, end in reversed(list(self.maximal_repeats())):
@@ -148,32 +151,48 @@ def _indexed(
         yield batch, EnhancedSuffixArray(batch["text"], batch["copies"].to_numpy(), min_length)
 
 
-def _witnesses(batch: pa.RecordBatch, index: EnhancedSuffixArray, length: int) -> np.ndarray:
+def _witnesses(
+    batch: pa.RecordBatch, index: EnhancedSuffixArray, length: int, covered: tuple
+) -> np.ndarray:
     """One occurrence of each distinct string of ``length`` bytes in the crowded passages."""
-    text, offset = index.locate(np.sort(index.suffixes[index.shared == 0]))
-    data, bounds = flat_bytes(batch["text"])
+    positions = np.sort(index.suffixes[index.shared == 0])
+    (text, offset), (data, bounds) = index.locate(positions), flat_bytes(batch["text"])
     wanted = np.array(batch["crowded"])[text] & (offset + length <= np.diff(bounds)[text])
-    text, offset = text[wanted], offset[wanted]
+    positions, text, offset = positions[wanted], text[wanted], offset[wanted]
+    starts, ends = covered
+    covered_until = np.append(0, ends)[np.searchsorted(starts, positions, "right")]
+
     witnesses = np.empty(len(text), WITNESS)
     for seed, half in enumerate(("high", "low")):
         witnesses[half] = window_hashes(mix(data, seed), length)[bounds[text] + offset]
     witnesses["digest"] = flat_bytes(batch["digest"])[0].view("<u8").reshape(-1, 2)[text]
-    witnesses["offset"] = offset
+    witnesses["offset"], witnesses["covered"] = offset, positions + length <= covered_until
     return witnesses
 
 
 def _seen_twice(witnesses: DataFrame, length: int) -> DataFrame:
+    """The further spans of each passage, covered by strings that several arrays report."""
+
+    def outermost(step: int) -> Column:
+        def is_last(offset: Column, index: Column) -> Column:
+            return F.coalesce(F.abs(F.get("offsets", index + step) - offset) > length, F.lit(True))
+
+        return F.filter("offsets", is_last)
+
     def compare(bucket: pa.Table) -> pa.Table:
         entries, _ = unpack(bucket["witnesses"], WITNESS)
         entries = entries[np.lexsort((entries["low"], entries["high"]))]
         heads = run_heads(entries["high"], entries["low"])
-        repeated = entries[~(heads & np.roll(heads, -1))]
+        repeated = entries[~(heads & np.roll(heads, -1)) & ~entries["covered"]]
         digests = repeated["digest"].ravel().view(np.uint8)
         digest = binary_array(digests, 16 * np.arange(len(repeated) + 1))
         return pa.table({"digest": digest, "offset": repeated["offset"].astype(np.int64)})
 
     found = witnesses.groupBy("bucket").applyInArrow(compare, "digest binary, offset long")
-    return found.withColumn("length", F.lit(length))
+    listed = found.groupBy("digest").agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    runs = F.inline(F.arrays_zip(outermost(-1), outermost(1))).alias("offset", "last")
+    spanned = (F.col("last") - F.col("offset") + length).alias("length")
+    return listed.select("digest", runs).select("digest", "offset", spanned)
 
 
 def repeated_spans(
@@ -190,12 +209,12 @@ def repeated_spans(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, index in _indexed(batches, min_length):
-            starts, ends = index.repeated_spans()
+            starts, ends = index.covered_spans()
             text, offset = index.locate(starts)
             digest = batch["digest"].take(text)
             yield partial_batch(schema, digest=digest, offset=offset, length=ends - starts)
             if batch["crowded"].true_count:
-                witnesses = _witnesses(batch, index, min_length)
+                witnesses = _witnesses(batch, index, min_length, (starts, ends))
                 bucket, packed = pack(witnesses, (witnesses["high"] >> 16) % buckets)
                 yield partial_batch(schema, bucket=bucket, witnesses=packed)
 
