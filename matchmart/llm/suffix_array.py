@@ -13,7 +13,6 @@ Texts are UTF-8 bytes, null is empty, and no match crosses from one text into an
 an occurrence of its own, so repeated rows repeat each other. Ids may be null or shared.
 """
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,11 +139,11 @@ class EnhancedSuffixArray:
         return merge_spans(starts, starts + longest[longest > 0])
 
 
-def _windows(min_length: int, family_bytes: int) -> Windows:
+def byte_windows(min_length: int, family_bytes: int) -> Windows:
     return Windows(Bytes, min_length, 1 + 3 * min_length // 10, WINDOWS_PER_PASSAGE, family_bytes)
 
 
-def _indexed(
+def indexed_batches(
     batches: Iterator[pa.RecordBatch], min_length: int
 ) -> Iterator[tuple[pa.RecordBatch, EnhancedSuffixArray]]:
     for batch in family_batches(batches, BATCH_BYTES):
@@ -199,7 +198,7 @@ def repeated_spans(
     docs: DataFrame, min_length: int = MIN_LENGTH, family_bytes: int = FAMILY_BYTES
 ) -> DataFrame:
     """Rows of doc_id, doc, start and end, which together cover the repeated bytes."""
-    windows = _windows(min_length, family_bytes)
+    windows = byte_windows(min_length, family_bytes)
     passages = shared_passages(docs, windows)
     families, crowded_bytes = by_family(passages, windows)
     buckets = group_count(docs, crowded_bytes, WITNESSES_PER_BUCKET)
@@ -208,7 +207,7 @@ def repeated_spans(
     )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, index in _indexed(batches, min_length):
+        for batch, index in indexed_batches(batches, min_length):
             starts, ends = index.covered_spans()
             text, offset = index.locate(starts)
             digest = batch["digest"].take(text)
@@ -250,34 +249,3 @@ def remove_repeated_bytes(
     schema = f"doc_id long, n_bytes long, n_removed long, removed {SPANS}, kept binary"
     spans = repeated_spans(docs, min_length, family_bytes)
     return with_spans(docs, spans).mapInArrow(remove, schema)
-
-
-def maximal_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, family_bytes: int = 1 << 20
-) -> DataFrame:
-    """A row per occurrence of a maximal repeat: repeat_sha256, length, doc_id and start.
-
-    Repeats are maximal within passages: one that a further text joins midway comes in overlapping
-    parts. In a crowded family, a group has the occurrences that its arrays found maximal, which
-    may not be all; ``remove_repeated_bytes`` has no such limit.
-    """
-    windows = _windows(min_length, family_bytes)
-    passages = shared_passages(docs, windows)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, index in _indexed(batches, min_length):
-            texts = batch["text"].to_pylist()
-            for length, first, end in index.maximal_repeats():
-                text, offset = index.locate(index.suffixes[first:end][~index.stand_in[first:end]])
-                repeat = hashlib.sha256(texts[text[0]][offset[0] : offset[0] + length])
-                columns = {
-                    "repeat_sha256": pa.repeat(repeat.hexdigest(), len(text)),
-                    "digest": batch["digest"].take(text),
-                    "offset": offset,
-                    "length": np.full(len(text), length),
-                }
-                yield pa.record_batch(columns)
-
-    schema = "repeat_sha256 string, digest binary, offset long, length long"
-    found = by_family(passages, windows)[0].mapInArrow(scan, schema)
-    return place_spans(passages, found).select("repeat_sha256", "length", "doc_id", "start")

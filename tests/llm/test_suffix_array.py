@@ -1,6 +1,8 @@
 """Enhanced suffix arrays, and removing repeated bytes with them."""
 
 import hashlib
+import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchmart.llm import queries
-from matchmart.llm.suffix_array import EnhancedSuffixArray, maximal_repeats, remove_repeated_bytes
+from matchmart.llm.repeat_groups import maximal_repeats
+from matchmart.llm.suffix_array import EnhancedSuffixArray, remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import (
     documents,
@@ -69,6 +72,23 @@ def test_a_repeat_is_reported_whole_with_every_occurrence(spark):
     assert bag(maximal_repeats(documents(spark, rows))) == bag((digest, size, *p) for p in places)
 
 
+def test_groups_have_all_occurrences_and_cover_all_repeated_bytes_also_if_crowded(spark):
+    rows = [row for row in repetitive_corpus(7) if len(row[1] or "") < 2000]
+    data = {doc_id: (doc or "").encode() for doc_id, doc in rows}
+    groups, covered = defaultdict(list), set()
+    repeats = maximal_repeats(documents(spark, rows), min_length=90, family_bytes=3000)
+    for digest, length, doc_id, start in repeats.collect():
+        groups[digest, data[doc_id][start : start + length]].append((doc_id, start))
+        covered.update((doc_id, at) for at in range(start, start + length))
+
+    for (digest, repeat), places in groups.items():
+        find = re.compile(b"(?=%s)" % re.escape(repeat)).finditer
+        assert bag(places) == bag((n, found.start()) for n in data for found in find(data[n]))
+        assert len(places) > 1 and digest == hashlib.sha256(repeat).hexdigest()
+    removed = brute_force.without_repeated_bytes(rows, 90)
+    assert covered == {(n, at) for n, spans, _ in removed for span in spans for at in range(*span)}
+
+
 def test_odd_rows_have_defined_results(spark):
     one, other = (text(prose(seed, 90)).encode("ascii", "replace").decode() for seed in (1, 2))
     long = text(prose(3, 200_000))
