@@ -15,7 +15,10 @@ def learned_name_matcher(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_roster_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Every scoresheet name with at most one person, and the confidence in that answer."""
+    """Every scoresheet name with at most one person, and the confidence in that answer.
+
+    A fifth of the reviews is held out, so that the answers can be judged on it.
+    """
     names = "deliveries", "players_info", "name_reviews", "team_renames"
     deliveries, profiles, reviews, renames = read_extracts(spark, folder, *names)
     return resolve_roster(deliveries, profiles, reviews.where(~is_held_out("review_id")), renames)
