@@ -12,6 +12,7 @@ Every row is read whole and on its own, whatever its id and url. Null is empty a
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from html import unescape
@@ -40,6 +41,8 @@ UNMARKED_PRIORS = {WORD: 0.9, LINK_WORD: 0.1, FURNITURE: 0.1} | dict.fromkeys(TE
 OTHER_PRIOR = 0.3
 PRIOR_COUNT = 5
 LABELLED_PAGES = 5_000
+# Eight digits are past the last character already, and Python refuses numbers with thousands.
+DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 def _features(page: Page, use_marks: bool) -> Iterator[tuple[Token, Feature, int]]:
@@ -80,6 +83,10 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
+def _decoded(text: str) -> str:
+    return unescape(DECIMAL_REFERENCE.sub(r"&#\1", text))
+
+
 def main_text(html: str, weights: Mapping[Feature, float]) -> str:
     """The text of one page's best region, without the furniture that stands inside it."""
     page = Page(html)
@@ -88,7 +95,7 @@ def main_text(html: str, weights: Mapping[Feature, float]) -> str:
     parts = []
     for token, _, _ in tokens[best_region(scores)]:
         if token.tag is None:
-            parts.append(unescape(html[token.start : token.end]))
+            parts.append(_decoded(html[token.start : token.end]))
         elif token.tag in BLOCKS or token.tag == "br":
             parts.append(" ")
     return " ".join("".join(parts).split())

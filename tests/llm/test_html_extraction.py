@@ -70,6 +70,7 @@ LAYOUTS = {
         f'<article class="comments-open"><h1>Title</h1>Short.</article><aside>{CHATTER}</aside>',
         "Title Short.",
     ),
+    "endless references": (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};&#0;", "A\ufffd\ufffd"),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
 }
 
