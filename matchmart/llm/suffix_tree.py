@@ -16,9 +16,9 @@ import numpy as np
 
 from matchmart.llm.arrays import portions, run_bounds, run_heads
 
-SUFFIXES_PER_GROUP = 1 << 14
+SUFFIXES_PER_GROUP = 1 << 16
 # The words that one step reads ahead: for all suffixes of a group, and for one of them.
-READ_AHEAD, MAX_REACH = 1 << 16, 256
+READ_AHEAD, MAX_REACH = 1 << 14, 64
 
 
 @dataclass(frozen=True)
