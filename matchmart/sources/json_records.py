@@ -1,19 +1,51 @@
 """JSON exports: files that hold one array of objects, or one object per line."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from matchmart.functions.text import digits_as
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 SEAL = "_seal"
+# All up to the next number that has a fraction or an exponent, and then that number. Strings are
+# passed over whole. The quantifiers are possessive, so a body of any length takes linear time.
+UP_TO_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
 
 
 def _seal(body: Column) -> Column:
     return F.xxhash64(body).cast("string")
 
 
+def _mark(seal: Column) -> Column:
+    return F.concat(F.lit("#"), seal, F.lit("#"))
+
+
+def _wrap_fractions(body: Column) -> Column:
+    """Turn fractions into marked strings, since the parser would round and respell them."""
+    mark = _mark(_seal(body))
+    wrapped = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return F.regexp_replace(body, F.lit(UP_TO_FRACTION), wrapped)
+
+
+def _unwrap_fractions(text: Column, mark: Column) -> Column:
+    """Fractions as they were written, whether alone or inside the text of an array or object."""
+    quote = F.lit('"')
+    return reduce(F.replace, (F.concat(quote, mark), F.concat(mark, quote), mark), text)
+
+
 def _objects(body: Column, schema: StructType) -> Column:
     """The body, parsed as the first element of an outer array whose second is the body's seal.
 
@@ -21,9 +53,11 @@ def _objects(body: Column, schema: StructType) -> Column:
     the first value. In either case the seal isn't found in its place. Integers are read as
     variants, so that a value of the wrong type costs one field and not the file.
     """
-    fields = [StructField(f.name, VariantType()) if _is_integer(f) else f for f in schema]
+    kinds = {True: VariantType(), False: StringType()}
+    fields = [StructField(field.name, kinds[_is_integer(field)]) for field in schema]
     lenient = StructType(fields).add(SEAL, "string")
-    sealed = F.concat(F.lit("["), body, F.lit(f',[{{"{SEAL}":'), _seal(body), F.lit("}]]"))
+    seal = F.concat(F.lit(f'[{{"{SEAL}":'), _seal(body), F.lit("}]"))
+    sealed = F.concat(F.lit("["), _wrap_fractions(body), F.lit(","), seal, F.lit("]"))
     return F.from_json(sealed, ArrayType(ArrayType(lenient)), STRICT_JSON)
 
 
@@ -38,6 +72,8 @@ def _typed(record: Column, field: StructField) -> Column:
         value = F.when(kind == "BIGINT", value.try_cast(field.dataType)).when(
             kind == "STRING", digits_as(value.cast("string"), field.dataType)
         )
+    else:
+        value = _unwrap_fractions(value, F.col("mark")).try_cast(field.dataType)
     return value.alias(field.name)
 
 
@@ -46,7 +82,8 @@ def parse_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
 
     The files' other columns are kept, followed by ``position`` (from 1), ``reject_reason`` and
     the columns of ``schema``. Unknown keys are ignored and missing ones are null. Integer
-    columns take JSON integers and strings of digits; text columns take any value.
+    columns take JSON integers and strings of digits. Text columns take any value, with numbers
+    spelt as in the file, and other scalar columns are cast from that text.
     """
     origin = [name for name in files.columns if name != "body"]
     body, parsed = F.col("body"), F.col("parsed")
@@ -59,10 +96,11 @@ def parse_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
         .when(~F.coalesce(complete, F.lit(False)), "not a complete array of objects")
     )
     records = (
-        files.withColumn("parsed", _objects(body, schema))
-        .select(*origin, reason.alias("reject_reason"), objects.alias("objects"))
+        files.withColumns({"parsed": _objects(body, schema), "mark": _mark(_seal(body))})
+        .select(*origin, "mark", reason.alias("reject_reason"), objects.alias("objects"))
         .select(
             *origin,
+            "mark",
             "reject_reason",
             F.posexplode_outer(F.when(F.isnull("reject_reason"), F.col("objects"))),
         )

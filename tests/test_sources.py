@@ -6,7 +6,7 @@ from contextlib import closing
 import pytest
 from pyspark.sql import functions as F
 
-from matchmart.schemas import BALL, FILE_LINE, MATCH
+from matchmart.schemas import BALL, FILE_BODY, FILE_LINE, MATCH
 from matchmart.sources.csv_records import column_names
 from matchmart.sources.databases import CatalogTable, JdbcTable, SqliteTable
 from matchmart.sources.json_records import parse_json_arrays, parse_json_lines
@@ -42,6 +42,24 @@ def test_a_folder_of_json_files_is_accepted_or_rejected_file_by_file(spark, tmp_
     )
 
 
+def test_json_numbers_in_text_columns_keep_their_spelling(spark):
+    written = ["1.50", "1e3", "-0.0E+00", "12345678901234567890.123", '[1.10,"2.20",{"k":3.0e1}]']
+    cities = {value: value for value in written} | {r'"a \": 1.50, \\"': 'a ": 1.50, \\'}
+    files = [(value, f'[{{"id": 7.0, "season": -3, "city": {value} }}]') for value in cities]
+    files.append(("long", "[" + '{"venue": "1.0,"},' * 50_000 + '{"season": -3, "city": 2.50}]'))
+    records = parse_json_arrays(spark.createDataFrame(files, FILE_BODY), MATCH)
+    assert bag(records.where("venue IS NULL"), "file_name", "id", "season", "city") == bag(
+        (name, None, -3, city) for name, city in (cities | {"long": "2.50"}).items()
+    )
+
+
+def test_malformed_json_numbers_reject_their_file(spark):
+    members = ['"city": 01.5', '"city": 1.', '"city": 1.5e', '"city": 1-2.5', '1.5: "city"']
+    files = spark.createDataFrame([(member, f"[{{{member}}}]") for member in members], FILE_BODY)
+    rejected = parse_json_arrays(files, MATCH).where("reject_reason IS NOT NULL")
+    assert bag(rejected, "file_name") == bag(zip(members))
+
+
 def test_a_broken_json_line_is_rejected_alone(spark, tmp_path):
     folder = write_files(tmp_path, {"a.jsonl": '{"id": 1}\n\n{"id": \n{"id": 4}\n'})
     records = parse_json_lines(read_lines(spark, folder), MATCH)
