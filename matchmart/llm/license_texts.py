@@ -57,6 +57,33 @@ FULL_TEXTS = {
     "0BSD": (ISC_GRANT, ISC_DISCLAIMER),
 }
 
+# The long licences are known by the SHA-256 of their published texts' canonical forms.
+PUBLISHED_DIGESTS = {
+    "Apache-2.0": "cf370e403ae260fcda3091cf9a2bc2059ef6e92609ede33faf97fb3aee050171",
+    "Artistic-1.0-Perl": "85561ae303e284af4ca8d18601d24503e92faff9f2ed95b139cd53cca420e631",
+    "CC0-1.0": "d0fdf97f5242f884441dee6da494dbc9221492195180913b2363e6ce33eacc93",
+    "GFDL-1.2-only": "af8ce0b5ba56876cb5c9342967444b1f4ddf75d25c405a8a86888083faedb018",
+    "GFDL-1.3-only": "892bbcb93419eb12aaff93809e77b8a6794dbbaa91f6d181bac96603edbd4814",
+    "GPL-1.0-only": "cb4e1bab58d3da3b853166608cb70f2391a2031ee7e691901dbf504e3fdf63d7",
+    "GPL-2.0-only": "0c82d360b267708b3726eab79e5961d92ecaf9c4685b39b384a6838dc6cadc59",
+    "GPL-3.0-only": "eb3f928e31615ee575c40355ff1e0d8aef7afca0f8dd6ec6236a6b5adb4dfeb9",
+    "LGPL-2.0-only": "b543954455d7239c0989ae25e7f8c6b08823077aa057f27a23849a885e5cf5d2",
+    "LGPL-2.1-only": "c397fda2c74635840682b95ae770e8e1d9d5a1097c8389a185ca31bec5311ae5",
+    "LGPL-3.0-only": "7d0ea7b8acb5186afdfe18a9aeaf26296bff0caa4da123687d0b276867ce668b",
+    "MPL-1.1": "ea9edf12dc69313d43b16ab9ee2c55cbca6f71c2120aef0c4d52162e9904e552",
+    "MPL-2.0": "198860738072ddda0906ae901aaac97d2fe1619215cfed694f090f052252b234",
+}
+# The same for copies that stop at END_OF_TERMS, without the appendix on how to apply the licence.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+TERMS_ONLY_DIGESTS = {
+    "Apache-2.0": "4dab1e202ded4815c25cd6e2cf7663cd37b28bc1c820cf57751e0599ae6b2899",
+    "GPL-1.0-only": "208f8dad694325f6a4167fde0473be21fbe71ecb9d5b042388154138fa404a70",
+    "GPL-2.0-only": "6394906d48b228acaacccda8fb0431e0a5737b1b0d1f890fa4463239f29c9eb4",
+    "GPL-3.0-only": "e967bb7b494cd674f8bbdac16160d3f3c912703bc7c0b48ff055cec9e7faa383",
+    "LGPL-2.0-only": "dd301fc866b99ecc51776cbc7c27e83bf10421b061ae1aeac2ebb18549248cc2",
+    "LGPL-2.1-only": "c3cd5a44c717763f0f40ea6b3ad2a14b7e86406bd1e3779f9fc920ca73e78340",
+}
+
 # The first paragraph of the file headers that the long licences prescribe.
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm.frames import stored, whole_text
-from matchmart.llm.license_texts import known_texts
+from matchmart.llm.license_texts import PUBLISHED_DIGESTS, TERMS_ONLY_DIGESTS, known_texts
 
 # Spellings that mean the same in a licence, each with the one that stands for it.
 EQUIVALENT_SPELLINGS = {
@@ -72,7 +72,7 @@ def _digest(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as ``license_id`` and ``text``."""
+    """The built-in short licences, headers and notices, as ``license_id`` and ``text``."""
     license_ids, texts = zip(*known_texts())
     return spark.createDataFrame(pa.table({"license_id": license_ids, "text": texts}))
 
@@ -92,6 +92,13 @@ def license_digests(catalogue: DataFrame) -> DataFrame:
     return usable.select("license_id", _digest(F.col("lines")).alias("digest")).distinct()
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The (license_id, digest) of the built-in texts and of the long licences."""
+    license_ids, digests = zip(*PUBLISHED_DIGESTS.items(), *TERMS_ONLY_DIGESTS.items())
+    long = spark.createDataFrame(pa.table({"license_id": license_ids, "digest": digests}))
+    return license_digests(known_licenses(spark)).unionByName(long)
+
+
 def _unit_digests(docs: DataFrame) -> DataFrame:
     """A row for each document, in which ``entire`` is true, and for its paragraphs and lines."""
     forms = docs.select("doc_id", canonical_lines(whole_text()).alias("lines"))
@@ -110,8 +117,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     built-in one. Null and empty texts have no licences. Rows that share an id, null included,
     count as one document.
     """
-    catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    known = stored(license_digests(catalogue))
+    spark = docs.sparkSession
+    known = stored(known_digests(spark) if catalogue is None else license_digests(catalogue))
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
     looked_up = _unit_digests(docs).join(known, "digest", "left")

@@ -1,18 +1,37 @@
 """Licence scanning. The copyright holders and the Plum licence are made up for the tests."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from matchmart.llm import queries
-from matchmart.llm.license_texts import APACHE_HEADER, FULL_TEXTS, RESERVED_ID
-from matchmart.llm.licenses import known_licenses, license_digests, read_licenses, scan_licenses
+from matchmart.llm.license_texts import APACHE_HEADER, END_OF_TERMS, FULL_TEXTS, RESERVED_ID
+from matchmart.llm.licenses import known_digests, read_licenses, scan_licenses
 from tests.llm.corpora import documents, prose, table_rows, text, with_clashing_columns
 from tests.support import bag, tuples, write_files
 
 MIT, BSD = ("\n\n".join(FULL_TEXTS[name]) for name in ("MIT", "BSD-3-Clause"))
 REWORDED_BSD = BSD.replace("1. ", " * ").replace("2. ", "(b) ").replace("HOLDER OR", "OWNER OR")
 
+# Where Debian and its derivatives keep the published texts, and the licence in each file.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+LICENSE_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
 # Each text with its licences, and whether it is nothing but one.
 CASES = {
     "as published": (f"MIT License\n\nCopyright (c) 2031 Jo Roe\n\n{MIT}\n", ["MIT"], True),
@@ -60,8 +79,21 @@ def test_copies_match_and_changed_texts_do_not(scanned, case):
     assert scanned[case] == CASES[case][1:]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the published texts aren't installed")
+def test_long_licences_are_known_as_published_in_comments_and_without_appendix(spark):
+    texts, expected = [], []
+    for name, license_id in LICENSE_FILES.items():
+        published = (SYSTEM_LICENSES / name).read_text()
+        commented = textwrap.indent(published.upper().replace("LICENSE", "LICENCE"), "# ")
+        terms_only = "".join(published.partition(END_OF_TERMS)[:2])
+        texts += [published, commented, terms_only, published.replace(" not ", " ", 1)]
+        expected += [(len(texts) - back, license_id) for back in (4, 3, 2)]
+    entire = scan_licenses(documents(spark, enumerate(texts))).where("is_license_text")
+    assert bag(entire.selectExpr("doc_id", "explode(licenses) AS license_id")) == bag(expected)
+
+
 def test_no_two_known_licences_share_a_digest(spark):
-    shared = license_digests(known_licenses(spark)).groupBy("digest").count().where("count > 1")
+    shared = known_digests(spark).groupBy("digest").count().where("count > 1")
     assert shared.count() == 0
 
 
