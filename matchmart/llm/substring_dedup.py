@@ -91,8 +91,8 @@ class LaterWindows:
         reach = np.zeros(len(words), np.int64)
         for leaves in maximal_repeats(words, self.suffixes, window):
             nodes, at = run_bounds(leaves.node), place[leaves.start]
-            later = leaves[at > np.repeat(np.minimum.reduceat(at, nodes[:-1]), np.diff(nodes))]
-            reach[later.start] = later.depth - window + 1
+            later = at > np.repeat(np.minimum.reduceat(at, nodes[:-1]), np.diff(nodes))
+            reach[leaves.start[later]] = leaves.depth[later] - (window - 1)
         starts = np.flatnonzero(reach)
         self.starts, self.stops = merge_spans(starts, starts + reach[starts])
 

@@ -17,8 +17,8 @@ import numpy as np
 from matchmart.llm.arrays import portions, run_bounds, run_heads
 
 SUFFIXES_PER_GROUP = 1 << 16
-# The words that one step reads ahead: for all suffixes of a group, and for one of them.
-READ_AHEAD, MAX_REACH = 1 << 14, 64
+# The words that one step may read ahead, for all suffixes of a group together.
+READ_AHEAD = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,14 @@ class Leaves:
 
 def _children(words: np.ndarray, leaves: Leaves) -> Leaves:
     """Split each node by the next word, and keep the parts with different words to their left."""
-    following = words[leaves.start + leaves.depth]
-    order = np.argsort(leaves.node << 32 | following)
-    leaves = leaves[order]
-    heads = run_heads(leaves.node, following[order])
+    branch = leaves.node << 32 | words[leaves.start + leaves.depth]
+    # The leaves are nearly in order already, and never leave their node or its depth.
+    order = np.argsort(branch, kind="stable")
+    start, heads = leaves.start[order], run_heads(branch[order])
     node = np.cumsum(heads) - 1
     left_diverse = np.zeros(len(leaves), bool)
-    left_diverse[node[run_heads(words[leaves.start - 1]) & ~heads]] = True
-    return Leaves(leaves.start, node, leaves.depth + 1)[left_diverse[node]]
+    left_diverse[node[run_heads(words[start - 1]) & ~heads]] = True
+    return Leaves(start, node, leaves.depth + 1)[left_diverse[node]]
 
 
 def prefix_groups(
@@ -62,18 +62,29 @@ def prefix_groups(
             yield ready[prefixes[part.start] : prefixes[part.stop]]
 
 
-def internal_nodes(words: np.ndarray, leaves: Leaves) -> Iterator[Leaves]:
-    """The branching nodes of the subtrees below a group's prefixes, level by level."""
+def _edges(words: np.ndarray, leaves: Leaves, reach: int) -> np.ndarray:
+    """For each leaf, on how many of the next ``reach`` words all leaves of its node agree."""
+    ahead = words.take(np.arange(reach)[:, None] + (leaves.start + leaves.depth), mode="clip")
+    differs = (ahead[:, 1:] != ahead[:, :-1]) & (leaves.node[1:] == leaves.node[:-1])
+    distance, leaf = np.divmod(np.flatnonzero(differs), len(leaves) - 1)
+    edges = np.full(leaves.node[-1] + 1, reach)
+    np.minimum.at(edges, leaves.node[leaf], distance)
+    return edges[leaves.node]
+
+
+def internal_nodes(words: np.ndarray, leaves: Leaves, min_depth: int) -> Iterator[Leaves]:
+    """The deep branching nodes of the subtrees below a group's prefixes, level by level.
+
+    A step reads twice as far as the last one's edges were long, so near copies, which branch at
+    almost every word, aren't read ahead in vain.
+    """
+    reach = 1
     while len(leaves):
-        reach = min(max(READ_AHEAD // len(leaves), 1), MAX_REACH)
-        ahead = words.take((leaves.start + leaves.depth)[:, None] + np.arange(reach), mode="clip")
-        differs = ahead != np.roll(ahead, 1, axis=0)
-        nodes = run_bounds(leaves.node)
-        agreed = np.where(differs.any(axis=1), differs.argmax(axis=1), reach)
-        agreed[nodes[:-1]] = reach
-        edge = np.repeat(np.minimum.reduceat(agreed, nodes[:-1]), np.diff(nodes))
+        edge = _edges(words, leaves, reach)
         leaves = Leaves(leaves.start, leaves.node, leaves.depth + np.minimum(edge, reach - 1))
-        yield leaves[edge < reach]
+        if len(deep := leaves[(edge < reach) & (leaves.depth >= min_depth)]):
+            yield deep
+        reach = 1 + min(int(2 * edge.mean()), READ_AHEAD // len(leaves))
         leaves = _children(words, leaves)
 
 
@@ -82,6 +93,4 @@ def maximal_repeats(
 ) -> Iterator[Leaves]:
     """The occurrences of each maximal repeat of at least ``min_depth``, in terminated texts."""
     for group in prefix_groups(words, starts, min_depth, capacity):
-        for level in internal_nodes(words, group):
-            if len(deep := level[level.depth >= min_depth]):
-                yield deep
+        yield from internal_nodes(words, group, min_depth)
