@@ -25,7 +25,9 @@ from matchmart.llm.frames import id_and_text, stored, whole_text, without_ids
 from matchmart.llm.templates import WORD, Templates
 from matchmart.operators.joins import join_skewed
 
-WINDOW_COLUMNS = "key long, position int, width int, n_terms int, slots array<long>"
+WINDOW_COLUMNS = (
+    "key long, position int, width int, n_terms int, slots array<long>, fixed array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -33,29 +35,37 @@ class Matching:
     """A document is contaminated if matching windows of ``window`` terms cover ``min_terms`` of an
     item, or all of a shorter one. Items under ``shortest_item`` terms are too common to mean a
     leak. ``max_conflicts`` is the share of slot values that may have a second counterpart, as two
-    quantities can be equal by chance.
+    quantities can be equal by chance. A part of an item counts with other slot values only if it
+    has ``min_fixed`` words that are not slots, since tables of figures are all alike.
     """
 
     window: int = 8
     min_terms: int = 13
     shortest_item: int = 5
     max_conflicts: float = 0.2
+    min_fixed: int = 4
 
 
 def _window_rows(
     ids: pa.Array, texts: Templates, starts: np.ndarray, keys: np.ndarray, width: int, slotted: bool
 ) -> pa.RecordBatch:
-    """Rows of an id and WINDOW_COLUMNS. Literal windows have no slots."""
+    """Rows of an id and WINDOW_COLUMNS. Literal windows have no slots.
+
+    ``fixed`` has the positions of the words that are no number, name or unit.
+    """
     terms = ranges(starts, np.full(len(starts), width)).reshape(-1, width)
-    is_slot = (texts.kinds[terms] != WORD) & slotted
+    is_fixed = texts.kinds[terms] == WORD
+    is_slot = ~is_fixed & slotted
     values, text = texts.values[terms[is_slot]].view(np.int64), texts.text[starts]
+    positions = (terms - texts.bounds[text, None]).astype(np.int32)
     columns = {
         "id": ids.take(text),
         "key": keys.view(np.int64),
-        "position": (starts - texts.bounds[text]).astype(np.int32),
+        "position": positions[:, 0],
         "width": np.full(len(starts), width, np.int32),
         "n_terms": np.diff(texts.bounds)[text].astype(np.int32),
         "slots": list_array(values, bounds_of(is_slot.sum(axis=1))),
+        "fixed": list_array(positions[is_fixed], bounds_of(is_fixed.sum(axis=1))),
     }
     return pa.record_batch(columns)
 
@@ -138,16 +148,22 @@ def benchmark_matches(
     # The sets gathered here hold positions and values of one item, however long the document is.
     terms = F.sequence("position", F.col("position") + F.col("width") - 1)
     shift = (F.col("start") - F.col("position")).alias("shift")
+    is_literal = F.size("slots") == 0
     alignments = pairs.groupBy("doc_id", "item", "n_terms", shift).agg(
         F.min("start").alias("start"),
+        F.min(F.when(is_literal, F.col("start"))).alias("literal_start"),
         _union(terms).alias("terms"),
-        _union(F.when(F.size("slots") == 0, terms)).alias("literal_terms"),
+        _union(F.when(is_literal, terms)).alias("literal_terms"),
+        _union("fixed").alias("fixed"),
         _union(F.arrays_zip("slots", "fills")).alias("bindings"),
     )
-    counted = F.when(_consistent(F.col("bindings"), rule), F.col("terms"))
+    is_telling = (F.size("fixed") >= rule.min_fixed) | (F.size("terms") == F.col("n_terms"))
+    counts = is_telling & _consistent(F.col("bindings"), rule)
+    start = F.when(counts, F.col("start")).otherwise(F.col("literal_start"))
+    counted = F.when(counts, F.col("terms")).otherwise(F.col("literal_terms"))
     leaks = alignments.groupBy("doc_id", "item", F.col("n_terms").alias("item_terms")).agg(
-        F.min("start").alias("start"),
-        F.size(_union(counted.otherwise(F.col("literal_terms")))).alias("matched_terms"),
+        F.min(start).alias("start"),
+        F.size(_union(counted)).alias("matched_terms"),
         F.size(_union("literal_terms")).alias("literal_terms"),
     )
     found = leaks.where(F.col("matched_terms") >= F.least("item_terms", F.lit(rule.min_terms)))

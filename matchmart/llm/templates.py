@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from matchmart.llm.arrays import bounds_of, owners
-from matchmart.llm.hashing import mix, window_hashes
+from matchmart.llm.hashing import combine, mix, window_hashes
 from matchmart.llm.symbols import Terms
 
 WORD, NUMBER, UNIT, NAME = range(4)
@@ -52,13 +52,29 @@ class Templates:
         starts = np.flatnonzero(self._within_a_text(width))
         return starts, window_hashes(self.values, width)[starts]
 
+    def _nearest_words(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each slot paired with the last fixed word before it and the next one, in its own text."""
+        words = np.flatnonzero(self.kinds == WORD)
+        following = np.searchsorted(words, slots)
+        slots, nearest = np.tile(slots, 2), np.concatenate([following - 1, following])
+        exists = (nearest >= 0) & (nearest < len(words))
+        slots, words = slots[exists], words[nearest[exists]]
+        own = self.text[slots] == self.text[words]
+        return slots[own], words[own]
+
     def template_windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The same with placeholders, for the runs of which some terms, but half at most, are
-        slots. Runs with more would make all tables of figures and all headlines alike.
+        """The same with placeholders, for the runs that have a slot.
+
+        A run of nothing but slots is hashed with the nearest fixed word and its distance, once
+        for each side. On its own it would match at every place in every table of figures.
         """
         is_slot = self.kinds != WORD
         slots_before = bounds_of(is_slot)
         slots = slots_before[width:] - slots_before[:-width]
-        starts = np.flatnonzero(self._within_a_text(width) & (slots > 0) & (2 * slots <= width))
         placeholders = mix(np.arange(NAME + 1))[self.kinds]
-        return starts, window_hashes(np.where(is_slot, placeholders, self.values), width)[starts]
+        hashes = window_hashes(np.where(is_slot, placeholders, self.values), width)
+        starts = np.flatnonzero(self._within_a_text(width) & (slots > 0))
+        worded = starts[slots[starts] < width]
+        bare, words = self._nearest_words(starts[slots[starts] == width])
+        anchored = combine(hashes[bare], combine(self.values[words], mix(bare - words)))
+        return np.concatenate([worded, bare]), np.concatenate([hashes[worded], anchored])

@@ -42,6 +42,26 @@ CASES = {
 }
 
 
+def figures(first: int, count: int) -> str:
+    return " ".join(map(str, range(first, first + count)))
+
+
+# Items that consist mostly of slots, each with a copy that has other values.
+DENSE = {
+    "a train": (
+        "A train travels 120 km in 2 hours. What is its speed?",
+        "A train travels 300 km in 4 hours. What is its speed?",
+    ),
+    "two cars": (
+        "Tom drives 60 miles in 2 hours. Ann drives 90 miles in 3 hours. Who is faster?",
+        "Raj drives 80 km in 4 hours. Eva drives 75 km in 5 hours. Who is faster?",
+    ),
+    "a closing list": tuple(f"What is the mean of {figures(n, 20)}?" for n in (1, 50)),
+    "an opening list": tuple(f"{figures(n, 20)}: which one is prime?" for n in (100, 150)),
+    "one fixed word": ("Add 2 hours 15 minutes to 3 hours.", "Add 4 days 11 hours to 6 days."),
+}
+
+
 def benchmark(spark, rows):
     return tuples(spark, "item_id long, text string", rows)
 
@@ -66,6 +86,30 @@ def test_a_match_tells_where_and_how_much(found):
     assert found["an excerpt"].matched_terms == 15
 
 
+def test_items_dense_in_slots_are_found_whole_with_other_values(spark):
+    items, copies = zip(*DENSE.values())
+    texts = (text(prose(1, 50), [copy], prose(2, 50)) for copy in copies)
+    docs = documents(spark, enumerate(texts))
+    assert bag(benchmark_matches(docs, benchmark(spark, list(enumerate(items))))) == bag(
+        [(n, n, 50, len(item.split()), len(item.split()), True) for n, item in enumerate(items)]
+    )
+
+
+def test_figures_beside_a_few_words_of_an_item_are_no_part_of_a_leak(spark):
+    item, copy = DENSE["a closing list"]
+    table = f"rainfall had a mean of {figures(200, 30)} overall"
+    docs = documents(spark, [(1, table), (2, f"{table} {copy}")])
+    matches = benchmark_matches(docs, benchmark(spark, [(1, item)]))
+    assert bag(matches, "doc_id", "start") == bag([(2, len(table.split()))])
+
+
+def test_the_windows_of_a_table_of_figures_all_differ():
+    table = figures(1, 100)
+    starts, keys = Templates(pa.array([table, f"from {table}", table])).template_windows(8)
+    assert sorted(starts) == list(range(100, 194))
+    assert len(set(keys)) == len(keys)
+
+
 def test_slots_get_their_type():
     kinds = Templates(pa.array(["Zoë ran 3.5km — in TWO hours, 1,000."])).kinds
     assert list(kinds) == [NAME, WORD, NUMBER, UNIT, WORD, NUMBER, UNIT, NUMBER]
