@@ -14,6 +14,7 @@ from matchmart.learning.name_matcher import Directory, learn_log_odds
 from matchmart.learning.spellings import letters, plain, surname
 from matchmart.operators.edits import join_one_edit_apart
 from matchmart.operators.joins import join_skewed, stack, under_each_key, with_partner
+from matchmart.operators.ranking import rank_in_group
 from matchmart.people.resolution import NAME
 from matchmart.people.scoresheets import scoresheet_names
 from matchmart.storage.scratch import materialize
@@ -21,9 +22,8 @@ from matchmart.storage.scratch import materialize
 PAIR = [*NAME, "person_id"]
 # About one hand-checked verdict in fifty is wrong, which sets the weight of a verdict.
 VERDICT_LOG_ODDS = math.log(49)
-# Capitals before a word with a small letter, as in 'J.P. Roe'; and a plain name like 'J ROE'.
+# Capitals before a word with a small letter, as in 'J.P. Roe'.
 INITIALS = r"\A((?:\p{Lu}++[. ]++)++)\p{Lu}?\p{Ll}"
-LONE_INITIAL = r"\A\S \S+\z"
 
 
 def _keys_of_names(written: DataFrame) -> DataFrame:
@@ -57,22 +57,52 @@ def _club_members(written: DataFrame, spelt: DataFrame) -> DataFrame:
     return asked.join(alike, ["club", "lookup"]).join(offered, ["club", "known"])
 
 
-def _candidates(names: DataFrame, directory: Directory) -> DataFrame:
-    """Club members with a similar name, and people anywhere who are spelt exactly so.
+def _bearers(written: DataFrame, directory: Directory) -> DataFrame:
+    """The people anywhere who are spelt just as a name is ``written``, ranked by preference."""
+    spelt = directory.every_spelling.withColumnRenamed("spelling", "written")
+    bearers = with_partner(spelt, written.where(F.isnotnull(letters("written"))), ["written"])
+    profiled = join_skewed(bearers, directory.people.select("person_id", "filled"), ["person_id"])
+    return materialize(rank_in_group(profiled, ["written"], [F.desc("filled"), "person_id"]))
 
-    A lone initial and a surname say too little to look beyond the club. Whether a person is a
-    candidate depends on that person and the name alone, never on who else there is.
+
+def _spaced_otherwise(written: DataFrame, spelt: DataFrame) -> DataFrame:
+    """Each name with the people anywhere who have its letters, but other spaces or signs."""
+    asked = written.select("written").distinct().withColumn("lookup", letters("written"))
+    offered = spelt.withColumn("lookup", letters("spelling"))
+    others = join_skewed(asked, offered, ["lookup"]).where(F.col("written") != F.col("spelling"))
+    return join_skewed(written, others, ["written"])
+
+
+def _candidates(
+    written: DataFrame, bearers: DataFrame, verdicts: DataFrame, directory: Directory
+) -> DataFrame:
+    """The candidates with odds of their own: club members with a similar name, people anywhere
+    whose spelling is only spaced otherwise, and those ``bearers`` on whom there is a verdict.
     """
-    written = directory.with_club(names, "team_name").withColumn("written", plain("player_name"))
     spelt = directory.every_spelling
     members = _club_members(written, join_skewed(spelt, directory.clubs, ["person_id"]))
-    telling = written.where(~F.col("written").rlike(LONE_INITIAL))
-    outsiders = join_skewed(
-        telling.withColumn("lookup", letters("written")),
-        spelt.withColumn("lookup", letters("spelling")),
-        ["lookup"],
+    judged = with_partner(written.join(verdicts, list(NAME)), bearers, ["written", "person_id"])
+    found = members, _spaced_otherwise(written, spelt), judged
+    return materialize(stack(*(pairs.select(*PAIR) for pairs in found)).distinct())
+
+
+def _other_bearers(written: DataFrame, bearers: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Per name, the best of its bearers who aren't ``proposed``, and how many it ``stands_for``.
+
+    They all have the very spelling, other clubs and no verdict, and so the same odds. Weighing
+    one gives the result of weighing each, without pairing a common name with all its bearers.
+    """
+    totals = bearers.groupBy("written").agg(F.count("*").alias("bearers"))
+    apart = proposed.join(written, list(NAME)).join(bearers, ["written", "person_id"])
+    ranks = apart.groupBy(*NAME).agg(F.collect_list("rnk").alias("taken"))
+    taken = F.coalesce("taken", F.array())
+    first_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size(taken) + 1), taken))
+    rest = (
+        join_skewed(written, totals, ["written"])
+        .join(ranks, list(NAME), "left")
+        .withColumns({"rnk": first_free, "stands_for": F.col("bearers") - F.size(taken)})
     )
-    return materialize(stack(members.select(*PAIR), outsiders.select(*PAIR)).distinct())
+    return join_skewed(rest, bearers, ["written", "rnk"]).select(*PAIR, "stands_for")
 
 
 def _share_missed(confirmed: DataFrame, proposed: DataFrame, directory: Directory) -> float:
@@ -99,12 +129,19 @@ def resolve_roster(
     with those of nobody. The likeliest outcome is given, and its share is the ``confidence``.
     Among equals, the fuller profile and then the lower id wins. The answer "nobody" is less sure
     the more often the reviews name a person who wasn't proposed.
+
+    Candidates are club members with a similar name, and people anywhere who are spelt exactly so.
+    Whether a person is one depends on that person and the name alone, never on who else there is.
     """
     directory, verdicts = Directory(profiles, renames), _verdicts(reviews)
     names = materialize(scoresheet_names(deliveries))
     confirmed = with_partner(verdicts.where(F.col("verdict") > 0), names, NAME)
-    proposed = _candidates(names, directory)
-    pairs = stack(proposed, confirmed.select(*PAIR)).distinct()
+    in_clubs = directory.with_club(names, "team_name")
+    written = materialize(in_clubs.withColumn("written", plain("player_name")))
+    bearers = _bearers(written, directory)
+    proposed = _candidates(written, bearers, verdicts, directory)
+    singles = stack(proposed, confirmed.select(*PAIR)).distinct().withColumn("stands_for", F.lit(1))
+    pairs = stack(singles, _other_bearers(written, bearers, proposed))
 
     evidence = VERDICT_LOG_ODDS * F.coalesce("verdict", F.lit(0))
     odds = F.exp(learn_log_odds(directory.compare(reviews)) + evidence)
@@ -117,8 +154,8 @@ def resolve_roster(
         .agg(
             F.min_by("person_id", preference).alias("favourite"),
             F.max("odds").alias("best_odds"),
-            F.sum("odds").alias("all_odds"),
-            F.count("*").alias("candidates"),
+            F.sum(F.col("odds") * F.col("stands_for")).alias("all_odds"),
+            F.sum("stands_for").alias("candidates"),
         )
     )
     every_name = names.join(contests, list(NAME), "left")

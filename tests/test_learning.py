@@ -143,6 +143,31 @@ def test_a_further_profile_never_takes_a_candidate_away(spark):
         assert unknown.candidates == 0 and unknown.confidence < 1
 
 
+def test_an_initial_and_surname_find_their_bearer_beyond_the_club(spark):
+    balls = frame(spark, DELIVERY, ball(batsman="J Roe", bowler=None))
+    outsider = frame(spark, PROFILE, profile(full_name="John Roe", major_teams="['Gamma']"))
+    resolved = resolve_roster(balls, outsider, frame(spark, NAME_REVIEW), None)
+    assert bag(resolved, "person_id", "candidates") == bag([(1, 1)])
+
+
+def test_every_bearer_of_a_spelling_is_weighed_once(spark, monkeypatch):
+    by_club = F.log(F.when(F.col("in_club"), 8.0).otherwise(2.0))
+    monkeypatch.setattr("matchmart.learning.roster.learn_log_odds", lambda reviews: by_club)
+    profiles = [
+        profile(id=1, full_name="John Roe"),
+        profile(id=2, full_name="Jim Roe", major_teams=None),
+        profile(id=3, full_name="Joe Roe", major_teams="['Delta']", country="Fiji"),
+        profile(id=4, full_name="Jay Roe", major_teams="['Delta']", country="Fiji"),
+        profile(id=5, name="JRoe", major_teams=None),
+    ]
+    balls = [ball(batting_team=t, batsman="J Roe", bowler=None) for t in ("Alpha", "Beta", "Gamma")]
+    refusal = dict(review_id=1, team_name="Gamma", player_name="J Roe", person_id=3, is_same=0)
+    tables = frame(spark, DELIVERY, *balls), frame(spark, PROFILE, *profiles)
+    resolved = sorted(resolve_roster(*tables, frame(spark, NAME_REVIEW, refusal), None).collect())
+    assert [(row.person_id, row.candidates) for row in resolved] == [(1, 5), (3, 5), (4, 5)]
+    assert [row.confidence for row in resolved] == pytest.approx([8 / 17, 2 / 11, 2 / (9 + 2 / 49)])
+
+
 def test_roster_confidence_tracks_the_share_right_on_held_out_verdicts(spark, large_folder):
     reviews, profiles = read_extracts(spark, large_folder, "name_reviews", "players_info")
     confirmed = reviews.where(is_held_out("review_id") & (F.col("is_same") == 1))
