@@ -2,8 +2,8 @@
 
 import sqlite3
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, closing, contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -114,14 +114,35 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
-    """Afterwards the list has, from Spark's metrics, the rows that each stage read from files."""
-    context, counts = spark.sparkContext._jsc.sc(), []
+def _per_stage(spark: SparkSession, figure: Callable[..., int]) -> Iterator[list[int]]:
+    context, figures = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
-    yield counts
+    yield figures
     context.listenerBus().waitUntilEmpty()
     for stage in range(first, context.dagScheduler().nextStageId()):
-        counts.append(context.statusStore().lastStageAttempt(stage).inputRecords())
+        # A long session forgets its skipped stages first, however recent. They did no work.
+        if context.statusTracker().getStageInfo(stage).isDefined():
+            figures.append(figure(context.statusStore().lastStageAttempt(stage)))
+
+
+def rows_scanned(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Afterwards the list has, from Spark's metrics, the rows that each stage read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like ``rows_scanned``, for the rows that each stage sent into a shuffle."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like ``rows_shuffled``, in bytes."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+def rows_per_task(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like ``rows_scanned``, for the mean number of rows that a stage's tasks got by a shuffle."""
+    return _per_stage(spark, lambda stage: stage.shuffleReadRecords() // max(stage.numTasks(), 1))
 
 
 def sql_database(folder: str) -> duckdb.DuckDBPyConnection:
