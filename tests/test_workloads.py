@@ -1,8 +1,11 @@
 """How much a task is given, and how often deliveries are moved. All rows here are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchmart.models import deliveries
+from matchmart.operators import skew
+from matchmart.quality import gaps
 from matchmart.schemas import DELIVERY
 from tests import support
 from tests.support import bag, ball, frame, settings
@@ -42,3 +45,13 @@ def test_capture_sorts_by_a_number_that_parts_balls_and_keeps_matches_together(s
     ids = [row.match_id for row in unseen.collect()]
     assert len(ids) == 10 * BALLS_PER_MATCH
     assert sum(one != other for one, other in zip(ids, ids[1:])) == 9
+
+
+@pytest.mark.parametrize("rows", [10**6, 10**8, 10**10])
+def test_gathering_tasks_stay_bounded_on_any_input(spark, rows):
+    assert rows / skew.tasks_for(spark, rows) <= skew.MAX_ROWS_PER_TASK
+
+
+def test_numbering_gaps_are_found_in_small_tasks(spark):
+    balls = whole_innings(spark, MANY).where("NOT (match_id = 7 AND over = 2 AND ball = 3)")
+    assert in_small_tasks(spark, lambda: gaps.numbering_gaps(balls)) == bag([(7, 1, 2, 1, False)])
