@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.models import deliveries
 from matchmart.operators import skew
 from matchmart.quality import gaps
+from matchmart.reports import innings
 from matchmart.schemas import DELIVERY
 from tests import support
 from tests.support import bag, ball, frame, settings
@@ -55,3 +56,9 @@ def test_gathering_tasks_stay_bounded_on_any_input(spark, rows):
 def test_numbering_gaps_are_found_in_small_tasks(spark):
     balls = whole_innings(spark, MANY).where("NOT (match_id = 7 AND over = 2 AND ball = 3)")
     assert in_small_tasks(spark, lambda: gaps.numbering_gaps(balls)) == bag([(7, 1, 2, 1, False)])
+
+
+def test_partnerships_are_totalled_in_small_tasks(spark):
+    balls = whole_innings(spark, MANY)
+    stands = in_small_tasks(spark, lambda: innings.partnerships(balls), "runs", "unbroken")
+    assert stands == {(BALLS_PER_MATCH, True): MANY // BALLS_PER_MATCH}
