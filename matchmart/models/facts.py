@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from matchmart.models.deliveries import distinct_balls
 from matchmart.operators.broadcasts import broadcast_if_small
 from matchmart.operators.dedup import unambiguous_rows
-from matchmart.operators.joins import join_null_safe, join_skewed
+from matchmart.operators.joins import join_null_safe, join_skewed, stack
+from matchmart.operators.skew import split_hot_keys
 from matchmart.people.resolution import with_unique_person
 from matchmart.people.scoresheets import WRITTEN_NAME, with_player_name
 from matchmart.schemas import BALL
+from matchmart.storage.scratch import write_and_read
 
 # The columns that name a player, each with the column that names the player's team.
 PLAYERS = {
@@ -19,24 +21,42 @@ PLAYERS = {
     "player_dismissed": "batting_team",
     "fielder": "bowling_team",
 }
+FACT_COLUMNS = (*BALL.names, "season", *(f"{name}_id" for name in PLAYERS))
 
 
-def _people(deliveries: DataFrame, profiles: DataFrame) -> DataFrame:
-    named = F.inline(F.array(*(F.expr(f"struct({t} t, {n} n)") for n, t in PLAYERS.items())))
-    written = deliveries.select(named).toDF(*WRITTEN_NAME).dropna().distinct()
-    resolved = with_unique_person(with_player_name(written), profiles)
+def _written_names(deliveries: DataFrame, *per: str) -> DataFrame:
+    pairs = (column for name, team in PLAYERS.items() for column in (team, name))
+    named = deliveries.select(*per, F.stack(F.lit(len(PLAYERS)), *pairs).alias(*WRITTEN_NAME))
+    return named.dropna().distinct()
+
+
+def _people(written: DataFrame, profiles: DataFrame) -> DataFrame:
+    names = with_player_name(written.select(*WRITTEN_NAME).distinct())
+    resolved = with_unique_person(names, profiles)
     return broadcast_if_small(resolved.select(*WRITTEN_NAME, "person_id"))
 
 
-def delivery_facts(deliveries: DataFrame, matches: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each distinct delivery with its ``season`` and an id for each of the ``PLAYERS``.
+def _facts_by_match(
+    deliveries: DataFrame, lineups: DataFrame, people: DataFrame, seasons: DataFrame
+) -> DataFrame:
+    """A match's season and ids go as one row to the task that has gathered its balls."""
+    team_name, player_name = WRITTEN_NAME
+    entry = F.struct(F.struct(player_name, team_name), "person_id").alias("entry")
+    known = join_skewed(lineups, people, WRITTEN_NAME).select("match_id", entry)
+    parts = F.max("season").alias("season"), F.collect_list("entry").alias("ids")
+    # Once stored, these rows have no partitioning that Spark could impose on the balls.
+    stored = write_and_read(stack(known, seasons).groupBy("match_id").agg(*parts))
+    per_match = stored.withColumn("ids", F.map_from_entries("ids")).hint("shuffle_hash")
+    ids = {
+        f"{name}_id": F.when(F.isnotnull(name), F.col("ids")[F.struct(name, team)])
+        for name, team in PLAYERS.items()
+    }
+    facts = distinct_balls(deliveries, *BALL.names).join(per_match, "match_id", "left")
+    return facts.withColumns(ids).select(*FACT_COLUMNS)
 
-    A season or an id is null unless there is exactly one that fits. The names of one side are
-    resolved together on their few distinct combinations, so the balls are joined once per side.
-    """
-    people = _people(deliveries, profiles)
-    dated = matches.select(F.col("id").alias("match_id"), "season").dropna()
-    seasons = broadcast_if_small(unambiguous_rows(dated, ["match_id"]))
+
+def _facts_by_side(deliveries: DataFrame, people: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The names of a side are resolved on their distinct combinations, and joined together."""
     facts = distinct_balls(deliveries, *BALL.names).join(seasons, "match_id", "left")
     for team in dict.fromkeys(PLAYERS.values()):
         names = [name for name in PLAYERS if PLAYERS[name] == team]
@@ -44,4 +64,22 @@ def delivery_facts(deliveries: DataFrame, matches: DataFrame, profiles: DataFram
         for name in names:
             side = join_skewed(side, people.toDF(team, name, f"{name}_id"), [team, name], "left")
         facts = join_null_safe(facts, side, [team, *names])
-    return facts.select(*BALL.names, "season", *(f"{name}_id" for name in PLAYERS))
+    return facts.select(*FACT_COLUMNS)
+
+
+def delivery_facts(deliveries: DataFrame, matches: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each distinct delivery with its ``season`` and an id for each of the ``PLAYERS``.
+
+    A season or an id is null unless there is exactly one that fits. Balls are shuffled once, by
+    match. Only those of an oversized match, or of none, are also shuffled by their names.
+    """
+    usual, oversized = split_hot_keys(deliveries.where(F.isnotnull("match_id")), "match_id")
+    others = write_and_read(stack(deliveries.where(F.isnull("match_id")), oversized))
+    lineups = write_and_read(_written_names(usual, "match_id"))
+    people = _people(stack(lineups, _written_names(others)), profiles)
+    dated = matches.select(F.col("id").alias("match_id"), "season").dropna()
+    seasons = unambiguous_rows(dated, ["match_id"])
+    return stack(
+        _facts_by_match(usual, lineups, people, seasons),
+        _facts_by_side(others, people, broadcast_if_small(seasons)),
+    )

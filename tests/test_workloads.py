@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matchmart.models import deliveries
+from matchmart.models import deliveries, facts
 from matchmart.operators import skew
 from matchmart.quality import gaps
 from matchmart.reports import innings
-from matchmart.schemas import DELIVERY
+from matchmart.schemas import DELIVERY, MATCH, PROFILE
 from tests import support
-from tests.support import bag, ball, frame, settings
+from tests.support import NO_BROADCASTS, bag, ball, frame, match, profile, settings
 
 MANY, FEW, BALLS_PER_MATCH = 300_000, 24_000, 120
 ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
@@ -62,3 +62,21 @@ def test_partnerships_are_totalled_in_small_tasks(spark):
     balls = whole_innings(spark, MANY)
     stands = in_small_tasks(spark, lambda: innings.partnerships(balls), "runs", "unbroken")
     assert stands == {(BALLS_PER_MATCH, True): MANY // BALLS_PER_MATCH}
+
+
+def test_facts_shuffle_each_ball_once_without_any_broadcast(spark):
+    balls, matches = whole_innings(spark, FEW), frame(spark, MATCH, match())
+    profiles = frame(spark, PROFILE, profile(id=7, full_name="Al Bat"))
+    with settings(spark, NO_BROADCASTS), support.rows_shuffled(spark) as shuffled:
+        found = bag(facts.delivery_facts(balls, matches, profiles), "season", "batsman_id")
+    assert found == {(2020, 7): BALLS_PER_MATCH, (None, 7): FEW - BALLS_PER_MATCH}
+    assert FEW <= sum(shuffled) < 1.5 * FEW
+
+
+def test_facts_cover_oversized_matches_and_balls_without_a_match(spark):
+    match_id = "CASE n WHEN 0 THEN NULL WHEN 1 THEN 2L ELSE 1L END"
+    balls = whole_innings(spark, FEW, match_id=match_id, ball="int(n)")
+    profiles = frame(spark, PROFILE, profile(id=7, full_name="Al Bat"))
+    found = facts.delivery_facts(balls.union(balls), frame(spark, MATCH, match()), profiles)
+    expected = {(None, None, 7): 1, (2, None, 7): 1, (1, 2020, 7): FEW - 2}
+    assert bag(found, "match_id", "season", "batsman_id") == expected
