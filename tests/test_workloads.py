@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.models import deliveries, facts
 from matchmart.operators import skew
-from matchmart.quality import gaps
+from matchmart.quality import audits, gaps
 from matchmart.reports import innings
 from matchmart.schemas import DELIVERY, MATCH, PROFILE
 from tests import support
@@ -80,3 +80,9 @@ def test_facts_cover_oversized_matches_and_balls_without_a_match(spark):
     found = facts.delivery_facts(balls.union(balls), frame(spark, MATCH, match()), profiles)
     expected = {(None, None, 7): 1, (2, None, 7): 1, (1, 2020, 7): FEW - 2}
     assert bag(found, "match_id", "season", "batsman_id") == expected
+
+
+def test_deliveries_are_audited_in_small_tasks(spark):
+    tables = whole_innings(spark, MANY), frame(spark, MATCH, match()), frame(spark, PROFILE)
+    keys = in_small_tasks(spark, lambda: audits.audit_sources(*tables), "distinct_keys")
+    assert keys == bag(zip([MANY, 1, 0]))
