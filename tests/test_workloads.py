@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmart.models import deliveries, facts
 from matchmart.operators import skew
-from matchmart.quality import audits, gaps
+from matchmart.quality import audits, corrections, gaps
 from matchmart.reports import innings
 from matchmart.schemas import DELIVERY, MATCH, PROFILE
 from tests import support
@@ -86,3 +86,10 @@ def test_deliveries_are_audited_in_small_tasks(spark):
     tables = whole_innings(spark, MANY), frame(spark, MATCH, match()), frame(spark, PROFILE)
     keys = in_small_tasks(spark, lambda: audits.audit_sources(*tables), "distinct_keys")
     assert keys == bag(zip([MANY, 1, 0]))
+
+
+def test_latest_versions_are_chosen_in_small_tasks(spark):
+    def balls_per_number_of_versions():
+        return corrections.latest_versions(whole_innings(spark, MANY)).groupBy("versions").count()
+
+    assert in_small_tasks(spark, balls_per_number_of_versions) == bag([(1, MANY)])
