@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from matchmart.models import deliveries, facts
+from matchmart.models import deliveries, facts, scorecard
 from matchmart.operators import skew
+from matchmart.plans.capture import capture_deliveries
+from matchmart.plans.run import Run
 from matchmart.quality import audits, corrections, gaps
 from matchmart.reports import innings
 from matchmart.schemas import DELIVERY, MATCH, PROFILE
 from tests import support
-from tests.support import NO_BROADCASTS, bag, ball, frame, match, profile, settings
+from tests.support import DAY1, NO_BROADCASTS, bag, ball, frame, match, profile, settings
 
 MANY, FEW, BALLS_PER_MATCH = 300_000, 24_000, 120
 ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
@@ -93,3 +95,12 @@ def test_latest_versions_are_chosen_in_small_tasks(spark):
         return corrections.latest_versions(whole_innings(spark, MANY)).groupBy("versions").count()
 
     assert in_small_tasks(spark, balls_per_number_of_versions) == bag([(1, MANY)])
+
+
+def test_the_scorecard_reads_captured_deliveries_once(spark, warehouse):
+    capture_deliveries(Run(warehouse, DAY1), whole_innings(spark, FEW))
+    balls = deliveries.already_distinct(warehouse.deliveries_cdc.read())
+    with support.rows_scanned(spark) as scanned:
+        [card] = scorecard.scorecard(balls, frame(spark, MATCH, match())).collect()
+    assert (card.runs, card.over, card.balls) == (BALLS_PER_MATCH, 20, 6)
+    assert sum(scanned) == FEW
