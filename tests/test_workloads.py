@@ -104,3 +104,14 @@ def test_the_scorecard_reads_captured_deliveries_once(spark, warehouse):
         [card] = scorecard.scorecard(balls, frame(spark, MATCH, match())).collect()
     assert (card.runs, card.over, card.balls) == (BALLS_PER_MATCH, 20, 6)
     assert sum(scanned) == FEW
+
+
+def test_a_repeated_capture_shuffles_only_hashes_and_still_sees_a_new_ball(spark, warehouse):
+    balls = whole_innings(spark, FEW, fielder="sha2(string(n), 512)")
+    capture_deliveries(Run(warehouse, DAY1), balls)
+    with support.bytes_shuffled(spark) as shuffled:
+        capture_deliveries(Run(warehouse, DAY1), balls)
+    assert 0 < sum(shuffled) < 64 * FEW
+    with pytest.raises(ValueError, match="another extract"):
+        capture_deliveries(Run(warehouse, DAY1), balls.union(frame(spark, DELIVERY, ball())))
+    assert warehouse.deliveries_cdc.read().count() == FEW
