@@ -52,7 +52,7 @@ def latest_delivery_versions(spark: SparkSession, folder: str) -> DataFrame:
 def classify_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries of two extracts, by whole-row hash, as inserted, deleted or unchanged."""
     old, new = map(with_row_hash, read_extracts(spark, folder, "deliveries_prev", "deliveries"))
-    return classify_keys(old, new, ROW_HASH, ["match_id", "inning"])
+    return classify_keys(old, new, ROW_HASH, ["match_id", "inning"], gather="match_id")
 
 
 def classify_match_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from matchmart.models import deliveries, facts, scorecard
 from matchmart.operators import skew
 from matchmart.plans.capture import capture_deliveries
 from matchmart.plans.run import Run
-from matchmart.quality import audits, corrections, gaps
+from matchmart.quality import audits, corrections, gaps, queries
 from matchmart.reports import innings
 from matchmart.schemas import DELIVERY, MATCH, PROFILE
 from tests import support
@@ -115,3 +115,17 @@ def test_a_repeated_capture_shuffles_only_hashes_and_still_sees_a_new_ball(spark
     with pytest.raises(ValueError, match="another extract"):
         capture_deliveries(Run(warehouse, DAY1), balls.union(frame(spark, DELIVERY, ball())))
     assert warehouse.deliveries_cdc.read().count() == FEW
+
+
+def test_delivery_changes_are_classed_in_small_tasks(spark, tmp_path):
+    balls = whole_innings(spark, MANY)
+    balls.where("match_id != 0").write.parquet(f"{tmp_path}/deliveries_prev.parquet")
+    balls.where("match_id != 1").write.parquet(f"{tmp_path}/deliveries.parquet")
+
+    def rows_and_matches_per_class():
+        classes = queries.classify_delivery_changes(spark, str(tmp_path))
+        return classes.groupBy("change_indicator").agg(F.count("*"), F.min("match_id"))
+
+    changed = [("INSERT", BALLS_PER_MATCH, 0), ("DELETE", BALLS_PER_MATCH, None)]
+    expected = [*changed, ("NO_CHANGE", MANY - 2 * BALLS_PER_MATCH, 2)]
+    assert in_small_tasks(spark, rows_and_matches_per_class) == bag(expected)
