@@ -129,3 +129,9 @@ def test_delivery_changes_are_classed_in_small_tasks(spark, tmp_path):
     changed = [("INSERT", BALLS_PER_MATCH, 0), ("DELETE", BALLS_PER_MATCH, None)]
     expected = [*changed, ("NO_CHANGE", MANY - 2 * BALLS_PER_MATCH, 2)]
     assert in_small_tasks(spark, rows_and_matches_per_class) == bag(expected)
+
+
+def test_a_captured_ball_takes_less_room_than_the_digits_of_its_hash(spark, warehouse, tmp_path):
+    with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        capture_deliveries(Run(warehouse, DAY1), whole_innings(spark, FEW))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 24 * FEW
