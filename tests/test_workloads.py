@@ -135,3 +135,8 @@ def test_a_captured_ball_takes_less_room_than_the_digits_of_its_hash(spark, ware
     with settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         capture_deliveries(Run(warehouse, DAY1), whole_innings(spark, FEW))
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 24 * FEW
+
+
+@pytest.mark.parametrize("rows", [4 * 10**8, 10**10])
+def test_tasks_have_the_usual_size_where_fuller_ones_would_spare_no_sort(spark, rows):
+    assert rows / skew.tasks_for(spark, rows) <= skew.ROWS_PER_TASK
