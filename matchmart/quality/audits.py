@@ -20,7 +20,8 @@ def key_audit(
 
     ``gather`` may name a part of the key that few rows share, which saves a shuffle.
     """
-    per_key = count_copies(rows, key, gather).groupBy(*key)
+    # There are nearly as many keys as rows, so the totals per key fill hash tables of their own.
+    per_key = count_copies(rows, key, gather, by_sort=True).groupBy(*key)
     keys = per_key.agg(F.sum("copies").alias("rows"), F.count("*").alias("versions"))
     return keys.agg(
         F.lit(table_name).alias("table_name"),

@@ -1,5 +1,7 @@
 """How much a task is given, and how often deliveries are moved. All rows here are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from matchmart.plans.capture import capture_deliveries
 from matchmart.plans.run import Run
 from matchmart.quality import audits, corrections, gaps, queries
 from matchmart.reports import innings
-from matchmart.schemas import DELIVERY, MATCH, PROFILE
+from matchmart.schemas import BALL_POSITION, DELIVERY, MATCH, PROFILE
 from tests import support
 from tests.support import DAY1, NO_BROADCASTS, bag, ball, frame, match, profile, settings
 
@@ -140,3 +142,18 @@ def test_a_captured_ball_takes_less_room_than_the_digits_of_its_hash(spark, ware
 @pytest.mark.parametrize("rows", [4 * 10**8, 10**10])
 def test_tasks_have_the_usual_size_where_fuller_ones_would_spare_no_sort(spark, rows):
     assert rows / skew.tasks_for(spark, rows) <= skew.ROWS_PER_TASK
+
+
+def test_the_audit_counts_gathered_copies_without_a_hash_table(spark):
+    rows = [ball(), ball(), ball(fielder=""), ball(ball=2), *[ball(match_id=None)] * 3]
+    audit = audits.key_audit(frame(spark, DELIVERY, *rows), BALL_POSITION, "balls", "match_id")
+    assert bag(audit) == bag([("balls", 7, 3, 3, 2, 1)])
+    assert not re.search("HashAggregate.*_fingerprint", support.final_plan(audit))
+
+
+def test_the_audit_collapses_copies_of_an_oversized_match_before_the_shuffle(spark):
+    balls = whole_innings(spark, FEW, match_id="1L")
+    with support.rows_shuffled(spark) as shuffled:
+        audit = bag(audits.key_audit(balls, BALL_POSITION, "balls", "match_id"))
+    assert audit == bag([("balls", FEW, FEW - BALLS_PER_MATCH, 0, BALLS_PER_MATCH, 0)])
+    assert sum(shuffled) < FEW
