@@ -1,6 +1,6 @@
 """Corrected balls. Capture keeps a correction as a further row; here the latest one wins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.keys import filled, quoted
@@ -8,18 +8,20 @@ from matchmart.operators.skew import gather_by_key
 from matchmart.schemas import BALL, BALL_POSITION, DELIVERY, STAMP
 
 VALUES = [name for name in BALL.names if name not in BALL_POSITION]
+AGE = f"timestamp_ntz'1970-01-01' - {STAMP}"
+# A task may sort this many rows. With few tasks, those that read needn't hold what they send.
+MAX_SORTED_ROWS = 4_000_000
 
 
 def _latest(deliveries: DataFrame) -> DataFrame:
     # Structs compare field by field: the youngest row is the least, and flags put nulls last.
-    age = f"timestamp_ntz'1970-01-01' - {STAMP}"
     values = ", ".join(f"isnull({name}), {name}" for name in map(quoted, VALUES))
     return (
         deliveries.groupBy(*BALL.names)
         .agg(F.max(STAMP).alias(STAMP))
         .groupBy(*BALL_POSITION)
         .agg(
-            F.expr(f"min(struct({age}, {values}, {STAMP}))").alias("latest"),
+            F.expr(f"min(struct({AGE}, {values}, {STAMP}))").alias("latest"),
             F.count("*").alias("versions"),
         )
         .select(*BALL_POSITION, "latest.*", "versions")
@@ -27,9 +29,31 @@ def _latest(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _latest_sorted(deliveries: DataFrame) -> DataFrame:
+    """``_latest`` along one sort, so that a task holds each row once and not three times."""
+    ball = Window.partitionBy(*BALL_POSITION).orderBy(*map(F.asc_nulls_last, VALUES))
+    copies = ball.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = ball.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = deliveries.select(
+        *BALL.names,
+        F.max(STAMP).over(copies).alias(STAMP),
+        F.dense_rank().over(ball).alias("_version"),
+        F.row_number().over(ball).alias("_row"),
+    )
+    per_ball = {
+        "versions": F.max("_version").over(whole).cast("long"),
+        "_latest": F.expr(f"min_by(_row, struct({AGE}, _row))").over(whole),
+    }
+    latest = numbered.withColumns(per_ball).where(F.col("_row") == F.col("_latest"))
+    return latest.select(*DELIVERY.names, "versions")
+
+
 def latest_versions(deliveries: DataFrame) -> DataFrame:
     """The latest row of each ball, with its number of distinct ``versions``.
 
     Rows with the same stamp are ordered by their values, so the choice never depends on chance.
     """
-    return gather_by_key(deliveries.where(filled(BALL_POSITION)), "match_id", _latest)
+    balls = deliveries.where(filled(BALL_POSITION))
+    return gather_by_key(
+        balls, "match_id", _latest_sorted, max_task_rows=MAX_SORTED_ROWS, reduce_hot=_latest
+    )

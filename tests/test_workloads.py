@@ -13,7 +13,7 @@ from matchmart.quality import audits, corrections, gaps, queries
 from matchmart.reports import innings
 from matchmart.schemas import BALL_POSITION, DELIVERY, MATCH, PROFILE
 from tests import support
-from tests.support import DAY1, NO_BROADCASTS, bag, ball, frame, match, profile, settings
+from tests.support import DAY1, DAY2, DAY3, NO_BROADCASTS, bag, ball, frame, match, profile, settings
 
 MANY, FEW, BALLS_PER_MATCH = 300_000, 24_000, 120
 ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
@@ -157,3 +157,18 @@ def test_the_audit_collapses_copies_of_an_oversized_match_before_the_shuffle(spa
         audit = bag(audits.key_audit(balls, BALL_POSITION, "balls", "match_id"))
     assert audit == bag([("balls", FEW, FEW - BALLS_PER_MATCH, 0, BALLS_PER_MATCH, 0)])
     assert sum(shuffled) < FEW
+
+
+def test_latest_versions_are_chosen_along_one_sort(spark):
+    plan = support.final_plan(corrections.latest_versions(whole_innings(spark, BALLS_PER_MATCH)))
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("copies", [2, skew.MAX_ROWS_PER_KEY], ids=["gathered", "oversized"])
+def test_the_same_version_wins_in_a_match_of_any_size(spark, copies):
+    winners = [ball(total_runs=4, elt_update_ts=DAY3), ball(ball=2, fielder="Z"), ball(ball=3)]
+    older = [ball(total_runs=4), ball(elt_update_ts=DAY2)]
+    tied = [ball(ball=2), ball(ball=2, fielder="a")]
+    balls = frame(spark, DELIVERY, *(older + tied + winners) * copies)
+    expected = [(*row.values(), versions) for row, versions in zip(winners, [2, 3, 1])]
+    assert bag(corrections.latest_versions(balls)) == bag(expected)
