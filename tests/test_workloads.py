@@ -172,3 +172,11 @@ def test_the_same_version_wins_in_a_match_of_any_size(spark, copies):
     balls = frame(spark, DELIVERY, *(older + tied + winners) * copies)
     expected = [(*row.values(), versions) for row, versions in zip(winners, [2, 3, 1])]
     assert bag(corrections.latest_versions(balls)) == bag(expected)
+
+
+def test_capture_looks_up_small_numbers_and_keeps_every_stored_hash(spark):
+    numbers = [None, -(2**31), -1, 0, 7, 99, 100, 2**31 - 1]
+    balls = frame(spark, DELIVERY, *(ball(total_runs=runs) for runs in numbers))
+    unseen = deliveries.unseen_balls(balls, None)
+    assert bag(unseen) == bag(deliveries.with_row_hash(balls))
+    assert re.search(r"\]\[total_runs#\d+\]", support.final_plan(unseen))
