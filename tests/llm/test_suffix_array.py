@@ -104,3 +104,14 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_bytes(documents(spark, [])).count() == 0
+
+
+def test_a_shared_passage_is_removed_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made-up passages of 60 words each, one byte short of the limit and just at it.
+    short, long = (text([f"{letter}{n:04d}" for n in range(60)]) for letter in "ab")
+    short, long = short.ljust(399, "x"), long.ljust(400, "y")
+    texts = [f"({short})", f"[{short}]", f"({long})", f"[{long}]"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.suffix_array_dedup(spark, str(tmp_path))
+    expected = [(0, 401, 0, 0), (1, 401, 0, 0), (2, 402, 400, 1), (3, 402, 400, 1)]
+    assert bag(result, "doc_id", "n_bytes", "n_removed", "n_spans") == bag(expected)
